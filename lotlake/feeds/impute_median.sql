@@ -1,7 +1,7 @@
 -- uses: upper_median
 SELECT passenger.* REPLACE (
-    coalesce(nullif(passenger.age, 'NaN'), middle.age) AS age,
-    coalesce(nullif(passenger.fare, 'NaN'), middle.fare) AS fare,
+    coalesce(if(isnan(passenger.age), NULL, passenger.age), middle.age) AS age,
+    coalesce(if(isnan(passenger.fare), NULL, passenger.fare), middle.fare) AS fare,
     coalesce(passenger.parch, middle.parch) AS parch,
     coalesce(passenger.pclass, middle.pclass) AS pclass,
     coalesce(passenger.sibsp, middle.sibsp) AS sibsp,

@@ -24,11 +24,13 @@ TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 def json_schema(counter_type: str) -> str:
     """The members of one post."""
     counters = ", ".join(f"{name}: {counter_type}" for name in COUNTERS)
-    return ", ".join([*(f"{name} string" for name in TEXT_COLUMNS), f"{METRICS} struct<{counters}>"])
+    return ", ".join(
+        [*(f"{name} string" for name in TEXT_COLUMNS), f"{METRICS} struct<{counters}>"]
+    )
 
 
-# Counters are read as text, so that one odd value doesn't make its whole file unreadable.
-SCHEMA = json_schema("string")
+# Counters are read as variants, so that one odd value doesn't make its whole file unreadable.
+SCHEMA = json_schema("variant")
 
 
 def with_counters(raw: DataFrame) -> DataFrame:

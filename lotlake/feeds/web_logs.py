@@ -15,12 +15,12 @@ REQUEST = (
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Where each field stands among the space-separated words of a request; the last takes the rest.
 WORD_POSITIONS = {"ip": 4, "action": 7, "endpoint": 10, "status": 13, "user_agent": 16}
-# The parts of a user agent.
+# The parts of a user agent. The lookahead only speeds up the search for a browser.
 AGENT_PARTS = {
     "platform": r"^([^ ]+)",
     "os_device": r"\(([^)]+)\)",
     "browser_engine": r"(AppleWebKit/\d+\.\d+)",
-    "browser": r"((?:Chrome|Safari|Firefox|Edge)/[\d.]+)",
+    "browser": r"(?=[CSFE])((?:Chrome|Safari|Firefox|Edge)/[\d.]+)",
 }
 # Classes of HTTP status codes, limits included.
 STATUS_CATEGORIES = {"Success": (200, 299), "Client Error": (400, 499), "Server Error": (500, 599)}

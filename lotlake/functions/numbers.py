@@ -16,14 +16,12 @@ def is_number(text: Column, notation: str = DECIMAL) -> Column:
 def parse_number(value: Column, data_type: str, notation: str = DECIMAL) -> Column:
     """The value as `data_type`, or null if it is no number or doesn't fit.
 
-    A plain cast would also accept Java literals such as `1f` and `0x1p3`. Integer types cut the
-    fraction off, so `2019.0` is 2019.
+    A plain cast would also accept Java literals such as `1f` and `0x1p3`. An `int` loses its
+    fraction, so `2019.0` is 2019.
     """
     text = value.cast("string")
-    number = text.try_cast(data_type)
-    if data_type in ("int", "bigint"):
-        number = F.coalesce(number, text.try_cast("double").try_cast(data_type))
-    return F.when(is_number(text, notation), number)
+    number = text.try_cast("double") if data_type == "int" else text
+    return F.when(is_number(text, notation), number.try_cast(data_type))
 
 
 def finite_or_zero(number: Column) -> Column:

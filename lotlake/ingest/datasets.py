@@ -17,8 +17,8 @@ FORMATS = ("csv", "db", "txt", "json")
 class Dataset:
     """What is known about the files with one stem. The defaults load a file as it is.
 
-    `options` go to Spark's file reader. `source_table` names the table inside database files if it
-    isn't called like the stem.
+    `options` go to Spark's file reader. `source_table` names the table to read from database files
+    that hold more than one.
     """
 
     schema: str | None = None
@@ -30,7 +30,9 @@ class Dataset:
 
 KNOWN_DATASETS = {
     "ad_events": Dataset(ads.SCHEMA, ads.clean_ad_events),
-    "car_transactions": Dataset(transactions.SCHEMA, transactions.clean_transactions),
+    "car_transactions": Dataset(
+        transactions.SCHEMA, transactions.clean_transactions, source_table="car_transactions"
+    ),
     "web_logs": Dataset(web_logs.SCHEMA, web_logs.clean_web_logs),
     "social_posts": Dataset(posts.SCHEMA, posts.clean_social_posts),
 }
@@ -44,12 +46,12 @@ def stem_and_format(path: str) -> tuple[str, str] | tuple[None, None]:
 
 def read_dataset(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """The cleaned rows of a file, or of a folder of files that is named like one."""
-    stem, file_format = stem_and_format(path)
+    _, file_format = stem_and_format(path)
     match file_format:
         case "csv":
             rows = scan_csv(spark, path, dataset.schema, **dataset.options)
         case "db":
-            rows = scan_database_table(spark, path, dataset.source_table or stem, dataset.schema)
+            rows = scan_database_table(spark, path, dataset.source_table, dataset.schema)
         case "txt":
             rows = scan_text(spark, path, **dataset.options)
         case "json":

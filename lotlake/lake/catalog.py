@@ -55,6 +55,11 @@ class Entry:
         if pairs:
             self.alter(f"SET TBLPROPERTIES ({', '.join(pairs)})")
 
+    def partition_columns(self) -> list[str]:
+        """Spark describes them a second time, after a heading that only partitioned tables have."""
+        names = [row.col_name for row in self.spark.sql(f"DESCRIBE TABLE {self}").collect()]
+        return names[names.index("# col_name") + 1 :] if "# col_name" in names else []
+
     def partitions(self) -> set[str]:
         return {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self}").collect()}
 

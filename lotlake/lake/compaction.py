@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.lake.partitions import values_of
-from lotlake.lake.tables import BATCH_PROPERTY, LOAD_BATCH, Lake
+from lotlake.lake.tables import LOAD_BATCH, Lake, batch_record
 from lotlake.session import small_table
 from lotlake.sources.folders import list_files, list_names
 
@@ -54,11 +54,13 @@ def compact(
         _publish(lake, table, partition_by, set(pieces) - merged, folder)
 
     before, after = _file_counts(pieces), _file_counts(_pieces(lake, table, partition_by))
-    return small_table(
+    report = small_table(
         lake.spark,
         [(value, before[value], after[value]) for value in before],
         f"{partition_by} string, files_before bigint, files_after bigint",
-    ).withColumn(partition_by, F.col(partition_by).cast(dict(lake.read(table).dtypes)[partition_by]))
+    )
+    stored_type = lake.read(table).schema[partition_by].dataType
+    return report.withColumn(partition_by, F.col(partition_by).cast(stored_type))
 
 
 def _pieces(lake: Lake, table: str, partition_by: str) -> list[Piece]:
@@ -125,6 +127,6 @@ def _publish(lake: Lake, table: str, partition_by: str, kept: set[Piece], folder
     for name in list_names(lake.spark, folder):
         locations[f"{name}/{LOAD_BATCH}={batch}"] = f"{folder}/{name}"
     entry = lake.entry(table)
-    properties = {**entry.properties(), BATCH_PROPERTY + batch: folder}
+    properties = entry.properties() | batch_record(batch, folder)
     layout = [partition_by, LOAD_BATCH]
     entry.redefine(entry.rows().schema, layout, lake.folder(table), locations, properties)

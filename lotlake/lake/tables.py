@@ -9,6 +9,7 @@ import json
 import re
 import uuid
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,7 +22,9 @@ from lotlake.sources.folders import list_names
 
 # The innermost partition column of tables that grow by `append`: the batch that brought a row.
 LOAD_BATCH = "load_batch"
-# Table properties: the folder of each accepted batch, and a batch that isn't fully attached yet.
+# Table properties: one for each accepted batch, and one for a batch that isn't fully attached yet.
+# Spark redacts values near words like "url" or "token", which any name may contain ("hourly"). So
+# a batch's name and folder are part of its key, and the pending value is written in hexadecimal.
 BATCH_PROPERTY = "lotlake.batch."
 PENDING_PROPERTY = "lotlake.pending"
 
@@ -30,6 +33,30 @@ class UnknownTableError(LookupError):
     """The lake has no table of that name."""
 
 
+class _Staged(NamedTuple):
+    """Written files that no reader sees yet. `batch` is set if they are to be appended."""
+
+    folder: str
+    partition_by: str | None
+    batch: str | None
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return [name for name in (self.partition_by, self.batch and LOAD_BATCH) if name]
+
+    def table_schema(self, schema: StructType) -> StructType:
+        batch_column = [StructField(LOAD_BATCH, StringType())] if self.batch else []
+        return StructType([*schema, *batch_column])
+
+    def partitions(self, spark: SparkSession) -> dict[str, str]:
+        """The folder of each partition that the files make up."""
+        inner = [f"{LOAD_BATCH}={self.batch}"] if self.batch else []
+        if not self.partition_by:
+            return dict.fromkeys(inner, self.folder)
+        names = list_names(spark, self.folder)
+        return {"/".join([name, *inner]): f"{self.folder}/{name}" for name in names}
+
+
 class Lake:
     """The tables of one database, which is created at `location` if it doesn't exist."""
 
@@ -87,9 +114,14 @@ class Lake:
         finally:
             catalog.setCurrentDatabase(current)
 
-    def replace(self, rows: DataFrame, table: str, partition_by: str | None = None) -> None:
-        """Create the table, or replace its rows, schema and layout."""
-        self._publish(self.stage(rows, table, partition_by), table, rows.schema, partition_by)
+    def replace(
+        self, rows: DataFrame, table: str, partition_by: str | None = None, batch: str | None = None
+    ) -> None:
+        """Create the table, or replace its rows, schema and layout.
+
+        With a `batch` name, the rows become the first batch of a table that `append` can add to.
+        """
+        self._define(table, rows.schema, self._stage(rows, table, partition_by, batch))
 
     def replace_unless_empty(
         self, rows: DataFrame, table: str, partition_by: str | None = None
@@ -100,10 +132,10 @@ class Lake:
         """
         if not rows.columns:
             return False
-        folder = self.stage(rows, table, partition_by)
-        if self.spark.read.schema(rows.schema).parquet(folder).isEmpty():
+        staged = self._stage(rows, table, partition_by)
+        if self.spark.read.schema(rows.schema).parquet(staged.folder).isEmpty():
             return False
-        self._publish(folder, table, rows.schema, partition_by)
+        self._define(table, rows.schema, staged)
         return True
 
     def append(
@@ -113,19 +145,8 @@ class Lake:
 
         Columns are matched by name. New ones are added to the table and are null in older rows.
         """
-        if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
-            raise ValueError(f"{batch!r} can't name a batch; use letters, digits and . _ -")
-        if batch in self.batches(table):
-            return
-        entry = self.entry(table)
-        added = _added_columns(entry.rows().schema, rows.schema) if entry.exists() else []
-        folder = self.stage(rows, table, partition_by)
-        if not entry.exists():
-            schema = StructType([*rows.schema, StructField(LOAD_BATCH, StringType())])
-            entry.create(schema, [*_listed(partition_by), LOAD_BATCH], self.folder(table))
-        if added:
-            entry.alter(f"ADD COLUMNS ({StructType(added).toNullable().toDDL()})")
-        self._accept(table, batch, folder=folder, partitioned=bool(partition_by), as_batch=batch)
+        if batch not in self.batches(table):
+            self._accept(table, batch, rows.schema, self._stage(rows, table, partition_by, batch))
 
     def rewrite(
         self,
@@ -141,13 +162,11 @@ class Lake:
         """
         if batch in self.batches(table):
             return
-        entry = self.entry(table)
-        folder = self.stage(rows, table, partition_by)
-        if not entry.exists():
-            entry.create(rows.schema, _listed(partition_by), f"{self.folder(table)}/empty")
-        unwritten = entry.partitions() - set(list_names(self.spark, folder)) if replacing else ()
-        emptied = [name for name in unwritten if values_of(name)[partition_by] in replacing]
-        self._accept(table, batch, folder=folder, partitioned=bool(partition_by), emptied=emptied)
+        staged = self._stage(rows, table, partition_by)
+        stored = self.entry(table).partitions() if replacing and self.exists(table) else set()
+        unwritten = stored - staged.partitions(self.spark).keys()
+        emptied = [name for name in unwritten if values_of(name).get(partition_by) in replacing]
+        self._accept(table, batch, rows.schema, staged, emptied)
 
     def batches(self, table: str) -> dict[str, str]:
         """The folder of every batch that the table has accepted, by name.
@@ -159,12 +178,11 @@ class Lake:
         entry.restore()
         properties = entry.properties() if entry.exists() else {}
         if PENDING_PROPERTY in properties:
-            self._attach(table, **json.loads(properties[PENDING_PROPERTY]))
-        return {
-            key.removeprefix(BATCH_PROPERTY): folder
-            for key, folder in properties.items()
-            if key.startswith(BATCH_PROPERTY)
-        }
+            staged, emptied = json.loads(bytes.fromhex(properties[PENDING_PROPERTY]))
+            self._attach(entry, _Staged(*staged), emptied)
+        records = (key.removeprefix(BATCH_PROPERTY) for key in properties if BATCH_PROPERTY in key)
+        pairs = (record.rsplit(".", 1) for record in records)
+        return {batch: f"{self.folder(table)}/{folder_name}" for batch, folder_name in pairs}
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of superseded or failed writes, for whoever applies the retention policy."""
@@ -177,55 +195,62 @@ class Lake:
         """An unused folder for files of the table."""
         return f"{self.folder(table)}/{uuid.uuid4().hex}"
 
-    def stage(self, rows: DataFrame, table: str, partition_by: str | None) -> str:
-        """Write rows to a new folder that no reader sees yet, and return it.
-
-        Rebalancing gives a small partition one file and splits a large one between many tasks.
-        """
+    def _stage(
+        self, rows: DataFrame, table: str, partition_by: str | None, batch: str | None = None
+    ) -> _Staged:
+        """Rebalancing gives a small partition one file and splits a large one between tasks."""
+        if batch is not None and not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
+            raise ValueError(f"{batch!r} can't name a batch; use letters, digits and . _ -")
         folder = self.new_folder(table)
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
         rows.write.parquet(folder, partitionBy=partition_by)
-        return folder
-
-    def _publish(
-        self, folder: str, table: str, schema: StructType, partition_by: str | None
-    ) -> None:
-        names = list_names(self.spark, folder) if partition_by else []
-        locations = {name: f"{folder}/{name}" for name in names}
-        self.entry(table).redefine(schema, _listed(partition_by), folder, locations, {})
-
-    def _accept(self, table: str, batch: str, **attachment: object) -> None:
-        """Record the batch in one catalog command, then attach it, which may take several."""
-        self.entry(table).set_properties(
-            {BATCH_PROPERTY + batch: attachment["folder"], PENDING_PROPERTY: json.dumps(attachment)}
+        return _Staged(folder, partition_by, batch)
+
+    def _define(self, table: str, schema: StructType, staged: _Staged) -> None:
+        """Make the staged files the whole table."""
+        self.entry(table).redefine(
+            staged.table_schema(schema),
+            staged.partition_columns,
+            staged.folder,
+            staged.partitions(self.spark),
+            batch_record(staged.batch, staged.folder) if staged.batch else {},
         )
-        self._attach(table, **attachment)
 
-    def _attach(
+    def _accept(
         self,
         table: str,
-        folder: str,
-        partitioned: bool,
-        as_batch: str | None = None,
+        batch: str,
+        schema: StructType,
+        staged: _Staged,
         emptied: Sequence[str] = (),
     ) -> None:
-        """Point the table at a staged folder. Doing so again changes nothing."""
+        """Record a batch in one catalog command, then attach its files, which may take several."""
         entry = self.entry(table)
-        inner = [f"{LOAD_BATCH}={as_batch}"] if as_batch else []
-        if partitioned:
-            names = list_names(self.spark, folder)
-            entry.point_partitions({"/".join([name, *inner]): f"{folder}/{name}" for name in names})
-        elif inner:
-            entry.point_partitions({inner[0]: folder})
+        if not entry.exists():
+            no_files = f"{self.folder(table)}/_empty"
+            entry.create(staged.table_schema(schema), staged.partition_columns, no_files)
+        elif (layout := entry.partition_columns()) != staged.partition_columns:
+            raise ValueError(f"{entry} is partitioned by {layout}, not {staged.partition_columns}")
+        elif added := _added_columns(entry.rows().schema, schema):
+            entry.alter(f"ADD COLUMNS ({StructType(added).toNullable().toDDL()})")
+        pending = json.dumps([staged, emptied]).encode().hex()
+        entry.set_properties(batch_record(batch, staged.folder) | {PENDING_PROPERTY: pending})
+        self._attach(entry, staged, emptied)
+
+    def _attach(self, entry: Entry, staged: _Staged, emptied: Sequence[str]) -> None:
+        """Point the table at staged files. Doing so again changes nothing."""
+        if staged.partition_columns:
+            entry.point_partitions(staged.partitions(self.spark))
+            entry.drop_partitions(emptied)
         else:
-            entry.alter(f"SET LOCATION {literal(folder)}")
-        entry.drop_partitions(emptied)
+            entry.alter(f"SET LOCATION {literal(staged.folder)}")
         entry.alter(f"UNSET TBLPROPERTIES ({literal(PENDING_PROPERTY)})")
 
 
-def _listed(column: str | None) -> list[str]:
-    return [column] if column else []
+def batch_record(batch: str, folder: str) -> dict[str, str]:
+    """The table property which says that a batch, stored in one of `new_folder`, was accepted."""
+    return {f"{BATCH_PROPERTY}{batch}.{folder.rpartition('/')[2]}": "accepted"}
 
 
 def _added_columns(stored: StructType, arriving: StructType) -> list[StructField]:

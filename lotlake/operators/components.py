@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlake.session import materialize
+from lotlake.session import materialize_for_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     in a freshly hashed order. The graph shrinks by a constant factor on average, so even a chain
     takes only logarithmically many passes, and no neighbourhood is ever gathered in one place.
     """
-    links = materialize(links.select("source", "target"))
+    links = materialize_for_join(links.select("source", "target"))
     passes = [_leaders(links, seed=0)]
     while not (links := _contracted(links, passes[-1])).isEmpty():
         passes.append(_leaders(links, seed=len(passes)))
@@ -21,10 +21,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Going backwards keeps each join as small as the graph was at that pass.
     components = passes.pop()
     for leaders in reversed(passes):
-        components = leaders.join(components.toDF("component", "later"), "component", "left").select(
+        later_moves = components.toDF("component", "later")
+        components = leaders.join(later_moves, "component", "left").select(
             "node", F.coalesce("later", "component").alias("component")
         )
-    return materialize(components)
+    return materialize_for_join(components)
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -36,12 +37,13 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
         F.when(rank_of_source < rank_of_target, source).otherwise(target).alias("leader"),
         F.least(rank_of_source, rank_of_target).alias("rank"),
     )
-    return materialize(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("component")))
+    best_offer = F.min_by("leader", "rank").alias("component")
+    return materialize_for_join(offers.groupBy("node").agg(best_offer))
 
 
 def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links between leaders that remain."""
-    return materialize(
+    return materialize_for_join(
         links.join(leaders.toDF("source", "one"), "source")
         .join(leaders.toDF("target", "other"), "target")
         .where("one != other")

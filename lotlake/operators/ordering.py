@@ -90,7 +90,9 @@ def with_previous(
         {name: F.lag(value).over(in_block), "_last": F.lead(BLOCK).over(in_block).isNull()}
     )
     on_border = F.col(name).isNull() | F.col("_last")
-    borders = linked.where(on_border).withColumn(name, F.coalesce(name, F.lag(value).over(in_group)))
+    borders = linked.where(on_border).withColumn(
+        name, F.coalesce(name, F.lag(value).over(in_group))
+    )
     return linked.where(~on_border).unionByName(borders).drop(BLOCK, "_last")
 
 

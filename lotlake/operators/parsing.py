@@ -14,17 +14,17 @@ def computed_once(value: Column) -> Column:
     Spark copies a column's expression into every filter on that column, which repeats the cost of
     a parse. It can't copy a generator, so the value is wrapped in one that yields a single row.
     """
-    return F.explode(F.array(value))
+    return F.explode_outer(F.array(value))
 
 
 def parse_mixed_timestamps(rows: DataFrame, column: str, formats: Sequence[str]) -> DataFrame:
     """Read a column in which any of several formats may occur; anything else becomes null."""
-    return rows.withColumn(column, computed_once(times.parse_timestamp(F.col(column), *formats)))
+    return rows.withColumn(column, times.parse_timestamp(F.col(column), *formats))
 
 
 def parse_timestamp(rows: DataFrame, column: str, time_format: str) -> DataFrame:
     """Read a column of times in one format; anything else becomes null."""
-    return rows.withColumn(column, times.parse_timestamp(F.col(column), time_format))
+    return parse_mixed_timestamps(rows, column, [time_format])
 
 
 def parse_date(rows: DataFrame, column: str, date_format: str) -> DataFrame:
@@ -32,6 +32,11 @@ def parse_date(rows: DataFrame, column: str, date_format: str) -> DataFrame:
     return rows.withColumn(column, times.parse_date(F.col(column), date_format))
 
 
+def dated(rows: DataFrame, column: str = "timestamp") -> DataFrame:
+    """The rows whose time or date could be read, without reading it a second time to find out."""
+    return rows.withColumn(column, computed_once(F.col(column))).where(F.col(column).isNotNull())
+
+
 def derive_date_hour(rows: DataFrame, column: str) -> DataFrame:
     """Add a time's `date` (yyyy-MM-dd) and `hour` (HH), both as text."""
     return rows.withColumns(

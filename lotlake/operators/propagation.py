@@ -10,16 +10,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlake.functions.numbers import total
-from lotlake.operators.groups import with_group_totals
-from lotlake.session import materialize
-
-# The nodes' values are broadcast while their names and values are known to take no more than this.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-# Beyond it they are joined with the edges, of which one node's are cut into shards of this many.
-EDGES_PER_SHARD = 500_000
-STEPS_PER_CYCLE = 8
-HOPS_PER_CYCLE = 4
+from lotlake.session import materialize, materialize_for_join
+
+# A node with more outgoing edges than this is a hub, whose edges are cut into shards of this size.
+EDGES_PER_SHARD = 100_000
+STEPS_PER_CYCLE = 12
+HOPS_PER_CYCLE = 6
 # Changes are measured relative to a value, but not to less than this.
 NEGLIGIBLE = 1e-12
 
@@ -31,28 +27,24 @@ class Network:
     """
 
     def __init__(
-        self,
-        nodes: DataFrame,
-        edges: DataFrame,
-        max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-        edges_per_shard: int = EDGES_PER_SHARD,
+        self, nodes: DataFrame, edges: DataFrame, edges_per_shard: int = EDGES_PER_SHARD
     ) -> None:
-        row_bytes = F.octet_length("node") + 8 * (STEPS_PER_CYCLE + 5)
-        self._broadcast = nodes.agg(total(row_bytes)).first()[0] <= max_broadcast_bytes
         own_edges = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "supply")
-        edges = edges.unionByName(own_edges, allowMissingColumns=True)
-        if self._broadcast:
-            edges = edges.withColumn("shards", F.lit(1))
-        else:
-            edges = (
-                with_group_totals(edges, ["source"], ["target"], degree=(F.sum, F.lit(1)))
-                .withColumn("shards", F.ceil(F.col("degree") / edges_per_shard))
-                .withColumn("shard", F.pmod(F.xxhash64("target"), "shards"))
+        edges = materialize_for_join(edges.unionByName(own_edges, allowMissingColumns=True))
+        shards = F.ceil(F.count("*") / edges_per_shard).alias("shards")
+        hubs = edges.groupBy("source").agg(shards).where("shards > 1")
+        self._has_hubs = not hubs.isEmpty()
+        if self._has_hubs:
+            edges = materialize_for_join(
+                edges.join(materialize_for_join(hubs), "source", "left").fillna({"shards": 1})
             )
-        self._edges = materialize(edges.hint("rebalance"))
-        self._nodes = self._edges.where("supply IS NOT NULL").select("source", "shards", "supply")
+        else:
+            edges = edges.withColumn("shards", F.lit(1))
+        self._nodes = edges.where("supply IS NOT NULL").select("source", "shards", "supply")
+        shard = F.pmod(F.xxhash64("target"), "shards")
+        self._edges = edges.withColumn("shard", shard).drop("shards")
 
-    def equilibrium(self, tolerance: float = 1e-10) -> DataFrame:
+    def equilibrium(self, tolerance: float = 1e-9) -> DataFrame:
         """The `value` of each `node`: its supply plus the weighted values of its sources.
 
         It exists if value leaks out of every cycle in the graph. After each cycle of steps, the
@@ -90,14 +82,20 @@ class Network:
         return state.selectExpr("source AS node", "distance")
 
     def _step(self, state: DataFrame, *aggregates: Column) -> DataFrame:
-        """Send every node's row along its edges and aggregate what arrives at each node."""
-        edges = self._edges.drop("shards")
-        if self._broadcast:
-            sent = edges.join(F.broadcast(state), "source")
-        else:
-            copies = state.withColumn("shard", F.explode(F.expr("sequence(0, shards - 1)")))
-            sent = edges.join(copies.hint("merge"), ["source", "shard"])
-        return sent.groupBy(F.col("target").alias("source")).agg(_kept("shards"), *aggregates)
+        """Send every node's row along its edges and aggregate what arrives at each node.
+
+        Without hubs, a step leaves the nodes partitioned just as the next join needs them, so it
+        takes a single shuffle. A hub's row has to be copied to each of its shards first.
+        """
+        keys = ["source"]
+        if self._has_hubs:
+            state = state.withColumn("shard", F.explode(F.expr("sequence(0, shards - 1)")))
+            keys.append("shard")
+        return (
+            self._edges.join(state.hint("shuffle_hash"), keys)
+            .groupBy(F.col("target").alias("source"))
+            .agg(_kept("shards"), *aggregates)
+        )
 
 
 def _kept(column: str) -> Column:

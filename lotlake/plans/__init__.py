@@ -4,3 +4,22 @@ In each package, `queries` runs the jobs on a raw zone given as `(spark, data_di
 modules take DataFrames, so they work just as well on lake tables. A `.sql` file states the same
 result in plain SQL, as a second opinion for the tests.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of every subject's `queries` module, by name."""
+    subjects = (module.name for module in pkgutil.iter_modules(__path__) if module.ispkg)
+    modules = (importlib.import_module(f"{__name__}.{subject}.queries") for subject in subjects)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

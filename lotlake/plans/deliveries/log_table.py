@@ -13,7 +13,7 @@ PARTITION = "date"
 
 def replace_logs(lake: Lake, lines: DataFrame, table: str = TABLE) -> None:
     """Replace the table with the requests in raw log lines. Undated ones get a partition too."""
-    lake.replace(clean_web_logs(lines), table, PARTITION)
+    lake.replace(clean_web_logs(lines), table, PARTITION, batch="full-load")
 
 
 def add_log_delivery(lake: Lake, lines: DataFrame, delivery: str, table: str = TABLE) -> None:

@@ -18,7 +18,8 @@ def upsert_transactions(
 ) -> DataFrame:
     """Merge the delivered transactions into their table, period by period; returns the table."""
     lake = lake or Lake.scratch(spark)
-    for name, rows in split_by_landing(read_raw(spark, data_dir, "car_transactions"), runs).items():
+    raw = read_raw(spark, data_dir, "car_transactions", spread=False)
+    for name, rows in split_by_landing(raw, runs).items():
         transaction_table.merge_delivery(lake, rows, name)
     return transaction_table.stored_transactions(lake)
 
@@ -28,7 +29,8 @@ def refresh_sales_summary(
 ) -> DataFrame:
     """Keep a monthly sales summary current while merging transactions; returns the summary."""
     lake = lake or Lake.scratch(spark)
-    for name, rows in split_by_landing(read_raw(spark, data_dir, "car_transactions"), runs).items():
+    raw = read_raw(spark, data_dir, "car_transactions", spread=False)
+    for name, rows in split_by_landing(raw, runs).items():
         transaction_table.merge_delivery(lake, rows, name, with_summary=True)
     return transaction_table.stored_summary(lake)
 

@@ -48,18 +48,20 @@ def merge_delivery(lake: Lake, raw: DataFrame, delivery: str, with_summary: bool
         lambda: materialize(_with_partition(current_transactions(raw))),
         lambda: lake.append(raw.where(F.col(KEY).isNull()), QUARANTINE, delivery),
     )
-    stored = lake.read(TABLE) if merged else arrivals.limit(0)
-    # Ids mostly grow with time, so their range lets the scan skip nearly all older files.
-    lowest, highest = arrivals.agg(F.min(KEY), F.max(KEY)).first()
-    before = materialize(stored.where(F.col(KEY).between(lowest, highest)).join(arrivals, KEY, "semi"))
-    after = _with_partition(newest_versions(before.unionByName(arrivals)))
+    if merged:
+        before = _stored_versions(lake, arrivals)
+        affected = before.unionByName(arrivals)
+        after = _with_partition(newest_versions(affected))
+        touched = partitions.touched_by(affected, PARTITION)
+        neighbours = lake.read(TABLE).where(partitions.among(PARTITION, touched))
+        rows = after.unionByName(neighbours.join(before, KEY, "anti"))
+    else:
+        before, after, rows, touched = arrivals.limit(0), arrivals, arrivals, set()
 
     # The summary goes first: after a stop, the unchanged table still tells what has to change.
     if with_summary:
         SUMMARY.add(lake, materialize(_summary_changes(before, after)), delivery)
-    touched = partitions.touched_by(before.unionByName(arrivals), PARTITION)
-    others = stored.where(partitions.among(PARTITION, touched)).join(before, KEY, "anti")
-    lake.rewrite(after.unionByName(others), TABLE, delivery, PARTITION, touched)
+    lake.rewrite(rows, TABLE, delivery, PARTITION, touched)
 
 
 def stored_transactions(lake: Lake) -> DataFrame:
@@ -74,6 +76,15 @@ def stored_summary(lake: Lake) -> DataFrame:
     )
 
 
+def _stored_versions(lake: Lake, arrivals: DataFrame) -> DataFrame:
+    """The stored rows of the arriving ids.
+
+    Ids mostly grow with time, so their range lets the scan skip nearly all older files.
+    """
+    in_range = F.col(KEY).between(*arrivals.agg(F.min(KEY), F.max(KEY)).first())
+    return materialize(lake.read(TABLE).where(in_range).join(arrivals, KEY, "semi"))
+
+
 def _with_partition(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn(PARTITION, month_of(FIRST_LANDED))
 

@@ -25,4 +25,6 @@ def scan_json_files(lake: Lake, files: DataFrame) -> DataFrame:
         )
     )
     lake.replace(parsed.where(F.col("content").isNotNull()).drop("posts"), BROKEN_FILES)
-    return flatten_struct(parsed.select("file_id", F.inline("posts")), posts.METRICS, posts.COUNTERS)
+    return flatten_struct(
+        parsed.select("file_id", F.inline("posts")), posts.METRICS, posts.COUNTERS
+    )

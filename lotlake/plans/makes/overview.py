@@ -51,7 +51,9 @@ def make_monthly_overview(
     monthly = _side_by_side(ads, _monthly_sales(transactions), _monthly_posts(posts, lexicon))
     return (
         with_mean_score(monthly)
-        .select("make", "month", "clicks", "spend", "transactions", "revenue", "posts", "mean_score")
+        .select(
+            "make", "month", "clicks", "spend", "transactions", "revenue", "posts", "mean_score"
+        )
         .withColumn("revenue_per_spend", F.expr("CASE WHEN spend > 0 THEN revenue / spend END"))
     )
 

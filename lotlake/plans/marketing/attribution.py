@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotlake.functions.times import clock_seconds, seconds_between
 from lotlake.operators.ordering import BLOCK, in_lookback_blocks
+from lotlake.operators.parsing import dated
 
 # Events have no user id; a click and a conversion belong together if these agree.
 AUDIENCE = ("ad_id", "device_type", "country")
@@ -19,7 +20,7 @@ def conversion_last_click(events: DataFrame, lookback_seconds: int = WEEK_SECOND
     """
     time, is_click = F.col("timestamp"), F.col("click") == 1
     timeline = in_lookback_blocks(
-        events.where(time.isNotNull() & (is_click | (F.col("conversion") == 1))),
+        dated(events).where(is_click | (F.col("conversion") == 1)),
         position=clock_seconds(time),
         reach=F.col("click") * lookback_seconds,
         width=lookback_seconds,

@@ -2,7 +2,8 @@
 
 The rate is the overall rate times one factor each for the device, the make and the campaign. A
 factor compares the clicks that a value got with those expected from the factors before it. It is
-pulled towards 1 while there is little evidence, so a new campaign gets its device's and make's rate.
+pulled towards 1 while there is little evidence, so a new campaign gets the rate of its device and
+make.
 """
 
 import datetime
@@ -10,9 +11,9 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotlake.functions.numbers import total
 from lotlake.functions.times import day_of
-from lotlake.session import materialize
+from lotlake.operators.parsing import dated
+from lotlake.session import materialize, materialize_for_join
 
 # From the broadest influence to the most specific one.
 FACTORS = ("device", "make", "campaignid")
@@ -23,8 +24,10 @@ PRIOR_CLICKS = 10
 def predict_click_rate(events: DataFrame, start: datetime.date) -> DataFrame:
     """Predict each campaign's rate per device from `start` on, next to the actual counts."""
     cells = materialize(
-        events.where(F.col("timestamp").isNotNull())
-        .groupBy((day_of("timestamp") < start).alias("past"), "campaignid", "device_type", "car_name")
+        dated(events)
+        .groupBy(
+            (day_of("timestamp") < start).alias("past"), "campaignid", "device_type", "car_name"
+        )
         .agg(
             F.count("*").alias("events"),
             F.sum("impression").alias("impressions"),
@@ -32,7 +35,8 @@ def predict_click_rate(events: DataFrame, start: datetime.date) -> DataFrame:
         )
         .withColumns({"device": _category("device_type"), "make": _category("car_name")})
     )
-    overall = cells.where("past").agg(F.try_divide(total("clicks"), total("impressions"))).first()[0]
+    click_rate = F.try_divide(F.sum("clicks"), F.sum("impressions"))
+    (overall,) = cells.where("past").agg(click_rate).first()
     rated = cells.withColumn("rate", F.lit(overall or 0.0))
     for column in FACTORS:
         rated = _with_factor(rated, column)
@@ -54,7 +58,7 @@ def _with_factor(cells: DataFrame, column: str) -> DataFrame:
     """Learn a factor per value of `column` from the past cells, and apply it to all of them."""
     expected = F.sum(F.col("rate") * F.col("impressions"))
     factor = (F.sum("clicks") + PRIOR_CLICKS) / (expected + PRIOR_CLICKS)
-    factors = materialize(cells.where("past").groupBy(column).agg(factor.alias("factor")))
+    factors = materialize_for_join(cells.where("past").groupBy(column).agg(factor.alias("factor")))
     return (
         cells.join(factors, column, "left")
         .withColumn("rate", F.col("rate") * F.coalesce("factor", F.lit(1)))

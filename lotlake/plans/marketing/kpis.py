@@ -9,6 +9,7 @@ from lotlake.functions.numbers import finite_or_zero
 from lotlake.functions.times import day_of
 from lotlake.operators.groups import Measure, merged_aggregates, partial_aggregates
 from lotlake.operators.ordering import with_rows_before
+from lotlake.operators.parsing import dated
 
 SEGMENTS = ("device_type", "country", "car_name")
 
@@ -69,7 +70,7 @@ def campaign_daily_trend(events: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("campaignid").orderBy(F.unix_date("day"))
     last_week = so_far.rangeBetween(-6, Window.currentRow)
     return (
-        events.where(F.col("timestamp").isNotNull())
+        dated(events)
         .groupBy("campaignid", day_of("timestamp").alias("day"))
         .agg(*partial_aggregates(counts_and_spend()))
         .withColumns(

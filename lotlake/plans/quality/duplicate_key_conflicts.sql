@@ -19,7 +19,8 @@ SELECT
         if(count(DISTINCT [event_type]) > 1, 'event_type', NULL)
     ) AS differing_columns,
     coalesce(
-        string_agg(DISTINCT event_type, ',' ORDER BY event_type) FILTER (event_type <> kept_type), ''
+        string_agg(DISTINCT event_type, ',' ORDER BY event_type) FILTER (event_type <> kept_type),
+        ''
     ) AS lost_event_types
 FROM compared
 GROUP BY ad_id, timestamp

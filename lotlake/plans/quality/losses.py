@@ -12,7 +12,7 @@ from lotlake.lake.tables import Lake
 from lotlake.operators.groups import survivor_key, survivor_order, with_duplicate_flag
 from lotlake.operators.parsing import parse_timestamp
 from lotlake.operators.schemas import stack
-from lotlake.session import materialize, run_together
+from lotlake.session import materialize, materialize_for_join, run_together
 
 AD_TABLE, AD_QUARANTINE = "ad_events", "ad_events_quarantine"
 
@@ -34,7 +34,7 @@ def with_discard_reason(raw: DataFrame) -> DataFrame:
 
 
 def load_with_quarantine(lake: Lake, raw: DataFrame) -> DataFrame:
-    """Replace the ad table with the kept rows and its quarantine, which is returned, with the rest."""
+    """Store the kept rows as the ad table and the others as its quarantine; returns the latter."""
     judged = materialize(with_discard_reason(raw))
     kept = ads.with_flags(judged.where("reason IS NULL").select(*ads.COLUMNS))
     run_together(
@@ -55,7 +55,7 @@ def duplicate_key_conflicts(raw: DataFrame) -> DataFrame:
     kept = F.min(survivor_key(ads.VALUES))
     lost_types = F.array_remove(F.collect_set("event_type"), kept["event_type"])
     return (
-        ads.complete_ad_events(raw)
+        _rows_of_disputed_keys(ads.complete_ad_events(raw))
         .groupBy(*ads.KEY, *ads.VALUES)
         .count()
         .groupBy(*ads.KEY)
@@ -83,6 +83,17 @@ def reconcile_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack("dataset", tallies)
 
 
+def _rows_of_disputed_keys(events: DataFrame) -> DataFrame:
+    """Few keys have conflicts, so they are found by hashes before any row is looked at closely."""
+    version = F.xxhash64(survivor_key(ads.VALUES))
+    disputed = materialize_for_join(
+        events.groupBy(*ads.KEY)
+        .agg((F.min(version) != F.max(version)).alias("disputed"))
+        .where("disputed")
+    )
+    return events.join(disputed, [events[key].eqNullSafe(disputed[key]) for key in ads.KEY], "semi")
+
+
 def _ad_tally(raw: DataFrame) -> DataFrame:
     rows = ads.as_delivered(raw).withColumn("rejected", _any_null(ads.REQUIRED))
     keys = ads.standardize_values(rows).groupBy(*ads.KEY, "rejected").count()

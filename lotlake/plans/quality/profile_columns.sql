@@ -3,7 +3,10 @@ WITH nothing AS (
 ), cells AS (
     -- Each table gets one more row, which isn't counted, so that an empty table is listed too.
     SELECT 'ad_events' AS table_name, *
-    FROM (SELECT * EXCLUDE (landed_on), true AS is_row FROM ad_events UNION ALL BY NAME FROM nothing)
+    FROM (
+        SELECT * EXCLUDE (landed_on), true AS is_row FROM ad_events
+        UNION ALL BY NAME FROM nothing
+    )
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (is_row))))
     UNION ALL
     SELECT 'car_transactions', *

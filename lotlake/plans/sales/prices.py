@@ -1,4 +1,4 @@
-"""What cars sell for. Only amounts above 0 are prices, since the load turns a missing one into 0."""
+"""What cars sell for. Only amounts above 0 are prices: the load turns a missing one into 0."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlake.operators.medians import median_of_counts, upper_median_by
-from lotlake.session import materialize
+from lotlake.session import materialize, materialize_for_join
 
 MODEL = ["car_name", "car_model"]
 PERCENTILES = (5, 25, 50, 75, 95, 99)
@@ -43,7 +43,7 @@ def impute_missing_amounts(transactions: DataFrame) -> DataFrame:
         .groupingSets([[*MODEL, "amount"], ["amount"]], *MODEL, "amount")
         .agg((F.grouping_id() > 0).alias("overall"), F.count("*").alias("count"))
     )
-    medians = materialize(median_of_counts(counts, ["overall", *MODEL], ["amount"]))
+    medians = materialize_for_join(median_of_counts(counts, ["overall", *MODEL], ["amount"]))
     by_model = medians.where(~F.col("overall")).select(*MODEL, F.col("amount").alias("typical"))
 
     choices = {

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotlake.functions.numbers import total
 from lotlake.functions.times import month_of
+from lotlake.operators import parsing
 from lotlake.operators.groups import top_per_group
 
 HIERARCHY = ("sale_year", "country", "car_name", "car_model")
@@ -13,7 +14,7 @@ STATUSES = ("completed", "pending", "failed", "cancelled", "refunded")
 
 def dated(transactions: DataFrame) -> DataFrame:
     """The transactions whose date is known."""
-    return transactions.where(F.col("transaction_date").isNotNull())
+    return parsing.dated(transactions, "transaction_date")
 
 
 def sales_trend(transactions: DataFrame, grain: str = "month") -> DataFrame:

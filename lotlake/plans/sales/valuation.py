@@ -58,7 +58,7 @@ def with_price_features(transactions: DataFrame) -> DataFrame:
 
 
 def fit_price_model(sales: DataFrame) -> PipelineModel:
-    """A model whose `prediction` is the log price, fitted again without the first fit's outliers."""
+    """A model whose `prediction` is the log price, refitted without the first fit's outliers."""
     indexes = [f"{name}_index" for name in CATEGORIES]
     flags = [f"{name}_flags" for name in CATEGORIES]
     encoder = Pipeline(

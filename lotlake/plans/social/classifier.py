@@ -50,7 +50,8 @@ def train(ratings: DataFrame) -> PipelineModel:
         return PipelineModel([_adding(literal(FALLBACK_LABEL), "predicted")])
     terms = f"regexp_extract_all(lower(coalesce(post_content, '')), {literal(TERM)}, 0)"
     stages = [
-        _adding(terms, "terms"),
+        # Every text has the empty term, so there is a vocabulary even if no rating has a word.
+        _adding(f"array_append({terms}, '')", "terms"),
         CountVectorizer(inputCol="terms", outputCol="features", binary=True),
         NaiveBayes(),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),

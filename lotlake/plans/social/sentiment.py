@@ -11,17 +11,12 @@ from lotlake.functions.quoting import literal
 from lotlake.functions.text import words
 from lotlake.functions.times import day_of, month_of
 from lotlake.operators.groups import Measure, partial_aggregates, top_per_group
-from lotlake.operators.parsing import computed_once
-from lotlake.session import materialize
+from lotlake.operators.parsing import computed_once, dated
+from lotlake.session import materialize_for_join
 
 MAX_INLINE_WORDS = 10_000
 
 
-def dated(posts: DataFrame) -> DataFrame:
-    """The posts whose time is known."""
-    return posts.where(F.col("timestamp").isNotNull())
-
-
 def with_scores(
     posts: DataFrame, lexicon: DataFrame, max_inline_words: int = MAX_INLINE_WORDS
 ) -> DataFrame:
@@ -37,7 +32,7 @@ def with_scores(
             .withColumn("score", computed_once(_inline_score("_words", entries)))
             .drop("_words")
         )
-    scores = materialize(
+    scores = materialize_for_join(
         posts.select("post_content")
         .distinct()
         .select(F.sha2("post_content", 256).alias("_text"), F.explode(words("post_content")))
@@ -95,10 +90,16 @@ def top_complaints_by_make(posts: DataFrame, lexicon: DataFrame, limit: int = 3)
 
 
 def _inline_score(words_column: str, entries: Sequence[Row]) -> Column:
-    """One hashed `IN` list per weight; Spark would search a literal map entry by entry."""
+    """Hashed `IN` lists, since Spark would search a literal map entry by entry.
+
+    Most words aren't listed at all, which the first lookup settles.
+    """
+    if not entries:
+        return F.lit(0).cast("bigint")
     by_weight = defaultdict(list)
     for word, weight in entries:
         by_weight[weight].append(literal(word))
-    cases = [f"WHEN word IN ({', '.join(listed)}) THEN {n}" for n, listed in by_weight.items()]
-    weight = f"CASE {' '.join(cases)} ELSE 0 END" if cases else "0"
+    lists = {weight: ", ".join(listed) for weight, listed in by_weight.items()}
+    cases = " ".join(f"WHEN word IN ({listed}) THEN {weight}" for weight, listed in lists.items())
+    weight = f"CASE WHEN word NOT IN ({', '.join(lists.values())}) THEN 0 {cases} END"
     return F.expr(f"aggregate({words_column}, 0L, (score, word) -> score + {weight})")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotlake.functions.text import hashtags, words
 from lotlake.functions.times import week_of
 from lotlake.operators.groups import top_per_group
-from lotlake.plans.social.sentiment import dated
+from lotlake.operators.parsing import dated
 
 
 def word_frequencies(posts: DataFrame, limit: int = 100) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotlake.functions.times import clock_seconds
 from lotlake.operators.ordering import BLOCK, in_lookback_blocks
-from lotlake.plans.traffic.requests import dated
+from lotlake.operators.parsing import dated
 
 # An address's requests are sorted in blocks of this many spans, so few have to be copied.
 SPANS_PER_BLOCK = 60

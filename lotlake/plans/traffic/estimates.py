@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.functions.times import day_of, month_of, week_of
-from lotlake.plans.traffic.requests import dated, page
+from lotlake.operators.parsing import dated
+from lotlake.plans.traffic.requests import page
 
 # A visitor sketch has 2 ** 14 registers: 16 KB at most, with a standard error under 1 percent.
 SKETCH_BITS = 14

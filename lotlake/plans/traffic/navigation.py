@@ -7,9 +7,10 @@ from lotlake.functions.numbers import total
 from lotlake.functions.times import seconds_between
 from lotlake.operators.groups import with_group_totals
 from lotlake.operators.ordering import BLOCK, with_previous
+from lotlake.operators.parsing import dated
 from lotlake.operators.propagation import Network
 from lotlake.operators.sessions import slot_of
-from lotlake.plans.traffic.requests import ORDER_CONFIRMED, dated, page
+from lotlake.plans.traffic.requests import ORDER_CONFIRMED, page
 from lotlake.plans.traffic.sessions import MAX_PAUSE
 from lotlake.session import materialize, run_together
 

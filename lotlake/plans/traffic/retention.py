@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlake.functions.times import week_of
-from lotlake.plans.traffic.requests import dated
+from lotlake.operators.parsing import dated
 
 
 def visitor_retention(requests: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotlake.operators.parsing import dated
 from lotlake.operators.schemas import merge_schemas
 from lotlake.operators.sessions import sessionize
-from lotlake.plans.traffic.requests import CART, dated, page
+from lotlake.plans.traffic.requests import CART, page
 from lotlake.plans.traffic.sessions import MAX_PAUSE
 from lotlake.session import materialize
 
@@ -42,7 +43,7 @@ def segment_visitors(requests: DataFrame, segments: int = 5) -> DataFrame:
     if wanted < 2:
         return visitors.withColumn("segment", F.lit(0))
     model = _fit(_with_features(points), wanted)
-    activity = [(float(centre.sum()), number) for number, centre in enumerate(model.clusterCenters())]
+    activity = [(centre.sum(), number) for number, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(activity).index(cluster) for cluster in activity])
     return model.transform(_with_features(visitors)).select(
         "ip", *COUNTS, numbers[F.col("prediction")].alias("segment")

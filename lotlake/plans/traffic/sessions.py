@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from lotlake.functions.times import clock_seconds, day_of
 from lotlake.operators.groups import Measure
+from lotlake.operators.parsing import dated
 from lotlake.operators.sessions import join_spans, sessionize, slot_spans
 from lotlake.plans.traffic.requests import (
     CART,
     CHECKOUT,
     LISTING_PREFIX,
     ORDER_CONFIRMED,
-    dated,
     is_error,
     page,
     was_served,

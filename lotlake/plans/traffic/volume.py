@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlake.functions.times import week_of
-from lotlake.plans.traffic.requests import dated, is_client_error, is_error, is_server_error, page
+from lotlake.operators.parsing import dated
+from lotlake.plans.traffic.requests import is_client_error, is_error, is_server_error, page
 
 
 def requests_and_visitors() -> list[Column]:

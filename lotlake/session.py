@@ -33,25 +33,38 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def new_shared_folder(spark: SparkSession, label: str) -> str:
-    """Name an unused folder that every executor can reach, below `spark.checkpoint.dir`.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, which the cluster names in `spark.checkpoint.dir`.
 
-    A local session without that setting gets a temporary folder; a cluster has to name one.
+    A local session without that setting gets a temporary folder.
     """
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lotlake-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        folder = tempfile.mkdtemp(prefix="lotlake-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_shared_folder(spark: SparkSession, label: str) -> str:
+    """Name an unused folder inside the shared one."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into Parquet files in the shared folder, and read them back.
+    """Compute `rows` once, into the shared folder, where they survive the loss of any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_for_join(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet files, whose real size Spark knows.
 
-    This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, it also tells
-    Spark the real size of the rows, so they are broadcast only if they really are small.
+    A checkpoint keeps the size estimate of its plan, which every join inflates. With the real size,
+    Spark broadcasts the rows if they are under its threshold, and shuffles them if they aren't.
     """
     spark = rows.sparkSession
     folder = new_shared_folder(spark, "step")
@@ -60,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few Python rows, sent through Arrow so that no Python worker has to start."""
+    """A DataFrame of a few Python rows, sent through Arrow so that no Python worker is needed."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

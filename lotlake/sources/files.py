@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlake.operators.cleaning import require_columns
+from lotlake.session import small_table
+from lotlake.sources.folders import list_files
 
 # A file whose header differs from the expected one is an error, rather than shifted values.
 CSV_OPTIONS = {"header": "true", "enforceSchema": "false"}
@@ -15,7 +17,9 @@ JSON_OPTIONS = {"multiLine": "true", "mode": "FAILFAST"}
 TEXT_OPTIONS = {"lineSep": "\n"}
 
 
-def scan_csv(spark: SparkSession, path: str, schema: str | None = None, **options: str) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, schema: str | None = None, **options: str
+) -> DataFrame:
     """CSV files with a header.
 
     Without a schema, types are inferred from all values, which takes an extra pass. With one, its
@@ -24,7 +28,7 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None, **option
     rows = spark.read.options(**{**CSV_OPTIONS, **options}).csv(path, inferSchema=schema is None)
     if schema is None:
         return rows
-    declared = spark.createDataFrame([], schema)
+    declared = small_table(spark, [], schema)
     if not rows.columns:
         return declared
     return require_columns(rows, declared.columns).withColumns(
@@ -43,10 +47,10 @@ def scan_json_multiline(
     options = {**JSON_OPTIONS, **options}
     if schema is None:
         return spark.read.options(**options).json(path)
-    rows = spark.read.options(**options).schema(schema).json(path)
-    # The first file nearly always shows every member, which saves looking through the others.
-    first_file = rows.inputFiles()[:1]
-    if first_file and not set(rows.columns) <= set(spark.read.json(first_file, **options).columns):
+    rows = spark.read.options(**options).json(path, schema)
+    # One file nearly always shows every member, which saves looking through the others.
+    some_file = [file.path for file in list_files(spark, path).select("path").take(1)]
+    if not set(rows.columns) <= set(spark.read.options(**options).json(some_file or path).columns):
         inferred = spark.read.options(**options).json(path)
         if not inferred.isEmpty():
             require_columns(inferred, rows.columns)

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def file_size(spark: SparkSession, location: str) -> int:
+    """The length of a file in bytes; 0 for anything that isn't a single file."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).getLen() if file_system.isFile(path) else 0
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """A location as an absolute URI with its scheme, for tools other than Spark."""
     file_system, path = _resolve(spark, location)

@@ -5,21 +5,26 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlake.sources.folders import file_size
+
 # The day on which a raw row reached the lake.
 LANDED_ON = "landed_on"
+_MEGABYTE = 1024 * 1024
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str, spread: bool = True) -> DataFrame:
-    """A raw table, spread over all cores if it has too few splits to keep them busy.
+    """A raw table, which may be one file or a folder.
 
-    Cleaning costs far more than reading, and a few compressed megabytes hold a great many rows.
-    A table that is large enough to be split by itself is never shuffled here.
+    Spark gives a task at least 4 MB of a file, which is a great many rows to clean. With `spread`,
+    a lone file that would leave half of the cores idle is therefore dealt out to all of them.
+    Anything larger is never shuffled here.
     """
-    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    path = f"{data_dir}/{table}.parquet"
+    rows = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if not spread or 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, F.col("_metadata.row_index"))
+    if spread and _MEGABYTE / 2 < file_size(spark, path) < 2 * _MEGABYTE * cores:
+        return rows.repartition(cores, F.col("_metadata.row_index"))
+    return rows
 
 
 def read_feed(spark: SparkSession, data_dir: str, table: str, spread: bool = True) -> DataFrame:

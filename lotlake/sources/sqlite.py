@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from lotlake.functions.quoting import identifier
 from lotlake.operators.cleaning import require_columns
-from lotlake.sources.folders import list_files
+from lotlake.session import small_table
+from lotlake.sources.folders import full_uri, list_files
 
 # The task functions below travel with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPLIT_BYTES = 64 * 1024 * 1024
 _ROWS_PER_BATCH = 10_000
+_LAYOUT = "tables array<string>, columns array<array<string>>, length bigint"
 # Each Spark type that a column can be read as, with its SQLite and Arrow counterparts.
 _TYPES = {
     "bigint": ("INTEGER", pa.int64()),
@@ -47,48 +49,48 @@ _DECLARED_TYPES = {
 def scan_database_table(
     spark: SparkSession,
     path: str,
-    table: str,
+    table: str | None = None,
     schema: str | None = None,
     split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
-    """Every row of `table`, once, from one SQLite file or a folder of files with equal columns.
+    """Every row of a table, once, from one SQLite file or a folder of files with equal columns.
 
-    Columns in `schema` are required and get its types; others get the type that the file declares.
-    SQLite lets any column hold any value, so declare dirty columns as strings: a value that a
-    numeric column can't hold is read as null.
+    `table` may be left out if the files hold only one. Columns in `schema` are required and get its
+    types; others get the type that the file declares. SQLite lets any column hold any value, so
+    declare dirty columns as strings: a value that a numeric column can't hold is read as null.
     """
-    files = _openable(list_files(spark, path))
+    files = _openable_files(spark, path)
+    declared = small_table(spark, [], schema) if schema else spark.range(0).select()
     layouts = (
-        files.mapInArrow(partial(_describe, table), "columns array<array<string>>, length bigint")
-        .groupBy("columns")
+        files.mapInArrow(partial(_describe, table), _LAYOUT)
+        .groupBy("tables", "columns")
         .agg(F.sum(F.ceil(F.col("length") / split_bytes)).alias("splits"))
         .take(2)
     )
-    declared = spark.createDataFrame([], schema or "struct<>")
     if not layouts:
         return declared
-    if not all(layout.columns for layout in layouts):
-        raise ValueError(f"a database file in {path} has no table {table!r}")
+    for layout in layouts:
+        if len(layout.tables) != 1:
+            wanted = f"the table {table!r}" if table else f"one table, not {layout.tables}"
+            raise ValueError(f"every database file in {path} has to hold {wanted}")
     if len(layouts) > 1:
-        raise ValueError(f"the files in {path} disagree on the columns of {table!r}: {layouts}")
+        raise ValueError(f"the database files in {path} differ in their layout: {layouts}")
 
+    (table,), columns, splits = layouts[0]
     overrides = {name.lower(): data_type for name, data_type in declared.dtypes}
-    types = {
-        name: overrides.get(name.lower()) or _spark_type(declared_type)
-        for name, declared_type in layouts[0].columns
-    }
-    rows = _splits(files, split_bytes, layouts[0].splits).mapInArrow(
+    types = {name: overrides.get(name.lower()) or _spark_type(kind) for name, kind in columns}
+    rows = _splits(files, split_bytes, splits).mapInArrow(
         partial(_read, table, types),
         ", ".join(f"{identifier(name)} {data_type}" for name, data_type in types.items()),
     )
     return require_columns(rows, declared.columns)
 
 
-def _openable(files: DataFrame) -> DataFrame:
+def _openable_files(spark: SparkSession, path: str) -> DataFrame:
     """Each file's `length` with its `uri` if SQLite can open that, else with its `content`."""
-    if all(name.startswith("file:") for name in files.inputFiles()):
-        return files.select("length", F.col("_metadata.file_path").alias("uri"))
-    return files.select("length", "content")
+    is_mounted = full_uri(spark, path).startswith("file:")
+    source = F.col("_metadata.file_path").alias("uri") if is_mounted else "content"
+    return list_files(spark, path).select("length", source)
 
 
 def _splits(files: DataFrame, split_bytes: int, tasks: int) -> DataFrame:
@@ -98,7 +100,7 @@ def _splits(files: DataFrame, split_bytes: int, tasks: int) -> DataFrame:
     return (
         files.withColumn("splits", F.ceil(F.col("length") / split_bytes))
         .withColumn("split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
-        .repartition(tasks, "uri", "split")
+        .repartitionByRange(tasks, "uri", "split")
     )
 
 
@@ -122,13 +124,21 @@ def _connections(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, sqli
                 yield file, connection
 
 
-def _describe(table: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each file's length with the names and declared types of the table's columns."""
+def _describe(table: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's tables that match the name, their columns with declared types, and its length."""
     for file, connection in _connections(batches):
-        columns = connection.execute("SELECT name, type FROM pragma_table_info(?)", [table])
+        found = connection.execute(
+            "SELECT tables.name, columns.name, columns.type"
+            " FROM sqlite_schema AS tables, pragma_table_info(tables.name) AS columns"
+            " WHERE tables.name = coalesce(?, tables.name) COLLATE NOCASE"
+            " AND tables.name NOT GLOB 'sqlite_*' ORDER BY tables.name, columns.cid",
+            [table],
+        ).fetchall()
+        texts = pa.list_(pa.string())
         yield pa.record_batch(
             {
-                "columns": pa.array([columns.fetchall()], pa.list_(pa.list_(pa.string()))),
+                "tables": pa.array([sorted({row[0] for row in found})], texts),
+                "columns": pa.array([[row[1:] for row in found]], pa.list_(texts)),
                 "length": [file["length"]],
             }
         )

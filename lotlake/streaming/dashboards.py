@@ -9,9 +9,10 @@ from lotlake.lake.partitions import MONTH
 from lotlake.lake.tables import Lake
 from lotlake.lake.totals import RunningTotals
 from lotlake.operators.groups import partial_aggregates
+from lotlake.operators.parsing import dated
 from lotlake.plans.marketing.kpis import event_counts, with_rates
 from lotlake.plans.social.sentiment import score_counts, with_mean_score, with_scores
-from lotlake.plans.traffic.requests import dated, is_server_error
+from lotlake.plans.traffic.requests import is_server_error
 from lotlake.session import materialize
 from lotlake.streaming.appends import append_new_keys
 from lotlake.streaming.following import catch_up, watch_ad_events, watch_posts, watch_requests
@@ -38,17 +39,27 @@ def update_campaign_kpis(
 
     def store(rows: DataFrame, batch: str) -> None:
         append_new_keys(lake, rows.distinct(), seen, batch, EVENT_KEY)
-        new = with_flags(lake.read_batch(seen, batch)).withColumn("hour_start", hour_of("timestamp"))
+        new = with_flags(lake.read_batch(seen, batch)).withColumn(
+            "hour_start", hour_of("timestamp")
+        )
         totals.add(lake, new.groupBy(*keys).agg(*partial_aggregates(measures)), batch)
 
-    events = watch_ad_events(lake.spark, folder, **options).dropna(subset="timestamp")
+    events = dated(watch_ad_events(lake.spark, folder, **options))
     catch_up(lake, table, events.select(*EVENT_KEY), store)
 
 
 def update_brand_sentiment(
-    lake: Lake, folder: str, lexicon: DataFrame, table: str = "brand_sentiment", **options: str
+    lake: Lake,
+    folder: str,
+    table: str = "brand_sentiment",
+    lexicon: DataFrame | None = None,
+    **options: str,
 ) -> None:
-    """Keep the sentiment of every car model current as post files arrive."""
+    """Keep the sentiment of every car model current as post files arrive.
+
+    Posts are scored with the lake's table `sentiment_lexicon` unless another lexicon is given.
+    """
+    lexicon = lake.read("sentiment_lexicon") if lexicon is None else lexicon
     keys = ["car_make", "car_model"]
     measures = {**score_counts(), "last_post": (F.max, "timestamp")}
     merges = {name: aggregate for name, (aggregate, _) in measures.items()}
@@ -62,7 +73,9 @@ def update_brand_sentiment(
     catch_up(lake, table, posts.select(*keys, "timestamp", "post_content"), store)
 
 
-def update_error_alerts(lake: Lake, folder: str, table: str = "error_alerts", **options: str) -> None:
+def update_error_alerts(
+    lake: Lake, folder: str, table: str = "error_alerts", **options: str
+) -> None:
     """Keep a table of the sliding windows with many server errors current as log files arrive.
 
     Spark's state store holds two counts per window, 288 windows a day whatever the traffic. Late

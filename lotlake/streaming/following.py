@@ -9,22 +9,25 @@ from lotlake.lake.tables import Lake
 from lotlake.sources.files import CSV_OPTIONS, JSON_OPTIONS, TEXT_OPTIONS
 from lotlake.sources.folders import exists, list_names
 
+# Spark would otherwise skip a file whose modification time is a week behind the newest one's.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def watch_requests(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """A stream of the cleaned requests in a folder's log files. `options` go to Spark's reader."""
-    reader = spark.readStream.options(**{**TEXT_OPTIONS, **options})
+    reader = spark.readStream.options(**(TEXT_OPTIONS | ANY_AGE | options))
     return web_logs.clean_web_logs(reader.text(folder))
 
 
 def watch_posts(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """A stream of the cleaned posts in a folder's JSON files. An absent member counts as null."""
-    reader = spark.readStream.schema(posts.SCHEMA).options(**{**JSON_OPTIONS, **options})
+    reader = spark.readStream.schema(posts.SCHEMA).options(**(JSON_OPTIONS | ANY_AGE | options))
     return posts.clean_social_posts(reader.json(folder))
 
 
 def watch_ad_events(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """A stream of the complete, standardized rows in a folder's CSV files, duplicates included."""
-    reader = spark.readStream.schema(ads.SCHEMA).options(**{**CSV_OPTIONS, **options})
+    reader = spark.readStream.schema(ads.SCHEMA).options(**(CSV_OPTIONS | ANY_AGE | options))
     return ads.complete_ad_events(reader.csv(folder))
 
 
@@ -60,7 +63,7 @@ def _batch_name(number: int) -> str:
 
 
 def _require_history(lake: Lake, table: str, checkpoint: str) -> None:
-    """Refuse to skip files whose rows the table no longer has, because it was dropped or replaced."""
+    """Refuse to skip files whose rows are gone because the table was dropped or replaced."""
     commits = f"{checkpoint}/commits"
     has_run = exists(lake.spark, commits) and list_names(lake.spark, commits)
     if has_run and _batch_name(0) not in lake.batches(table):

@@ -11,8 +11,8 @@ from lotlake.functions.times import week_of
 from lotlake.lake import partitions
 from lotlake.lake.tables import Lake
 from lotlake.operators.groups import merged_aggregates, partial_aggregates
+from lotlake.operators.parsing import dated
 from lotlake.operators.sessions import join_spans, slot_spans
-from lotlake.plans.traffic.requests import dated
 from lotlake.plans.traffic.sessions import MAX_PAUSE, session_counts
 from lotlake.session import materialize
 from lotlake.streaming.following import catch_up, watch_requests
@@ -24,7 +24,9 @@ def update_visitor_sessions(
     lake: Lake, folder: str, table: str = "visitor_sessions", **options: str
 ) -> None:
     """Bring the session table up to date with new log files."""
-    requests = dated(watch_requests(lake.spark, folder, **options)).select("ip", "timestamp", "status")
+    requests = dated(watch_requests(lake.spark, folder, **options)).select(
+        "ip", "timestamp", "status"
+    )
     catch_up(lake, table, requests, lambda rows, batch: add_requests(lake, rows, table, batch))
 
 
@@ -46,7 +48,9 @@ def add_requests(lake: Lake, requests: DataFrame, table: str, batch: str) -> Non
         stored = lake.read(table).where(partitions.among(END_WEEK, weeks))
         spans = spans.unionByName(stored.select(*spans.columns))
     sessions = join_spans(spans, "ip", MAX_PAUSE, *merged_aggregates(counts))
-    lake.rewrite(sessions.withColumn(END_WEEK, week_of("session_end")), table, batch, END_WEEK, weeks)
+    lake.rewrite(
+        sessions.withColumn(END_WEEK, week_of("session_end")), table, batch, END_WEEK, weeks
+    )
 
 
 def _weeks_in_reach(stored: DataFrame, spans: DataFrame) -> set[str]:
