@@ -53,7 +53,7 @@ def reload_table(
         if not lake.replace_unless_empty(read(), table, partition_by):
             return Outcome(EMPTY)
     except Exception as error:
-        summary = f"{type(error).__name__}: {error}".splitlines()[0]
+        summary = str(getattr(error, "java_exception", error)).partition("\n")[0]
         logger.error("loading %s failed: %s", table, summary, exc_info=True)
         return Outcome(FAILED, error=summary)
     return Outcome(WRITTEN, lake.read(table).count())

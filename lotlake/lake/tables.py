@@ -99,11 +99,6 @@ class Lake:
                 return entry.rows().drop(LOAD_BATCH)
         raise UnknownTableError(f"no table {table!r} in {self.database}; it has {self.tables()}")
 
-    def read_batch(self, table: str, batch: str) -> DataFrame:
-        """The rows that one `append` added, until they are compacted."""
-        rows = self.entry(table).rows()
-        return rows.where(rows[LOAD_BATCH] == batch).drop(LOAD_BATCH)
-
     def sql(self, statement: str) -> DataFrame:
         """Answer a SQL statement in which the lake's tables go by their plain names."""
         catalog = self.spark.catalog

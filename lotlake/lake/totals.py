@@ -25,11 +25,12 @@ class RunningTotals:
 
     def add(self, lake: Lake, subtotals: DataFrame, batch: str) -> None:
         """Add subtotals, once per batch name, rewriting only the partitions in which they lie."""
-        if batch in lake.batches(self.table):
+        stored_batches = lake.batches(self.table)
+        if batch in stored_batches:
             return
         touched = set()
         rows = subtotals.select(*self.keys, *self.merges)
-        if lake.exists(self.table):
+        if stored_batches:
             stored = lake.read(self.table).select(*rows.columns)
             if self.partition_by:
                 touched = partitions.touched_by(rows, self.partition_by)

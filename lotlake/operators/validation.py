@@ -1,4 +1,4 @@
-"""Counting the rows of a table that break declared rules."""
+"""Checking a table against declared rules, or against the rows that it should hold."""
 
 import logging
 from collections.abc import Collection, Sequence
@@ -8,6 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotlake.operators.groups import survivor_key
+from lotlake.operators.schemas import stack
+
 logger = logging.getLogger(__name__)
 
 
@@ -67,6 +70,26 @@ def check_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def compare_tables(expected: DataFrame, stored: DataFrame, by: str) -> DataFrame:
+    """Per value of a column, the rows on each side and whether they are the same, repeats included.
+
+    Each side is reduced to a count and a sum of row hashes where it is read, so no row is shuffled.
+    """
+    row_hash = F.xxhash64(survivor_key(expected.columns)).cast("decimal(28)").alias("hash")
+    sides = {"expected": expected.select(by, row_hash), "stored": stored.select(by, row_hash)}
+    is_stored = F.col("side") == "stored"
+    difference = F.sum(F.when(is_stored, F.col("hash")).otherwise(-F.col("hash")))
+    return (
+        stack("side", sides)
+        .groupBy(by)
+        .agg(
+            F.count_if(~is_stored).alias("expected_rows"),
+            F.count_if(is_stored).alias("stored_rows"),
+            (difference == 0).alias("identical"),
+        )
+    )
+
+
 def _violations(rows: DataFrame, rule: Rule) -> Column:
     try:
         rows.agg(rule.violations)

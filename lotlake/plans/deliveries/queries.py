@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotlake.lake import exports
 from lotlake.lake.tables import Lake
+from lotlake.operators.validation import compare_tables
 from lotlake.plans import inputs
 from lotlake.plans.deliveries import log_table, transaction_table, versions
 from lotlake.session import new_shared_folder
@@ -43,6 +44,13 @@ def transaction_history(spark: SparkSession, data_dir: str, lake: Lake | None =
     return lake.read("transaction_history")
 
 
+def transactions_as_of(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, day: date = date(2024, 6, 30)
+) -> DataFrame:
+    """The transactions as they were known on a day, to reproduce a report from back then."""
+    return versions.as_of(transaction_history(spark, data_dir, lake), day)
+
+
 def diff_transaction_versions(
     spark: SparkSession, data_dir: str, old_state_on: date = date(2024, 6, 30)
 ) -> DataFrame:
@@ -72,6 +80,18 @@ def backfill_late_logs(
     return log_table.delivery_summary(lake, f"since-{since}")
 
 
+def verify_log_table(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Check each date of the stored requests against the raw lines, to find dates to reload.
+
+    A lake without the table first gets it from `backfill_late_logs`.
+    """
+    lake = lake or Lake.scratch(spark)
+    if not lake.exists(log_table.TABLE):
+        backfill_late_logs(spark, data_dir, lake)
+    stored = lake.read(log_table.TABLE)
+    return compare_tables(inputs.requests(spark, data_dir), stored, log_table.PARTITION)
+
+
 def query_lake_table(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,6 @@
 """The versions of transactions: later deliveries correct earlier ones.
 
-Every function takes raw rows with their `landed_on`. Rows without an id can't be matched with
+`raw` stands for raw rows with their `landed_on`. Rows without an id can't be matched with
 others and are ignored. Among rows of one id and day, the one that a full load would keep counts.
 """
 
@@ -61,9 +61,9 @@ def transaction_history(raw: DataFrame) -> DataFrame:
 
 
 def as_of(history: DataFrame, day: datetime.date) -> DataFrame:
-    """The transactions as they were known at the end of a day."""
+    """From `transaction_history`, the transactions as they were known at the end of a day."""
     still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > day)
-    return history.where((F.col("valid_from") <= day) & still_valid)
+    return history.where((F.col("valid_from") <= day) & still_valid).select(*COLUMNS)
 
 
 def diff_transaction_versions(raw: DataFrame, old_state_on: datetime.date) -> DataFrame:

@@ -22,6 +22,7 @@ OLDEST = 30
 # Prices that the first fit misses by more than this factor are taken for typing errors.
 OUTLIER_FACTOR = 3
 RIDGE = 0.001
+MEDIAN_ACCURACY = 200
 
 
 def predict_sale_amount(transactions: DataFrame, start: datetime.date) -> DataFrame:
@@ -32,11 +33,8 @@ def predict_sale_amount(transactions: DataFrame, start: datetime.date) -> DataFr
         .select("transaction_id", "transaction_date", "amount", "age", *CATEGORIES)
     )
     is_earlier = F.col("transaction_date") < start
-    earlier, later = sales.where(is_earlier), sales.where(~is_earlier)
-    if earlier.isEmpty():
-        valued = later.withColumn("prediction", F.lit(None))
-    else:
-        valued = fit_price_model(earlier).transform(later)
+    model, later = fit_price_model(sales.where(is_earlier)), sales.where(~is_earlier)
+    valued = model.transform(later) if model else later.withColumn("prediction", F.lit(None))
     return valued.select("transaction_id", "amount", F.exp("prediction").alias("predicted_amount"))
 
 
@@ -57,8 +55,20 @@ def with_price_features(transactions: DataFrame) -> DataFrame:
     )
 
 
-def fit_price_model(sales: DataFrame) -> PipelineModel:
-    """A model whose `prediction` is the log price, refitted without the first fit's outliers."""
+def fit_price_model(sales: DataFrame) -> PipelineModel | None:
+    """A model whose `prediction` is the log price, or None without sales.
+
+    Sales with equal inputs become one example with their median price, so fitting takes no longer
+    as sales grow. The model is then fitted a second time, without the first fit's outliers.
+    """
+    kinds = materialize(
+        sales.groupBy("age", *CATEGORIES).agg(
+            F.log(F.percentile_approx("amount", 0.5, MEDIAN_ACCURACY)).alias("label"),
+            F.count("*").alias("sales"),
+        )
+    )
+    if kinds.isEmpty():
+        return None
     indexes = [f"{name}_index" for name in CATEGORIES]
     flags = [f"{name}_flags" for name in CATEGORIES]
     encoder = Pipeline(
@@ -67,10 +77,10 @@ def fit_price_model(sales: DataFrame) -> PipelineModel:
             OneHotEncoder(inputCols=indexes, outputCols=flags),
             VectorAssembler(inputCols=["age", *flags], outputCol="features"),
         ]
-    ).fit(sales)
-    examples = encoder.transform(sales).select("features", F.log("amount").alias("label"))
+    ).fit(kinds)
+    examples = encoder.transform(kinds)
 
-    regression = LinearRegression(regParam=RIDGE)
+    regression = LinearRegression(regParam=RIDGE, weightCol="sales")
     model = regression.fit(examples)
     miss = F.abs(F.col("prediction") - F.col("label"))
     plausible = model.transform(examples).where(miss < math.log(OUTLIER_FACTOR)).drop("prediction")

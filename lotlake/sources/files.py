@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lotlake.operators.cleaning import require_columns
 from lotlake.session import small_table
-from lotlake.sources.folders import list_files
 
 # A file whose header differs from the expected one is an error, rather than shifted values.
 CSV_OPTIONS = {"header": "true", "enforceSchema": "false"}
@@ -25,7 +25,7 @@ def scan_csv(
     Without a schema, types are inferred from all values, which takes an extra pass. With one, its
     columns are required and found by name, and any others are kept as text.
     """
-    rows = spark.read.options(**{**CSV_OPTIONS, **options}).csv(path, inferSchema=schema is None)
+    rows = spark.read.options(**(CSV_OPTIONS | options)).csv(path, inferSchema=schema is None)
     if schema is None:
         return rows
     declared = small_table(spark, [], schema)
@@ -41,25 +41,27 @@ def scan_json_multiline(
 ) -> DataFrame:
     """Files that each hold an array of objects, or one object; one task reads a whole file.
 
-    Pass `multiLine="false"` for JSON Lines, which can be split. Without a schema, members and
-    types are inferred in an extra pass. With one, each of its members has to occur in some file.
+    Pass `multiLine="false"` for JSON Lines, which can be split. A first pass finds the members.
+    Those in `schema` get its types and have to occur in some file; others keep inferred types.
     """
-    options = {**JSON_OPTIONS, **options}
+    options = JSON_OPTIONS | options
+    inferred = spark.read.options(**options).json(path)
     if schema is None:
-        return spark.read.options(**options).json(path)
-    rows = spark.read.options(**options).json(path, schema)
-    # One file nearly always shows every member, which saves looking through the others.
-    some_file = [file.path for file in list_files(spark, path).select("path").take(1)]
-    if not set(rows.columns) <= set(spark.read.options(**options).json(some_file or path).columns):
-        inferred = spark.read.options(**options).json(path)
-        if not inferred.isEmpty():
-            require_columns(inferred, rows.columns)
-    return rows
+        return inferred
+    declared = StructType.fromDDL(schema)
+    if not inferred.columns:
+        return small_table(spark, [], schema)
+    others = require_columns(inferred, declared.names).schema[len(declared) :]
+    # The JSON reader matches names by their exact spelling.
+    spellings = {name.lower(): name for name in inferred.columns}
+    as_spelled = [StructField(spellings[field.name.lower()], field.dataType) for field in declared]
+    rows = spark.read.options(**options).json(path, StructType([*as_spelled, *others]))
+    return require_columns(rows, declared.names)
 
 
 def scan_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """One row per line, without its LF or CRLF, in the column `value`."""
-    lines = spark.read.options(**{**TEXT_OPTIONS, **options}).text(path)
+    lines = spark.read.options(**(TEXT_OPTIONS | options)).text(path)
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return lines.withColumn("value", without_return)

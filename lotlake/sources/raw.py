@@ -1,6 +1,7 @@
 """The raw zone: a folder with one uncleaned Parquet table per feed, `<name>.parquet`."""
 
 import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +36,11 @@ def read_feed(spark: SparkSession, data_dir: str, table: str, spread: bool = Tru
 def split_by_landing(raw: DataFrame, periods: int) -> dict[str, DataFrame]:
     """Cut the days on which rows landed into equally long periods; the rows of each, by name."""
     first, last = raw.agg(F.min(LANDED_ON), F.max(LANDED_ON)).first()
-    first = first or datetime.date.min
-    length = ((last or first) - first).days // periods + 1
-    period = F.floor(F.datediff(LANDED_ON, F.lit(first.isoformat())) / length)
+    first = first or datetime.date.today()
+    length = datetime.timedelta(((last or first) - first).days // periods + 1)
+    limits = (first + number * length for number in range(periods + 1))
+    landed_on = F.col(LANDED_ON)
     return {
-        f"from-{first + datetime.timedelta(number * length)}-for-{length}": raw.where(
-            period == number
-        )
-        for number in range(periods)
+        f"from-{start}-until-{end}": raw.where((landed_on >= start) & (landed_on < end))
+        for start, end in pairwise(limits)
     }

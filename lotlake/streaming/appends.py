@@ -30,25 +30,20 @@ def append_ad_events(lake: Lake, folder: str, table: str = "ad_events", **option
     """Append the events in new CSV files whose ad and time the table doesn't have yet."""
 
     def store(rows: DataFrame, batch: str) -> None:
-        append_new_keys(lake, ads.with_flags(dedupe_by_key(rows, ads.KEY)), table, batch, ads.KEY)
+        new = unseen_rows(lake, with_month(dedupe_by_key(rows, ads.KEY)), table, ads.KEY)
+        lake.append(ads.with_flags(new), table, batch, MONTH)
 
     catch_up(lake, table, watch_ad_events(lake.spark, folder, **options), store)
 
 
-def append_new_keys(
-    lake: Lake, rows: DataFrame, table: str, batch: str, keys: Sequence[str]
-) -> None:
-    """Append those of a batch's distinct rows whose key, which includes the time, isn't stored.
+def unseen_rows(lake: Lake, rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key, which includes their time, isn't in a table partitioned by `MONTH`.
 
     The table itself is the memory of what has been seen, however long ago. Only the key columns of
-    the batch's months are read from it.
+    the rows' own months are read from it.
     """
-    stored_batches = lake.batches(table)
-    if batch in stored_batches:
-        return
-    rows = with_month(rows)
-    if stored_batches:
-        rows = materialize(rows)
-        stored = lake.read(table).where(among(MONTH, touched_by(rows, MONTH)))
-        rows = rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "anti")
-    lake.append(rows, table, batch, MONTH)
+    if not lake.batches(table):
+        return rows
+    rows = materialize(rows)
+    stored = lake.read(table).where(among(MONTH, touched_by(rows, MONTH)))
+    return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "anti")

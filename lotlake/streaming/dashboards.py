@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotlake.feeds.ads import with_flags
 from lotlake.functions.times import hour_of
-from lotlake.lake.partitions import MONTH
+from lotlake.lake.partitions import MONTH, with_month
 from lotlake.lake.tables import Lake
 from lotlake.lake.totals import RunningTotals
 from lotlake.operators.groups import partial_aggregates
@@ -14,7 +14,7 @@ from lotlake.plans.marketing.kpis import event_counts, with_rates
 from lotlake.plans.social.sentiment import score_counts, with_mean_score, with_scores
 from lotlake.plans.traffic.requests import is_server_error
 from lotlake.session import materialize
-from lotlake.streaming.appends import append_new_keys
+from lotlake.streaming.appends import unseen_rows
 from lotlake.streaming.following import catch_up, watch_ad_events, watch_posts, watch_requests
 
 # For the dashboard, a click and an impression at the same instant are two events.
@@ -38,11 +38,11 @@ def update_campaign_kpis(
     totals = RunningTotals(table, keys, dict.fromkeys(measures, F.sum), with_rates, MONTH)
 
     def store(rows: DataFrame, batch: str) -> None:
-        append_new_keys(lake, rows.distinct(), seen, batch, EVENT_KEY)
-        new = with_flags(lake.read_batch(seen, batch)).withColumn(
-            "hour_start", hour_of("timestamp")
-        )
-        totals.add(lake, new.groupBy(*keys).agg(*partial_aggregates(measures)), batch)
+        new = materialize(unseen_rows(lake, with_month(rows.distinct()), seen, EVENT_KEY))
+        by_hour = with_flags(new).withColumn("hour_start", hour_of("timestamp")).groupBy(*keys)
+        # The totals go first: after a stop, the events that aren't stored yet are still new.
+        totals.add(lake, by_hour.agg(*partial_aggregates(measures)), batch)
+        lake.append(new, seen, batch, MONTH)
 
     events = dated(watch_ad_events(lake.spark, folder, **options))
     catch_up(lake, table, events.select(*EVENT_KEY), store)

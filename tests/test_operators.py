@@ -17,7 +17,14 @@ from lotlake.operators.propagation import Network
 from lotlake.operators.schemas import merge_schemas
 from lotlake.operators.sessions import sessionize
 from lotlake.operators.spelling import one_edit_links
-from lotlake.operators.validation import allowed, check_rules, in_range, not_null, unique
+from lotlake.operators.validation import (
+    allowed,
+    check_rules,
+    compare_tables,
+    in_range,
+    not_null,
+    unique,
+)
 from lotlake.session import small_table
 from tests.comparing import assert_same_rows
 
@@ -182,3 +189,15 @@ def test_a_rule_that_cannot_be_checked_fails_alone(spark):
         ("id", "range", 4, 0, True),
         ("kind", "allowed", 4, 2, False),
     ]
+
+
+def test_table_comparison_notices_moved_nulls_and_swapped_repeats(spark):
+    schema = "day string, a int, b int"
+    expected = [(None, 1, 2), ("moved", 1, None), ("lost", 1, 1), *[("swapped", 1, 1)] * 2]
+    stored = [(None, 1, 2), ("moved", None, 1), *[("swapped", 2, 2)] * 2]
+    sides = (small_table(spark, side, schema) for side in (expected, stored))
+    differing = [("moved", 1, 1), ("lost", 1, 0), ("swapped", 2, 2)]
+    assert_same_rows(
+        compare_tables(*sides, "day").collect(),
+        [(None, 1, 1, True), *((*counts, False) for counts in differing)],
+    )

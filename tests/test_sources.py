@@ -50,6 +50,8 @@ def test_a_json_member_has_to_occur_in_some_file(spark, tmp_path):
     rows = scan_json_multiline(spark, str(tmp_path), "id int, box struct<size: int>")
     assert dict(rows.select("id", "box.size").collect()) == {**dict.fromkeys(range(9)), 9: 2}
     assert scan_json_multiline(spark, str(tmp_path)).columns == ["box", "id"]
+    partly_declared = scan_json_multiline(spark, str(tmp_path), "ID int")
+    assert partly_declared.where("ID = 9").first().asDict(True) == {"ID": 9, "box": {"size": 2}}
     with pytest.raises(MissingColumnsError, match="name"):
         scan_json_multiline(spark, str(tmp_path), "id int, name string")
 
