@@ -163,4 +163,6 @@ def _present(rows: DataFrame, arguments: argparse.Namespace) -> None:
 
 
 def _lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logger.warning("Spark has no metastore, so it forgets the tables when this command ends")
     return Lake(spark, arguments.database, arguments.location)

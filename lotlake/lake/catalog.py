@@ -33,6 +33,8 @@ class Entry:
         return self.spark.catalog.tableExists(str(self))
 
     def rows(self) -> DataFrame:
+        """The current rows. A session would otherwise keep to the files that it saw last."""
+        self.spark.catalog.refreshTable(str(self))
         return self.spark.table(str(self))
 
     def alter(self, change: str) -> None:

@@ -14,8 +14,7 @@ from lotlake.session import materialize, materialize_for_join
 
 # A node with more outgoing edges than this is a hub, whose edges are cut into shards of this size.
 EDGES_PER_SHARD = 100_000
-STEPS_PER_CYCLE = 12
-HOPS_PER_CYCLE = 6
+STEPS_PER_CYCLE = 6
 # Changes are measured relative to a value, but not to less than this.
 NEGLIGIBLE = 1e-12
 
@@ -75,10 +74,10 @@ class Network:
         state = self._nodes.selectExpr("source", "shards", "IF(supply > 0, 0, NULL) AS distance")
         hops = 0
         while hops == 0 or not state.where(F.col("distance") == hops).isEmpty():
-            for _ in range(HOPS_PER_CYCLE):
+            for _ in range(STEPS_PER_CYCLE):
                 state = self._step(state, hop)
             state = materialize(state)
-            hops += HOPS_PER_CYCLE
+            hops += STEPS_PER_CYCLE
         return state.selectExpr("source AS node", "distance")
 
     def _step(self, state: DataFrame, *aggregates: Column) -> DataFrame:

@@ -61,6 +61,21 @@ def test_failed_and_empty_writes_leave_the_table_alone(spark, lake):
     assert lake.read("t").collect() == [(1, "a")]
 
 
+def test_another_session_sees_the_latest_load(spark, lake):
+    elsewhere = Lake(spark.newSession(), lake.database)
+    for value in (1, 2):
+        lake.replace(days(spark, (value, "a")), "t")
+        assert contents(elsewhere) == [value]
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, lake):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    rows = session.range(0, 200_000, 1, 4).selectExpr("id", "IF(id = 0, 'rare', 'hot') AS day")
+    lake.replace(rows, "t", "day")
+    assert sum("day=hot" in file for file in lake.read("t").inputFiles()) == 4
+
+
 def test_unknown_tables_are_errors(spark, lake):
     with pytest.raises(UnknownTableError, match="nothing"):
         lake.read("nothing")
