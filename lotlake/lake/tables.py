@@ -180,7 +180,7 @@ class Lake:
         return {batch: f"{self.folder(table)}/{folder_name}" for batch, folder_name in pairs}
 
     def unused_folders(self, table: str) -> list[str]:
-        """Folders of superseded or failed writes, for whoever applies the retention policy."""
+        """Folders of superseded or failed writes, for a retention job. Ask between writes."""
         self.batches(table)
         used = {part for file in self.read(table).inputFiles() for part in file.split("/")}
         root = self.folder(table)

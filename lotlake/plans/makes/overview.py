@@ -13,6 +13,7 @@ from lotlake.feeds.posts import UNKNOWN
 from lotlake.functions.numbers import total
 from lotlake.functions.times import month_of
 from lotlake.operators.groups import Measure, partial_aggregates
+from lotlake.operators.parsing import dated
 from lotlake.operators.schemas import merge_schemas
 from lotlake.plans.marketing.kpis import counts_and_spend
 from lotlake.plans.social.sentiment import score_counts, with_mean_score, with_scores
@@ -87,8 +88,7 @@ def _with_make(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _monthly(rows: DataFrame, make: str, time: str, **measures: Measure) -> DataFrame:
-    dated = rows.where(F.col(time).isNotNull())
-    by_spelling = dated.groupBy(make, month_of(time).alias("month"))
+    by_spelling = dated(rows, time).groupBy(make, month_of(time).alias("month"))
     return _with_make(by_spelling.agg(*partial_aggregates(measures)), make).drop(make)
 
 

@@ -1,5 +1,6 @@
 """Grouping visitors by how they browse, with k-means."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -12,10 +13,11 @@ from lotlake.operators.schemas import merge_schemas
 from lotlake.operators.sessions import sessionize
 from lotlake.plans.traffic.requests import CART, page
 from lotlake.plans.traffic.sessions import MAX_PAUSE
-from lotlake.session import materialize
+from lotlake.session import materialize, run_together
 
 COUNTS = ("requests", "sessions", "pages", "cart_requests")
 MAX_ITERATIONS = 200
+STARTS = 4
 
 
 def visitor_activity(requests: DataFrame) -> DataFrame:
@@ -55,8 +57,13 @@ def _with_features(counts: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
-    """Start afresh in the rare case that a cluster ends up empty."""
-    for seed in count():
-        model = KMeans(k=clusters, weightCol="count", maxIter=MAX_ITERATIONS, seed=seed).fit(points)
-        if all(model.summary.clusterSizes):
-            return model
+    """The tightest of several fits, since a start among outliers can waste clusters on them."""
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, weightCol="count", maxIter=MAX_ITERATIONS, seed=seed).fit(points)
+
+    for first in count(step=STARTS):
+        fits = (partial(fit, seed) for seed in range(first, first + STARTS))
+        models = run_together(points.sparkSession, *fits)
+        if complete := [model for model in models if all(model.summary.clusterSizes)]:
+            return min(complete, key=lambda model: model.summary.trainingCost)
