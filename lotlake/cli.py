@@ -1,6 +1,7 @@
 """Load, update, query and export the lake from the command line."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -95,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("report", _report)
     report.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    report.add_argument("data_dir", help="the raw zone")
+    report.add_argument("data_dir", nargs="?", help="a raw zone to read instead of the lake")
 
     for with_result in (sql, report):
         with_result.add_argument("--into", help="store all rows as this table instead of a preview")
@@ -151,8 +152,11 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a report on a raw zone."""
-    _present(all_queries()[arguments.name](spark, arguments.data_dir), arguments)
+    """Run a report on the lake or on a raw zone."""
+    query = all_queries()[arguments.name]
+    if not arguments.data_dir and "data_dir" in inspect.signature(query).parameters:
+        raise SystemExit(f"{arguments.name} works on uncleaned rows; name a raw zone")
+    _present(query(spark, arguments.data_dir or _lake(spark, arguments)), arguments)
 
 
 def _present(rows: DataFrame, arguments: argparse.Namespace) -> None:

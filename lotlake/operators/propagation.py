@@ -17,6 +17,8 @@ EDGES_PER_SHARD = 100_000
 STEPS_PER_CYCLE = 6
 # Changes are measured relative to a value, but not to less than this.
 NEGLIGIBLE = 1e-12
+# Changes that seem to fade more slowly than this are down to floating-point noise.
+SLOWEST_FADING = 1e-4
 
 
 class Network:
@@ -43,12 +45,12 @@ class Network:
         shard = F.pmod(F.xxhash64("target"), "shards")
         self._edges = edges.withColumn("shard", shard).drop("shards")
 
-    def equilibrium(self, tolerance: float = 1e-9) -> DataFrame:
+    def equilibrium(self, tolerance: float = 1e-8) -> DataFrame:
         """The `value` of each `node`: its supply plus the weighted values of its sources.
 
         It exists if value leaks out of every cycle in the graph. After each cycle of steps, the
         trend of their changes is extrapolated (reduced rank extrapolation), which saves most of
-        the steps. The result is final once a step changes no value by more than `tolerance`.
+        the steps. It ends once all further steps would change no value by more than `tolerance`.
         """
         names = [f"value_{step}" for step in range(STEPS_PER_CYCLE + 1)]
         changes = [f"({after} - {before})" for before, after in zip(names, names[1:])]
@@ -57,15 +59,20 @@ class Network:
             for step, (before, after) in enumerate(zip(names, names[1:]), start=1)
         ]
         state = self._nodes.withColumnRenamed("supply", names[0])
+        smallest_change = np.inf
         while True:
             for aggregates in steps:
                 state = self._step(state, *aggregates)
             state = materialize(state)
             last_change, products = _measure(state, changes, names[-1])
-            if last_change <= tolerance:
+            if last_change <= tolerance * _fading(products):
                 return state.selectExpr("source AS node", f"{names[-1]} AS value")
-            corrections = (f"{w!r}D * {c}" for w, c in zip(_extrapolation(products), changes[1:]))
-            estimate = " + ".join([names[1], *corrections])
+            estimate = names[-1]
+            # Plain steps always converge, so they take over whenever the changes stop shrinking.
+            if products[-1, -1] < smallest_change:
+                smallest_change = products[-1, -1]
+                terms = zip(_extrapolation(products), changes[1:])
+                estimate += "".join(f" + {weight!r}D * {change}" for weight, change in terms)
             state = state.selectExpr("source", "shards", f"{estimate} AS {names[0]}")
 
     def distances(self) -> DataFrame:
@@ -117,19 +124,22 @@ def _measure(state: DataFrame, changes: list[str], value: str) -> tuple[float, n
     return last_change, products
 
 
+def _fading(products: np.ndarray) -> float:
+    """By what fraction the changes shrink per step. The slower, the more of them is yet to come."""
+    before, last = np.sqrt(products.diagonal()[-2:])
+    return max(1 - last / before, SLOWEST_FADING) if before else 1.0
+
+
 def _extrapolation(products: np.ndarray) -> list[float]:
-    """How much of each change after the first to apply, so that the next change is smallest.
+    """How much more of each change after the first to add, so that the next change is smallest.
 
-    Applying all of them is plain iteration, which always converges. It is kept unless the best mix
-    of changes is clearly smaller than the last change.
+    That is the mix of the cycle's values whose changes cancel best. Nothing is added unless they
+    cancel to clearly less than the last change.
     """
-    plain = [1.0] * (len(products) - 1)
     sizes = np.sqrt(products.diagonal())
-    if not sizes.all():
-        return plain
     steadied = products / np.outer(sizes, sizes) + 1e-14 * np.eye(len(sizes))
     mix = np.linalg.solve(steadied, sizes[-1] / sizes) / sizes
     mix /= mix.sum()
-    if not mix @ products @ mix < products[-1, -1] / 4:
-        return plain
-    return (1 - np.cumsum(mix)[:-1]).tolist()
+    if mix @ products @ mix < products[-1, -1] / 4:
+        return (-np.cumsum(mix)[:-1]).tolist()
+    return []

@@ -1,8 +1,7 @@
 """Reports and table jobs, one package per subject.
 
-In each package, `queries` runs the jobs on a raw zone given as `(spark, data_dir)`. The other
-modules take DataFrames, so they work just as well on lake tables. A `.sql` file states the same
-result in plain SQL, as a second opinion for the tests.
+In each package, `queries` finds a job's input and runs it; the other modules take DataFrames. A
+`.sql` file states the same result in plain SQL, as a second opinion for the tests.
 """
 
 import importlib

@@ -1,4 +1,6 @@
-"""The cleaned feeds, straight from the raw zone: the same rows that a full load stores."""
+"""The cleaned feeds that reports read: a lake's tables, or the same rows from a raw zone."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,24 +8,56 @@ from lotlake.feeds.ads import clean_ad_events
 from lotlake.feeds.posts import clean_social_posts
 from lotlake.feeds.transactions import clean_transactions
 from lotlake.feeds.web_logs import clean_web_logs
+from lotlake.lake.tables import Lake
+from lotlake.plans.deliveries.transaction_table import stored_transactions
+from lotlake.plans.deliveries.versions import current_transactions
 from lotlake.sources.raw import read_feed, read_raw
 
+# A loaded lake, or the folder of a raw zone, whose rows are then cleaned on the way.
+Source = Lake | str
+
+
+def ad_events(spark: SparkSession, source: Source, last_column: str | None = None) -> DataFrame:
+    """The ad events. `last_column` is the rightmost of the feed's columns that the caller needs."""
+    return _table(spark, source, "ad_events", lambda raw: clean_ad_events(raw, last_column))
+
+
+def transactions(spark: SparkSession, source: Source) -> DataFrame:
+    """The transactions as a full load keeps them."""
+    return _table(spark, source, "car_transactions", clean_transactions)
+
+
+def corrected_transactions(spark: SparkSession, source: Source) -> DataFrame:
+    """The latest delivered version of each transaction."""
+    if isinstance(source, Lake):
+        return stored_transactions(source)
+    return current_transactions(read_raw(spark, source, "car_transactions"))
+
 
-def ad_events(spark: SparkSession, data_dir: str, last_column: str | None = None) -> DataFrame:
-    return clean_ad_events(read_feed(spark, data_dir, "ad_events"), last_column)
+def requests(spark: SparkSession, source: Source) -> DataFrame:
+    """The requests in the web logs."""
+    return _table(spark, source, "web_logs", clean_web_logs)
 
 
-def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_transactions(read_feed(spark, data_dir, "car_transactions"))
+def posts(spark: SparkSession, source: Source) -> DataFrame:
+    """The social posts."""
+    return _table(spark, source, "social_posts", clean_social_posts)
 
 
-def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_web_logs(read_feed(spark, data_dir, "web_logs"))
+def ratings(spark: SparkSession, source: Source) -> DataFrame:
+    """The posts whose sentiment was rated by hand."""
+    return _table(spark, source, "rated_posts")
 
 
-def posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_social_posts(read_feed(spark, data_dir, "social_posts"))
+def lexicon(spark: SparkSession, source: Source) -> DataFrame:
+    """The words that score posts, with their weights."""
+    return _table(spark, source, "sentiment_lexicon")
 
 
-def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw(spark, data_dir, "sentiment_lexicon", spread=False)
+def _table(
+    spark: SparkSession,
+    source: Source,
+    name: str,
+    clean: Callable[[DataFrame], DataFrame] = lambda raw: raw,
+) -> DataFrame:
+    return source.read(name) if isinstance(source, Lake) else clean(read_feed(spark, source, name))

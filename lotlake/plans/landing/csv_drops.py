@@ -15,28 +15,26 @@ from lotlake.session import materialize
 DATASET = ["sender", "file_name"]
 # From narrowest to widest: each type holds all values of those before it.
 TYPES = ("int", "bigint", "double", "string")
-MAX_DISCOVERED_COLUMNS = 500
+MAX_COLUMNS = 500
 
 
 def merge_csv_files(
-    files: DataFrame, expected: Sequence[str] = (), max_discovered: int = MAX_DISCOVERED_COLUMNS
+    files: DataFrame, known: Sequence[str] = (), max_columns: int = MAX_COLUMNS
 ) -> DataFrame:
     """One row of text per record, with its `file_id` and the columns of all files.
 
-    The `expected` columns come first, even if no file has them. Files without a proper header can
-    bring countless names, so only the `max_discovered` commonest others become columns. Fields
-    under any further name are kept in the map `other_fields`.
+    Files without a proper header can bring countless names, so only `max_columns` become columns:
+    the `known` ones, then the commonest. Fields under any other name go to the map `other_fields`.
     """
-    own_columns = ["file_id", "other_fields"]
-    discovered = (
+    commonest = (
         files.select(F.explode(csv_header(csv_lines("content"))).alias("name"))
-        .where(~F.col("name").isin("", *own_columns, *expected))
+        .where(~F.col("name").isin("", "file_id", "other_fields"))
         .groupBy("name")
         .count()
-        .orderBy(F.desc("count"), "name")
-        .take(max_discovered)
+        .orderBy(~F.col("name").isin(list(known)), F.desc("count"), "name")
+        .take(max_columns)
     )
-    columns = [*expected, *(row.name for row in discovered)]
+    columns = [row.name for row in commonest]
     names = F.lit(columns).cast("array<string>")
 
     def field(name: Column) -> Column:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotlake.feeds import ads
 from lotlake.lake.tables import Lake
 from lotlake.plans.landing import csv_drops, json_drops, log_drops, routing
-from lotlake.sources.raw import read_raw
+from lotlake.sources.raw import read_raw, split_by_landing
 
 AGENCY_AD_COLUMNS = (*ads.COLUMNS, "placement", "creative_version")
 
@@ -20,12 +21,20 @@ def route_landing_files(spark: SparkSession, data_dir: str, lake: Lake | None =
     )
 
 
-def merge_csv_schemas(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Store all dropped ad files, whatever their columns, as the one table `agency_ad_events`."""
-    lake = lake or Lake.scratch(spark)
-    files = _files_named(spark, data_dir, "ad_events.csv")
-    lake.replace(csv_drops.merge_csv_files(files, AGENCY_AD_COLUMNS), "agency_ad_events")
-    return lake.read("agency_ad_events").select("file_id", *AGENCY_AD_COLUMNS)
+def merge_csv_schemas(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, runs: int = 2
+) -> DataFrame:
+    """Store all dropped ad files, period by period, as the one table `agency_ad_events`.
+
+    The table gains columns as they appear in the files; returns those that the ad team knows.
+    """
+    lake, table = lake or Lake.scratch(spark), "agency_ad_events"
+    periods = split_by_landing(_files_named(spark, data_dir, "ad_events.csv"), runs)
+    for number, (name, files) in enumerate(periods.items()):
+        store = lake.append if number else lake.replace
+        store(csv_drops.merge_csv_files(files, AGENCY_AD_COLUMNS), table, batch=name)
+    known = ", ".join(f"{name} string" for name in AGENCY_AD_COLUMNS)
+    return lake.read(table).to(StructType.fromDDL(f"file_id bigint, {known}"))
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,34 +1,35 @@
-"""The reports on car makes, run on a raw zone."""
+"""The reports on car makes, run on a lake or a raw zone."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlake.plans import inputs
+from lotlake.plans.inputs import Source
 from lotlake.plans.makes import overview
 
 
-def make_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def make_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """Whether ads, purchases and posts name the same makes."""
     return overview.make_consistency(
-        inputs.ad_events(spark, data_dir, last_column="car_name"),
-        inputs.transactions(spark, data_dir),
-        inputs.posts(spark, data_dir),
+        inputs.ad_events(spark, source, last_column="car_name"),
+        inputs.transactions(spark, source),
+        inputs.posts(spark, source),
     )
 
 
-def make_monthly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def make_monthly_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Ad spend, sales and sentiment per make and month."""
     return overview.make_monthly_overview(
-        inputs.ad_events(spark, data_dir, last_column="car_name"),
-        inputs.transactions(spark, data_dir),
-        inputs.posts(spark, data_dir),
-        inputs.lexicon(spark, data_dir),
+        inputs.ad_events(spark, source, last_column="car_name"),
+        inputs.transactions(spark, source),
+        inputs.posts(spark, source),
+        inputs.lexicon(spark, source),
     )
 
 
-def sentiment_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_sales_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """Whether a make's sentiment moves with its sales of the same or the next two months."""
     return overview.sentiment_sales_correlation(
-        inputs.transactions(spark, data_dir),
-        inputs.posts(spark, data_dir),
-        inputs.lexicon(spark, data_dir),
+        inputs.transactions(spark, source),
+        inputs.posts(spark, source),
+        inputs.lexicon(spark, source),
     )

@@ -1,40 +1,41 @@
-"""The marketing reports, run on a raw zone."""
+"""The marketing reports, run on a lake or a raw zone."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlake.plans import inputs
+from lotlake.plans.inputs import Source
 from lotlake.plans.marketing import attribution, click_rates, kpis
 
 
-def campaign_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """Click-through rate, conversion rate and spend of every campaign."""
-    return kpis.campaign_kpis(inputs.ad_events(spark, data_dir, last_column="cost"))
+    return kpis.campaign_kpis(inputs.ad_events(spark, source, last_column="cost"))
 
 
-def ad_kpis_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_kpis_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Rates and spend by device, country and make, with all subtotals."""
-    return kpis.ad_kpis_by_segment(inputs.ad_events(spark, data_dir))
+    return kpis.ad_kpis_by_segment(inputs.ad_events(spark, source))
 
 
-def campaign_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_daily_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each campaign's running spend and seven-day click-through rate."""
-    return kpis.campaign_daily_trend(inputs.ad_events(spark, data_dir, last_column="cost"))
+    return kpis.campaign_daily_trend(inputs.ad_events(spark, source, last_column="cost"))
 
 
-def compare_ads_in_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_ads_in_campaign(spark: SparkSession, source: Source) -> DataFrame:
     """Which ads do significantly better or worse than the rest of their campaign."""
-    return kpis.compare_ads_in_campaign(inputs.ad_events(spark, data_dir, last_column="timestamp"))
+    return kpis.compare_ads_in_campaign(inputs.ad_events(spark, source, last_column="timestamp"))
 
 
-def conversion_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_last_click(spark: SparkSession, source: Source) -> DataFrame:
     """The click behind each conversion, and how long the conversion took."""
-    return attribution.conversion_last_click(inputs.ad_events(spark, data_dir))
+    return attribution.conversion_last_click(inputs.ad_events(spark, source))
 
 
 def predict_click_rate(
-    spark: SparkSession, data_dir: str, start: date = date(2024, 10, 1)
+    spark: SparkSession, source: Source, start: date = date(2024, 10, 1)
 ) -> DataFrame:
     """The expected rate per campaign and device from `start` on, learned from earlier events."""
-    return click_rates.predict_click_rate(inputs.ad_events(spark, data_dir), start)
+    return click_rates.predict_click_rate(inputs.ad_events(spark, source), start)

@@ -1,75 +1,73 @@
-"""The sales reports, run on a raw zone."""
+"""The sales reports, run on a lake or a raw zone."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlake.plans import inputs
-from lotlake.plans.deliveries.versions import current_transactions
+from lotlake.plans.inputs import Source
 from lotlake.plans.sales import buyers, forecast, prices, revenue, valuation
-from lotlake.sources.raw import read_raw
 
 
-def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly revenue, transactions and growth."""
-    return revenue.sales_trend(inputs.transactions(spark, data_dir))
+    return revenue.sales_trend(inputs.transactions(spark, source))
 
 
-def daily_revenue_fluctuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_fluctuation(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's daily revenue against the four weeks before."""
-    return revenue.daily_revenue_fluctuation(inputs.transactions(spark, data_dir))
+    return revenue.daily_revenue_fluctuation(inputs.transactions(spark, source))
 
 
-def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue with subtotals by year, country, make and model."""
-    return revenue.sales_rollup(inputs.transactions(spark, data_dir))
+    return revenue.sales_rollup(inputs.transactions(spark, source))
 
 
-def top_models_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_models_by_country(spark: SparkSession, source: Source) -> DataFrame:
     """The five best-selling models of each country and year."""
-    return revenue.top_models_by_country(inputs.transactions(spark, data_dir))
+    return revenue.top_models_by_country(inputs.transactions(spark, source))
 
 
-def payment_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_status_mix(spark: SparkSession, source: Source) -> DataFrame:
     """How transactions ended after all corrections, per month and payment method."""
-    deliveries = read_raw(spark, data_dir, "car_transactions")
-    return revenue.payment_status_mix(current_transactions(deliveries))
+    return revenue.payment_status_mix(inputs.corrected_transactions(spark, source))
 
 
-def median_price_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_price_by_age(spark: SparkSession, source: Source) -> DataFrame:
     """How each model keeps its value, by exact median prices."""
-    return prices.median_price_by_age(inputs.transactions(spark, data_dir))
+    return prices.median_price_by_age(inputs.transactions(spark, source))
 
 
-def impute_missing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_missing_amounts(spark: SparkSession, source: Source) -> DataFrame:
     """A price for every transaction, with medians standing in for missing ones."""
-    return prices.impute_missing_amounts(inputs.transactions(spark, data_dir))
+    return prices.impute_missing_amounts(inputs.transactions(spark, source))
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated price percentiles of each make."""
-    return prices.approx_amount_quantiles(inputs.transactions(spark, data_dir))
+    return prices.approx_amount_quantiles(inputs.transactions(spark, source))
 
 
-def buyer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
     """All buyers, ranked by what they have spent."""
-    return buyers.buyer_lifetime_value(inputs.transactions(spark, data_dir))
+    return buyers.buyer_lifetime_value(inputs.transactions(spark, source))
 
 
-def link_buyer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_buyer_records(spark: SparkSession, source: Source) -> DataFrame:
     """Which differently spelled names are one buyer."""
-    return buyers.link_buyer_records(inputs.transactions(spark, data_dir))
+    return buyers.link_buyer_records(inputs.transactions(spark, source))
 
 
 def predict_sale_amount(
-    spark: SparkSession, data_dir: str, start: date = date(2024, 10, 1)
+    spark: SparkSession, source: Source, start: date = date(2024, 10, 1)
 ) -> DataFrame:
     """The expected price of each sale from `start` on, learned from earlier sales."""
-    return valuation.predict_sale_amount(inputs.transactions(spark, data_dir), start)
+    return valuation.predict_sale_amount(inputs.transactions(spark, source), start)
 
 
 def forecast_daily_sales(
-    spark: SparkSession, data_dir: str, start: date = date(2024, 12, 4)
+    spark: SparkSession, source: Source, start: date = date(2024, 12, 4)
 ) -> DataFrame:
     """Expected sales per country in the four weeks from `start`, learned from earlier sales."""
-    return forecast.forecast_daily_sales(inputs.transactions(spark, data_dir), start)
+    return forecast.forecast_daily_sales(inputs.transactions(spark, source), start)

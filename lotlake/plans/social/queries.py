@@ -1,52 +1,52 @@
-"""The social media reports, run on a raw zone."""
+"""The social media reports, run on a lake or a raw zone."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlake.lake.tables import Lake
 from lotlake.plans import inputs
+from lotlake.plans.inputs import Source
 from lotlake.plans.social import audience, classifier, sentiment, topics, vocabulary
-from lotlake.sources.raw import read_raw
 
 
-def sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The mean sentiment per day and make."""
-    return sentiment.sentiment_trend(inputs.posts(spark, data_dir), inputs.lexicon(spark, data_dir))
+    return sentiment.sentiment_trend(inputs.posts(spark, source), inputs.lexicon(spark, source))
 
 
-def top_complaints_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_complaints_by_make(spark: SparkSession, source: Source) -> DataFrame:
     """The three negative posts per make and month that drew the most reactions."""
-    posts, lexicon = inputs.posts(spark, data_dir), inputs.lexicon(spark, data_dir)
+    posts, lexicon = inputs.posts(spark, source), inputs.lexicon(spark, source)
     return sentiment.top_complaints_by_make(posts, lexicon)
 
 
-def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_frequencies(spark: SparkSession, source: Source) -> DataFrame:
     """The hundred commonest words, for a word cloud."""
-    return vocabulary.word_frequencies(inputs.posts(spark, data_dir))
+    return vocabulary.word_frequencies(inputs.posts(spark, source))
 
 
-def distinctive_words_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinctive_words_by_make(spark: SparkSession, source: Source) -> DataFrame:
     """The ten words that most set talk about each make apart."""
-    return vocabulary.distinctive_words_by_make(inputs.posts(spark, data_dir))
+    return vocabulary.distinctive_words_by_make(inputs.posts(spark, source))
 
 
-def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_hashtags(spark: SparkSession, source: Source) -> DataFrame:
     """The ten hashtags that gained most in each week."""
-    return vocabulary.trending_hashtags(inputs.posts(spark, data_dir))
+    return vocabulary.trending_hashtags(inputs.posts(spark, source))
 
 
-def engagement_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_by_audience(spark: SparkSession, source: Source) -> DataFrame:
     """Engagement with each make by age group and gender."""
-    return audience.engagement_by_audience(inputs.posts(spark, data_dir))
+    return audience.engagement_by_audience(inputs.posts(spark, source))
 
 
 def classify_post_sentiment(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None
+    spark: SparkSession, source: Source, lake: Lake | None = None
 ) -> DataFrame:
     """Learn sentiment from rated posts and label all posts; returns the held-out predictions."""
-    ratings, posts = read_raw(spark, data_dir, "rated_posts"), inputs.posts(spark, data_dir)
+    ratings, posts = inputs.ratings(spark, source), inputs.posts(spark, source)
     return classifier.train_and_label(lake or Lake.scratch(spark), ratings, posts)
 
 
-def discover_post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_post_topics(spark: SparkSession, source: Source) -> DataFrame:
     """The themes of customer feedback, and how much each make is talked about under each."""
-    return topics.discover_post_topics(inputs.posts(spark, data_dir))
+    return topics.discover_post_topics(inputs.posts(spark, source))

@@ -1,9 +1,10 @@
-"""The traffic reports, run on a raw zone."""
+"""The traffic reports, run on a lake or a raw zone."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlake.lake.tables import Lake
 from lotlake.plans import inputs
+from lotlake.plans.inputs import Source
 from lotlake.plans.traffic import (
     automation,
     bursts,
@@ -16,86 +17,86 @@ from lotlake.plans.traffic import (
 )
 
 
-def traffic_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_heatmap(spark: SparkSession, source: Source) -> DataFrame:
     """Requests and visitors per weekday and hour."""
-    return volume.traffic_heatmap(inputs.requests(spark, data_dir))
+    return volume.traffic_heatmap(inputs.requests(spark, source))
 
 
-def traffic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Daily requests by status category."""
-    return volume.traffic_trend(inputs.requests(spark, data_dir))
+    return volume.traffic_trend(inputs.requests(spark, source))
 
 
-def browser_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def browser_share(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly traffic by browser family and operating system."""
-    return volume.browser_share(inputs.requests(spark, data_dir))
+    return volume.browser_share(inputs.requests(spark, source))
 
 
-def page_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_error_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Traffic and errors of every page, to find broken links and failing endpoints."""
-    return volume.page_error_rates(inputs.requests(spark, data_dir))
+    return volume.page_error_rates(inputs.requests(spark, source))
 
 
 def approx_unique_visitors(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None
+    spark: SparkSession, source: Source, lake: Lake | None = None
 ) -> DataFrame:
     """Store a visitor sketch per day, and estimate days, weeks, months and the total from them."""
     lake = lake or Lake.scratch(spark)
-    sketches = estimates.daily_visitor_sketches(inputs.requests(spark, data_dir))
+    sketches = estimates.daily_visitor_sketches(inputs.requests(spark, source))
     lake.replace(sketches, "daily_visitor_sketches")
     return estimates.unique_visitors(lake.read("daily_visitor_sketches"))
 
 
-def approx_frequent_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_pages(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's most requested pages, with estimated counts."""
-    return estimates.frequent_pages(inputs.requests(spark, data_dir))
+    return estimates.frequent_pages(inputs.requests(spark, source))
 
 
-def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each visitor's requests, cut into sessions at pauses of more than 30 minutes."""
-    return sessions.visitor_sessions(inputs.requests(spark, data_dir))
+    return sessions.visitor_sessions(inputs.requests(spark, source))
 
 
-def landing_page_bounce(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_page_bounce(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions, bounces and orders by the page on which a session starts."""
-    return sessions.landing_page_bounce(inputs.requests(spark, data_dir))
+    return sessions.landing_page_bounce(inputs.requests(spark, source))
 
 
-def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkout_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Per day, how many sessions get from a listing through cart and checkout to an order."""
-    return sessions.checkout_funnel(inputs.requests(spark, data_dir))
+    return sessions.checkout_funnel(inputs.requests(spark, source))
 
 
-def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Where visitors go next from each page, and where they leave."""
-    return navigation.with_shares(navigation.page_moves(inputs.requests(spark, data_dir)))
+    return navigation.with_shares(navigation.page_moves(inputs.requests(spark, source)))
 
 
-def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_importance(spark: SparkSession, source: Source) -> DataFrame:
     """How much of all navigation leads to each page."""
-    return navigation.page_importance(navigation.page_moves(inputs.requests(spark, data_dir)))
+    return navigation.page_importance(navigation.page_moves(inputs.requests(spark, source)))
 
 
-def checkout_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def checkout_probability(spark: SparkSession, source: Source) -> DataFrame:
     """The chance that a visit going on from each page ends in an order."""
-    return navigation.checkout_probability(navigation.page_moves(inputs.requests(spark, data_dir)))
+    return navigation.checkout_probability(navigation.page_moves(inputs.requests(spark, source)))
 
 
-def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_retention(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each week's new visitors who come back in later weeks."""
-    return retention.visitor_retention(inputs.requests(spark, data_dir))
+    return retention.visitor_retention(inputs.requests(spark, source))
 
 
-def request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_bursts(spark: SparkSession, source: Source) -> DataFrame:
     """The addresses that sent 20 or more requests within a minute."""
-    return bursts.request_bursts(inputs.requests(spark, data_dir))
+    return bursts.request_bursts(inputs.requests(spark, source))
 
 
-def segment_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_visitors(spark: SparkSession, source: Source) -> DataFrame:
     """All visitors, grouped into five segments by how they browse."""
-    return segments.segment_visitors(inputs.requests(spark, data_dir))
+    return segments.segment_visitors(inputs.requests(spark, source))
 
 
-def score_automated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_automated_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """How much each session behaves like a program rather than a person."""
-    return automation.score_automated_sessions(inputs.requests(spark, data_dir))
+    return automation.score_automated_sessions(inputs.requests(spark, source))

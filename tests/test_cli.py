@@ -53,3 +53,11 @@ def test_merge_keeps_the_summary_current(run, lake, tmp_path):
 def test_a_report_can_be_stored_as_a_table(run, lake, sample_zone):
     assert run("report", "word_frequencies", sample_zone, "--into", "words") == (0, "")
     assert lake.read("words").count() == 100
+
+
+def test_reports_read_the_lake_unless_they_need_raw_rows(run, tmp_path):
+    write_sales(tmp_path / "car_transactions.db", [sale(amount=4321)])
+    run("ingest", tmp_path)
+    assert "4321.0" in run("report", "sales_trend")[1]
+    with pytest.raises(SystemExit, match="raw zone"):
+        run("report", "quality_report")

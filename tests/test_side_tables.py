@@ -3,14 +3,17 @@
 All files and rows, the damaged ones too, are made up for the tests.
 """
 
+from datetime import date
+
 from lotlake.definitions import definition
 from lotlake.plans import inputs
 from lotlake.plans.landing import csv_drops, json_drops
+from lotlake.plans.landing.queries import merge_csv_schemas
 from lotlake.plans.quality import losses
 from lotlake.plans.social.sentiment import with_scores
 from lotlake.sources.raw import read_raw
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.rows import ad, dropped_file, raw_table
+from tests.rows import ad, dropped_file, raw_table, write_raw_zone
 
 
 def files(spark, *contents):
@@ -51,11 +54,19 @@ def test_a_value_of_the_wrong_type_does_not_break_its_json_file(spark, lake):
 
 def test_csv_fields_beyond_the_column_limit_are_kept_in_a_map(spark):
     drops = files(spark, "id,Common,rare\n1,a,b", "common,file_id\nc,d")
-    merged = csv_drops.merge_csv_files(drops, ["id", "absent"], max_discovered=1)
-    assert merged.columns == ["file_id", "id", "absent", "common", "other_fields"]
-    assert merged.collect() == [
-        (0, "1", None, "a", {"rare": "b"}), (1, None, None, "c", {"file_id": "d"})
+    merged = csv_drops.merge_csv_files(drops, known=["rare", "absent"], max_columns=2)
+    assert merged.columns == ["file_id", "rare", "common", "other_fields"]
+    assert merged.collect() == [(0, "b", "a", {"id": "1"}), (1, None, "c", {"file_id": "d"})]
+
+
+def test_the_merged_table_gains_columns_as_they_appear(spark, lake, tmp_path):
+    drops = [
+        dropped_file(file_id=1, content="ad_id,early\n1,a"),
+        dropped_file(file_id=2, content="Late,ad_id\nb,2", landed_on=date(2024, 12, 1)),
     ]
+    merge_csv_schemas(spark, write_raw_zone(tmp_path, landing_files=drops), lake)
+    stored = lake.read("agency_ad_events").select("ad_id", "early", "late")
+    assert_same_rows(stored.collect(), [("1", "a", None), ("2", None, "b")])
 
 
 def test_a_lexicon_too_large_to_inline_gives_the_same_scores(spark, odd_zone):

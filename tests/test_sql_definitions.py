@@ -3,7 +3,8 @@
 import pytest
 
 from lotlake.definitions import definition, definition_files
-from lotlake.plans import all_queries
+from lotlake.lake.partitions import MONTH, with_month
+from lotlake.plans import all_queries, inputs
 from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
@@ -29,3 +30,13 @@ def test_on_empty_tables(spark, empty_zone, name):
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(DEFINED)))
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_zone, name):
     assert QUERIES[name](spark, empty_zone).collect() == []
+
+
+def test_reports_give_the_same_results_from_partitioned_lake_tables(spark, lake, odd_zone):
+    for store in ("scan_table", "upsert_transactions", "backfill_late_logs"):
+        QUERIES[store](spark, odd_zone, lake)
+    lake.replace(inputs.lexicon(spark, odd_zone), "sentiment_lexicon")
+    for table, read in {"ad_events": inputs.ad_events, "social_posts": inputs.posts}.items():
+        lake.append(with_month(read(spark, odd_zone)), table, "all", MONTH)
+    for name in ("make_monthly_overview", "payment_status_mix", "traffic_trend", "checkout_funnel"):
+        assert_matches_sql(QUERIES[name](spark, lake), odd_zone, definition(name))
