@@ -24,9 +24,8 @@ TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 def json_schema(counter_type: str) -> str:
     """The members of one post."""
     counters = ", ".join(f"{name}: {counter_type}" for name in COUNTERS)
-    return ", ".join(
-        [*(f"{name} string" for name in TEXT_COLUMNS), f"{METRICS} struct<{counters}>"]
-    )
+    texts = ", ".join(f"{name} string" for name in TEXT_COLUMNS)
+    return f"{texts}, {METRICS} struct<{counters}>"
 
 
 # Counters are read as variants, so that one odd value doesn't make its whole file unreadable.
@@ -34,7 +33,7 @@ SCHEMA = json_schema("variant")
 
 
 def with_counters(raw: DataFrame) -> DataFrame:
-    """Replace the nested metrics with numeric columns; what isn't a whole number is null."""
+    """Replace the nested metrics with numeric columns; what isn't a number is null."""
     return (
         cleaning.require_columns(raw, [*TEXT_COLUMNS, METRICS])
         .transform(cleaning.flatten_struct, METRICS, COUNTERS)

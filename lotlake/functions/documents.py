@@ -49,4 +49,5 @@ def json_objects(content: Column, schema: str) -> Column:
         one_value = ~is_object | (F.size(objects) == 1)
         return F.when(whole & one_value & F.forall(objects, F.isnotnull), objects)
 
+    # Passing the envelope through an array of one makes Spark parse it only once.
     return F.transform(F.array(F.from_json(wrapped, envelope_type, _STRICT_JSON)), opened)[0]

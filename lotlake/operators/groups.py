@@ -87,6 +87,12 @@ def with_duplicate_flag(
     )
 
 
+def filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The rows whose key occurs in `other` ("semi") or doesn't ("anti"), null keys being equal."""
+    wanted = other.select(*(F.col(key).alias(f"_{key}") for key in keys))
+    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
+
+
 def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
     """A number that scatters a group's rows over enough cells to fill every shuffle partition."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

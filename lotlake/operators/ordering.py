@@ -35,6 +35,7 @@ def with_rows_before(
     This is the basis of exact ranks and quantiles. Rows that tie get the same value and share a
     task, so count large ties into few rows first and pass the count as `weight`.
     """
+    # A struct joins even if a key in it is null; the constant lets `group_by` be empty.
     group = F.struct(F.lit(0), *group_by).alias("group")
     blocks = in_even_blocks(rows, [*group_by, *order_by]).withColumn(BLOCK, F.struct(group, BLOCK))
 
@@ -90,9 +91,8 @@ def with_previous(
         {name: F.lag(value).over(in_block), "_last": F.lead(BLOCK).over(in_block).isNull()}
     )
     on_border = F.col(name).isNull() | F.col("_last")
-    borders = linked.where(on_border).withColumn(
-        name, F.coalesce(name, F.lag(value).over(in_group))
-    )
+    across_blocks = F.coalesce(name, F.lag(value).over(in_group))
+    borders = linked.where(on_border).withColumn(name, across_blocks)
     return linked.where(~on_border).unionByName(borders).drop(BLOCK, "_last")
 
 

@@ -48,7 +48,7 @@ class Network:
     def equilibrium(self, tolerance: float = 1e-8) -> DataFrame:
         """The `value` of each `node`: its supply plus the weighted values of its sources.
 
-        It exists if value leaks out of every cycle in the graph. After each cycle of steps, the
+        It exists if value leaks out of every loop in the graph. After each cycle of steps, the
         trend of their changes is extrapolated (reduced rank extrapolation), which saves most of
         the steps. It ends once all further steps would change no value by more than `tolerance`.
         """

@@ -14,7 +14,7 @@ from lotlake.lake import partitions
 from lotlake.lake.tables import Lake
 from lotlake.lake.totals import RunningTotals
 from lotlake.plans.deliveries.versions import FIRST_LANDED, current_transactions, newest_versions
-from lotlake.session import materialize, run_together
+from lotlake.session import materialize, materialize_for_join, run_together
 
 TABLE = "current_transactions"
 QUARANTINE = "transactions_without_id"
@@ -45,7 +45,7 @@ def merge_delivery(lake: Lake, raw: DataFrame, delivery: str, with_summary: bool
 
     arrivals, _ = run_together(
         lake.spark,
-        lambda: materialize(_with_partition(current_transactions(raw))),
+        lambda: materialize_for_join(_with_partition(current_transactions(raw))),
         lambda: lake.append(raw.where(F.col(KEY).isNull()), QUARANTINE, delivery),
     )
     if merged:
@@ -82,7 +82,7 @@ def _stored_versions(lake: Lake, arrivals: DataFrame) -> DataFrame:
     Ids mostly grow with time, so their range lets the scan skip nearly all older files.
     """
     in_range = F.col(KEY).between(*arrivals.agg(F.min(KEY), F.max(KEY)).first())
-    return materialize(lake.read(TABLE).where(in_range).join(arrivals, KEY, "semi"))
+    return materialize_for_join(lake.read(TABLE).where(in_range).join(arrivals, KEY, "semi"))
 
 
 def _with_partition(transactions: DataFrame) -> DataFrame:

@@ -19,12 +19,9 @@ def scan_json_files(lake: Lake, files: DataFrame) -> DataFrame:
 
     A broken file gives no row at all; it is set aside whole in the table `BROKEN_FILES`.
     """
-    parsed = materialize(
-        files.withColumn("posts", computed_once(json_objects(F.col("content"), SCHEMA))).withColumn(
-            "content", F.when(F.col("posts").isNull(), F.col("content"))
-        )
-    )
-    lake.replace(parsed.where(F.col("content").isNotNull()).drop("posts"), BROKEN_FILES)
-    return flatten_struct(
-        parsed.select("file_id", F.inline("posts")), posts.METRICS, posts.COUNTERS
-    )
+    content = F.col("content")
+    with_posts = files.withColumn("posts", computed_once(json_objects(content, SCHEMA)))
+    parsed = materialize(with_posts.withColumn("content", F.when(F.isnull("posts"), content)))
+    lake.replace(parsed.where(F.isnull("posts")).drop("posts"), BROKEN_FILES)
+    nested = parsed.select("file_id", F.inline("posts"))
+    return flatten_struct(nested, posts.METRICS, posts.COUNTERS)

@@ -9,7 +9,12 @@ from lotlake.feeds import ads, posts, transactions, web_logs
 from lotlake.functions.numbers import total
 from lotlake.functions.text import names_where, sorted_list
 from lotlake.lake.tables import Lake
-from lotlake.operators.groups import survivor_key, survivor_order, with_duplicate_flag
+from lotlake.operators.groups import (
+    filter_by_keys,
+    survivor_key,
+    survivor_order,
+    with_duplicate_flag,
+)
 from lotlake.operators.parsing import parse_timestamp
 from lotlake.operators.schemas import stack
 from lotlake.session import materialize, materialize_for_join, run_together
@@ -91,7 +96,7 @@ def _rows_of_disputed_keys(events: DataFrame) -> DataFrame:
         .agg((F.min(version) != F.max(version)).alias("disputed"))
         .where("disputed")
     )
-    return events.join(disputed, [events[key].eqNullSafe(disputed[key]) for key in ads.KEY], "semi")
+    return filter_by_keys(events, disputed, ads.KEY, "semi")
 
 
 def _ad_tally(raw: DataFrame) -> DataFrame:

@@ -16,14 +16,17 @@ def page() -> Column:
 
 
 def is_client_error() -> Column:
+    """Whether the status is 400 to 499."""
     return F.col("status").between(*STATUS_CATEGORIES["Client Error"])
 
 
 def is_server_error() -> Column:
+    """Whether the status is 500 to 599."""
     return F.col("status").between(*STATUS_CATEGORIES["Server Error"])
 
 
 def is_error() -> Column:
+    """Whether the status is an error of either side."""
     return is_client_error() | is_server_error()
 
 

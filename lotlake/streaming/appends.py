@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from lotlake.feeds import ads
 from lotlake.lake.partitions import MONTH, among, touched_by, with_month
 from lotlake.lake.tables import Lake
-from lotlake.operators.groups import dedupe_by_key
-from lotlake.session import materialize
+from lotlake.operators.groups import dedupe_by_key, filter_by_keys
+from lotlake.session import materialize_for_join
 from lotlake.streaming.following import catch_up, watch_ad_events, watch_posts, watch_requests
 
 
@@ -40,10 +40,10 @@ def unseen_rows(lake: Lake, rows: DataFrame, table: str, keys: Sequence[str]) ->
     """The rows whose key, which includes their time, isn't in a table partitioned by `MONTH`.
 
     The table itself is the memory of what has been seen, however long ago. Only the key columns of
-    the rows' own months are read from it.
+    the rows' own months are read from it, and for a small batch they aren't shuffled either.
     """
     if not lake.batches(table):
         return rows
-    rows = materialize(rows)
+    rows = materialize_for_join(rows)
     stored = lake.read(table).where(among(MONTH, touched_by(rows, MONTH)))
-    return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "anti")
+    return filter_by_keys(rows, filter_by_keys(stored, rows, keys, "semi"), keys, "anti")

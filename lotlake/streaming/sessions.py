@@ -24,9 +24,8 @@ def update_visitor_sessions(
     lake: Lake, folder: str, table: str = "visitor_sessions", **options: str
 ) -> None:
     """Bring the session table up to date with new log files."""
-    requests = dated(watch_requests(lake.spark, folder, **options)).select(
-        "ip", "timestamp", "status"
-    )
+    stream = watch_requests(lake.spark, folder, **options)
+    requests = dated(stream).select("ip", "timestamp", "status")
     catch_up(lake, table, requests, lambda rows, batch: add_requests(lake, rows, table, batch))
 
 
@@ -48,9 +47,8 @@ def add_requests(lake: Lake, requests: DataFrame, table: str, batch: str) -> Non
         stored = lake.read(table).where(partitions.among(END_WEEK, weeks))
         spans = spans.unionByName(stored.select(*spans.columns))
     sessions = join_spans(spans, "ip", MAX_PAUSE, *merged_aggregates(counts))
-    lake.rewrite(
-        sessions.withColumn(END_WEEK, week_of("session_end")), table, batch, END_WEEK, weeks
-    )
+    by_week = sessions.withColumn(END_WEEK, week_of("session_end"))
+    lake.rewrite(by_week, table, batch, END_WEEK, weeks)
 
 
 def _weeks_in_reach(stored: DataFrame, spans: DataFrame) -> set[str]:

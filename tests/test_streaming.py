@@ -59,6 +59,15 @@ def test_post_files_are_appended_once_even_if_they_lack_members(lake, tmp_path):
     )
 
 
+def test_a_damaged_post_file_stops_the_job_unless_it_may_be_skipped(lake, tmp_path):
+    write_json(tmp_path / "whole.json", [post()])
+    (tmp_path / "cut_off.json").write_text('[{"action": "liked_post"}, {"act')
+    with pytest.raises(StreamingQueryException, match="cut_off.json"):
+        append_social_posts(lake, str(tmp_path))
+    append_social_posts(lake, str(tmp_path), mode="DROPMALFORMED")
+    assert lake.read("social_posts").count() == 1
+
+
 def test_a_file_is_loaded_however_old_its_modification_time_is(lake, tmp_path):
     write_lines(tmp_path / "new.txt", [log_line()])
     append_web_logs(lake, str(tmp_path))
