@@ -6,6 +6,8 @@ from pyspark.sql.types import StructField, StructType
 
 from lotlake.operators.cleaning import require_columns
 from lotlake.session import small_table
+from lotlake.sources.folders import file_size
+from lotlake.sources.json_arrays import as_json_lines
 
 # A file whose header differs from the expected one is an error, rather than shifted values.
 CSV_OPTIONS = {"header": "true", "enforceSchema": "false"}
@@ -13,6 +15,7 @@ CSV_OPTIONS = {"header": "true", "enforceSchema": "false"}
 QUOTED_LINE_BREAKS = {"multiLine": "true"}
 # A damaged document is an error, rather than a row of nulls.
 JSON_OPTIONS = {"multiLine": "true", "mode": "FAILFAST"}
+LARGE_JSON_BYTES = 32 * 1024 * 1024
 # A lone carriage return doesn't end a line.
 TEXT_OPTIONS = {"lineSep": "\n"}
 
@@ -39,12 +42,15 @@ def scan_csv(
 def scan_json_multiline(
     spark: SparkSession, path: str, schema: str | None = None, **options: str
 ) -> DataFrame:
-    """Files that each hold an array of objects, or one object; one task reads a whole file.
+    """Files that each hold an array of objects, or one object.
 
-    Pass `multiLine="false"` for JSON Lines, which can be split. A first pass finds the members.
-    Those in `schema` get its types and have to occur in some file; others keep inferred types.
+    A task reads a whole file, except that a lone, large and indented one is split. Pass
+    `multiLine="false"` for JSON Lines. A first pass finds the members: those in `schema` get its
+    types and have to occur in some file, and others keep their inferred types.
     """
     options = JSON_OPTIONS | options
+    if file_size(spark, path) > LARGE_JSON_BYTES and (lines := as_json_lines(spark, path)):
+        path, options = lines, options | {"multiLine": "false"}
     inferred = spark.read.options(**options).json(path)
     if schema is None:
         return inferred

@@ -1,11 +1,13 @@
 """The file and database readers. All contents, the damaged ones too, are made up for the tests."""
 
+import json
+
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from lotlake.operators.cleaning import MissingColumnsError
-from lotlake.sources import sqlite
+from lotlake.sources import files, sqlite
 from lotlake.sources.files import QUOTED_LINE_BREAKS, scan_csv, scan_json_multiline, scan_text
 from lotlake.sources.raw import read_raw, split_by_landing
 from lotlake.sources.sqlite import scan_database_table
@@ -14,6 +16,10 @@ from tests.files import write_csv, write_database, write_json, write_lines
 from tests.odd_rows import ODD_TEXTS
 
 TASK_FAILURE = (PySparkException, Py4JJavaError)
+NESTED = [
+    {"id": number, "text": f"{text}\n  {{ ],", "parts": [{"size": 1}, {"size": 2}]}
+    for number, text in enumerate(ODD_TEXTS * 5)
+]
 
 
 def test_csv_types_are_inferred_from_all_files(spark, tmp_path):
@@ -63,6 +69,40 @@ def test_a_cut_off_json_file_is_an_error(spark, tmp_path):
         scan_json_multiline(spark, str(tmp_path), "id int").collect()
 
 
+@pytest.fixture
+def splitting_session(spark, monkeypatch):
+    """A session for which a few kilobytes are a large file."""
+    monkeypatch.setattr(files, "LARGE_JSON_BYTES", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    return session
+
+
+@pytest.mark.parametrize(
+    ("text", "is_split"),
+    [
+        (json.dumps(NESTED, indent=2, ensure_ascii=False), True),
+        (json.dumps(NESTED, indent="\t").replace("\n", "\r\n") + "\r\n", True),
+        ("[\n" + ",\n".join(map(json.dumps, NESTED)).replace(",\n", ",", 3) + "]", True),
+        (json.dumps(NESTED), False),
+    ],
+    ids=["spaces", "tabs", "uneven lines", "one line"],
+)
+def test_a_large_json_array_is_split_between_tasks(splitting_session, tmp_path, text, is_split):
+    (tmp_path / "a.json").write_bytes(text.encode())
+    rows = scan_json_multiline(splitting_session, str(tmp_path / "a.json"), "id int")
+    assert (len(rows.inputFiles()) > 1) == is_split
+    assert [row.asDict(True) for row in rows.orderBy("id").collect()] == NESTED
+
+
+@pytest.mark.parametrize("end", ["\n  },", '"text"', "\n    ]"])
+def test_a_large_json_array_that_is_cut_off_is_an_error(splitting_session, tmp_path, end):
+    text = json.dumps(NESTED, indent=2)
+    (tmp_path / "a.json").write_text(text[: text.rindex(end) + len(end)])
+    with pytest.raises((ValueError, *TASK_FAILURE), match="cut off|MALFORMED"):
+        scan_json_multiline(splitting_session, str(tmp_path / "a.json")).collect()
+
+
 def test_text_lines_lose_their_line_ends(spark, tmp_path):
     (tmp_path / "a.txt").write_bytes(b"one\r\n\ntwo\rthree\nfour")
     lines = [row.value for row in scan_text(spark, str(tmp_path)).collect()]
