@@ -36,6 +36,14 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling of the session that differs in some settings, so that other jobs keep theirs."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which the cluster names in `spark.checkpoint.dir`.
 

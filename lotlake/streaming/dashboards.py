@@ -13,7 +13,7 @@ from lotlake.operators.parsing import dated
 from lotlake.plans.marketing.kpis import event_counts, with_rates
 from lotlake.plans.social.sentiment import score_counts, with_mean_score, with_scores
 from lotlake.plans.traffic.requests import is_server_error
-from lotlake.session import materialize
+from lotlake.session import materialize, with_settings
 from lotlake.streaming.appends import unseen_rows
 from lotlake.streaming.following import catch_up, watch_ad_events, watch_posts, watch_requests
 
@@ -23,6 +23,8 @@ EVENT_KEY = ("timestamp", "ad_id", "campaignid", "event_type")
 ALERT_WINDOW, ALERT_EVERY = "15 minutes", "5 minutes"
 # An alert takes this many server errors, and at least one in so many requests.
 ALERT_MIN_ERRORS, ALERT_ONE_IN = 5, 5
+# The state is tiny, so it needn't be spread over all of a cluster's shuffle partitions.
+ALERT_STATE_STORES = 4
 
 
 def update_campaign_kpis(
@@ -81,8 +83,9 @@ def update_error_alerts(
     Spark's state store holds two counts per window, 288 windows a day whatever the traffic. Late
     lines update their own windows, which may raise or withdraw an alert.
     """
+    spark = with_settings(lake.spark, {"spark.sql.shuffle.partitions": str(ALERT_STATE_STORES)})
     windows = (
-        dated(watch_requests(lake.spark, folder, **options))
+        dated(watch_requests(spark, folder, **options))
         .groupBy(F.window("timestamp", ALERT_WINDOW, ALERT_EVERY))
         .agg(F.count("*").alias("requests"), F.count_if(is_server_error()).alias("server_errors"))
         .selectExpr(

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from lotlake.session import materialize_for_join, run_together, shared_folder
+from lotlake.session import materialize_for_join, run_together, shared_folder, with_settings
 
 
 def session_without_shared_folder(master):
@@ -34,3 +34,11 @@ def test_a_failure_among_parallel_jobs_is_raised(spark):
     assert run_together(spark, spark.range(2).count, spark.range(5).count) == [2, 5]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(2).count, lambda: 1 / 0)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_sibling_session_inherits_settings_without_changing_them(spark):
+    sibling = with_settings(spark, {"spark.sql.shuffle.partitions": "2"})
+    assert sibling.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert sibling.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
