@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         return arguments.run(spark, arguments) or 0
-    except UnknownTableError as error:
+    except (AnalysisException, UnknownTableError) as error:
         logger.error("%s", error)
         return 1
 
@@ -74,6 +75,14 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", _follow)
     follow.add_argument("table", choices=INCREMENTAL_JOBS)
     follow.add_argument("folder")
+    follow.add_argument(
+        "--option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option of Spark's file reader, such as maxBytesPerTrigger 500g",
+    )
 
     merge = command("merge", _merge)
     merge.add_argument("files", help="a SQLite file or a folder of them")
@@ -115,7 +124,8 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Bring a table up to date with the new files in a feed's folder."""
-    INCREMENTAL_JOBS[arguments.table](_lake(spark, arguments), arguments.folder)
+    job = INCREMENTAL_JOBS[arguments.table]
+    job(_lake(spark, arguments), arguments.folder, **dict(arguments.option))
 
 
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -19,11 +19,12 @@ TOP_WORDS = 8
 SEED = 1
 
 
-def discover_post_topics(posts: DataFrame, topics: int = 8) -> DataFrame:
+def discover_post_topics(posts: DataFrame, topics: int = 12) -> DataFrame:
     """Per theme and make, the posts that are mainly about it, and its most telling words.
 
     Copies of a text count once in learning, so spam doesn't become a theme, but each counts as a
-    post. Posts without any telling word have a null `topic`.
+    post. Posts without any telling word have a null `topic`. Ask for more `topics` than you expect,
+    since too few merge real themes.
     """
     terms = F.sort_array(F.array_distinct(words(F.regexp_replace("post_content", NOT_PROSE, " "))))
     texts = materialize(posts.groupBy("car_make", "car_model", terms.alias("terms")).count())
@@ -84,8 +85,12 @@ def _with_topics(
 
 
 def _fit(corpus: DataFrame, topics: int) -> LDAModel:
-    """Online variational Bayes, whose mini-batches together cover the corpus about six times."""
+    """Online variational Bayes, whose mini-batches together cover the corpus about six times.
+
+    The texts are put in order first, so that a rerun or a retried task draws the same batches.
+    """
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     if corpus.rdd.getNumPartitions() < cores:
         corpus = corpus.repartition(cores, "terms")
-    return LDA(k=topics, maxIter=20, subsamplingRate=0.3, learningOffset=1.0, seed=SEED).fit(corpus)
+    lda = LDA(k=topics, maxIter=20, subsamplingRate=0.3, learningOffset=1.0, seed=SEED)
+    return lda.fit(corpus.sortWithinPartitions("terms"))

@@ -40,7 +40,7 @@ def segment_visitors(requests: DataFrame, segments: int = 5) -> DataFrame:
     others, so the model is fitted to the distinct combinations, weighted by their visitors.
     """
     visitors = materialize(visitor_activity(requests))
-    points = materialize(visitors.groupBy(*COUNTS).count())
+    points = materialize(visitors.groupBy(*COUNTS).count().sortWithinPartitions(*COUNTS))
     wanted = points.limit(segments).count()
     if wanted < 2:
         return visitors.withColumn("segment", F.lit(0))

@@ -34,12 +34,14 @@ def test_failures_give_an_exit_status(run, tmp_path):
     write_lines(tmp_path / "ad_events.csv", ["ad_id", "1"])
     assert run("ingest", tmp_path)[0] == 1
     assert run("export", "nothing", tmp_path / "out")[0] == 1
+    assert run("sql", "SELECT * FROM nothing")[0] == 1
 
 
 def test_follow_and_compact(run, lake, tmp_path):
     for name in ("a.txt", "b.txt"):
         write_lines(tmp_path / name, [log_line()])
-        run("follow", "web_logs", tmp_path)
+    run("follow", "web_logs", tmp_path, "--option", "maxFilesPerTrigger", 1)
+    assert len(lake.read("web_logs").inputFiles()) == 2
     run("compact", "web_logs", "date")
     assert (lake.read("web_logs").count(), len(lake.read("web_logs").inputFiles())) == (2, 1)
 
