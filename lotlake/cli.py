@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +107,11 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report)
     report.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     report.add_argument("data_dir", nargs="?", help="a raw zone to read instead of the lake")
+    report.add_argument(
+        "--keep-tables",
+        action="store_true",
+        help="store the tables that the job builds in this lake rather than in a scratch one",
+    )
 
     for with_result in (sql, report):
         with_result.add_argument("--into", help="store all rows as this table instead of a preview")
@@ -164,8 +170,11 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a report on the lake or on a raw zone."""
     query = all_queries()[arguments.name]
-    if not arguments.data_dir and "data_dir" in inspect.signature(query).parameters:
+    parameters = inspect.signature(query).parameters
+    if "data_dir" in parameters and not arguments.data_dir:
         raise SystemExit(f"{arguments.name} works on uncleaned rows; name a raw zone")
+    if "lake" in parameters and arguments.keep_tables:
+        query = partial(query, lake=_lake(spark, arguments))
     _present(query(spark, arguments.data_dir or _lake(spark, arguments)), arguments)
 
 

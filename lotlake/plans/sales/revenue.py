@@ -8,6 +8,7 @@ from lotlake.functions.times import month_of
 from lotlake.operators import parsing
 from lotlake.operators.groups import top_per_group
 
+GRAINS = ("week", "month", "quarter", "year")
 HIERARCHY = ("sale_year", "country", "car_name", "car_model")
 STATUSES = ("completed", "pending", "failed", "cancelled", "refunded")
 
@@ -18,7 +19,9 @@ def dated(transactions: DataFrame) -> DataFrame:
 
 
 def sales_trend(transactions: DataFrame, grain: str = "month") -> DataFrame:
-    """Revenue per week, month, quarter or year, and growth since the last period with sales."""
+    """Revenue per period of one of the `GRAINS`, and growth since the last period with sales."""
+    if grain not in GRAINS:
+        raise ValueError(f"the grain has to be one of {GRAINS}, not {grain!r}")
     previous = F.lag("revenue").over(Window.orderBy(grain))
     return (
         dated(transactions)

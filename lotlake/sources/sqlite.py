@@ -57,7 +57,7 @@ def scan_database_table(
 
     `table` may be left out if the files hold only one. Columns in `schema` are required and get its
     types; others get the type that the file declares. SQLite lets any column hold any value, so
-    declare dirty columns as strings: a value that a numeric column can't hold is read as null.
+    declare dirty columns as strings: a value that a numeric column can't hold is an error.
     """
     files = _openable_files(spark, path)
     declared = small_table(spark, [], schema) if schema else spark.range(0).select()
@@ -149,18 +149,27 @@ def _read(
 ) -> Iterator[pa.RecordBatch]:
     """The rows of each split of a task."""
     values = ", ".join(_typed(_quote(name), _TYPES[kind][0]) for name, kind in types.items())
-    schema = pa.schema({name: _TYPES[kind][1] for name, kind in types.items()})
     for file, connection in _connections(batches):
         share = _share(connection, table, file["split"], file["splits"])
         cursor = connection.execute(f"SELECT {values} FROM {_quote(table)} WHERE {share}")
         while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*rows)), schema=schema)
+            columns = zip(types.items(), zip(*rows))
+            yield pa.record_batch([_array(*field, held) for field, held in columns], list(types))
 
 
 def _typed(column: str, sqlite_type: str) -> str:
-    """SQL for a column as one type. SQLite casts non-numbers to 0, which must not pass."""
+    """SQL for a column as one type. SQLite would cast a non-number to 0, so that stays text."""
     cast = f"CAST({column} AS {sqlite_type})"
-    return f"iif({cast} = {column}, {cast}, NULL)" if sqlite_type in ("INTEGER", "REAL") else cast
+    if sqlite_type in ("INTEGER", "REAL"):
+        return f"iif({cast} = {column}, {cast}, CAST({column} AS TEXT))"
+    return cast
+
+
+def _array(column: str, data_type: str, values: tuple) -> pa.Array:
+    try:
+        return pa.array(values, _TYPES[data_type][1])
+    except pa.ArrowException as error:
+        raise ValueError(f"{column} isn't all {data_type}; declare it a string: {error}") from error
 
 
 def _share(connection: sqlite3.Connection, table: str, split: int, splits: int) -> str:

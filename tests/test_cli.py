@@ -63,3 +63,10 @@ def test_reports_read_the_lake_unless_they_need_raw_rows(run, tmp_path):
     assert "4321.0" in run("report", "sales_trend")[1]
     with pytest.raises(SystemExit, match="raw zone"):
         run("report", "quality_report")
+
+
+def test_a_job_stores_its_tables_in_the_lake_only_on_request(run, lake, sample_zone):
+    run("report", "route_landing_files", sample_zone)
+    assert lake.tables() == []
+    run("report", "route_landing_files", sample_zone, "--keep-tables")
+    assert lake.tables() == ["files_seen"]

@@ -88,6 +88,11 @@ def test_an_absent_column_is_named(lake, tmp_path, name, write, row):
         load_dataset(lake, path)
 
 
+def test_ids_that_are_not_numbers_fail_the_load_instead_of_merging_their_rows(lake, tmp_path):
+    write_sales(tmp_path / "car_transactions.db", [sale(transaction_id=key) for key in "ab"])
+    assert statuses(ingest_folder(lake, str(tmp_path))) == {"car_transactions.db": ("failed", 0)}
+
+
 def test_own_datasets_bring_their_own_recipe_and_layout(lake, tmp_path):
     path = write_lines(tmp_path / "stock.csv", ["model;units", "Mini;3", "Maxi;0"])
     in_stock = Dataset(

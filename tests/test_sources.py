@@ -130,16 +130,16 @@ def test_extreme_or_absent_row_ids(spark, tmp_path, definition):
     assert_same_rows(scan_database_table(spark, str(tmp_path), split_bytes=3000).collect(), rows)
 
 
-def test_database_columns_may_mix_types(spark, tmp_path):
-    rows = [(1, 2.5, 7, b"\x00"), ("two", "n/a", "007", None), (3.5, 4, 1.5, None)]
+def test_database_columns_that_mix_types_have_to_be_read_as_text(spark, tmp_path):
+    rows = [(1, 2.5, 7, b"\x00"), ("two", None, "007", None), (3.5, 4, 1.5, None)]
     path = write_database(tmp_path / "a.db", "t (id INT, price REAL, code, photo BLOB)", rows)
-    assert scan_database_table(spark, path).collect() == [
-        (1, 2.5, "7", b"\x00"),
-        (None, None, "007", None),
-        (None, 4.0, "1.5", None),
+    with pytest.raises(TASK_FAILURE, match="id isn't all bigint"):
+        scan_database_table(spark, path).collect()
+    assert scan_database_table(spark, path, schema="ID string").collect() == [
+        ("1", 2.5, "7", b"\x00"),
+        ("two", None, "007", None),
+        ("3.5", 4.0, "1.5", None),
     ]
-    as_text = scan_database_table(spark, path, schema="Price string").select("Price")
-    assert as_text.collect() == [("2.5",), ("n/a",), ("4.0",)]
 
 
 def test_databases_in_an_object_store_are_read_from_their_bytes(spark, tmp_path, monkeypatch):
