@@ -51,11 +51,11 @@ def with_rows_before(
 
     up_to_here = Window.partitionBy(BLOCK).orderBy(*order_by)
     ties = up_to_here.rangeBetween(Window.currentRow, Window.currentRow)
-    before_in_block = size.over(up_to_here) - size.over(ties)
     return (
-        blocks.join(offsets, BLOCK)
-        .withColumn("rows_before", F.col("rows_before") + before_in_block)
-        .drop(BLOCK)
+        blocks.withColumn("_before_in_block", size.over(up_to_here) - size.over(ties))
+        .join(offsets, BLOCK)
+        .withColumn("rows_before", F.col("rows_before") + F.col("_before_in_block"))
+        .drop(BLOCK, "_before_in_block")
     )
 
 

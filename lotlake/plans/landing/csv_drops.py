@@ -37,17 +37,26 @@ def merge_csv_files(
     columns = [row.name for row in commonest]
     names = F.lit(columns).cast("array<string>")
 
-    def field(name: Column) -> Column:
-        return _field(F.array_position("header", name) - 1)
+    def positions_of(wanted: Column) -> Column:
+        return F.transform(wanted, lambda name: F.array_position("header", name) - 1)
 
     others = F.array_except("header", names)
+    layout = F.struct(
+        positions_of(names).alias("positions"),
+        others.alias("others"),
+        positions_of(others).alias("other_positions"),
+    )
+    positions = F.col("layout.positions")
+    other_fields = F.transform("layout.other_positions", _field)
     return (
-        _lines_with_fields(files)
+        _with_header(files)
+        .withColumn("layout", computed_once(layout))
+        .transform(_lines_with_fields)
         .where("line_index > 0")
         .select(
             "file_id",
-            *(field(F.lit(name)).alias(name) for name in columns),
-            F.map_from_arrays(others, F.transform(others, field)).alias("other_fields"),
+            *(_field(positions[number]).alias(name) for number, name in enumerate(columns)),
+            F.map_from_arrays("layout.others", other_fields).alias("other_fields"),
         )
     )
 
@@ -56,7 +65,7 @@ def infer_csv_schemas(files: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each column of each sender's datasets."""
     is_header = F.col("line_index") == 0
     cells = (
-        _lines_with_fields(files)
+        _lines_with_fields(_with_header(files))
         .select("*", F.posexplode("header").alias("position", "column_name"))
         .where(F.array_position("header", F.col("column_name")) == F.col("position") + 1)
         .withColumn("value", F.when(~is_header, _field(F.col("position"))))
@@ -92,14 +101,21 @@ def schema_drift_report(files: DataFrame) -> DataFrame:
     )
 
 
-def _lines_with_fields(files: DataFrame) -> DataFrame:
-    """One row per line with its `fields` and its file's `header`, which has `line_index` 0."""
+def _with_header(files: DataFrame) -> DataFrame:
+    """Each file with its `lines` in place of its content, and its `header`."""
     return (
-        files.withColumn("content", computed_once(csv_lines("content")))
-        .withColumn("header", computed_once(csv_header("content")))
-        .select("*", F.posexplode("content").alias("line_index", "line"))
+        files.withColumn("lines", computed_once(csv_lines("content")))
+        .withColumn("header", computed_once(csv_header("lines")))
         .drop("content")
+    )
+
+
+def _lines_with_fields(files: DataFrame) -> DataFrame:
+    """One row per line with its `fields`. The header's line has `line_index` 0."""
+    return (
+        files.select("*", F.posexplode("lines").alias("line_index", "line"))
         .withColumn("fields", csv_fields(F.col("line")))
+        .drop("lines")
     )
 
 
