@@ -51,6 +51,8 @@ def compact(
 
     if merged := {piece for value in files_needed for piece in small[value]}:
         folder = _write_merged(lake, table, partition_by, merged, files_needed)
+        if lake.entry(table).partitions() != {piece.partition for piece in pieces}:
+            raise RuntimeError(f"{table!r} was written to while it was compacted; nothing changed")
         _publish(lake, table, partition_by, set(pieces) - merged, folder)
 
     before, after = _file_counts(pieces), _file_counts(_pieces(lake, table, partition_by))

@@ -4,9 +4,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,10 +39,15 @@ def build_session(
 
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A sibling of the session that differs in some settings, so that other jobs keep theirs."""
+    """A sibling of the session that differs in some settings, so that other jobs keep theirs.
+
+    Spark refuses to copy settings of the context, which the two share anyway, with its checkpoints.
+    """
+    shared_folder(spark)
     sibling = spark.newSession()
     for key, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
-        sibling.conf.set(key, value)
+        with suppress(AnalysisException):
+            sibling.conf.set(key, value)
     return sibling
 
 

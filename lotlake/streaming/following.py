@@ -44,7 +44,7 @@ def catch_up(
     batch under the same name. The lake takes a name only once, so nothing is lost or doubled.
     """
     checkpoint = f"{lake.folder(table)}/_checkpoint"
-    _require_history(lake, table, checkpoint)
+    _require_same_history(lake, table, checkpoint)
     query = (
         stream.writeStream.foreachBatch(lambda rows, number: store(rows, _batch_name(number)))
         .outputMode(output_mode)
@@ -62,9 +62,15 @@ def _batch_name(number: int) -> str:
     return f"stream-{number}"
 
 
-def _require_history(lake: Lake, table: str, checkpoint: str) -> None:
-    """Refuse to skip files whose rows are gone because the table was dropped or replaced."""
-    commits = f"{checkpoint}/commits"
-    has_run = exists(lake.spark, commits) and list_names(lake.spark, commits)
-    if has_run and _batch_name(0) not in lake.batches(table):
-        raise RuntimeError(f"{checkpoint} lists files as loaded that the table {table!r} lacks")
+def _require_same_history(lake: Lake, table: str, checkpoint: str) -> None:
+    """If either the table or the checkpoint has lost its past, files would be skipped unnoticed."""
+
+    def has_entries(log: str) -> bool:
+        folder = f"{checkpoint}/{log}"
+        return exists(lake.spark, folder) and bool(list_names(lake.spark, folder))
+
+    if _batch_name(0) not in lake.batches(table):
+        if has_entries("commits"):
+            raise RuntimeError(f"{checkpoint} lists files as loaded that the table {table!r} lacks")
+    elif not has_entries("offsets"):
+        raise RuntimeError(f"the table {table!r} can't be continued: {checkpoint} is gone")

@@ -203,6 +203,21 @@ def test_a_stopped_compaction_loses_and_doubles_no_row(spark, lake):
         assert contents(lake, table) == [0, 0, 1, 1]
 
 
+def test_compaction_gives_way_to_an_append_that_came_in_between(spark, lake, monkeypatch):
+    for batch in range(2):
+        lake.append(days(spark, (batch, "a")), "t", str(batch), "day")
+    other_writer = Lake(spark, lake.database)
+
+    def append_first(table):
+        other_writer.append(days(spark, (2, "a")), table, "meanwhile", "day")
+        return other_writer.new_folder(table)
+
+    monkeypatch.setattr(lake, "new_folder", append_first)
+    with pytest.raises(RuntimeError, match="written to"):
+        compact(lake, "t", "day")
+    assert contents(lake) == [0, 1, 2]
+
+
 def test_json_records_keep_nulls_digits_and_text(spark, lake, tmp_path):
     row = (2**63 - 1, 'a\t"é"\n', "", None, date(2024, 3, 7), datetime(2024, 3, 10, 2, 30, 0, 1))
     schema = "id bigint, text string, blank string, gap int, day date, time timestamp_ntz"

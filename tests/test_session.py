@@ -4,7 +4,13 @@ from unittest.mock import Mock
 
 import pytest
 
-from lotlake.session import materialize_for_join, run_together, shared_folder, with_settings
+from lotlake.session import (
+    build_session,
+    materialize_for_join,
+    run_together,
+    shared_folder,
+    with_settings,
+)
 
 
 def session_without_shared_folder(master):
@@ -38,6 +44,7 @@ def test_a_failure_among_parallel_jobs_is_raised(spark):
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_sibling_session_inherits_settings_without_changing_them(spark):
+    build_session(settings={"spark.executor.memory": "1g"})
     sibling = with_settings(spark, {"spark.sql.shuffle.partitions": "2"})
     assert sibling.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
     assert sibling.conf.get("spark.sql.shuffle.partitions") == "2"

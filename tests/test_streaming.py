@@ -84,6 +84,12 @@ def test_a_replaced_table_is_not_continued_from_its_old_checkpoint(spark, lake,
         append_web_logs(lake, str(tmp_path))
 
 
+def test_a_table_is_not_continued_without_its_checkpoint(spark, lake, tmp_path):
+    lake.append(spark.range(1), "web_logs", "stream-0")
+    with pytest.raises(RuntimeError, match="is gone"):
+        append_web_logs(lake, str(tmp_path))
+
+
 def test_stored_ad_events_never_change_and_late_keys_are_added(lake, tmp_path):
     write_csv(tmp_path / "0.csv", [ad(cost="2"), ad(cost="2"), ad(timestamp="soon", cost="3")])
     append_ad_events(lake, str(tmp_path))
