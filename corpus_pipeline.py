@@ -62,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is stored as Parquet and read again."""
+    """Apply the stages to `documents`. Each result is stored as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize_for_join(stage(spark, docs, sf_dir))

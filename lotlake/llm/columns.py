@@ -72,7 +72,7 @@ def without_lines(text: Column, numbers: Column) -> Column:
 
 
 def salts_in_use(spread_by: str) -> Column:
-    """The aggregate `salts`: a bit set of the cells that `salted_join` deals a group's rows into."""
+    """The aggregate `salts`: a bit set of the cells that `salted_join` deals a group into."""
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by))
     return F.bit_or(bit).alias("salts")
 

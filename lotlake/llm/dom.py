@@ -138,7 +138,8 @@ class Page:
         branch.has_title |= tag in ("h1", "main")
         is_link = is_link or (tag == "a" and not branch.in_article)
         self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append(_Open(tag, tag if is_block else block, branch, is_hidden or hides, is_link))
+        block = tag if is_block else block
+        self._open.append(_Open(tag, block, branch, is_hidden or hides, is_link))
 
     def _branch(self, tag: str, words: list[str], parent: Branch) -> Branch:
         """An article's own header holds its title, and so isn't furniture."""
@@ -176,14 +177,15 @@ class Page:
         self._texts, self._link_chars = [], 0
 
     def _settle_furniture(self) -> None:
-        """A wrapper around the title and most of the text is no furniture, whatever it is called."""
+        """A wrapper around the title and most of the text is no furniture, whatever its name."""
         root, *others = self.branches
         for branch in reversed(others):
             branch.parent.chars += branch.chars
             branch.parent.has_title |= branch.has_title
         for branch in others:
             is_wrapper = branch.has_title and 2 * branch.chars > root.chars
-            branch.is_furniture = branch.parent.is_furniture or (branch.is_furniture and not is_wrapper)
+            branch.is_furniture &= not is_wrapper
+            branch.is_furniture |= branch.parent.is_furniture
 
 
 def text_hash(text: str) -> int:

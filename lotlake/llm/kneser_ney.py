@@ -134,7 +134,7 @@ def _discounts(ngrams: Sequence[int]) -> tuple[float, ...]:
     if not all(ngrams[1:5]):
         return FALLBACK_DISCOUNTS
     scale = ngrams[1] / (ngrams[1] + 2 * ngrams[2])
-    estimates = [count - (count + 1) * scale * ngrams[count + 1] / ngrams[count] for count in (1, 2, 3)]
+    estimates = [n - (n + 1) * scale * ngrams[n + 1] / ngrams[n] for n in (1, 2, 3)]
     return tuple(estimates) if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 

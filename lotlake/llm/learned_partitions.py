@@ -39,7 +39,7 @@ class Router:
 
 
 def learn_router(sample: np.ndarray, parts: int) -> Router:
-    """Partition the neighbour graph of a sample of unit vectors, and learn to route to its parts."""
+    """Partition the neighbour graph of sampled unit vectors, and learn to route to its parts."""
     if parts == 1:
         return Router(np.zeros((sample.shape[1], 1)), np.zeros(1))
     sample = sample.astype(np.float32)

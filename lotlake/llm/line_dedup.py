@@ -77,7 +77,8 @@ def _dropped_lines(suspects: DataFrame, min_documents: int, keep_first: bool) ->
     counted = with_group_totals(
         per_document, ["digest"], ["document"], total=(F.sum, F.lit(1)), first=(F.min, occurrence)
     )
-    lines = counted.where(F.col("total") >= min_documents).withColumn("number", F.explode("numbers"))
+    repeated = counted.where(F.col("total") >= min_documents)
+    lines = repeated.withColumn("number", F.explode("numbers"))
     if keep_first:
         lines = lines.where(F.struct("document", "number") != F.col("first"))
     return lines.groupBy("document").agg(F.collect_list("number"))

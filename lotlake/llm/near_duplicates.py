@@ -28,7 +28,9 @@ from lotlake.operators.components import connected_components
 from lotlake.operators.groups import with_group_totals
 from lotlake.session import materialize_for_join
 
-_SIGNED = "document struct<doc_id: long, text_hash: long>, digest binary, bytes int, bands array<long>"
+_SIGNED = (
+    "document struct<doc_id: long, text_hash: long>, digest binary, bytes int, bands array<long>"
+)
 _SIGNING_BYTES, _SIGNING_ROWS = 1 << 18, 512
 _LINKS_PER_BATCH = 10_000
 
@@ -177,6 +179,7 @@ def _single_blocks(members: DataFrame) -> DataFrame:
 def _block_pairs(members: DataFrame, rule: NearDuplicates) -> DataFrame:
     """A tile for each two blocks, `low` and `high`, unless both are of the bucket's main class."""
     main = F.max(F.struct("nodes", "bytes", "component"))
+    others = F.sum("nodes") - main.nodes, F.sum("bytes") - main.bytes
     buckets = (
         members.groupBy("bucket", "component")
         .agg(F.count("*").alias("nodes"), F.sum("bytes").alias("bytes"), salts_in_use("node"))
@@ -184,7 +187,7 @@ def _block_pairs(members: DataFrame, rule: NearDuplicates) -> DataFrame:
         .agg(
             main.component.alias("main"),
             _blocks(main.nodes, main.bytes, rule).alias("inside"),
-            _blocks(F.sum("nodes") - main.nodes, F.sum("bytes") - main.bytes, rule).alias("outside"),
+            _blocks(*others, rule).alias("outside"),
             F.bit_or("salts").alias("salts"),
         )
         .where("outside > 0")
@@ -236,6 +239,7 @@ def _links(rule: NearDuplicates, rows: list[dict]) -> Iterator[dict]:
         if not len(others):
             continue
         for other in shingles.possibly_similar(text, others, rule.threshold):
-            if classes[other] != classes[text] and shingles.are_similar(text, other, rule.threshold):
+            is_apart = classes[other] != classes[text]
+            if is_apart and shingles.are_similar(text, other, rule.threshold):
                 classes[classes == classes[other]] = classes[text]
                 yield {"source": rows[text]["node"], "target": rows[other]["node"]}

@@ -57,7 +57,7 @@ def build_index(vectors: DataFrame, parts: int | None = None, sample_rows: int =
 def measure_recall(
     index: Index, queries: DataFrame, k: int, sample_queries: int = 256
 ) -> np.ndarray:
-    """The recall with 1, 2, ... probes, by brute force over all rows for a sample of the queries."""
+    """The recall with 1, 2, ... probes, by brute force over all rows for sampled queries."""
     sample = _sample(_usable(queries, index.dimensions), sample_queries)
     if not len(sample):
         return np.ones(index.router.parts)

@@ -96,7 +96,7 @@ class Shingles:
         return self.similarity(text, other) >= threshold - _ROUNDING
 
     def similarity(self, text: int, other: int) -> float:
-        """Sorted by `x / y`, the shingles before one take the maximum from `y`, the rest from `x`."""
+        """Sorted by `x / y`, earlier shingles take the maximum from `y` and the rest from `x`."""
         first, second = self._entries(text), self._entries(other)
         _, in_first, in_second = np.intersect1d(
             self.hashes[first], self.hashes[second], assume_unique=True, return_indices=True

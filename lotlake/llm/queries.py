@@ -19,11 +19,11 @@ from lotlake.llm.neighbours import build_index, nearest_neighbours
 from lotlake.llm.style_tree import extract_main_text
 from lotlake.llm.text_statistics import with_text_statistics
 from lotlake.llm.tokenizing import TOKEN, read_tokenizer
-from lotlake.llm.tree_encoding import decode_documents, encode_documents
+from lotlake.llm.tree_encoding import encode_documents
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, and whether it passes them and survives its source's boilerplate."""
+    """Each document's measures, and whether it passes them and is more than boilerplate."""
     docs = with_text_statistics(read_table(spark, data_dir, "documents"))
     return remove_frequent_lines(docs).select(
         "doc_id",
@@ -41,8 +41,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     tokenizer = read_tokenizer("word_bpe_49k.json")
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_documents(docs, tokenizer, decode=True).select(
         "doc_id",
         (F.octet_length("token_ids") / TOKEN.itemsize).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -63,7 +63,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses if the lines of 10 or more documents go, and a digest of the rest."""
+    """What each document loses if lines that 10 or more share go, and a digest of the rest."""
     return dedupe_lines(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256")
     )

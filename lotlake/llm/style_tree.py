@@ -66,7 +66,7 @@ def extract_main_text(
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     outlines = materialize_for_join(pages.mapInArrow(_outlines, from_arrow_schema(_OUTLINES)))
     layouts = outlines.groupBy("layout", "paths").agg(salts_in_use("page_id"))
-    leaves = materialize_for_join(layouts.select("layout", "salts", F.explode("paths").alias("path")))
+    leaves = materialize_for_join(layouts.withColumn("path", F.explode("paths")).drop("paths"))
 
     is_minor = F.col("important_chars") < main_share * F.col("site_chars")
     noise = _site_style_tree(outlines, leaves).where(

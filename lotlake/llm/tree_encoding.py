@@ -6,7 +6,7 @@ join is encoded anew in a window that doubles until it agrees with the tokens on
 """
 
 import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -26,7 +26,7 @@ FIRST_WINDOW = 128
 # So many tokens in a row have to be the same in the window and in the side that it is spliced to.
 AGREEING_TOKENS = 4
 
-_ENCODED = "doc_id long, token_ids binary"
+_LEAF = "doc_id long, text_hash long, leaf long, text string"
 _TEXT = ["doc_id", "text_hash"]
 
 
@@ -37,33 +37,38 @@ class Node(NamedTuple):
     ids: np.ndarray
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer: str, leaf_chars: int = LEAF_CHARS, decode: bool = False
+) -> DataFrame:
     """The `doc_id` and `token_ids` of every row, as if each whole text were encoded in one go.
 
     `tokenizer` is a JSON definition, and ids are bytes as in `tokenizing`. A null or empty text has
     none. Repeated rows are repeated in the result, and other columns are left out. Only texts of
-    more than `leaf_chars` characters are shuffled.
+    more than `leaf_chars` characters are shuffled. `decode` does the work of `decode_documents` in
+    the same Python worker.
     """
+
+    def encoded(rows: DataFrame, step: Callable) -> DataFrame:
+        schema = "doc_id long, token_ids binary" + (", text string" if decode else "")
+        return rows.mapInArrow(partial(_with_codec, tokenizer, step, decode), schema)
+
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     is_long = F.length("text") > leaf_chars
-    short = texts.where(~is_long).mapInArrow(partial(_encode, tokenizer, ["doc_id"]), _ENCODED)
     leaves = (
         texts.where(is_long)
         .withColumn("text_hash", F.xxhash64("text"))
-        .mapInArrow(partial(_cut, leaf_chars), "doc_id long, text_hash long, leaf long, text string")
+        .mapInArrow(partial(_cut, leaf_chars), _LEAF)
         .groupBy(*_TEXT, "leaf", "text")
         .agg(F.count("*").alias("copies"))
     )
-    long = (
-        leaves.mapInArrow(
-            partial(_encode, tokenizer, leaves.columns),
-            f"{leaves.schema.toNullable().toDDL()}, token_ids binary",
-        )
+    encode_leaves = partial(_with_codec, tokenizer, partial(_encode, leaves.columns), False)
+    by_text = (
+        leaves.mapInArrow(encode_leaves, f"{_LEAF}, copies long, token_ids binary")
         .repartition(*_TEXT)
         .sortWithinPartitions(*_TEXT, "leaf")
-        .mapInArrow(partial(_assemble, tokenizer), _ENCODED)
     )
-    return short.union(long)
+    short = encoded(texts.where(~is_long), partial(_encode, ["doc_id"]))
+    return short.union(encoded(by_text, _assemble))
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -141,19 +146,27 @@ def _cut(leaf_chars: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         yield keys.append_column("leaf", pa.array(numbers)).append_column("text", pa.array(leaves))
 
 
-def _encode(
-    tokenizer: str, kept: list[str], batches: Iterable[pa.RecordBatch]
+def _with_codec(
+    tokenizer: str, step: Callable, decode: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     codec = Codec(tokenizer)
-    for batch in portions(batches, "text"):
+    for batch in step(codec, portions(batches, "text")):
+        if decode:
+            batch = batch.append_column("text", codec.decode(utf8(batch["token_ids"])))
+        yield batch
+
+
+def _encode(
+    kept: list[str], codec: Codec, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
         ids = pa.array(codec.encode(batch["text"].to_pylist()), pa.binary())
         yield batch.select(kept).append_column("token_ids", ids)
 
 
-def _assemble(tokenizer: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codec = Codec(tokenizer)
+def _assemble(codec: Codec, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"doc_id": pa.int64(), "token_ids": pa.binary()})
-    for leaves in groups(portions(batches, "text"), _TEXT):
+    for leaves in groups(batches, _TEXT):
         nodes = [Node(leaf["text"], np.frombuffer(leaf["token_ids"], TOKEN)) for leaf in leaves]
         ids = concatenate(codec, nodes).ids.tobytes()
         for _ in range(leaves[0]["copies"]):

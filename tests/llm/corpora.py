@@ -37,7 +37,7 @@ def odd_documents() -> list[tuple[int | None, str | None]]:
         (901, ""),
         (902, " \t\r\n\x0b\x0c\n"),
         (903, "one"),
-        (904, "😀 é İ ΟΔΟΣ 中文 nbsp  a\x1cb \x00 <|endoftext|> it's  '' 12\r\n\n x "),
+        (904, "😀 e\u0301 İ ΟΔΟΣ 中\xa0\u2028 a\x1cb \x00 <|endoftext|> it's  '' 12\r\n\n x "),
         (905, prose(905, 30_000)),
         (906, prose(906, 60)),
         (906, prose(906, 60)),

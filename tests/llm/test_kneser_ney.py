@@ -83,8 +83,8 @@ def test_scores_equal_the_plain_model(spark, order):
 def test_tiny_training_sets_leave_shards_empty(spark, training):
     model = train_language_model(documents(spark, enumerate(training)), text_bytes_per_shard=2)
     found = with_perplexity(documents(spark, [(1, "a b")]), model)
-    expected = PlainModel(training, 3).scores("a b")
-    assert_same_rows(found.select("n_tokens", "n_known", "base_score", "score").collect(), [expected])
+    scores = found.select("n_tokens", "n_known", "base_score", "score").collect()
+    assert_same_rows(scores, [PlainModel(training, 3).scores("a b")])
     assert with_perplexity(documents(spark, []), model).isEmpty()
 
 

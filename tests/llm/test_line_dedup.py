@@ -37,7 +37,8 @@ def brute_force(rows, min_documents=10, keep_first=False, min_chars=1) -> list[t
 
 def shared_lines() -> list[tuple]:
     chance = random.Random(4)
-    pool = [f"line {n}" for n in range(40)] + ["HOT", " hot\r", "\x0bHot", "é", "É", "", " ", "\xa0é"]
+    pool = [f"line {n}" for n in range(40)]
+    pool += ["HOT", " hot\r", "\x0bHot", "é", "É", "", " ", "\xa0é"]
     rows = [(n, "\n".join(chance.choices(pool, k=chance.randint(1, 9)))) for n in range(100)]
     return rows + odd_documents() + [(500, "one document")] * 12
 

@@ -14,7 +14,7 @@ from tests.llm.corpora import stored_rows
 
 def clustered(count: int) -> np.ndarray:
     chance = np.random.default_rng(5)
-    vectors = chance.normal(size=(20, 16))[np.arange(count) % 20] + chance.normal(0, 0.3, (count, 16))
+    vectors = chance.normal(chance.normal(size=(20, 16))[np.arange(count) % 20], 0.3)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -29,7 +29,8 @@ def brute_force(rows, every: int) -> list[tuple]:
     for query in np.flatnonzero(ids % every == 0):
         scores = (vectors * vectors[query]).sum(axis=1) / (lengths * lengths[query])
         best = [other for other in np.lexsort((ids, -scores)) if other != query][:5]
-        result += [(int(ids[query]), n, int(ids[i]), float(scores[i])) for n, i in enumerate(best, 1)]
+        for rank, other in enumerate(best, 1):
+            result.append((int(ids[query]), rank, int(ids[other]), float(scores[other])))
     return result
 
 
@@ -51,9 +52,10 @@ def test_clustered_vectors_need_few_probes(spark):
 def test_all_probes_equal_brute_force_with_a_hot_vector_and_odd_rows(spark):
     found = clustered(300).tolist()
     rows = [(n, found[0] if n % 3 == 0 else vector) for n, vector in enumerate(found)]
-    unusable = [None, [], [0.0] * 16, [1.0], *([1.0] * 15 + [x] for x in (None, math.nan, -math.inf))]
-    odd = [(1000 + 10 * n, vector) for n, vector in enumerate(unusable)] + [(None, found[1]), rows[1]]
-    vectors = table(spark, rows + odd)
+    unusable = [None, [], [0.0] * 16, [1.0]]
+    unusable += [[1.0] * 15 + [last] for last in (None, math.nan, -math.inf)]
+    odd = [(1000 + 10 * n, vector) for n, vector in enumerate(unusable)]
+    vectors = table(spark, [*rows, *odd, (None, found[1]), rows[1]])
     index, queries = build_index(vectors), vectors.where("vec_id % 10 = 0")
     result = nearest_neighbours(index, queries, probes=index.router.parts, block_rows=16)
     assert index.vectors.count() == 300
@@ -71,7 +73,9 @@ def test_fewer_candidates_than_wanted(spark, rows):
 def test_recall_on_the_sample(spark, request, zone):
     data_dir = request.getfixturevalue(zone)
     exact = brute_force(stored_rows(data_dir, "embeddings", "vec_id", "embedding"), 50)
-    found = {(row.query_id, row.vec_id): row.score for row in similar_vectors(spark, data_dir).collect()}
-    hits = [(found[query, other], score) for query, _, other, score in exact if (query, other) in found]
+    rows = similar_vectors(spark, data_dir).collect()
+    found = {(row.query_id, row.vec_id): row.score for row in rows}
+    wanted = {(query, other): score for query, _, other, score in exact}
+    hits = [(found[pair], wanted[pair]) for pair in found.keys() & wanted.keys()]
     assert len(found) == len(exact) and len(hits) >= 0.9 * len(exact)
     assert all(math.isclose(*scores, abs_tol=1e-14) for scores in hits)
