@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotlake.llm.batches import portions
 from lotlake.llm.columns import whole_text
-from lotlake.llm.tokenizing import TOKEN, Codec
+from lotlake.llm.tokenizing import PORTION_BYTES, TOKEN, Codec
 
 _PLACED = pa.schema(
     {
@@ -138,8 +138,9 @@ def _pieces(
     codec: Codec, end_id: int, capacity: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[Piece]:
     end, width = np.array([end_id], TOKEN).tobytes(), TOKEN.itemsize
-    for batch in portions(batches, "text"):
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), codec.encode(batch["text"].to_pylist())):
+    for batch in portions(batches, "text", PORTION_BYTES):
+        encoded = codec.encode(batch["text"].to_pylist())
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
             ids += end
             start, total = 0, len(ids) // width
             for number, stop in enumerate(range(total % capacity or capacity, total + 1, capacity)):

@@ -8,20 +8,22 @@ import os
 import re
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 TOKEN = np.dtype("<u4")
-CACHED_WORDS = 600_000
+CACHED_WORDS = 500_000
+PORTION_BYTES = 2 << 20
+_WORDS_AT_ONCE = 10_000
 
-# Unicode's White_Space characters; Python's own `\s` has four more.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORD_WITH_SPACE = re.compile(rf"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+# The pattern by which byte-level vocabularies split their text.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The pattern by which lower-case vocabularies with word ends split their text.
 _WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -44,14 +46,24 @@ class Codec:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text."""
-        if not self._by_word:
+        by_word, ranked = self._shortcuts
+        if not by_word:
             return self._encode_whole(texts)
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
-        words = list(map(_WORD_WITH_SPACE.findall, texts))
-        unknown = list(set(chain.from_iterable(words)).difference(self._known))
-        self._known.update(zip(unknown, self._encode_whole(unknown)))
-        return [b"".join(map(self._known.__getitem__, text)) for text in words]
+        words, first_words = _words(texts)
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        unknown = [word for word in distinct if word not in self._known]
+        for start in range(0, len(unknown), _WORDS_AT_ONCE):
+            some = unknown[start : start + _WORDS_AT_ONCE]
+            if ranked:
+                self._known.update(ranked.encode(some))
+                some = [word for word in some if word not in self._known]
+            self._known.update(zip(some, self._encode_whole(some)) if some else ())
+        ids = pa.array(list(map(self._known.get, distinct)), pa.large_binary()).take(words.indices)
+        by_text = pa.LargeListArray.from_arrays(first_words, ids)
+        return pc.binary_join(by_text, pa.scalar(b"", ids.type)).to_pylist()
 
     def decode(self, encoded: Sequence[bytes]) -> pa.Array:
         """The text of each list of ids, special tokens included."""
@@ -64,14 +76,19 @@ class Codec:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
     @cached_property
-    def _by_word(self) -> bool:
-        return _keeps_words_apart(json.loads(self._definition))
+    def _shortcuts(self) -> tuple[bool, "_RankedBytes | None"]:
+        """Whether words can be encoded apart, and a faster encoder for them if there is one."""
+        definition = json.loads(self._definition)
+        by_word = _keeps_words_apart(definition)
+        return by_word, _RankedBytes(definition) if by_word and _is_ranked(definition) else None
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -84,6 +101,75 @@ class Codec:
         return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
 
 
+class _RankedBytes:
+    """A byte-level vocabulary in `tiktoken`, which finds the same tokens five times as fast.
+
+    It is given only words in Latin script without added tokens, since the two libraries may know
+    different versions of Unicode.
+    """
+
+    _SEPARATOR = "\uffff"
+
+    def __init__(self, definition: dict) -> None:
+        # A vocabulary spells visible bytes as themselves, and the others as code points from 256.
+        hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+        as_bytes = dict(enumerate(hidden, 256))
+        added = [token["content"] for token in definition["added_tokens"]]
+        ranks = {
+            token.translate(as_bytes).encode("latin-1"): rank
+            for token, rank in definition["model"]["vocab"].items()
+            if token not in added
+        }
+        self._separator_id = max(ranks.values()) + 1
+        self._is_unsafe = re.compile("|".join([r"[^\x00-\u024f]", *map(re.escape, added)])).search
+        self._encoding = tiktoken.Encoding(
+            "words",
+            pat_str=_BYTE_LEVEL_SPLIT,
+            mergeable_ranks=ranks,
+            special_tokens={self._SEPARATOR: self._separator_id},
+        )
+
+    def encode(self, words: Sequence[str]) -> dict[str, bytes]:
+        """The ids of those words that it can be trusted with."""
+        safe = [word for word in words if not self._is_unsafe(word)]
+        text = self._SEPARATOR.join([*safe, ""])
+        ids = self._encoding.encode_to_numpy(text, allowed_special="all").astype(TOKEN)
+        ends = np.flatnonzero(ids == self._separator_id) * TOKEN.itemsize
+        data, limits = ids.tobytes(), pairwise([-TOKEN.itemsize, *ends.tolist()])
+        return dict(zip(safe, [data[before + TOKEN.itemsize : end] for before, end in limits]))
+
+
+def _words(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+    """The texts, cut before white space that ends a word, and where each text's words begin.
+
+    Unicode has spaces of its own among the characters that begin with the bytes C2 and E1 to E3,
+    so no cut follows any of those.
+    """
+    encoded = [text.encode() for text in texts]
+    joined = b"".join(encoded)
+    data = np.frombuffer(bytes(3) + joined, np.uint8)
+    spaces = np.flatnonzero((data == 0x20) | (data == 0x0A))
+    last, second_last, third_last = (data[spaces - back] for back in (1, 2, 3))
+    after_letter = (second_last > 0xC2) | (third_last == 0xE0) | (third_last > 0xE3)
+    text_starts = np.cumsum([0, *map(len, encoded)])
+    is_cut = np.zeros(len(joined) + 1, bool)
+    is_cut[spaces[after_letter | ((last > 0x20) & (last < 0x80))] - 3] = is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+    return words, np.searchsorted(cuts, text_starts)
+
+
+def _is_ranked(definition: dict) -> bool:
+    """Whether this is plain byte-level BPE whose ids rise with the order of its merges."""
+    model = definition["model"]
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if definition["normalizer"] or model["type"] != "BPE" or any(map(model.get, extras)):
+        return False
+    merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    is_byte_level = definition["pre_tokenizer"]["type"] == "ByteLevel"
+    return is_byte_level and merged == list(range(256, 256 + len(merged)))
+
+
 def _keeps_words_apart(definition: dict) -> bool:
     """Whether every step before the model is one that is known to restart after each word."""
 
@@ -105,7 +191,7 @@ def _keeps_words_apart(definition: dict) -> bool:
         and any(map(splits_words, splitters[:1]))
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
         and not any(
-            token["rstrip"] or re.search(f"[{_SPACE}]", token["content"])
+            token["rstrip"] or re.search(r"\s", token["content"])
             for token in definition["added_tokens"]
         )
     )

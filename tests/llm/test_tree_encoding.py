@@ -19,7 +19,10 @@ from tests.llm.corpora import documents, odd_documents, prose, stored_rows
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 both_tokenizers = pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
 # Fragments whose tokens depend on what stands next to them.
-FRAGMENTS = [*"ab'st 0.\n\r\x1c\x85\xa0　中😀İΣ̖́가", "ll", "<|endoftext|>"]
+FRAGMENTS = [
+    *"ab'st 0.\n\r\x1c\x85\xa0\u2029\u3000é中😀İΣ\u0301\u0316\u1100\u1161",
+    *("ll", "<|endoftext|>"),
+]
 runs = st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 7, 150, 333]))
 texts = st.lists(runs, max_size=25).map(lambda found: "".join(part * n for part, n in found))
 
@@ -36,7 +39,7 @@ def library_result(name: str, text: str | None) -> tuple[bytes, str]:
 
 
 def joined(codec: Codec, parts: list[str]) -> bytes:
-    leaves = [Node(part, np.frombuffer(ids, TOKEN)) for part, ids in zip(parts, codec.encode(parts))]
+    leaves = list(map(Node, parts, (np.frombuffer(ids, TOKEN) for ids in codec.encode(parts))))
     return concatenate(codec, leaves).ids.tobytes()
 
 
@@ -50,7 +53,7 @@ def test_any_cuts_give_the_ids_of_the_whole_text(name, text, shares):
 
 
 def test_an_accent_reaches_its_letter_across_a_join():
-    parts = ["a" + "̖" * 1000, "̖" * 1000 + "́ b"]
+    parts = ["a" + "\u0316" * 1000, "\u0316" * 1000 + "\u0301 b"]
     assert joined(tools(WORD_BPE)[0], parts) == library_result(WORD_BPE, "".join(parts))[0]
 
 
@@ -67,6 +70,13 @@ def test_a_join_inside_one_huge_word_needs_only_a_small_window(name):
     assert max(lengths[2:]) <= 512
 
 
+def test_the_faster_encoder_agrees_on_every_token_and_every_latin_character():
+    codec, tokenizer = tools(BYTE_BPE)
+    texts = tokenizer.decode_batch([[token] for token in range(tokenizer.get_vocab_size())])
+    texts += [f"a{mark}a 1{mark}1 .{mark}.  {mark}  x" for mark in map(chr, range(0x250))]
+    assert codec.encode(texts) == [library_result(BYTE_BPE, text)[0] for text in texts]
+
+
 def test_forgetting_cached_words_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHED_WORDS", 10)
     codec = Codec(read_tokenizer(BYTE_BPE))
