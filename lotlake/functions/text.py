@@ -14,6 +14,14 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
 
 
+def hashed_terms(terms: str, buckets: int) -> str:
+    """SQL that turns an array of terms into names of hash buckets.
+
+    A vocabulary with room for `buckets` entries then covers every term, however many there are.
+    """
+    return f"transform({terms}, term -> string(pmod(xxhash64(term), {buckets})))"
+
+
 def hashtags(text: Column | str) -> Column:
     """The distinct lower-cased hashtags, without their `#`."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(HASHTAG), 1))

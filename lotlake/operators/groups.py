@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlake.functions.quoting import identifier
+from lotlake.session import materialize
 
 # An aggregate that can be applied again to its own partial results (sum, min or max), with the
 # value that it aggregates.
@@ -65,6 +67,18 @@ def dedupe_by_key(
     return top_per_group(rows, keys, order_by, 1, "_position").drop("_position")
 
 
+def with_row_id(rows: DataFrame, name: str) -> DataFrame:
+    """Add an id that tells even equal rows apart, and that is the same whenever they are read.
+
+    Rows from Parquet files have their place as such an id. Any others are numbered and stored.
+    """
+    try:
+        place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
+        return rows.withColumn(name, place)
+    except AnalysisException:
+        return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
 def with_duplicate_flag(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column]
 ) -> DataFrame:

@@ -45,12 +45,13 @@ class Network:
         shard = F.pmod(F.xxhash64("target"), "shards")
         self._edges = edges.withColumn("shard", shard).drop("shards")
 
-    def equilibrium(self, tolerance: float = 1e-8) -> DataFrame:
+    def equilibrium(self, tolerance: float = 1e-8, max_cycles: int = 500) -> DataFrame:
         """The `value` of each `node`: its supply plus the weighted values of its sources.
 
         It exists if value leaks out of every loop in the graph. After each cycle of steps, the
         trend of their changes is extrapolated (reduced rank extrapolation), which saves most of
-        the steps. It ends once all further steps would change no value by more than `tolerance`.
+        the steps. It ends once all further steps would change no value by more than `tolerance`,
+        and raises if that takes more than `max_cycles`.
         """
         names = [f"value_{step}" for step in range(STEPS_PER_CYCLE + 1)]
         changes = [f"({after} - {before})" for before, after in zip(names, names[1:])]
@@ -60,7 +61,7 @@ class Network:
         ]
         state = self._nodes.withColumnRenamed("supply", names[0])
         smallest_change = np.inf
-        while True:
+        for _ in range(max_cycles):
             for aggregates in steps:
                 state = self._step(state, *aggregates)
             state = materialize(state)
@@ -74,6 +75,7 @@ class Network:
                 terms = zip(_extrapolation(products), changes[1:])
                 estimate += "".join(f" + {weight!r}D * {change}" for weight, change in terms)
             state = state.selectExpr("source", "shards", f"{estimate} AS {names[0]}")
+        raise RuntimeError(f"the values haven't settled after {max_cycles} cycles of steps")
 
     def distances(self) -> DataFrame:
         """Each `node`'s `distance` in edges from the nearest node with a supply; null if none."""

@@ -9,49 +9,45 @@ from lotlake.feeds import ads, posts, transactions, web_logs
 from lotlake.functions.numbers import total
 from lotlake.functions.text import names_where, sorted_list
 from lotlake.lake.tables import Lake
-from lotlake.operators.groups import (
-    filter_by_keys,
-    survivor_key,
-    survivor_order,
-    with_duplicate_flag,
-)
+from lotlake.operators.groups import dedupe_by_key, survivor_key, with_row_id
 from lotlake.operators.parsing import parse_timestamp
 from lotlake.operators.schemas import stack
-from lotlake.session import materialize, materialize_for_join, run_together
+from lotlake.session import materialize_for_join, run_together
 
 AD_TABLE, AD_QUARANTINE = "ad_events", "ad_events_quarantine"
 
 
-def with_discard_reason(raw: DataFrame) -> DataFrame:
-    """Every ad row, standardized, with its `raw` values and the `reason` why a load discards it."""
+def load_with_quarantine(lake: Lake, raw: DataFrame) -> DataFrame:
+    """Store the kept rows as the ad table and the others as its quarantine; returns the latter.
+
+    Rows compete without their raw values, as in a plain load. The quarantine is every row whose
+    id wasn't kept, standardized, with its `raw` values and the `reason` why it was discarded.
+    """
+    numbered = with_row_id(raw, "_row")
+    events = ads.complete_ad_events(numbered.select(*ads.COLUMNS, "_row"))
+    kept = materialize_for_join(dedupe_by_key(events, ads.KEY))
     missing = (F.when(F.col(name).isNull(), f"missing_{name}") for name in ads.REQUIRED)
-    rows = (
-        ads.as_delivered(raw.select(*ads.COLUMNS, F.struct("*").alias("raw")))
-        .withColumn("reason", F.coalesce(*missing))
+    discarded = (
+        numbered.join(kept, "_row", "anti")
+        .drop("_row")
+        .select(*ads.COLUMNS, F.struct("*").alias("raw"))
+        .transform(ads.as_delivered)
+        .withColumn("reason", F.coalesce(*missing, F.lit("duplicate")))
         .transform(ads.standardize_values)
     )
-    order = survivor_order([*ads.VALUES, "raw"])
-    return (
-        with_duplicate_flag(rows, [*ads.KEY, "reason"], order)
-        .withColumn("reason", F.coalesce("reason", F.when(F.col("is_duplicate"), "duplicate")))
-        .drop("is_duplicate")
-    )
-
-
-def load_with_quarantine(lake: Lake, raw: DataFrame) -> DataFrame:
-    """Store the kept rows as the ad table and the others as its quarantine; returns the latter."""
-    judged = materialize(with_discard_reason(raw))
-    kept = ads.with_flags(judged.where("reason IS NULL").select(*ads.COLUMNS))
     run_together(
         lake.spark,
-        lambda: lake.replace_unless_empty(kept, AD_TABLE),
-        lambda: lake.replace(judged.where("reason IS NOT NULL"), AD_QUARANTINE),
+        lambda: lake.replace_unless_empty(ads.with_flags(kept.drop("_row")), AD_TABLE),
+        lambda: lake.replace(discarded, AD_QUARANTINE),
     )
     return lake.read(AD_QUARANTINE)
 
 
 def duplicate_key_conflicts(raw: DataFrame) -> DataFrame:
-    """The ad keys whose rows disagree: in which columns, and which event types are lost."""
+    """The ad keys whose rows disagree: in which columns, and which event types are lost.
+
+    Both steps are aggregations that each task reduces first, so no key's rows meet in one place.
+    """
 
     def varies(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
@@ -60,7 +56,7 @@ def duplicate_key_conflicts(raw: DataFrame) -> DataFrame:
     kept = F.min(survivor_key(ads.VALUES))
     lost_types = F.array_remove(F.collect_set("event_type"), kept["event_type"])
     return (
-        _rows_of_disputed_keys(ads.complete_ad_events(raw))
+        ads.complete_ad_events(raw)
         .groupBy(*ads.KEY, *ads.VALUES)
         .count()
         .groupBy(*ads.KEY)
@@ -88,17 +84,6 @@ def reconcile_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack("dataset", tallies)
 
 
-def _rows_of_disputed_keys(events: DataFrame) -> DataFrame:
-    """Few keys have conflicts, so they are found by hashes before any row is looked at closely."""
-    version = F.xxhash64(survivor_key(ads.VALUES))
-    disputed = materialize_for_join(
-        events.groupBy(*ads.KEY)
-        .agg((F.min(version) != F.max(version)).alias("disputed"))
-        .where("disputed")
-    )
-    return filter_by_keys(events, disputed, ads.KEY, "semi")
-
-
 def _ad_tally(raw: DataFrame) -> DataFrame:
     rows = ads.as_delivered(raw).withColumn("rejected", _any_null(ads.REQUIRED))
     keys = ads.standardize_values(rows).groupBy(*ads.KEY, "rejected").count()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.functions.quoting import literal
-from lotlake.functions.text import WORD
+from lotlake.functions.text import WORD, hashed_terms
 from lotlake.lake.tables import Lake
 from lotlake.session import run_together, small_table
 
@@ -20,6 +20,8 @@ FALLBACK_LABEL = "neutral"
 HOLD_OUT_EVERY = 5
 # A word, together with a negation directly before it, which turns its meaning around.
 TERM = rf"(?:(?:not|no|never) )?{WORD}"
+# Terms are hashed into so many buckets, so none is left out however many there are.
+BUCKETS = 2**20
 
 LABELLED_POSTS, MODEL_TABLE = "labelled_posts", "sentiment_model"
 
@@ -51,8 +53,8 @@ def train(ratings: DataFrame) -> PipelineModel:
     terms = f"regexp_extract_all(lower(coalesce(post_content, '')), {literal(TERM)}, 0)"
     stages = [
         # Every text has the empty term, so there is a vocabulary even if no rating has a word.
-        _adding(f"array_append({terms}, '')", "terms"),
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True),
+        _adding(hashed_terms(f"array_append({terms}, '')", BUCKETS), "terms"),
+        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=BUCKETS),
         NaiveBayes(),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
     ]

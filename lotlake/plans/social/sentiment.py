@@ -10,7 +10,7 @@ from lotlake.feeds.posts import COUNTERS
 from lotlake.functions.quoting import literal
 from lotlake.functions.text import words
 from lotlake.functions.times import day_of, month_of
-from lotlake.operators.groups import Measure, partial_aggregates, top_per_group
+from lotlake.operators.groups import Measure, partial_aggregates, salt, top_per_group
 from lotlake.operators.parsing import computed_once, dated
 from lotlake.session import materialize_for_join
 
@@ -23,7 +23,8 @@ def with_scores(
     """Add each post's `score` by a lexicon of distinct words with whole-number weights.
 
     A small lexicon becomes part of the expression, so posts are scored where they are read, with
-    no shuffle. A larger one is joined with the words of the distinct texts.
+    no shuffle. A larger one is joined with the words of the distinct texts, and the copies of a
+    text are salted by their other columns, so that spam is shared out between tasks.
     """
     entries = lexicon.select("word", "weight").take(max_inline_words + 1)
     if len(entries) <= max_inline_words:
@@ -32,20 +33,17 @@ def with_scores(
             .withColumn("score", computed_once(_inline_score("_words", entries)))
             .drop("_words")
         )
+    text = F.sha2("post_content", 256).alias("text")
+    in_cells = posts.withColumn("_cell", F.struct(text, salt(posts, posts.columns).alias("salt")))
     scores = materialize_for_join(
-        posts.select("post_content")
+        in_cells.select("_cell", "post_content")
         .distinct()
-        .select(F.sha2("post_content", 256).alias("_text"), F.explode(words("post_content")))
-        .join(lexicon, F.col("col") == F.col("word"))
-        .groupBy("_text")
+        .select("_cell", F.explode(words("post_content")).alias("word"))
+        .join(lexicon, "word")
+        .groupBy("_cell")
         .agg(F.sum("weight").alias("score"))
     )
-    return (
-        posts.withColumn("_text", F.sha2("post_content", 256))
-        .join(scores, "_text", "left")
-        .fillna({"score": 0})
-        .drop("_text")
-    )
+    return in_cells.join(scores, "_cell", "left").fillna({"score": 0}).drop("_cell")
 
 
 def score_counts() -> dict[str, Measure]:

@@ -6,12 +6,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotlake.functions.text import words
+from lotlake.functions.text import hashed_terms, words
+from lotlake.operators.groups import top_per_group, with_group_totals
 from lotlake.session import materialize
 
 # Links, mentions, hashtags and figures, which say nothing about a theme.
 NOT_PROSE = r"https?://\S+|[#@]\S+|\d+"
-VOCABULARY_SIZE = 20_000
 MIN_TEXTS = 2
 # A word in a greater share of the texts is a turn of phrase rather than a subject.
 MAX_SHARE = 0.125
@@ -19,68 +19,83 @@ TOP_WORDS = 8
 SEED = 1
 
 
-def discover_post_topics(posts: DataFrame, topics: int = 12) -> DataFrame:
+def discover_post_topics(posts: DataFrame, topics: int = 12, buckets: int = 2**18) -> DataFrame:
     """Per theme and make, the posts that are mainly about it, and its most telling words.
 
     Copies of a text count once in learning, so spam doesn't become a theme, but each counts as a
     post. Posts without any telling word have a null `topic`. Ask for more `topics` than you expect,
-    since too few merge real themes.
+    since too few merge real themes. Words are hashed into `buckets`, so none is left out by rank.
     """
     terms = F.sort_array(F.array_distinct(words(F.regexp_replace("post_content", NOT_PROSE, " "))))
-    texts = materialize(posts.groupBy("car_make", "car_model", terms.alias("terms")).count())
-    corpus = materialize(texts.select("terms").distinct())
-    if vocabulary := _vocabulary(corpus, texts):
-        assigned = _with_topics(texts, corpus, vocabulary, topics)
+    texts = materialize(
+        posts.groupBy("car_make", "car_model", terms.alias("terms"))
+        .count()
+        .withColumn("text", F.md5(F.array_join("terms", " ")))
+    )
+    corpus = materialize(_telling_words(texts))
+    if corpus.isEmpty():
+        corpus = corpus.withColumn("topic", F.lit(0))
     else:
-        assigned = texts.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS top_words")
+        corpus = materialize(_with_topics(corpus, topics, buckets))
 
     count = F.col("posts")
     return (
-        assigned.groupBy("topic", "top_words", "car_make")
+        texts.join(corpus.select("text", "topic"), "text", "left")
+        .groupBy("topic", "car_make")
         .agg(F.sum("count").alias("posts"))
+        .join(_names(corpus), "topic", "left")
+        .select("topic", "top_words", "car_make", "posts")
         .withColumn("share_of_make", count / F.sum(count).over(Window.partitionBy("car_make")))
         .withColumn("share_of_topic", count / F.sum(count).over(Window.partitionBy("topic")))
     )
 
 
-def _vocabulary(corpus: DataFrame, texts: DataFrame) -> list[str]:
-    """The commonest words that are neither stop words, turns of phrase nor names of cars."""
-    car_names = (
-        texts.select(F.concat_ws(" ", "car_make", "car_model").alias("name"))
-        .distinct()
-        .select(F.explode(words("name")).alias("word"))
-    )
+def _telling_words(texts: DataFrame) -> DataFrame:
+    """Each distinct `text` with its `terms` but for stop words, turns of phrase and car names."""
+    corpus = texts.select("text", "terms").distinct()
+    car_names = texts.select(F.concat_ws(" ", "car_make", "car_model").alias("name")).distinct()
+    uses = corpus.unionByName(car_names.select(words("name").alias("terms")), True)
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     most_texts = max(MAX_SHARE * corpus.count(), MIN_TEXTS)
-    commonest = (
-        corpus.select(F.explode("terms").alias("word"))
-        .groupBy("word")
+    return (
+        with_group_totals(
+            uses.select("text", F.explode("terms").alias("word")),
+            ["word"],
+            spread_by=["text"],
+            texts=(F.sum, F.lit(1)),
+            is_name=(F.max, F.isnull("text")),
+        )
+        .where(F.col("texts").between(MIN_TEXTS, most_texts))
+        .where(~F.col("is_name") & ~F.col("word").isin(stop_words))
+        .groupBy("text")
+        .agg(F.sort_array(F.collect_list("word")).alias("terms"))
+    )
+
+
+def _with_topics(corpus: DataFrame, topics: int, buckets: int) -> DataFrame:
+    """Learn themes from the corpus, and add each text's main `topic`."""
+    hashed = corpus.withColumn("buckets", F.expr(hashed_terms("terms", buckets)))
+    used = sorted(bucket for (bucket,) in hashed.select(F.explode("buckets")).distinct().collect())
+    vectors = CountVectorizerModel.from_vocabulary(used, "buckets", "features").transform(hashed)
+    weights = vector_to_array("topicDistribution")
+    main = (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
+    return _fit(vectors, topics).transform(vectors).select("text", "terms", main.alias("topic"))
+
+
+def _names(corpus: DataFrame) -> DataFrame:
+    """Each topic's `top_words`: those that its texts use often, and other texts seldom."""
+    uses = F.col("count")
+    telling = (
+        corpus.select("topic", F.explode("terms").alias("word"))
+        .groupBy("topic", "word")
         .count()
-        .where(F.col("count").between(MIN_TEXTS, most_texts) & ~F.col("word").isin(stop_words))
-        .join(car_names, "word", "anti")
-        .orderBy(F.desc("count"), "word")
-        .take(VOCABULARY_SIZE)
+        .withColumn("weight", uses / F.sum(uses).over(Window.partitionBy("word")) * uses)
     )
-    return [row.word for row in commonest]
-
-
-def _with_topics(
-    texts: DataFrame, corpus: DataFrame, vocabulary: list[str], topics: int
-) -> DataFrame:
-    """Learn themes from the corpus, and add each text's main `topic` with its `top_words`."""
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    model = _fit(vectorizer.transform(corpus), topics)
-    names = {
-        row.topic: ", ".join(vocabulary[index] for index in row.termIndices)
-        for row in model.describeTopics(TOP_WORDS).collect()
-    }
-    weights = F.col("weights")
-    main = F.when(F.array_max(weights) > 0, F.array_position(weights, F.array_max(weights)) - 1)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word"))).word
     return (
-        model.transform(vectorizer.transform(texts))
-        .withColumn("weights", vector_to_array("topicDistribution"))
-        .withColumn("topic", main.cast("int"))
-        .withColumn("top_words", F.get(F.lit([names[topic] for topic in range(topics)]), "topic"))
+        top_per_group(telling, ["topic"], [F.desc("weight"), "word"], TOP_WORDS)
+        .groupBy("topic")
+        .agg(F.array_join(in_order, ", ").alias("top_words"))
     )
 
 

@@ -1,7 +1,6 @@
 """Grouping visitors by how they browse, with k-means."""
 
 from functools import partial
-from itertools import count
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -10,24 +9,35 @@ from pyspark.sql import functions as F
 
 from lotlake.operators.parsing import dated
 from lotlake.operators.schemas import merge_schemas
-from lotlake.operators.sessions import sessionize
+from lotlake.operators.sessions import join_spans, slot_of
 from lotlake.plans.traffic.requests import CART, page
 from lotlake.plans.traffic.sessions import MAX_PAUSE
 from lotlake.session import materialize, run_together
 
 COUNTS = ("requests", "sessions", "pages", "cart_requests")
 MAX_ITERATIONS = 200
-STARTS = 4
+STARTS, MAX_STARTS = 4, 40
 
 
 def visitor_activity(requests: DataFrame) -> DataFrame:
     """Each visitor's `COUNTS`, none of which needs all of a visitor's requests in one task."""
-    views = materialize(dated(requests).select("ip", "timestamp", page()))
-    sessions = sessionize(views, "ip", MAX_PAUSE).select("ip", F.lit(1).alias("sessions"))
+    views = materialize(
+        dated(requests)
+        .groupBy("ip", slot_of(F.col("timestamp"), MAX_PAUSE).alias("slot"), page())
+        .agg(
+            F.count("*").alias("views"),
+            F.min("timestamp").alias("first"),
+            F.max("timestamp").alias("last"),
+        )
+    )
+    spans = views.groupBy("ip", "slot").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end")
+    )
+    sessions = join_spans(spans, "ip", MAX_PAUSE).select("ip", F.lit(1).alias("sessions"))
     pages = views.groupBy("ip", "page").agg(
-        F.count("*").alias("requests"),
+        F.sum("views").alias("requests"),
         F.lit(1).alias("pages"),
-        F.count_if(F.col("page") == CART).alias("cart_requests"),
+        F.sum(F.when(F.col("page") == CART, F.col("views")).otherwise(0)).alias("cart_requests"),
     )
     totals = (F.sum(name).alias(name) for name in COUNTS)
     return merge_schemas(sessions, pages).groupBy("ip").agg(*totals)
@@ -62,8 +72,9 @@ def _fit(points: DataFrame, clusters: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, weightCol="count", maxIter=MAX_ITERATIONS, seed=seed).fit(points)
 
-    for first in count(step=STARTS):
+    for first in range(0, MAX_STARTS, STARTS):
         fits = (partial(fit, seed) for seed in range(first, first + STARTS))
         models = run_together(points.sparkSession, *fits)
         if complete := [model for model in models if all(model.summary.clusterSizes)]:
             return min(complete, key=lambda model: model.summary.trainingCost)
+    raise RuntimeError(f"k-means left one of {clusters} segments empty in all {MAX_STARTS} starts")

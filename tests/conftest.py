@@ -51,12 +51,12 @@ def like_a_cluster(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def sample_zone() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _test_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_zone() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _test_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +67,9 @@ def odd_zone(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_zone(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_raw_zone(tmp_path_factory.mktemp("empty"))
+
+
+def _test_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lotlake.operators import groups, ordering
 from lotlake.operators.sessions import slot_spans
 from lotlake.plans.marketing.attribution import conversion_last_click
+from lotlake.plans.social.sentiment import with_scores
 from lotlake.plans.traffic.navigation import page_views
 from lotlake.session import with_settings
 
@@ -16,13 +17,16 @@ OPERATORS = {
     "rows before": lambda rows: ordering.with_rows_before(rows, ["ip"], ["id"], F.lit(1)),
     "next page": page_views,
     "last click": lambda rows: conversion_last_click(rows, lookback_seconds=3600),
+    "large lexicon": lambda rows: with_scores(
+        rows, rows.sparkSession.sql("SELECT 'hot' AS word, 1 AS weight"), max_inline_words=0
+    ),
 }
 
 
 @pytest.fixture
 def one_key(spark, like_a_cluster):
     """Made-up events of one address and one ad, every 10 seconds for two days."""
-    texts = ("ip", "endpoint", "ad_id", "campaignid", "device_type", "country")
+    texts = ("ip", "endpoint", "ad_id", "campaignid", "device_type", "country", "post_content")
     session = with_settings(spark, {"spark.sql.shuffle.partitions": "16"})
     return session.range(0, 17_280, 1, 16).selectExpr(
         "id",

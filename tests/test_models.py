@@ -158,8 +158,13 @@ def test_planted_themes_are_discovered_despite_spam(spark):
     themes = {
         make: [f"{make[0]}{a}{b}x" for a in "abcdef" for b in "abcdef"] for make in ("P", "Q")
     }
+    filler = [f"z{a}{b}" for a in "abcde" for b in "abcdef"]
+
+    def text(words):
+        return f"Honestly the Mini: {' '.join(random.sample(words, 5) + random.sample(filler, 3))}"
+
     rows = [
-        post(car_make=make, post_content=f"Honestly the Mini: {' '.join(random.sample(words, 5))}")
+        post(car_make=make, post_content=text(words))
         for make, words in themes.items()
         for _ in range(150)
     ]
