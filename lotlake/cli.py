@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlake.feeds import transactions
-from lotlake.ingest.datasets import KNOWN_DATASETS
+from lotlake.ingest.databases import MISSING, load_database_tables
+from lotlake.ingest.datasets import KNOWN_DATASETS, Dataset
 from lotlake.ingest.loading import FAILED, ingest_folder
 from lotlake.lake import exports
 from lotlake.lake.compaction import compact
+from lotlake.lake.inventory import column_inventory
+from lotlake.lake.publishing import SESSION_CATALOG, CatalogTarget
 from lotlake.lake.tables import Lake, UnknownTableError
 from lotlake.plans import all_queries
 from lotlake.plans.deliveries.transaction_table import merge_delivery
@@ -24,6 +27,7 @@ from lotlake.session import build_session
 from lotlake.sources.raw import LANDED_ON
 from lotlake.sources.sqlite import scan_database_table
 from lotlake.streaming import appends, dashboards, sessions
+from lotlake.streaming.refresh import refresh_lake
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("lotlake", description=__doc__)
     parser.add_argument("--database", default="lake", help="the lake's database in the catalog")
-    parser.add_argument("--location", help="where to create that database if it is new")
+    parser.add_argument("--location", help="the lake's folder; by default in Spark's warehouse")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
@@ -62,39 +66,49 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    def repeatable(added: argparse.ArgumentParser, flag: str, metavar: str, meaning: str) -> None:
+        parts = tuple(metavar.split())
+        added.add_argument(
+            flag, nargs=len(parts), action="append", default=[], metavar=parts, help=meaning
+        )
+
+    feeds = ", ".join(KNOWN_DATASETS)
     ingest = command("ingest", _ingest)
     ingest.add_argument("folder")
-    ingest.add_argument(
-        "--feed",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("STEM", "FEED"),
-        help=f"clean files with this stem like one of: {', '.join(KNOWN_DATASETS)}",
-    )
+    repeatable(ingest, "--feed", "STEM FEED", f"clean files with this stem like one of: {feeds}")
+    repeatable(ingest, "--option", "STEM NAME VALUE", "a reader option for them, such as sep ';'")
+    repeatable(ingest, "--source-table", "STEM TABLE", "the table to read from these databases")
+
+    load_tables = command("load-tables", _load_tables)
+    load_tables.add_argument("files", help="a SQLite file or a folder of them")
+    load_tables.add_argument("tables", nargs="+")
+    repeatable(load_tables, "--feed", "TABLE FEED", f"clean this table like one of: {feeds}")
+
+    command("refresh", _refresh).add_argument("folder")
 
     follow = command("follow", _follow)
     follow.add_argument("table", choices=INCREMENTAL_JOBS)
     follow.add_argument("folder")
-    follow.add_argument(
-        "--option",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "VALUE"),
-        help="an option of Spark's file reader, such as maxBytesPerTrigger 500g",
-    )
+    repeatable(follow, "--option", "NAME VALUE", "a reader option, such as maxBytesPerTrigger 500g")
 
     merge = command("merge", _merge)
     merge.add_argument("files", help="a SQLite file or a folder of them")
     merge.add_argument("landed_on", type=date.fromisoformat, help="the day on which they arrived")
+    merge.add_argument("--source-table", help="the table to read, if the files hold several")
     merge.add_argument("--name", help="tells deliveries of one day apart; a name is merged once")
 
     compaction = command("compact", _compact)
     compaction.add_argument("table")
     compaction.add_argument("partition_by")
 
-    command("tables", _tables)
+    tables = command("tables", _tables)
+    tables.add_argument("--columns", action="store_true", help="with their columns, rows and nulls")
+
+    publish = command("publish", _publish)
+    publish.add_argument("namespace")
+    publish.add_argument("tables", nargs="+")
+    publish.add_argument("--catalog", default=SESSION_CATALOG, help="any catalog of the session")
+    publish.add_argument("--format", default="parquet", help="the format of the new tables")
 
     export = command("export", _export)
     export.add_argument("table")
@@ -120,14 +134,30 @@ def _parser() -> argparse.ArgumentParser:
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Replace a table for each entry of a landing folder."""
-    others = {
-        stem: replace(KNOWN_DATASETS[feed], source_table=None) for stem, feed in arguments.feed
-    }
-    report = ingest_folder(_lake(spark, arguments), arguments.folder, KNOWN_DATASETS | others)
-    report.show(report.count(), truncate=False)
+    datasets = _datasets(arguments)
+    for stem, table in arguments.source_table:
+        datasets[stem] = replace(datasets.get(stem, Dataset()), source_table=table)
+    for stem, name, value in arguments.option:
+        dataset = datasets.get(stem, Dataset())
+        datasets[stem] = replace(dataset, options={**dataset.options, name: value})
+    report = ingest_folder(_lake(spark, arguments), arguments.folder, datasets)
+    _show_all(report)
     return 0 if report.where(F.col("status") == FAILED).isEmpty() else 1
 
 
+def _load_tables(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Replace a table for each named table of some database files."""
+    lake = _lake(spark, arguments)
+    report = load_database_tables(lake, arguments.files, arguments.tables, _datasets(arguments))
+    _show_all(report)
+    return 0 if report.where(F.col("status") == MISSING).isEmpty() else 1
+
+
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Take in the new files of all four feeds, and bring their dashboards up to date."""
+    _show_all(refresh_lake(_lake(spark, arguments), arguments.folder))
+
+
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Bring a table up to date with the new files in a feed's folder."""
     job = INCREMENTAL_JOBS[arguments.table]
@@ -136,7 +166,7 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Merge a delivery of transactions into their table and the sales summary."""
-    rows = scan_database_table(spark, arguments.files, schema=transactions.SCHEMA)
+    rows = scan_database_table(spark, arguments.files, arguments.source_table, transactions.SCHEMA)
     delivery = rows.withColumn(LANDED_ON, F.lit(arguments.landed_on))
     name = arguments.name or arguments.landed_on.isoformat()
     merge_delivery(_lake(spark, arguments), delivery, name, with_summary=True)
@@ -150,11 +180,23 @@ def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """List the lake's tables."""
-    print(*_lake(spark, arguments).tables(), sep="\n")
+    if arguments.columns:
+        _show_all(column_inventory(_lake(spark, arguments)))
+    else:
+        print(*_lake(spark, arguments).tables(), sep="\n")
+
+
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Copy tables into a catalog, namespace and format where other engines can query them."""
+    lake = _lake(spark, arguments)
+    target = CatalogTarget(spark, arguments.catalog, arguments.namespace, arguments.format)
+    for table in arguments.tables:
+        target.replace_unless_empty(lake.read(table), table)
+    _show_all(target.inventory())
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Export a whole table and print the folder with the files."""
+    """Replace the export in a folder with a whole table, and print the folder."""
     lake = _lake(spark, arguments)
     if arguments.format == "json":
         print(exports.export_json_records(lake, arguments.table, arguments.folder))
@@ -178,6 +220,19 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _present(query(spark, arguments.data_dir or _lake(spark, arguments)), arguments)
 
 
+def _datasets(arguments: argparse.Namespace) -> dict[str, Dataset]:
+    if unknown := {feed for _, feed in arguments.feed} - KNOWN_DATASETS.keys():
+        raise SystemExit(f"{sorted(unknown)} aren't among the feeds {list(KNOWN_DATASETS)}")
+    others = {
+        name: replace(KNOWN_DATASETS[feed], source_table=None) for name, feed in arguments.feed
+    }
+    return KNOWN_DATASETS | others
+
+
+def _show_all(report: DataFrame) -> None:
+    report.show(report.count(), truncate=False)
+
+
 def _present(rows: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.into:
         _lake(rows.sparkSession, arguments).replace(rows, arguments.into)
@@ -186,6 +241,4 @@ def _present(rows: DataFrame, arguments: argparse.Namespace) -> None:
 
 
 def _lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        logger.warning("Spark has no metastore, so it forgets the tables when this command ends")
     return Lake(spark, arguments.database, arguments.location)

@@ -31,7 +31,7 @@ def csv_header(file_lines: Column | str) -> Column:
     return csv_fields(F.lower(F.get(file_lines, 0)))
 
 
-def json_objects(content: Column, schema: str) -> Column:
+def json_objects(content: Column, object_type: str) -> Column:
     """The objects of a file that is one object or an array of them; null for any other content.
 
     Spark's parser stops after the first value and ignores what follows it. To notice such a rest,
@@ -41,7 +41,7 @@ def json_objects(content: Column, schema: str) -> Column:
     is_object = content.rlike(r"^\s*\{")
     as_array = F.when(is_object, F.format_string("[%s]", content)).otherwise(content)
     wrapped = F.format_string('{"values":[%s],"size":%d}', as_array, size)
-    envelope_type = f"values array<array<struct<{schema}>>>, size int"
+    envelope_type = f"values array<array<{object_type}>>, size int"
 
     def opened(envelope: Column) -> Column:
         objects = F.get(envelope["values"], 0)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from lotlake.feeds import ads, posts, transactions, web_logs
-from lotlake.sources.files import scan_csv, scan_json_multiline, scan_text
+from lotlake.sources.files import Scan, scan_csv, scan_json_multiline, scan_text
 from lotlake.sources.sqlite import scan_database_table
 
 # The extensions that can be loaded. Their case matters.
@@ -17,8 +17,8 @@ FORMATS = ("csv", "db", "txt", "json")
 class Dataset:
     """What is known about the files with one stem. The defaults load a file as it is.
 
-    `options` go to Spark's file reader. `source_table` names the table to read from database files
-    that hold more than one.
+    `options` go to the reader in `sources.files`. `source_table` names the table to read from
+    database files that hold more than one.
     """
 
     schema: str | None = None
@@ -44,18 +44,18 @@ def stem_and_format(path: str) -> tuple[str, str] | tuple[None, None]:
     return (stem, extension) if dot and extension in FORMATS else (None, None)
 
 
-def read_dataset(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+def read_dataset(spark: SparkSession, path: str, dataset: Dataset) -> Scan:
     """The cleaned rows of a file, or of a folder of files that is named like one."""
     _, file_format = stem_and_format(path)
     match file_format:
         case "csv":
-            rows = scan_csv(spark, path, dataset.schema, **dataset.options)
+            scan = Scan(scan_csv(spark, path, dataset.schema, **dataset.options))
         case "db":
-            rows = scan_database_table(spark, path, dataset.source_table, dataset.schema)
+            scan = Scan(scan_database_table(spark, path, dataset.source_table, dataset.schema))
         case "txt":
-            rows = scan_text(spark, path, **dataset.options)
+            scan = Scan(scan_text(spark, path, **dataset.options))
         case "json":
-            rows = scan_json_multiline(spark, path, dataset.schema, **dataset.options)
+            scan = scan_json_multiline(spark, path, dataset.schema, **dataset.options)
         case _:
             raise ValueError(f"{path} has none of the extensions {FORMATS}")
-    return dataset.clean(rows) if dataset.clean else rows
+    return scan._replace(rows=dataset.clean(scan.rows)) if dataset.clean else scan

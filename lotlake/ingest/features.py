@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlake.feeds.passengers import FEATURES, clean_numeric_features
 from lotlake.lake.exports import export_csv, read_csv_export
+from lotlake.operators.cleaning import project_columns
+from lotlake.session import materialize_for_join
 from lotlake.sources.files import scan_csv
 
 
@@ -18,5 +20,6 @@ def export_numeric_features(
 ) -> DataFrame:
     """Replace the folder's export with the gap-free `features` of a CSV dataset; returns them."""
     schema = ", ".join(f"{name} {data_type}" for name, data_type in features.items())
-    filled = clean_numeric_features(scan_csv(spark, path, schema, **options), features)
+    numbers = project_columns(scan_csv(spark, path, schema, **options), list(features))
+    filled = clean_numeric_features(materialize_for_join(numbers), features)
     return read_csv_export(spark, export_csv(filled, export_folder), filled.schema)

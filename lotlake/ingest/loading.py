@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from lotlake.ingest.datasets import KNOWN_DATASETS, Dataset, read_dataset, stem_and_format
 from lotlake.lake.tables import Lake
 from lotlake.session import run_together, small_table
+from lotlake.sources.files import Scan
 from lotlake.sources.folders import list_names
 
 logger = logging.getLogger(__name__)
@@ -39,18 +40,19 @@ def load_dataset(
     """
     stem, _ = stem_and_format(path)
     dataset = datasets.get(stem, Dataset())
-    rows = read_dataset(lake.spark, path, dataset)
-    if lake.replace_unless_empty(rows, stem, dataset.partition_by):
+    rows, verify = read_dataset(lake.spark, path, dataset)
+    if lake.replace_unless_empty(rows, stem, dataset.partition_by, verify):
         return lake.read(stem)
     return rows.limit(0)
 
 
 def reload_table(
-    lake: Lake, table: str, read: Callable[[], DataFrame], partition_by: str | None = None
+    lake: Lake, table: str, read: Callable[[], Scan], partition_by: str | None = None
 ) -> Outcome:
     """Replace a table with what `read` gives. A failure is logged and reported, not raised."""
     try:
-        if not lake.replace_unless_empty(read(), table, partition_by):
+        rows, verify = read()
+        if not lake.replace_unless_empty(rows, table, partition_by, verify):
             return Outcome(EMPTY)
     except Exception as error:
         summary = str(getattr(error, "java_exception", error)).partition("\n")[0]

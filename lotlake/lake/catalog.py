@@ -32,6 +32,10 @@ class Entry:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(str(self))
 
+    def is_managed(self) -> bool:
+        """Whether the table exists and owns its files, which go when it is dropped."""
+        return self.exists() and self.spark.catalog.getTable(str(self)).tableType != "EXTERNAL"
+
     def rows(self) -> DataFrame:
         """The current rows. A session would otherwise keep to the files that it saw last."""
         self.spark.catalog.refreshTable(str(self))
@@ -52,6 +56,13 @@ class Entry:
     def properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self}").collect())
 
+    def get_property(self, key: str) -> str | None:
+        """One property, if the table exists and has it. Spark reports a lack as the value."""
+        if not self.exists():
+            return None
+        (found,) = self.spark.sql(f"SHOW TBLPROPERTIES {self} ({literal(key)})").collect()
+        return None if "does not have property" in found.value else found.value
+
     def set_properties(self, properties: Mapping[str, str]) -> None:
         pairs = [f"{literal(key)} = {literal(value)}" for key, value in properties.items()]
         if pairs:
@@ -65,13 +76,15 @@ class Entry:
     def partitions(self) -> set[str]:
         return {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self}").collect()}
 
-    def point_partitions(self, locations: Mapping[str, str]) -> None:
-        """Add or move partitions, so that each is read from the folder given for it."""
-        known = self.partitions() if locations else set()
-        for name in sorted(locations.keys() & known):
-            self.alter(f"{clause(name)} SET LOCATION {literal(locations[name])}")
-        if new := sorted(locations.keys() - known):
-            places = (f"{clause(name)} LOCATION {literal(locations[name])}" for name in new)
+    def add_columns(self, schema: StructType) -> None:
+        """Add those of the schema's columns that the table lacks."""
+        present = self.rows().columns
+        if added := [field for field in schema if field.name not in present]:
+            self.alter(f"ADD COLUMNS ({StructType(added).toDDL()})")
+
+    def add_partitions(self, locations: Mapping[str, str]) -> None:
+        """Add partitions, each of which is read from the folder given for it."""
+        if places := [f"{clause(name)} LOCATION {literal(at)}" for name, at in locations.items()]:
             self.alter(f"ADD {' '.join(places)}")
 
     def drop_partitions(self, names: Collection[str]) -> None:
@@ -90,21 +103,21 @@ class Entry:
 
         A stop between the two renames leaves the old definition whole as `previous`.
         """
-        self.restore()
+        self._restore()
         existed = self.exists()
-        if existed and self.spark.catalog.getTable(str(self)).tableType != "EXTERNAL":
+        if self.is_managed():
             raise ValueError(f"{self} is not an external table; replacing it would delete its data")
         draft = replace(self, table=self.table + NEXT)
         draft._forget()
         draft.create(schema, partition_columns, location)
-        draft.point_partitions(partitions)
+        draft.add_partitions(partitions)
         draft.set_properties(properties)
         if existed:
             self.alter(f"RENAME TO {self.previous}")
         draft.alter(f"RENAME TO {self}")
         self.previous._forget()
 
-    def restore(self) -> None:
+    def _restore(self) -> None:
         """Tidy up after a `redefine` that was stopped while it was renaming."""
         if self.exists():
             self.previous._forget()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.lake.partitions import values_of
-from lotlake.lake.tables import LOAD_BATCH, Lake, batch_record
+from lotlake.lake.tables import LOAD_BATCH, Lake
 from lotlake.session import small_table
 from lotlake.sources.folders import list_files, list_names
 
@@ -38,7 +38,7 @@ def compact(
     names of merged batches are remembered: appending one of them again still adds nothing.
     Returns each partition's `files_before` and `files_after`.
     """
-    pieces = _pieces(lake, table, partition_by)
+    version, pieces = lake.version(table), _pieces(lake, table, partition_by)
     small = defaultdict(list)
     for piece in pieces:
         if piece.size / piece.files < target_bytes / 2:
@@ -51,7 +51,7 @@ def compact(
 
     if merged := {piece for value in files_needed for piece in small[value]}:
         folder = _write_merged(lake, table, partition_by, merged, files_needed)
-        if lake.entry(table).partitions() != {piece.partition for piece in pieces}:
+        if lake.version(table) != version:
             raise RuntimeError(f"{table!r} was written to while it was compacted; nothing changed")
         _publish(lake, table, partition_by, set(pieces) - merged, folder)
 
@@ -67,14 +67,13 @@ def compact(
 
 def _pieces(lake: Lake, table: str, partition_by: str) -> list[Piece]:
     """One piece per catalog partition, from a listing of the files; none of them is opened."""
-    batch_folders = lake.batches(table)
     places = []
-    for name in lake.entry(table).partitions():
+    for name, folder in lake.layout(table).partitions.items():
         values = values_of(name)
         if list(values) != [partition_by, LOAD_BATCH]:
             raise ValueError(f"{table!r} wasn't built by appends partitioned by {partition_by!r}")
         value, batch = values.values()
-        places.append((name, value, batch, f"{batch_folders[batch]}/{name.split('/')[0]}"))
+        places.append((name, value, batch, f"{lake.folder(table)}/{folder}"))
     if not places:
         return []
     listing = (
@@ -124,11 +123,9 @@ def _write_merged(
 
 def _publish(lake: Lake, table: str, partition_by: str, kept: set[Piece], folder: str) -> None:
     """Redefine the table as the kept pieces and the merged files in `folder`."""
-    batch = f"compacted-{uuid.uuid4().hex}"
-    locations = {piece.partition: piece.folder for piece in kept}
+    layout, batch = lake.layout(table), f"compacted-{uuid.uuid4().hex}"
+    partitions = {piece.partition: layout.partitions[piece.partition] for piece in kept}
+    merged = folder.rpartition("/")[2]
     for name in list_names(lake.spark, folder):
-        locations[f"{name}/{LOAD_BATCH}={batch}"] = f"{folder}/{name}"
-    entry = lake.entry(table)
-    properties = entry.properties() | batch_record(batch, folder)
-    layout = [partition_by, LOAD_BATCH]
-    entry.redefine(entry.rows().schema, layout, lake.folder(table), locations, properties)
+        partitions[f"{name}/{LOAD_BATCH}={batch}"] = f"{merged}/{name}"
+    lake.publish(table, layout._replace(folder=merged, partitions=partitions))

@@ -1,18 +1,18 @@
 """Handing rows to outside applications as files.
 
-An export folder holds numbered exports, `export-000001` and so on. The one with the highest number
-that is complete is the current export, and replaces those before it. Consumers can go on reading
-the old files while a new export runs, and a failed export replaces nothing.
+An export folder shows exactly the current export. A new one is written to a hidden folder first, so
+a failed export replaces nothing. Then the earlier files move to the hidden folder `_replaced`, for
+a retention job, and the new ones take their place. `_SUCCESS` is absent only during that exchange.
 """
 
-import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StringType, StructType
 
 from lotlake.lake.tables import Lake
 from lotlake.sources import folders
-from lotlake.sources.files import QUOTED_LINE_BREAKS
+from lotlake.sources.files import csv_options
 
 # Outer spaces are data, which Spark's CSV writer would otherwise strip.
 CSV_OPTIONS = {
@@ -26,45 +26,40 @@ JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_COMPLETE = "_SUCCESS"
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:
-    """Replace the folder's export with CSV files that each have a header. Returns their folder."""
-    target = _next_export(rows.sparkSession, folder)
-    rows.write.options(**CSV_OPTIONS, **_MARK_COMPLETE).csv(target)
-    return target
+    """Replace the folder's export with CSV files that each have a header. Returns the folder."""
+    return _export(rows.sparkSession, rows.write.format("csv").options(**CSV_OPTIONS), folder)
 
 
-def read_csv_export(spark: SparkSession, files: str, schema: StructType) -> DataFrame:
-    """The rows in the folder that `export_csv` or `current_export` returned."""
-    return spark.read.csv(files, schema, header=True, **QUOTED_LINE_BREAKS)
+def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of an export by `export_csv`. Only text can hold a line break."""
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    options = csv_options(spark, folder, {} if has_text else {"multiLine": "false"})
+    return spark.read.options(**options).csv(folder, schema)
 
 
 def export_json_records(lake: Lake, table: str, folder: str) -> str:
-    """Replace the folder's export with a whole table as JSON Lines. Returns the files' folder."""
-    rows = lake.read(table)
-    target = _next_export(lake.spark, folder)
-    rows.write.options(**JSON_OPTIONS, **_MARK_COMPLETE).json(target)
-    return target
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """The folder of the latest complete export."""
-    for number in sorted(_numbers(spark, folder), reverse=True):
-        if folders.exists(spark, f"{_export(folder, number)}/_SUCCESS"):
-            return _export(folder, number)
-    raise FileNotFoundError(f"{folder} holds no complete export")
-
-
-def _next_export(spark: SparkSession, folder: str) -> str:
-    return _export(folder, max(_numbers(spark, folder), default=0) + 1)
-
-
-def _export(folder: str, number: int) -> str:
-    return f"{folder}/export-{number:06d}"
-
-
-def _numbers(spark: SparkSession, folder: str) -> list[int]:
-    names = folders.list_names(spark, folder) if folders.exists(spark, folder) else []
-    return [int(match[1]) for name in names if (match := re.fullmatch(r"export-(\d+)", name))]
+    """Replace the folder's export with a whole table as JSON Lines. Returns the folder."""
+    writer = lake.read(table).write.format("json").options(**JSON_OPTIONS)
+    return _export(lake.spark, writer, folder)
+
+
+def _export(spark: SparkSession, writer: DataFrameWriter, folder: str) -> str:
+    earlier = folders.list_names(spark, folder) if folders.exists(spark, folder) else []
+    if foreign := [name for name in earlier if not name.startswith("part-")]:
+        raise FileExistsError(f"{folder} holds more than an export, such as {foreign[0]!r}")
+    run = uuid.uuid4().hex
+    draft = f"{folder}/_drafts/{run}"
+    writer.save(draft)
+
+    if folders.exists(spark, f"{folder}/{_COMPLETE}"):
+        earlier.insert(0, _COMPLETE)
+    for name in earlier:
+        folders.move(spark, f"{folder}/{name}", f"{folder}/_replaced/{run}/{name}")
+    for name in folders.list_names(spark, draft):
+        folders.move(spark, f"{draft}/{name}", f"{folder}/{name}")
+    folders.write_new_file(spark, f"{folder}/{_COMPLETE}", b"")
+    return folder

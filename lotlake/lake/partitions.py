@@ -1,23 +1,33 @@
-"""Partitions, named as Spark names their folders: `date=2024-03-07/load_batch=monday`."""
+"""Partitions, named as Spark names their folders: `date=2024-03-07/_lotlake_batch=monday`."""
 
 from collections.abc import Collection
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.functions.quoting import identifier, literal
-from lotlake.functions.times import month_of
+from lotlake.functions.times import day_of, month_of
 
-MONTH = "month"
+DAY, MONTH = "day", "month"
 _NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
+def with_day(rows: DataFrame) -> DataFrame:
+    """Add the partition column `DAY`, which is null for rows without a `timestamp`."""
+    return rows.withColumn(DAY, day_of("timestamp"))
+
+
 def with_month(rows: DataFrame) -> DataFrame:
     """Add the partition column `MONTH`, which is null for rows without a `timestamp`."""
     return rows.withColumn(MONTH, month_of("timestamp"))
 
 
+def name_of(column: str, value: str | None) -> str:
+    """A name for the partition in which a column has a value."""
+    return f"{quote(column, safe='')}={_NULL if value is None else quote(value, safe='')}"
+
+
 def values_of(partition: str) -> dict[str, str | None]:
     """The value of each partition column, as text."""
     pairs = (part.split("=", 1) for part in partition.split("/"))

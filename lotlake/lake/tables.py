@@ -1,71 +1,59 @@
 """The lake: one catalog database of external Parquet tables.
 
-Every write goes to a new folder, and the catalog is pointed at it only after the write succeeded.
-A failed or stopped job therefore leaves a table as it was, and no file is ever changed or deleted.
-A table takes one writer at a time.
+Every write goes to a new folder. Only after it succeeded is it noted beside the table and the
+catalog pointed at it. A failed or stopped job therefore changes a table wholly or not at all, and
+no file is ever changed or deleted. A table takes one writer at a time.
 """
 
-import json
 import re
+import threading
 import uuid
-from collections.abc import Collection, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lotlake.functions.quoting import identifier, literal
 from lotlake.lake.catalog import NEXT, PREVIOUS, Entry
-from lotlake.lake.partitions import values_of
-from lotlake.session import new_shared_folder
-from lotlake.sources.folders import list_names
+from lotlake.lake.changes import Change, ChangeNotes
+from lotlake.lake.partitions import name_of, values_of
+from lotlake.session import limit_listing_tasks, new_shared_folder
+from lotlake.sources import folders
 
 # The innermost partition column of tables that grow by `append`: the batch that brought a row.
-LOAD_BATCH = "load_batch"
-# Table properties: one for each accepted batch, and one for a batch that isn't fully attached yet.
-# Spark redacts values near words like "url" or "token", which any name may contain ("hourly"). So
-# a batch's name and folder are part of its key, and the pending value is written in hexadecimal.
+LOAD_BATCH = "_lotlake_batch"
+# Table properties: one for each accepted batch, and the number of the last change in the entry.
 BATCH_PROPERTY = "lotlake.batch."
-PENDING_PROPERTY = "lotlake.pending"
+VERSION_PROPERTY = "lotlake.version"
+
+_CATALOG_LOCK = threading.RLock()
 
 
 class UnknownTableError(LookupError):
     """The lake has no table of that name."""
 
 
-class _Staged(NamedTuple):
-    """Written files that no reader sees yet. `batch` is set if they are to be appended."""
-
-    folder: str
-    partition_by: str | None
-    batch: str | None
-
-    @property
-    def partition_columns(self) -> list[str]:
-        return [name for name in (self.partition_by, self.batch and LOAD_BATCH) if name]
-
-    def table_schema(self, schema: StructType) -> StructType:
-        batch_column = [StructField(LOAD_BATCH, StringType())] if self.batch else []
-        return StructType([*schema, *batch_column])
-
-    def partitions(self, spark: SparkSession) -> dict[str, str]:
-        """The folder of each partition that the files make up."""
-        inner = [f"{LOAD_BATCH}={self.batch}"] if self.batch else []
-        if not self.partition_by:
-            return dict.fromkeys(inner, self.folder)
-        names = list_names(spark, self.folder)
-        return {"/".join([name, *inner]): f"{self.folder}/{name}" for name in names}
-
-
 class Lake:
-    """The tables of one database, which is created at `location` if it doesn't exist."""
+    """The tables of one database, which is created at `location` if it doesn't exist.
+
+    Tables that other processes have stored at that location are registered as they are asked for.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
         placement = f"LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {placement}")
+        limit_listing_tasks(spark)
         self.spark = spark
         self.database = database
         self.location = spark.catalog.getDatabase(database).locationUri
+        self._versions: dict[str, int] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "Lake":
+        """An existing lake from its location alone, as a new database of this catalog."""
+        if not folders.exists(spark, location):
+            raise FileNotFoundError(f"there is no lake at {location}")
+        return cls(spark, f"lake_{uuid.uuid4().hex}", location)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -78,29 +66,48 @@ class Lake:
 
     def folder(self, table: str) -> str:
         """The folder below which all of the table's files lie."""
-        if not re.fullmatch(r"\w+", table, re.ASCII) or table.endswith((NEXT, PREVIOUS)):
+        if not _is_table_name(table):
             raise ValueError(f"{table!r} can't name a table; use letters, digits and underscores")
         return f"{self.location}/{table.lower()}"
 
+    def version(self, table: str) -> int:
+        """How many writes the table has had.
+
+        If the catalog lags behind them, because another process wrote the table or a writer was
+        stopped halfway, the table is first registered anew.
+        """
+        notes, entry = self._notes(table), self.entry(table)
+        with _CATALOG_LOCK:
+            known = self._versions.get(notes.folder, 0)
+            latest = notes.latest(known)
+            if latest > known and entry.get_property(VERSION_PROPERTY) != str(latest):
+                self._register(table, latest, notes.table_after(latest))
+            self._versions[notes.folder] = latest
+        return latest
+
     def tables(self) -> list[str]:
         """The sorted names of the tables."""
+        for name in filter(_is_table_name, folders.list_names(self.spark, self.location)):
+            self.version(name)
         listed = self.spark.sql(f"SHOW TABLES IN {identifier(self.database)}").collect()
-        names = {row.tableName.removesuffix(PREVIOUS) for row in listed if not row.isTemporary}
-        return sorted(name for name in names if not name.endswith(NEXT))
+        return sorted(filter(_is_table_name, (row[1] for row in listed if not row.isTemporary)))
 
     def exists(self, table: str) -> bool:
         """Whether the table can be read."""
-        return self.entry(table).exists() or self.entry(table).previous.exists()
+        return _is_table_name(table) and (self.version(table) > 0 or self.entry(table).exists())
 
     def read(self, table: str) -> DataFrame:
         """The whole table. Raises `UnknownTableError` if there is none of that name."""
-        for entry in (self.entry(table), self.entry(table).previous):
-            if entry.exists():
-                return entry.rows().drop(LOAD_BATCH)
-        raise UnknownTableError(f"no table {table!r} in {self.database}; it has {self.tables()}")
+        if not self.exists(table):
+            raise UnknownTableError(f"{self.database} has no table {table!r}, only {self.tables()}")
+        entry = self.entry(table)
+        rows = entry.rows()
+        is_appended = LOAD_BATCH in rows.columns and LOAD_BATCH in entry.partition_columns()
+        return rows.drop(LOAD_BATCH) if is_appended else rows
 
     def sql(self, statement: str) -> DataFrame:
         """Answer a SQL statement in which the lake's tables go by their plain names."""
+        self.tables()
         catalog = self.spark.catalog
         current = catalog.currentDatabase()
         catalog.setCurrentDatabase(self.database)
@@ -116,21 +123,29 @@ class Lake:
 
         With a `batch` name, the rows become the first batch of a table that `append` can add to.
         """
-        self._define(table, rows.schema, self._stage(rows, table, partition_by, batch))
+        self.publish(table, self._stage(rows, table, partition_by, batch))
 
     def replace_unless_empty(
-        self, rows: DataFrame, table: str, partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        table: str,
+        partition_by: str | None = None,
+        verify: Callable[[], None] | None = None,
     ) -> bool:
         """Like `replace`, but without any row the table is left alone. Tells if it was replaced.
 
-        The written files are checked, not `rows`, so the input is computed only once.
+        The written files are checked, not `rows`, so the input is computed only once. `verify` is
+        called after that, and leaves the table alone by raising.
         """
         if not rows.columns:
             return False
-        staged = self._stage(rows, table, partition_by)
-        if self.spark.read.schema(rows.schema).parquet(staged.folder).isEmpty():
+        change = self._stage(rows, table, partition_by)
+        written = f"{self.folder(table)}/{change.folder}"
+        if self.spark.read.schema(rows.schema).parquet(written).isEmpty():
             return False
-        self._define(table, rows.schema, staged)
+        if verify:
+            verify()
+        self.publish(table, change)
         return True
 
     def append(
@@ -140,8 +155,8 @@ class Lake:
 
         Columns are matched by name. New ones are added to the table and are null in older rows.
         """
-        if batch not in self.batches(table):
-            self._accept(table, batch, rows.schema, self._stage(rows, table, partition_by, batch))
+        if not self.has_batch(table, batch):
+            self._extend(table, self._stage(rows, table, partition_by, batch))
 
     def rewrite(
         self,
@@ -155,104 +170,126 @@ class Lake:
 
         The partitions in which `rows` lie are replaced; others in `replacing` become empty.
         """
-        if batch in self.batches(table):
-            return
-        staged = self._stage(rows, table, partition_by)
-        stored = self.entry(table).partitions() if replacing and self.exists(table) else set()
-        unwritten = stored - staged.partitions(self.spark).keys()
-        emptied = [name for name in unwritten if values_of(name).get(partition_by) in replacing]
-        self._accept(table, batch, rows.schema, staged, emptied)
-
-    def batches(self, table: str) -> dict[str, str]:
-        """The folder of every batch that the table has accepted, by name.
-
-        Writers call this before they read the table. It first finishes what a stopped writer left
-        half done in the catalog, so that each batch is either wholly in the table or not at all.
-        """
-        entry = self.entry(table)
-        entry.restore()
-        properties = entry.properties() if entry.exists() else {}
-        if PENDING_PROPERTY in properties:
-            staged, emptied = json.loads(bytes.fromhex(properties[PENDING_PROPERTY]))
-            self._attach(entry, _Staged(*staged), emptied)
-        records = (key.removeprefix(BATCH_PROPERTY) for key in properties if BATCH_PROPERTY in key)
-        pairs = (record.rsplit(".", 1) for record in records)
-        return {batch: f"{self.folder(table)}/{folder_name}" for batch, folder_name in pairs}
+        if not self.has_batch(table, batch):
+            change = self._stage(rows, table, partition_by)
+            emptied = {*replacing, *(values_of(name)[partition_by] for name in change.partitions)}
+            self._extend(table, change._replace(emptied=list(emptied), batches=[batch]))
+
+    def has_batch(self, table: str, batch: str) -> bool:
+        """Whether the table has accepted a batch of that name since it was last replaced."""
+        return self.exists(table) and bool(self.entry(table).get_property(BATCH_PROPERTY + batch))
+
+    def batches(self, table: str) -> list[str]:
+        """The names of all those batches."""
+        keys = self.entry(table).properties() if self.exists(table) else {}
+        return [key.removeprefix(BATCH_PROPERTY) for key in keys if key.startswith(BATCH_PROPERTY)]
+
+    def layout(self, table: str) -> Change:
+        """The table's schema and the folders that make it up."""
+        if not (version := self.version(table)):
+            raise UnknownTableError(f"{self.database} has stored no table {table!r}")
+        return self._notes(table).table_after(version)
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of superseded or failed writes, for a retention job. Ask between writes."""
-        self.batches(table)
-        used = {part for file in self.read(table).inputFiles() for part in file.split("/")}
-        root = self.folder(table)
-        return [f"{root}/{name}" for name in list_names(self.spark, root) if name not in used]
+        layout, root = self.layout(table), self.folder(table)
+        used = {folder.partition("/")[0] for folder in (layout.folder, *layout.partitions.values())}
+        names = folders.list_names(self.spark, root)
+        return [f"{root}/{name}" for name in names if name not in used]
 
     def new_folder(self, table: str) -> str:
         """An unused folder for files of the table."""
         return f"{self.folder(table)}/{uuid.uuid4().hex}"
 
+    def publish(self, table: str, change: Change) -> None:
+        """Make files that were written to a `new_folder` part of the table."""
+        entry, notes = self.entry(table), self._notes(table)
+        with _CATALOG_LOCK:
+            number = self.version(table) + 1
+            if number == 1 and entry.is_managed():
+                raise ValueError(f"{entry} is not an external table; replacing it would delete it")
+            notes.add(number, change)
+            self._register(table, number, change)
+            self._versions[notes.folder] = number
+
+    def _notes(self, table: str) -> ChangeNotes:
+        return ChangeNotes(self.spark, self.folder(table))
+
     def _stage(
         self, rows: DataFrame, table: str, partition_by: str | None, batch: str | None = None
-    ) -> _Staged:
-        """Rebalancing gives a small partition one file and splits a large one between tasks."""
+    ) -> Change:
+        """Write files that no reader sees yet; returns the change that makes them the whole table.
+
+        Rebalancing gives a small partition one file and splits a large one between tasks.
+        """
         if batch is not None and not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
             raise ValueError(f"{batch!r} can't name a batch; use letters, digits and . _ -")
+        if batch and LOAD_BATCH in map(str.lower, rows.columns):
+            raise ValueError(f"the column name {LOAD_BATCH} is reserved in tables of batches")
         folder = self.new_folder(table)
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
         rows.write.parquet(folder, partitionBy=partition_by)
-        return _Staged(folder, partition_by, batch)
-
-    def _define(self, table: str, schema: StructType, staged: _Staged) -> None:
-        """Make the staged files the whole table."""
-        self.entry(table).redefine(
-            staged.table_schema(schema),
-            staged.partition_columns,
-            staged.folder,
-            staged.partitions(self.spark),
-            batch_record(staged.batch, staged.folder) if staged.batch else {},
+
+        name = folder.rpartition("/")[2]
+        inner = [name_of(LOAD_BATCH, batch)] if batch else []
+        if partition_by:
+            parts = folders.list_names(self.spark, folder)
+            partitions = {"/".join([part, *inner]): f"{name}/{part}" for part in parts}
+        else:
+            partitions = dict.fromkeys(inner, name)
+        fields = [*rows.schema, *(StructField(LOAD_BATCH, StringType()) for _ in inner)]
+        return Change(
+            StructType(fields).toNullable().toDDL(),
+            [column for column in (partition_by, batch and LOAD_BATCH) if column],
+            name,
+            partitions,
+            emptied=[],
+            batches=[batch] if batch else [],
+            replaces=True,
         )
 
-    def _accept(
-        self,
-        table: str,
-        batch: str,
-        schema: StructType,
-        staged: _Staged,
-        emptied: Sequence[str] = (),
-    ) -> None:
-        """Record a batch in one catalog command, then attach its files, which may take several."""
-        entry = self.entry(table)
-        if not entry.exists():
-            no_files = f"{self.folder(table)}/_empty"
-            entry.create(staged.table_schema(schema), staged.partition_columns, no_files)
-        elif (layout := entry.partition_columns()) != staged.partition_columns:
-            raise ValueError(f"{entry} is partitioned by {layout}, not {staged.partition_columns}")
-        elif added := _added_columns(entry.rows().schema, schema):
-            entry.alter(f"ADD COLUMNS ({StructType(added).toNullable().toDDL()})")
-        pending = json.dumps([staged, emptied]).encode().hex()
-        entry.set_properties(batch_record(batch, staged.folder) | {PENDING_PROPERTY: pending})
-        self._attach(entry, staged, emptied)
-
-    def _attach(self, entry: Entry, staged: _Staged, emptied: Sequence[str]) -> None:
-        """Point the table at staged files. Doing so again changes nothing."""
-        if staged.partition_columns:
-            entry.point_partitions(staged.partitions(self.spark))
-            entry.drop_partitions(emptied)
+    def _extend(self, table: str, change: Change) -> None:
+        """Publish staged files as a part of the table, or as all of it if it is new."""
+        if self.exists(table):
+            entry, wanted = self.entry(table), change.partition_columns
+            if (columns := entry.partition_columns()) != wanted:
+                raise ValueError(f"{entry} is partitioned by {columns}, not {wanted}")
+            if not self.version(table):
+                raise ValueError(f"{entry} wasn't stored by this lake; replace it first")
+            schema = _widened(entry.rows().schema, StructType.fromDDL(change.schema))
+            change = change._replace(schema=schema.toDDL(), replaces=False)
+        self.publish(table, change)
+
+    def _register(self, table: str, number: int, change: Change) -> None:
+        """Carry out a change in the catalog. Its number goes in last, to mark it as complete."""
+        entry, root = self.entry(table), self.folder(table)
+        schema, location = StructType.fromDDL(change.schema), f"{root}/{change.folder}"
+        partitions = {name: f"{root}/{folder}" for name, folder in change.partitions.items()}
+        properties = {BATCH_PROPERTY + batch: "accepted" for batch in change.batches}
+        properties[VERSION_PROPERTY] = str(number)
+        if change.replaces:
+            entry.redefine(schema, change.partition_columns, location, partitions, properties)
+            return
+        entry.add_columns(schema)
+        if change.partition_columns:
+            column = change.partition_columns[0]
+            entry.drop_partitions([name_of(column, value) for value in change.emptied])
+            entry.add_partitions(partitions)
         else:
-            entry.alter(f"SET LOCATION {literal(staged.folder)}")
-        entry.alter(f"UNSET TBLPROPERTIES ({literal(PENDING_PROPERTY)})")
+            entry.alter(f"SET LOCATION {literal(location)}")
+        entry.set_properties(properties)
 
 
-def batch_record(batch: str, folder: str) -> dict[str, str]:
-    """The table property which says that a batch, stored in one of `new_folder`, was accepted."""
-    return {f"{BATCH_PROPERTY}{batch}.{folder.rpartition('/')[2]}": "accepted"}
+def _is_table_name(name: str) -> bool:
+    return bool(re.fullmatch(r"\w+", name, re.ASCII)) and not name.endswith((NEXT, PREVIOUS))
 
 
-def _added_columns(stored: StructType, arriving: StructType) -> list[StructField]:
-    """The arriving columns that aren't stored yet. A stored column must keep its type."""
+def _widened(stored: StructType, arriving: StructType) -> StructType:
+    """The stored columns, then the arriving ones that are new. A stored one must keep its type."""
     types = {field.name.lower(): field.dataType.simpleString() for field in stored}
     for field in arriving:
         arriving_type = field.dataType.simpleString()
         if (stored_type := types.get(field.name.lower(), arriving_type)) != arriving_type:
             raise TypeError(f"{field.name} is stored as {stored_type}, not as {arriving_type}")
-    return [field for field in arriving if field.name.lower() not in types]
+    return StructType([*stored, *(field for field in arriving if field.name.lower() not in types)])

@@ -25,12 +25,11 @@ class RunningTotals:
 
     def add(self, lake: Lake, subtotals: DataFrame, batch: str) -> None:
         """Add subtotals, once per batch name, rewriting only the partitions in which they lie."""
-        stored_batches = lake.batches(self.table)
-        if batch in stored_batches:
+        if lake.has_batch(self.table, batch):
             return
         touched = set()
         rows = subtotals.select(*self.keys, *self.merges)
-        if stored_batches:
+        if lake.exists(self.table):
             stored = lake.read(self.table).select(*rows.columns)
             if self.partition_by:
                 touched = partitions.touched_by(rows, self.partition_by)

@@ -1,11 +1,31 @@
-"""Combining rows whose columns differ."""
+"""Finding the types of text columns, and combining rows whose columns differ."""
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from lotlake.functions.quoting import identifier
+
+# Numbers without padding or leading zeros: with a fraction, or an exponent as programs write it.
+_FRACTION = r"^-?(?:(?:0|[1-9]\d*)\.\d+|\d(?:\.\d+[eE][+-]?|e[+-])\d\d?)\z"
+# A double holds every whole number up to here, and is printed with at most so many digits.
+_EXACT_WHOLE, _DOUBLE_DIGITS = 2**53, 17
+
+
+def with_lossless_types(texts: DataFrame) -> DataFrame:
+    """Make each text column the first of int, bigint and double that keeps all of its values.
+
+    So codes like `00123`, times and numbers with too many digits stay text, as do empty columns.
+    """
+    if not texts.columns:
+        return texts
+    columns = [F.col(identifier(name)) for name in texts.columns]
+    verdicts = texts.agg(*map(_fitting_types, columns)).first()
+    types = [next(filter(fits.get, fits), "string") for fits in map(Row.asDict, verdicts)]
+    return texts.select(*map(Column.cast, columns, types)).toDF(*texts.columns)
+
 
 def merge_schemas(*batches: DataFrame) -> DataFrame:
     """All rows of all batches, matched by column name; what a batch lacks is null."""
@@ -16,3 +36,19 @@ def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """Like `merge_schemas`, with a first column `label` that names the part a row came from."""
     named = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
     return merge_schemas(*named)
+
+
+def _fitting_types(text: Column) -> Column:
+    """An aggregate that tells, for each numeric type, whether it holds all values."""
+    whole = text.try_cast("decimal(19, 0)").try_cast("bigint")
+    is_whole = whole.cast("string").eqNullSafe(text)
+    digits = F.trim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
+    is_fraction = text.rlike(_FRACTION) & (F.length(digits) <= _DOUBLE_DIGITS)
+    is_double = text.isin("NaN", "Infinity", "-Infinity") | is_fraction
+    fits = {
+        "int": is_whole & whole.between(-(2**31), 2**31 - 1),
+        "bigint": is_whole,
+        "double": (is_whole & whole.between(-_EXACT_WHOLE, _EXACT_WHOLE)) | is_double,
+    }
+    filled = text.isNotNull()
+    return F.struct(*(F.bool_and(F.when(filled, fits[kind])).alias(kind) for kind in fits))

@@ -1,19 +1,50 @@
 """The stored requests, partitioned by date so that a query on a few days skips all other files."""
 
+from collections.abc import Collection
+from datetime import date
+from itertools import groupby
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.feeds.web_logs import clean_web_logs
 from lotlake.lake.tables import LOAD_BATCH, Lake
 from lotlake.plans.traffic.volume import requests_and_visitors
+from lotlake.sources.raw import LANDED_ON, Landings, periods_among
 
 TABLE = "web_logs"
 PARTITION = "date"
 
 
-def replace_logs(lake: Lake, lines: DataFrame, table: str = TABLE) -> None:
-    """Replace the table with the requests in raw log lines. Undated ones get a partition too."""
-    lake.replace(clean_web_logs(lines), table, PARTITION, batch="full-load")
+def replace_logs(lake: Lake, raw: DataFrame, table: str = TABLE) -> None:
+    """Replace the table with the requests in a raw table. Undated ones get a partition too."""
+    landings = Landings(raw)
+    everything = landings.period(landings.days)
+    lines = landings.rows(everything).drop(LANDED_ON)
+    lake.replace(clean_web_logs(lines), table, PARTITION, everything.name)
+
+
+def backfill_logs(lake: Lake, raw: DataFrame, since: date, table: str = TABLE) -> list[str]:
+    """Add the lines of all landing days that the table lacks; returns its deliveries `since` a day.
+
+    Deliveries are named after their landing days, so each line is stored once however the raw table
+    grows between runs. If a day that is stored has gained lines, they can't be told from repeats,
+    and the table is loaded anew.
+    """
+    landings, stored = Landings(raw), periods_among(lake.batches(table))
+    if len(stored) < len(lake.batches(table)):
+        raise RuntimeError(f"{table!r} has rows of unknown landing days; load it in full first")
+    if all(map(landings.is_unchanged, stored)):
+
+        def stretch(day: date) -> tuple:
+            return day >= since, sum(period.last < day for period in stored)
+
+        stretches = [list(days) for _, days in groupby(landings.days_outside(stored), stretch)]
+        for period in map(landings.period, stretches if stretches or stored else [[]]):
+            add_log_delivery(lake, landings.rows(period).drop(LANDED_ON), period.name, table)
+    else:
+        replace_logs(lake, raw, table)
+    return [period.name for period in periods_among(lake.batches(table)) if period.first >= since]
 
 
 def add_log_delivery(lake: Lake, lines: DataFrame, delivery: str, table: str = TABLE) -> None:
@@ -34,9 +65,9 @@ def daily_summary(lake: Lake, table: str = TABLE) -> DataFrame:
     )
 
 
-def delivery_summary(lake: Lake, delivery: str, table: str = TABLE) -> DataFrame:
-    """For each date, the stored rows without the delivery, those that it added, and their sum."""
-    added = F.col(LOAD_BATCH) == delivery
+def delivery_summary(lake: Lake, deliveries: Collection[str], table: str = TABLE) -> DataFrame:
+    """For each date, the stored rows without the deliveries, those that they added, and the sum."""
+    added = F.col(LOAD_BATCH).isin(list(deliveries))
     return (
         lake.entry(table)
         .rows()

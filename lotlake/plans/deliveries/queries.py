@@ -11,17 +11,15 @@ from lotlake.operators.validation import compare_tables
 from lotlake.plans import inputs
 from lotlake.plans.deliveries import log_table, transaction_table, versions
 from lotlake.session import new_shared_folder
-from lotlake.sources.raw import LANDED_ON, read_feed, read_raw, split_by_landing
+from lotlake.sources.raw import read_raw
 
 
 def upsert_transactions(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, runs: int = 3
 ) -> DataFrame:
-    """Merge the delivered transactions into their table, period by period; returns the table."""
+    """Merge newly landed transactions into their table, period by period; returns the table."""
     lake = lake or Lake.scratch(spark)
-    raw = read_raw(spark, data_dir, "car_transactions", spread=False)
-    for name, rows in split_by_landing(raw, runs).items():
-        transaction_table.merge_delivery(lake, rows, name)
+    transaction_table.merge_landed(lake, read_raw(spark, data_dir, "car_transactions"), runs)
     return transaction_table.stored_transactions(lake)
 
 
@@ -30,9 +28,8 @@ def refresh_sales_summary(
 ) -> DataFrame:
     """Keep a monthly sales summary current while merging transactions; returns the summary."""
     lake = lake or Lake.scratch(spark)
-    raw = read_raw(spark, data_dir, "car_transactions", spread=False)
-    for name, rows in split_by_landing(raw, runs).items():
-        transaction_table.merge_delivery(lake, rows, name, with_summary=True)
+    raw = read_raw(spark, data_dir, "car_transactions")
+    transaction_table.merge_landed(lake, raw, runs, with_summary=True)
     return transaction_table.stored_summary(lake)
 
 
@@ -64,20 +61,17 @@ def write_partitioned_logs(
 ) -> DataFrame:
     """Store the requests partitioned by date; returns what each date holds."""
     lake = lake or Lake.scratch(spark)
-    log_table.replace_logs(lake, read_feed(spark, data_dir, "web_logs"))
+    log_table.replace_logs(lake, read_raw(spark, data_dir, "web_logs"))
     return log_table.daily_summary(lake)
 
 
 def backfill_late_logs(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, since: date = date(2024, 12, 1)
 ) -> DataFrame:
-    """Add the log lines that landed since a day to a table of the earlier ones; counts by date."""
+    """Add the log lines that the table lacks; counts by date what deliveries since a day added."""
     lake = lake or Lake.scratch(spark)
-    lines = read_raw(spark, data_dir, "web_logs")
-    is_new = F.col(LANDED_ON) >= since
-    log_table.add_log_delivery(lake, lines.where(~is_new).drop(LANDED_ON), f"before-{since}")
-    log_table.add_log_delivery(lake, lines.where(is_new).drop(LANDED_ON), f"since-{since}")
-    return log_table.delivery_summary(lake, f"since-{since}")
+    added = log_table.backfill_logs(lake, read_raw(spark, data_dir, "web_logs"), since)
+    return log_table.delivery_summary(lake, added)
 
 
 def verify_log_table(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Merging deliveries into the stored transactions, and keeping a sales summary in step.
 
-The table is partitioned by the month in which a transaction first landed. Corrections mostly follow
-within weeks, so a delivery rewrites a few recent partitions rather than the table.
+The table is partitioned by the day on which a transaction first landed. A delivery writes its own
+day, and rewrites only those others in which it changes a row.
 """
 
 from pyspark.sql import DataFrame
@@ -14,11 +14,14 @@ from lotlake.lake import partitions
 from lotlake.lake.tables import Lake
 from lotlake.lake.totals import RunningTotals
 from lotlake.plans.deliveries.versions import FIRST_LANDED, current_transactions, newest_versions
-from lotlake.session import materialize, materialize_for_join, run_together
+from lotlake.session import materialize, materialize_for_join
+from lotlake.sources.raw import LANDED_ON, Landings, periods_among
 
 TABLE = "current_transactions"
 QUARANTINE = "transactions_without_id"
-PARTITION = "first_landed_month"
+# The delivery that is being merged, so that the next run can finish it after a stop.
+ARRIVALS = "arriving_transactions"
+PARTITION = "first_landed_day"
 
 # Revenue is kept as a decimal, so that taking an amount out again leaves no rounding error behind.
 EXACT_MONEY = "decimal(38, 16)"
@@ -35,33 +38,31 @@ def merge_delivery(lake: Lake, raw: DataFrame, delivery: str, with_summary: bool
     """Insert a named delivery's new transactions and update known ones, unless they are newer.
 
     Rows without an id go to `QUARANTINE`. Deliveries may come in any order and more than once.
-    `with_summary` also applies the changes to `SUMMARY`, and must then be set for every delivery.
+    `with_summary` starts `SUMMARY` if the lake lacks it; from then on every merge keeps it in step.
     """
-    merged = lake.batches(TABLE)
-    if delivery in merged:
-        return
-    if with_summary and (unmatched := (merged.keys() ^ lake.batches(SUMMARY.table)) - {delivery}):
-        raise RuntimeError(f"the summary and the table differ by the runs {sorted(unmatched)}")
-
-    arrivals, _ = run_together(
-        lake.spark,
-        lambda: materialize_for_join(_with_partition(current_transactions(raw))),
-        lambda: lake.append(raw.where(F.col(KEY).isNull()), QUARANTINE, delivery),
-    )
-    if merged:
-        before = _stored_versions(lake, arrivals)
-        affected = before.unionByName(arrivals)
-        after = _with_partition(newest_versions(affected))
-        touched = partitions.touched_by(affected, PARTITION)
-        neighbours = lake.read(TABLE).where(partitions.among(PARTITION, touched))
-        rows = after.unionByName(neighbours.join(before, KEY, "anti"))
-    else:
-        before, after, rows, touched = arrivals.limit(0), arrivals, arrivals, set()
-
-    # The summary goes first: after a stop, the unchanged table still tells what has to change.
-    if with_summary:
-        SUMMARY.add(lake, materialize(_summary_changes(before, after)), delivery)
-    lake.rewrite(rows, TABLE, delivery, PARTITION, touched)
+    _merge_arrivals(lake, with_summary)
+    if not lake.has_batch(TABLE, delivery):
+        lake.append(raw.where(F.col(KEY).isNull()), QUARANTINE, delivery)
+        lake.replace(_with_partition(current_transactions(raw)), ARRIVALS, batch=delivery)
+        _merge_arrivals(lake, with_summary)
+
+
+def merge_landed(lake: Lake, raw: DataFrame, runs: int = 1, with_summary: bool = False) -> None:
+    """Merge the landing days of a raw table that are new or have grown, in up to `runs` deliveries.
+
+    Merging a day again does no harm, so only the rows that are already set aside are left out.
+    """
+    _merge_arrivals(lake, with_summary)
+    landings = Landings(raw)
+    merged = list(filter(landings.is_unchanged, periods_among(lake.batches(TABLE))))
+    days = landings.days_outside(merged)
+    for period in landings.split(days, runs) if days or not merged else []:
+        rows = landings.rows(period)
+        if lake.exists(QUARANTINE):
+            aside = lake.read(QUARANTINE).where(F.col(LANDED_ON) >= period.first.isoformat())
+            without_id = rows.where(F.col(KEY).isNull()).exceptAll(aside.to(rows.schema))
+            rows = rows.where(F.col(KEY).isNotNull()).union(without_id)
+        merge_delivery(lake, rows, period.name, with_summary)
 
 
 def stored_transactions(lake: Lake) -> DataFrame:
@@ -76,6 +77,34 @@ def stored_summary(lake: Lake) -> DataFrame:
     )
 
 
+def _merge_arrivals(lake: Lake, with_summary: bool) -> None:
+    """Apply the delivery in `ARRIVALS`, unless the table has it."""
+    for delivery in lake.batches(ARRIVALS):
+        if lake.has_batch(TABLE, delivery):
+            continue
+        rows, touched = lake.read(ARRIVALS), set()
+        if lake.exists(TABLE):
+            before, after = _changed_versions(lake, rows)
+            touched = partitions.touched_by(before.unionByName(after), PARTITION)
+            neighbours = lake.read(TABLE).where(partitions.among(PARTITION, touched))
+            rows = after.unionByName(neighbours.join(after, KEY, "anti"))
+            # The summary goes first: after a stop, the unchanged table still tells what changes.
+            if lake.exists(SUMMARY.table):
+                SUMMARY.add(lake, materialize(_summary_changes(before, after)), delivery)
+        lake.rewrite(rows, TABLE, delivery, PARTITION, touched)
+    if with_summary and lake.exists(TABLE) and not lake.exists(SUMMARY.table):
+        stored = lake.read(TABLE)
+        SUMMARY.add(lake, _summary_changes(stored.limit(0), stored), "start")
+
+
+def _changed_versions(lake: Lake, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that the arrivals change, and the rows that are new or take their place."""
+    stored = _stored_versions(lake, arrivals)
+    newest = _with_partition(newest_versions(stored.unionByName(arrivals)))
+    after = materialize_for_join(newest.subtract(stored))
+    return stored.join(after, KEY, "semi"), after
+
+
 def _stored_versions(lake: Lake, arrivals: DataFrame) -> DataFrame:
     """The stored rows of the arriving ids.
 
@@ -86,7 +115,7 @@ def _stored_versions(lake: Lake, arrivals: DataFrame) -> DataFrame:
 
 
 def _with_partition(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn(PARTITION, month_of(FIRST_LANDED))
+    return transactions.withColumn(PARTITION, F.col(FIRST_LANDED))
 
 
 def _summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:

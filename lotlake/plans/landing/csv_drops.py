@@ -1,6 +1,6 @@
 """CSV drops, each of which is read by its own header. Of repeated column names the first counts."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotlake.functions.documents import csv_fields, csv_header, csv_lines
 from lotlake.functions.numbers import DECIMAL, INTEGER, is_number
 from lotlake.functions.text import sorted_list
+from lotlake.lake.tables import LOAD_BATCH
 from lotlake.operators.ordering import in_even_blocks, with_previous
 from lotlake.operators.parsing import computed_once
 from lotlake.session import materialize
@@ -15,49 +16,30 @@ from lotlake.session import materialize
 DATASET = ["sender", "file_name"]
 # From narrowest to widest: each type holds all values of those before it.
 TYPES = ("int", "bigint", "double", "string")
-MAX_COLUMNS = 500
 
 
 def merge_csv_files(
-    files: DataFrame, known: Sequence[str] = (), max_columns: int = MAX_COLUMNS
+    files: DataFrame, known: Sequence[str] = (), reserved: Collection[str] = ()
 ) -> DataFrame:
-    """One row of text per record, with its `file_id` and the columns of all files.
+    """One row of text per record: its `file_id`, the `known` columns, then all others of any file.
 
-    Files without a proper header can bring countless names, so only `max_columns` become columns:
-    the `known` ones, then the commonest. Fields under any other name go to the map `other_fields`.
+    A header name that is empty, `file_id` or `reserved` gets an underscore appended, and so does
+    such a name that ends in underscores already. A name therefore means one column in every batch.
     """
-    commonest = (
-        files.select(F.explode(csv_header(csv_lines("content"))).alias("name"))
-        .where(~F.col("name").isin("", "file_id", "other_fields"))
-        .groupBy("name")
-        .count()
-        .orderBy(~F.col("name").isin(list(known)), F.desc("count"), "name")
-        .take(max_columns)
+    headers = files.select(F.explode(csv_header(csv_lines("content")))).distinct()
+    names = [*known, *sorted({name for (name,) in headers.collect()}.difference(known))]
+    taken = {"", "file_id", LOAD_BATCH, *reserved}
+    columns = [f"{name}_" if name.rstrip("_") in taken else name for name in names]
+    positions = F.transform(
+        F.lit(names).cast("array<string>"), lambda name: F.array_position("header", name) - 1
     )
-    columns = [row.name for row in commonest]
-    names = F.lit(columns).cast("array<string>")
-
-    def positions_of(wanted: Column) -> Column:
-        return F.transform(wanted, lambda name: F.array_position("header", name) - 1)
-
-    others = F.array_except("header", names)
-    layout = F.struct(
-        positions_of(names).alias("positions"),
-        others.alias("others"),
-        positions_of(others).alias("other_positions"),
-    )
-    positions = F.col("layout.positions")
-    other_fields = F.transform("layout.other_positions", _field)
+    fields = (_field(F.col("positions")[number]).alias(name) for number, name in enumerate(columns))
     return (
         _with_header(files)
-        .withColumn("layout", computed_once(layout))
+        .withColumn("positions", computed_once(positions))
         .transform(_lines_with_fields)
         .where("line_index > 0")
-        .select(
-            "file_id",
-            *(_field(positions[number]).alias(name) for number, name in enumerate(columns)),
-            F.map_from_arrays("layout.others", other_fields).alias("other_fields"),
-        )
+        .select("file_id", *fields)
     )
 
 

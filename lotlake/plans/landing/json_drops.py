@@ -1,7 +1,10 @@
-"""JSON drops of social posts, whose members change over time and some of which are broken."""
+"""JSON drops, whose members change over time and some of which are broken."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotlake.feeds import posts
 from lotlake.functions.documents import json_objects
@@ -10,8 +13,10 @@ from lotlake.operators.cleaning import flatten_struct
 from lotlake.operators.parsing import computed_once
 from lotlake.session import materialize
 
-SCHEMA = f"{posts.json_schema('bigint')}, channel string"
+POST = f"struct<{posts.json_schema('bigint')}, channel string>"
 BROKEN_FILES = "broken_json_files"
+# The inferred types that a member keeps. Any other is stored as text, if need be as JSON.
+_PLAIN_TYPES = ("BIGINT", "BOOLEAN", "DECIMAL", "DOUBLE")
 
 
 def scan_json_files(lake: Lake, files: DataFrame) -> DataFrame:
@@ -20,8 +25,38 @@ def scan_json_files(lake: Lake, files: DataFrame) -> DataFrame:
     A broken file gives no row at all; it is set aside whole in the table `BROKEN_FILES`.
     """
     content = F.col("content")
-    with_posts = files.withColumn("posts", computed_once(json_objects(content, SCHEMA)))
+    with_posts = files.withColumn("posts", computed_once(json_objects(content, POST)))
     parsed = materialize(with_posts.withColumn("content", F.when(F.isnull("posts"), content)))
     lake.replace(parsed.where(F.isnull("posts")).drop("posts"), BROKEN_FILES)
     nested = parsed.select("file_id", F.inline("posts"))
     return flatten_struct(nested, posts.METRICS, posts.COUNTERS)
+
+
+def parse_objects(files: DataFrame) -> DataFrame:
+    """Each `file_id` with its `objects`, as maps of all their members; null for a broken file."""
+    objects = json_objects(F.col("content"), "map<string, variant>")
+    return files.select("file_id", objects.alias("objects"))
+
+
+def members_as_columns(
+    parsed: DataFrame, known: str | None = None, reserved: Collection[str] = ()
+) -> DataFrame:
+    """One row per object of `parse_objects`, with its `file_id` and the members of all objects.
+
+    Those in the schema `known` come first and get its types. A name that is `reserved`, or that
+    differs from an earlier one only in case, gets underscores appended.
+    """
+    objects = parsed.select("file_id", F.explode("objects").alias("object"))
+    types = {field.name: field.dataType for field in StructType.fromDDL(known)} if known else {}
+    members = objects.select(F.explode("object")).groupBy("key")
+    for member, data_type in sorted(members.agg(F.schema_of_variant_agg("value")).collect()):
+        types.setdefault(member, data_type if data_type.startswith(_PLAIN_TYPES) else "string")
+
+    columns, taken = [], {"", "file_id", *reserved}
+    for member, data_type in types.items():
+        name = member
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.append(F.col("object")[member].try_cast(data_type).alias(name))
+    return objects.select("file_id", *columns)

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lotlake.feeds import ads
 from lotlake.lake.tables import Lake
-from lotlake.plans.landing import csv_drops, json_drops, log_drops, routing
+from lotlake.plans.landing import csv_drops, intake, json_drops, log_drops, routing
 from lotlake.sources.raw import read_raw, split_by_landing
 
 AGENCY_AD_COLUMNS = (*ads.COLUMNS, "placement", "creative_version")
@@ -21,6 +20,11 @@ def route_landing_files(spark: SparkSession, data_dir: str, lake: Lake | None =
     )
 
 
+def ingest_agency_drops(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Load all dropped files into cleaned tables; returns what became of each file's records."""
+    return intake.ingest_drops(lake or Lake.scratch(spark), _files(spark, data_dir))
+
+
 def merge_csv_schemas(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, runs: int = 2
 ) -> DataFrame:
@@ -33,8 +37,7 @@ def merge_csv_schemas(
     for number, (name, files) in enumerate(periods.items()):
         store = lake.append if number else lake.replace
         store(csv_drops.merge_csv_files(files, AGENCY_AD_COLUMNS), table, batch=name)
-    known = ", ".join(f"{name} string" for name in AGENCY_AD_COLUMNS)
-    return lake.read(table).to(StructType.fromDDL(f"file_id bigint, {known}"))
+    return lake.read(table).select("file_id", *AGENCY_AD_COLUMNS)
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

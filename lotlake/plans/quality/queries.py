@@ -18,7 +18,7 @@ def quality_report(
 ) -> DataFrame:
     """Violations of the given rules per raw table; by default, of what the loads expect."""
     rules = rules or expectations.feed_rules()
-    tables = {name: read_raw(spark, data_dir, name, spread=False) for name in rules}
+    tables = {name: read_raw(spark, data_dir, name) for name in rules}
     if "social_posts" in tables:
         tables["social_posts"] = posts.with_counters(tables["social_posts"])
     return expectations.quality_report(tables, rules)

@@ -16,13 +16,13 @@ from lotlake.sources.raw import read_feed
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric columns of the passenger list."""
-    raw = read_feed(spark, data_dir, "passengers", spread=False)
+    raw = read_feed(spark, data_dir, "passengers")
     return cleaning.project_columns(raw, list(passengers.FEATURES))
 
 
 def drop_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ad rows that have all required fields."""
-    raw = ads.as_delivered(read_feed(spark, data_dir, "ad_events", spread=False))
+    raw = ads.as_delivered(read_feed(spark, data_dir, "ad_events"))
     return cleaning.drop_missing_keys(raw, ads.REQUIRED)
 
 
@@ -40,7 +40,7 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uppercase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upper-cased event and device type of each ad row."""
-    raw = _beside_raw(read_feed(spark, data_dir, "ad_events", spread=False), *ads.UPPER_CASED)
+    raw = _beside_raw(read_feed(spark, data_dir, "ad_events"), *ads.UPPER_CASED)
     return cleaning.uppercase_columns(raw, ads.UPPER_CASED)
 
 
@@ -51,7 +51,7 @@ def indicator_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defaults that stand in for missing values of transactions."""
-    raw = read_feed(spark, data_dir, "car_transactions", spread=False)
+    raw = read_feed(spark, data_dir, "car_transactions")
     return cleaning.fill_defaults(_beside_raw(raw, *transactions.DEFAULTS), transactions.DEFAULTS)
 
 
@@ -74,7 +74,7 @@ def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names in each transaction without their outer spaces."""
-    raw = read_feed(spark, data_dir, "car_transactions", spread=False)
+    raw = read_feed(spark, data_dir, "car_transactions")
     return cleaning.trim_columns(_beside_raw(raw, *transactions.TRIMMED), transactions.TRIMMED)
 
 
@@ -111,7 +111,7 @@ def derive_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_struct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw posts with their nested counters as columns."""
-    raw = read_feed(spark, data_dir, "social_posts", spread=False)
+    raw = read_feed(spark, data_dir, "social_posts")
     return cleaning.flatten_struct(raw, posts.METRICS, posts.COUNTERS)
 
 
@@ -129,7 +129,7 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's action, trimmed and lower-cased."""
-    raw = _beside_raw(read_feed(spark, data_dir, "social_posts", spread=False), "action")
+    raw = _beside_raw(read_feed(spark, data_dir, "social_posts"), "action")
     return cleaning.normalize_category(raw, "action")
 
 

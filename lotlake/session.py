@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lotlake.sources.folders import make_temporary_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 JOBS_AT_ONCE = 8
 
 DEFAULT_SETTINGS = {
@@ -21,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Cleaning a row costs far more than reading it, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # Iterative jobs come back to more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down building a plan.
@@ -51,6 +56,15 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return sibling
 
 
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """List folders with one task per core, unless the session says otherwise.
+
+    Spark would start a task for every folder, which for daily partitions outweighs reading them.
+    """
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(LISTING_TASKS_SETTING, str(spark.sparkContext.defaultParallelism))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which the cluster names in `spark.checkpoint.dir`.
 
@@ -72,6 +86,11 @@ def new_shared_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def new_work_folder(spark: SparkSession, label: str) -> str:
+    """Like `new_shared_folder`, for intermediate results that go when the application ends."""
+    return f"{make_temporary_folder(spark, shared_folder(spark), label)}/data"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)
@@ -85,7 +104,7 @@ def materialize_for_join(rows: DataFrame) -> DataFrame:
     Spark broadcasts the rows if they are under its threshold, and shuffles them if they aren't.
     """
     spark = rows.sparkSession
-    folder = new_shared_folder(spark, "step")
+    folder = new_work_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

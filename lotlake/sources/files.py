@@ -1,36 +1,46 @@
-"""CSV, JSON and text files. A path may be one file or a folder of many."""
+"""CSV, JSON and text files. A path may be one file, a folder of many, or a list of either."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lotlake.operators.cleaning import require_columns
+from lotlake.functions.quoting import identifier
+from lotlake.operators.cleaning import MissingColumnsError, require_columns
+from lotlake.operators.schemas import with_lossless_types
 from lotlake.session import small_table
-from lotlake.sources.folders import file_size
+from lotlake.sources.folders import Paths
 from lotlake.sources.json_arrays import as_json_lines
 
 # A file whose header differs from the expected one is an error, rather than shifted values.
 CSV_OPTIONS = {"header": "true", "enforceSchema": "false"}
-# For CSV with line breaks inside quoted fields. Such a file can't be split between tasks.
-QUOTED_LINE_BREAKS = {"multiLine": "true"}
 # A damaged document is an error, rather than a row of nulls.
 JSON_OPTIONS = {"multiLine": "true", "mode": "FAILFAST"}
-LARGE_JSON_BYTES = 32 * 1024 * 1024
 # A lone carriage return doesn't end a line.
 TEXT_OPTIONS = {"lineSep": "\n"}
 
 
+class Scan(NamedTuple):
+    """Rows, and a check of their input to call once they are computed. It raises on a fault."""
+
+    rows: DataFrame
+    verify: Callable[[], None] | None = None
+
+
 def scan_csv(
-    spark: SparkSession, path: str, schema: str | None = None, **options: str
+    spark: SparkSession, path: Paths, schema: str | None = None, **options: str
 ) -> DataFrame:
-    """CSV files with a header.
+    """CSV files with a header, read as `csv_options` decides.
 
-    Without a schema, types are inferred from all values, which takes an extra pass. With one, its
-    columns are required and found by name, and any others are kept as text.
+    Without a schema, a column becomes numeric if no value loses anything by that, which takes an
+    extra pass. With one, its columns are required and found by name, and others are kept as text.
     """
-    rows = spark.read.options(**(CSV_OPTIONS | options)).csv(path, inferSchema=schema is None)
+    rows = spark.read.options(**csv_options(spark, path, options)).csv(path)
     if schema is None:
-        return rows
+        return with_lossless_types(rows)
     declared = small_table(spark, [], schema)
     if not rows.columns:
         return declared
@@ -39,35 +49,78 @@ def scan_csv(
     )
 
 
+def csv_options(spark: SparkSession, path: Paths, options: Mapping[str, str]) -> dict[str, str]:
+    """Reader options with which files are split between tasks, unless that would cut a record.
+
+    A quick look at the lines that have a quote tells whether a quoted field holds a line break.
+    Only then does each file go to one task. Setting `multiLine` saves that look.
+    """
+    given = {name.lower(): value for name, value in options.items()}
+    if "multiline" in given:
+        return {**CSV_OPTIONS, **options}
+    mark = given.get("quote") or '"'
+    quote, escape = re.escape(mark), re.escape(given.get("escape") or "\\")
+    separator = re.escape(given.get("sep") or given.get("delimiter") or ",")
+    opened = f"{quote}(?:[^{quote}{escape}]++|{quote}{quote}|(?!{quote}){escape}.?)*+"
+    field = f"(?:{opened}{quote}|(?!{quote}))(?:(?!{separator}).)*+"
+    line = F.col("value")
+    is_cut = line.contains(mark) & line.rlike(rf"(?s)^(?:{field}{separator})*+{opened}\z")
+    has_breaks = spark.read.text(path).where(is_cut).count() > 0
+    return {**CSV_OPTIONS, **options, "multiLine": str(has_breaks).lower()}
+
+
 def scan_json_multiline(
-    spark: SparkSession, path: str, schema: str | None = None, **options: str
-) -> DataFrame:
-    """Files that each hold an array of objects, or one object.
+    spark: SparkSession,
+    path: Paths,
+    schema: str | None = None,
+    other_members: str = "false",
+    split_array: str = "false",
+    **options: str,
+) -> Scan:
+    """Files that each hold an array of objects, or one object; `multiLine="false"` for JSON Lines.
 
-    A task reads a whole file, except that a lone, large and indented one is split. Pass
-    `multiLine="false"` for JSON Lines. A first pass finds the members: those in `schema` get its
-    types and have to occur in some file, and others keep their inferred types.
+    With a schema, the files are read in one pass for just its members, and `verify` names those
+    that no file has. Without one, or with `other_members="true"`, a first pass finds all members.
+    A task reads a whole file. `split_array="true"` shares out one huge, evenly indented array.
     """
     options = JSON_OPTIONS | options
-    if file_size(spark, path) > LARGE_JSON_BYTES and (lines := as_json_lines(spark, path)):
-        path, options = lines, options | {"multiLine": "false"}
-    inferred = spark.read.options(**options).json(path)
+    if split_array == "true":
+        path, options = as_json_lines(spark, path), options | {"multiLine": "false"}
+
+    def read(members: StructType | None = None) -> DataFrame:
+        return spark.read.options(**options).json(path, members)
+
     if schema is None:
-        return inferred
+        return Scan(read())
     declared = StructType.fromDDL(schema)
-    if not inferred.columns:
-        return small_table(spark, [], schema)
-    others = require_columns(inferred, declared.names).schema[len(declared) :]
-    # The JSON reader matches names by their exact spelling.
-    spellings = {name.lower(): name for name in inferred.columns}
-    as_spelled = [StructField(spellings[field.name.lower()], field.dataType) for field in declared]
-    rows = spark.read.options(**options).json(path, StructType([*as_spelled, *others]))
-    return require_columns(rows, declared.names)
+    if other_members == "true":
+        return Scan(require_columns(read(_with_others(declared, read())), declared.names))
+    filled = Observation()
 
+    def verify() -> None:
+        """Only a member that is null throughout takes a second look, to see if it is there."""
+        unfilled = [name for name, values in filled.get.items() if not values]
+        present = read().columns if unfilled else []
+        if absent := [name for name in unfilled if name not in present]:
+            raise MissingColumnsError(f"required columns {absent} are absent from {present}")
 
-def scan_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    counts = (F.count(identifier(name)).alias(name) for name in declared.names)
+    return Scan(read(declared).observe(filled, *counts), verify)
+
+
+def scan_text(spark: SparkSession, path: Paths, **options: str) -> DataFrame:
     """One row per line, without its LF or CRLF, in the column `value`."""
     lines = spark.read.options(**(TEXT_OPTIONS | options)).text(path)
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return lines.withColumn("value", without_return)
+
+
+def _with_others(declared: StructType, inferred: DataFrame) -> StructType:
+    """The declared members, spelled exactly as in the files for the reader, and all others."""
+    if not inferred.columns:
+        return declared
+    others = require_columns(inferred, declared.names).schema[len(declared) :]
+    spellings = {name.lower(): name for name in inferred.columns}
+    as_spelled = [StructField(spellings[field.name.lower()], field.dataType) for field in declared]
+    return StructType([*as_spelled, *others])

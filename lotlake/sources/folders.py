@@ -1,7 +1,14 @@
-"""Looking into folders on any file system that Spark can read."""
+"""Folders and small files on any file system that Spark can read."""
+
+import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+# One file or folder, or a list of them.
+Paths = str | list[str]
+
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides (`_...` and `....`)."""
@@ -16,24 +23,57 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def file_size(spark: SparkSession, location: str) -> int:
-    """The length of a file in bytes; 0 for anything that isn't a single file."""
-    file_system, path = _resolve(spark, location)
-    return file_system.getFileStatus(path).getLen() if file_system.isFile(path) else 0
-
-
 def full_uri(spark: SparkSession, location: str) -> str:
     """A location as an absolute URI with its scheme, for tools other than Spark."""
     file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toUri().toString()
 
 
+def literal_path(location: str) -> str:
+    """A location in which Spark's readers take no character for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def list_files(spark: SparkSession, *locations: str) -> DataFrame:
     """The `path`, `length` and `content` of non-empty files. Content is read only if selected."""
     return spark.read.format("binaryFile").load(list(locations), recursiveFileLookup=True)
 
 
+def read_bytes(spark: SparkSession, file: str, limit: int | None = None) -> bytes:
+    """A small file, or the first `limit` bytes of any."""
+    file_system, path = _resolve(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readNBytes(limit) if limit else stream.readAllBytes())
+
+
+def write_new_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file, which appears whole or not at all."""
+    draft = f"{file.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, draft)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+    move(spark, draft, file)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file. Raises `FileExistsError` rather than replace another."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if file_system.exists(new):
+        raise FileExistsError(target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"{source} couldn't be moved to {target}")
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a folder of a new name, which goes with its contents when the application ends."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple:
     """Hadoop's file system and path objects for a location; PySpark has no API of its own."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

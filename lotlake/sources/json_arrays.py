@@ -10,11 +10,11 @@ import re
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lotlake.session import new_shared_folder
+from lotlake.session import new_work_folder
 
 
-def as_json_lines(spark: SparkSession, file: str) -> str | None:
-    """Copy an indented array to JSON Lines in the shared folder; None if it isn't indented.
+def as_json_lines(spark: SparkSession, file: str) -> str:
+    """Copy an indented array to JSON Lines in the shared folder, and return their folder.
 
     Each line is a small array of its own, so an unevenly indented file gives lines with several
     elements, or lines that don't parse, but never loses an element unnoticed.
@@ -22,11 +22,11 @@ def as_json_lines(spark: SparkSession, file: str) -> str | None:
     first_tokens = spark.read.text(file).select(F.regexp_extract("value", r"^\s*(\[\s*$|\{)", 0))
     opening = re.match(r"\s*\[ *(\n\s*\{)", "\n".join(token for (token,) in first_tokens.take(2)))
     if not opening:
-        return None
+        raise ValueError(f"{file} can't be split: its elements don't start on lines of their own")
 
     piece = F.trim(F.regexp_replace("value", r"[\r\n\t]", " "))
     closing = Observation()
-    folder = new_shared_folder(spark, "json-lines")
+    folder = new_work_folder(spark, "json-lines")
     (
         spark.read.text(file, lineSep=opening[1])
         .select(piece.alias("piece"))

@@ -1,46 +1,87 @@
 """The raw zone: a folder with one uncleaned Parquet table per feed, `<name>.parquet`."""
 
-import datetime
+import re
+from collections.abc import Iterable, Sequence
+from datetime import date
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotlake.sources.folders import file_size
-
 # The day on which a raw row reached the lake.
 LANDED_ON = "landed_on"
-_MEGABYTE = 1024 * 1024
 
 
-def read_raw(spark: SparkSession, data_dir: str, table: str, spread: bool = True) -> DataFrame:
-    """A raw table, which may be one file or a folder.
+class Period(NamedTuple):
+    """Landing days from `first` to `last`, and how many `rows` had landed on them when it was cut.
 
-    Spark gives a task at least 4 MB of a file, which is a great many rows to clean. With `spread`,
-    a lone file that would leave half of the cores idle is therefore dealt out to all of them.
-    Anything larger is never shuffled here.
+    As a batch's name, it tells a later run which days a table holds, and whether they have grown.
     """
-    path = f"{data_dir}/{table}.parquet"
-    rows = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and _MEGABYTE / 2 < file_size(spark, path) < 2 * _MEGABYTE * cores:
-        return rows.repartition(cores, F.col("_metadata.row_index"))
-    return rows
+
+    first: date
+    last: date
+    rows: int
+
+    @property
+    def name(self) -> str:
+        return f"landed.{self.first}.{self.last}.{self.rows}"
+
+    def covers(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
+
+class Landings:
+    """A raw table, with the `days` on which its rows landed. Only that column is scanned."""
+
+    def __init__(self, raw: DataFrame) -> None:
+        self._raw, self._counts = raw, dict(raw.groupBy(LANDED_ON).count().collect())
+        self.days = sorted(self._counts)
+
+    def period(self, days: Sequence[date]) -> Period:
+        """The period that spans the days. That of no days lies before all others."""
+        first, last = min(days, default=date.min), max(days, default=date.min)
+        rows = sum(count for day, count in self._counts.items() if first <= day <= last)
+        return Period(first, last, rows)
+
+    def split(self, days: Sequence[date], parts: int) -> list[Period]:
+        """Up to `parts` periods with equally many of the sorted days, and always at least one."""
+        limits = pairwise(len(days) * part // parts for part in range(parts + 1))
+        shares = [days[start:stop] for start, stop in limits if start < stop]
+        return [self.period(share) for share in shares or [days]]
+
+    def is_unchanged(self, period: Period) -> bool:
+        """Whether no row has landed within a period since it was cut."""
+        return self.period([period.first, period.last]) == period
+
+    def days_outside(self, periods: Sequence[Period]) -> list[date]:
+        return [day for day in self.days if not any(period.covers(day) for period in periods)]
+
+    def rows(self, period: Period) -> DataFrame:
+        limits = (F.lit(day.isoformat()).cast("date") for day in (period.first, period.last))
+        return self._raw.where(F.col(LANDED_ON).between(*limits))
+
+
+def periods_among(batches: Iterable[str]) -> list[Period]:
+    """The periods after which any of the batches are named."""
+    matches = (re.fullmatch(r"landed\.([\d-]+)\.([\d-]+)\.(\d+)", name) for name in batches)
+    return [
+        Period(date.fromisoformat(match[1]), date.fromisoformat(match[2]), int(match[3]))
+        for match in filter(None, matches)
+    ]
+
+
+def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A raw table, which may be one file or a folder."""
+    return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def read_feed(spark: SparkSession, data_dir: str, table: str, spread: bool = True) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw table with only the columns that its sender delivered."""
-    return read_raw(spark, data_dir, table, spread).drop(LANDED_ON)
+    return read_raw(spark, data_dir, table).drop(LANDED_ON)
 
 
 def split_by_landing(raw: DataFrame, periods: int) -> dict[str, DataFrame]:
-    """Cut the days on which rows landed into equally long periods; the rows of each, by name."""
-    first, last = raw.agg(F.min(LANDED_ON), F.max(LANDED_ON)).first()
-    first = first or datetime.date.today()
-    length = datetime.timedelta(((last or first) - first).days // periods + 1)
-    limits = (first + number * length for number in range(periods + 1))
-    landed_on = F.col(LANDED_ON)
-    return {
-        f"from-{start}-until-{end}": raw.where((landed_on >= start) & (landed_on < end))
-        for start, end in pairwise(limits)
-    }
+    """Cut the days on which rows landed into up to so many periods; the rows of each, by name."""
+    landings = Landings(raw)
+    return {period.name: landings.rows(period) for period in landings.split(landings.days, periods)}

@@ -2,13 +2,13 @@
 
 Files on a mounted file system, which all executors must see under the same path, are split into
 ranges of row ids. SQLite can't open a file in HDFS or an object store, so there each task loads
-one whole file into memory, which Spark allows up to 2 GB.
+one whole file into memory, once. Larger files than Spark allows for that are refused up front.
 """
 
 import sqlite3
 import sys
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, suppress
 from functools import partial
 
 import pyarrow as pa
@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 from lotlake.functions.quoting import identifier
 from lotlake.operators.cleaning import require_columns
 from lotlake.session import small_table
-from lotlake.sources.folders import full_uri, list_files
+from lotlake.sources.folders import Paths, full_uri, list_files, literal_path, read_bytes
 
 # The task functions below travel with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPLIT_BYTES = 64 * 1024 * 1024
+MAX_REMOTE_BYTES = 2_000_000_000
+# The tables of a database are nearly always defined within so many bytes from its start.
+_HEAD_BYTES = 1024 * 1024
 _ROWS_PER_BATCH = 10_000
-_LAYOUT = "tables array<string>, columns array<array<string>>, length bigint"
+_LAYOUT = "tables array<string>, columns array<array<string>>"
 # Each Spark type that a column can be read as, with its SQLite and Arrow counterparts.
 _TYPES = {
     "bigint": ("INTEGER", pa.int64()),
@@ -46,62 +49,88 @@ _DECLARED_TYPES = {
 }
 
 
+class MissingTableError(ValueError):
+    """None of the database files holds the wanted table."""
+
+
 def scan_database_table(
     spark: SparkSession,
-    path: str,
+    path: Paths,
     table: str | None = None,
     schema: str | None = None,
     split_bytes: int = SPLIT_BYTES,
+    path_column: str | None = None,
 ) -> DataFrame:
-    """Every row of a table, once, from one SQLite file or a folder of files with equal columns.
+    """Every row of a table, once, from SQLite files with equal columns, or folders of them.
 
     `table` may be left out if the files hold only one. Columns in `schema` are required and get its
     types; others get the type that the file declares. SQLite lets any column hold any value, so
     declare dirty columns as strings: a value that a numeric column can't hold is an error.
+    `path_column` names a further column for each row's file.
     """
-    files = _openable_files(spark, path)
+    paths = [path] if isinstance(path, str) else path
+    listing = list_files(spark, *paths).withColumn("splits", F.ceil(F.col("length") / split_bytes))
     declared = small_table(spark, [], schema) if schema else spark.range(0).select()
-    layouts = (
-        files.mapInArrow(partial(_describe, table), _LAYOUT)
-        .groupBy("tables", "columns")
-        .agg(F.sum(F.ceil(F.col("length") / split_bytes)).alias("splits"))
-        .take(2)
-    )
-    if not layouts:
-        return declared
-    for layout in layouts:
-        if len(layout.tables) != 1:
-            wanted = f"the table {table!r}" if table else f"one table, not {layout.tables}"
-            raise ValueError(f"every database file in {path} has to hold {wanted}")
-    if len(layouts) > 1:
-        raise ValueError(f"the database files in {path} differ in their layout: {layouts}")
+    origin = {path_column: "string"} if path_column else {}
+    splits, largest, example = listing.agg(
+        F.sum("splits"), F.max("length"), F.min_by("path", "length")
+    ).first()
+    if not splits:
+        return declared.withColumns({name: F.lit("") for name in origin})
+
+    if full_uri(spark, example).startswith("file:"):
+        files = listing.select("path", "splits", F.col("_metadata.file_path").alias("uri"))
+        layouts = files.mapInArrow(partial(_describe, table), _LAYOUT).distinct().take(2)
+        work = files.withColumn("split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
+        work = work.repartition(min(splits, _tasks_at_once(spark)), "uri", "split")
+    elif largest > MAX_REMOTE_BYTES:
+        raise ValueError(
+            f"{path} holds a database of {largest} bytes. Above {MAX_REMOTE_BYTES}, a file has to"
+            " lie on a file system that all executors have mounted, or be delivered in parts"
+        )
+    else:
+        layouts = [_remote_layout(spark, example, table)]
+        work = listing.select("path", "content", F.lit(1).alias("splits"), F.lit(0).alias("split"))
 
-    (table,), columns, splits = layouts[0]
+    table, columns = _only_layout(layouts, table, path)
     overrides = {name.lower(): data_type for name, data_type in declared.dtypes}
     types = {name: overrides.get(name.lower()) or _spark_type(kind) for name, kind in columns}
-    rows = _splits(files, split_bytes, splits).mapInArrow(
-        partial(_read, table, types),
-        ", ".join(f"{identifier(name)} {data_type}" for name, data_type in types.items()),
+    rows = work.mapInArrow(
+        partial(_read, table, columns, types, path_column),
+        ", ".join(f"{identifier(name)} {kind}" for name, kind in (types | origin).items()),
     )
     return require_columns(rows, declared.columns)
 
 
-def _openable_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's `length` with its `uri` if SQLite can open that, else with its `content`."""
-    is_mounted = full_uri(spark, path).startswith("file:")
-    source = F.col("_metadata.file_path").alias("uri") if is_mounted else "content"
-    return list_files(spark, path).select("length", source)
+def _tasks_at_once(spark: SparkSession) -> int:
+    """Enough tasks to keep all cores evenly busy, without one for every tiny file."""
+    return 4 * spark.sparkContext.defaultParallelism
 
 
-def _splits(files: DataFrame, split_bytes: int, tasks: int) -> DataFrame:
-    """One row per piece of work: the file, and which `split` of its `splits` to read."""
-    if "content" in files.columns:
-        return files.withColumns({"splits": F.lit(1), "split": F.lit(0)})
-    return (
-        files.withColumn("splits", F.ceil(F.col("length") / split_bytes))
-        .withColumn("split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
-        .repartitionByRange(tasks, "uri", "split")
-    )
+def _only_layout(layouts: list, table: str | None, path: Paths) -> tuple[str, list]:
+    """The one table that all files hold, as they spell it, and its columns."""
+    if table and not any(tables for tables, _ in layouts):
+        raise MissingTableError(f"no database file in {path} holds the table {table!r}")
+    for tables, _ in layouts:
+        if len(tables) != 1:
+            wanted = f"the table {table!r}" if table else f"one table, not {tables}"
+            raise ValueError(f"every database file in {path} has to hold {wanted}")
+    if len(layouts) > 1:
+        raise ValueError(f"the database files in {path} differ in their layout: {layouts}")
+    (name,), columns = layouts[0]
+    return name, columns
+
+
+def _remote_layout(spark: SparkSession, file: str, table: str | None) -> tuple[list, list]:
+    """A file's layout from its first bytes. Only if they don't hold it does a task fetch it all."""
+    with closing(sqlite3.connect(":memory:")) as connection, suppress(sqlite3.DatabaseError):
+        connection.deserialize(read_bytes(spark, file, _HEAD_BYTES))
+        # In this mode, SQLite opens a database that is shorter than its header says.
+        connection.execute("PRAGMA writable_schema = ON")
+        if _layout(connection, None)[0]:
+            return _layout(connection, table)
+    whole = list_files(spark, literal_path(file)).select("content")
+    return whole.mapInArrow(partial(_describe, table), _LAYOUT).first()
 
 
 def _spark_type(declared_type: str) -> str:
@@ -124,37 +153,44 @@ def _connections(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, sqli
                 yield file, connection
 
 
+def _layout(connection: sqlite3.Connection, table: str | None) -> tuple[list, list]:
+    """The tables that match the name, and their columns with declared types."""
+    found = connection.execute(
+        "SELECT tables.name, columns.name, columns.type"
+        " FROM sqlite_schema AS tables, pragma_table_info(tables.name) AS columns"
+        " WHERE tables.name = coalesce(?, tables.name) COLLATE NOCASE"
+        " AND tables.name NOT GLOB 'sqlite_*' ORDER BY tables.name, columns.cid",
+        [table],
+    ).fetchall()
+    return sorted({row[0] for row in found}), [list(row[1:]) for row in found]
+
+
 def _describe(table: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each file's tables that match the name, their columns with declared types, and its length."""
-    for file, connection in _connections(batches):
-        found = connection.execute(
-            "SELECT tables.name, columns.name, columns.type"
-            " FROM sqlite_schema AS tables, pragma_table_info(tables.name) AS columns"
-            " WHERE tables.name = coalesce(?, tables.name) COLLATE NOCASE"
-            " AND tables.name NOT GLOB 'sqlite_*' ORDER BY tables.name, columns.cid",
-            [table],
-        ).fetchall()
-        texts = pa.list_(pa.string())
-        yield pa.record_batch(
-            {
-                "tables": pa.array([sorted({row[0] for row in found})], texts),
-                "columns": pa.array([[row[1:] for row in found]], pa.list_(texts)),
-                "length": [file["length"]],
-            }
-        )
+    texts = pa.list_(pa.string())
+    schema = pa.schema({"tables": texts, "columns": pa.list_(texts)})
+    for _, connection in _connections(batches):
+        yield pa.record_batch([[part] for part in _layout(connection, table)], schema=schema)
 
 
 def _read(
-    table: str, types: dict[str, str], batches: Iterator[pa.RecordBatch]
+    table: str,
+    columns: list,
+    types: dict[str, str],
+    path_column: str | None,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """The rows of each split of a task."""
     values = ", ".join(_typed(_quote(name), _TYPES[kind][0]) for name, kind in types.items())
     for file, connection in _connections(batches):
+        if _layout(connection, table)[1] != columns:
+            raise ValueError(f"{file['path']} differs from the other files in its table {table!r}")
         share = _share(connection, table, file["split"], file["splits"])
         cursor = connection.execute(f"SELECT {values} FROM {_quote(table)} WHERE {share}")
         while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-            columns = zip(types.items(), zip(*rows))
-            yield pa.record_batch([_array(*field, held) for field, held in columns], list(types))
+            arrays = dict(zip(types, map(_array, types, types.values(), zip(*rows))))
+            if path_column:
+                arrays[path_column] = pa.repeat(file["path"], len(rows))
+            yield pa.record_batch(arrays)
 
 
 def _typed(column: str, sqlite_type: str) -> str:

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lotlake.feeds import ads
-from lotlake.lake.partitions import MONTH, among, touched_by, with_month
+from lotlake.lake.partitions import DAY, MONTH, among, touched_by, with_day, with_month
 from lotlake.lake.tables import Lake
 from lotlake.operators.groups import dedupe_by_key, filter_by_keys
 from lotlake.session import materialize_for_join
-from lotlake.streaming.following import catch_up, watch_ad_events, watch_posts, watch_requests
+from lotlake.streaming.following import catch_up, follow_ad_events, watch_posts, watch_requests
 
 
 def append_web_logs(lake: Lake, folder: str, table: str = "web_logs", **options: str) -> None:
@@ -30,20 +30,20 @@ def append_ad_events(lake: Lake, folder: str, table: str = "ad_events", **option
     """Append the events in new CSV files whose ad and time the table doesn't have yet."""
 
     def store(rows: DataFrame, batch: str) -> None:
-        new = unseen_rows(lake, with_month(dedupe_by_key(rows, ads.KEY)), table, ads.KEY)
-        lake.append(ads.with_flags(new), table, batch, MONTH)
+        new = unseen_rows(lake, with_day(dedupe_by_key(rows, ads.KEY)), table, ads.KEY)
+        lake.append(ads.with_flags(new), table, batch, DAY)
 
-    catch_up(lake, table, watch_ad_events(lake.spark, folder, **options), store)
+    follow_ad_events(lake, table, folder, store, **options)
 
 
 def unseen_rows(lake: Lake, rows: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key, which includes their time, isn't in a table partitioned by `MONTH`.
+    """The rows whose key, which includes their time, isn't in a table partitioned by `DAY`.
 
     The table itself is the memory of what has been seen, however long ago. Only the key columns of
-    the rows' own months are read from it, and for a small batch they aren't shuffled either.
+    the rows' own days are read from it.
     """
-    if not lake.batches(table):
+    if not lake.exists(table):
         return rows
     rows = materialize_for_join(rows)
-    stored = lake.read(table).where(among(MONTH, touched_by(rows, MONTH)))
-    return filter_by_keys(rows, filter_by_keys(stored, rows, keys, "semi"), keys, "anti")
+    stored = lake.read(table).where(among(DAY, touched_by(rows, DAY)))
+    return filter_by_keys(rows, stored, keys, "anti")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotlake.feeds.ads import with_flags
 from lotlake.functions.times import hour_of
-from lotlake.lake.partitions import MONTH, with_month
+from lotlake.lake.partitions import DAY, with_day
 from lotlake.lake.tables import Lake
 from lotlake.lake.totals import RunningTotals
 from lotlake.operators.groups import partial_aggregates
@@ -15,7 +15,7 @@ from lotlake.plans.social.sentiment import score_counts, with_mean_score, with_s
 from lotlake.plans.traffic.requests import is_server_error
 from lotlake.session import materialize, with_settings
 from lotlake.streaming.appends import unseen_rows
-from lotlake.streaming.following import catch_up, watch_ad_events, watch_posts, watch_requests
+from lotlake.streaming.following import catch_up, follow_ad_events, watch_posts, watch_requests
 
 # For the dashboard, a click and an impression at the same instant are two events.
 EVENT_KEY = ("timestamp", "ad_id", "campaignid", "event_type")
@@ -36,18 +36,18 @@ def update_campaign_kpis(
     """
     seen = f"{table}_events"
     measures = {"events": (F.sum, F.lit(1)), **event_counts()}
-    keys = ["campaignid", "hour_start", MONTH]
-    totals = RunningTotals(table, keys, dict.fromkeys(measures, F.sum), with_rates, MONTH)
+    keys = ["campaignid", "hour_start", DAY]
+    totals = RunningTotals(table, keys, dict.fromkeys(measures, F.sum), with_rates, DAY)
 
     def store(rows: DataFrame, batch: str) -> None:
-        new = materialize(unseen_rows(lake, with_month(rows.distinct()), seen, EVENT_KEY))
+        events = with_day(dated(rows).select(*EVENT_KEY).distinct())
+        new = materialize(unseen_rows(lake, events, seen, EVENT_KEY))
         by_hour = with_flags(new).withColumn("hour_start", hour_of("timestamp")).groupBy(*keys)
         # The totals go first: after a stop, the events that aren't stored yet are still new.
         totals.add(lake, by_hour.agg(*partial_aggregates(measures)), batch)
-        lake.append(new, seen, batch, MONTH)
+        lake.append(new, seen, batch, DAY)
 
-    events = dated(watch_ad_events(lake.spark, folder, **options))
-    catch_up(lake, table, events.select(*EVENT_KEY), store)
+    follow_ad_events(lake, seen, folder, store, **options)
 
 
 def update_brand_sentiment(
@@ -103,7 +103,7 @@ def update_error_alerts(
         # Spark saves its state only when the rows are computed, so do it even for a known batch.
         updated = materialize(updated)
         alerts = updated.where(is_alert)
-        if lake.batches(table):
+        if lake.exists(table):
             alerts = alerts.unionByName(lake.read(table).join(updated, "window_start", "anti"))
         lake.rewrite(alerts.hint("rebalance"), table, batch)
 

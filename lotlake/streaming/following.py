@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotlake.feeds import ads, posts, web_logs
 from lotlake.lake.tables import Lake
-from lotlake.sources.files import CSV_OPTIONS, JSON_OPTIONS, TEXT_OPTIONS
-from lotlake.sources.folders import exists, list_names
+from lotlake.sources.files import JSON_OPTIONS, TEXT_OPTIONS, scan_csv
+from lotlake.sources.folders import exists, list_names, literal_path
 
 # Spark would otherwise skip a file whose modification time is a week behind the newest one's.
 ANY_AGE = {"maxFileAge": "36500d"}
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def watch_requests(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -25,10 +26,29 @@ def watch_posts(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return posts.clean_social_posts(reader.json(folder))
 
 
-def watch_ad_events(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """A stream of the complete, standardized rows in a folder's CSV files, duplicates included."""
-    reader = spark.readStream.schema(ads.SCHEMA).options(**(CSV_OPTIONS | ANY_AGE | options))
-    return ads.complete_ad_events(reader.csv(folder))
+def follow_ad_events(
+    lake: Lake, table: str, folder: str, store: Callable[[DataFrame, str], None], **options: str
+) -> None:
+    """Like `catch_up`, for the complete, standardized rows of new CSV files, with duplicates."""
+
+    def read(files: list[str], batch: str) -> None:
+        raw = scan_csv(lake.spark, files, ads.SCHEMA, **options)
+        store(ads.complete_ad_events(raw.select(*ads.COLUMNS)), batch)
+
+    follow_files(lake, table, folder, read, **options)
+
+
+def follow_files(
+    lake: Lake, table: str, folder: str, store: Callable[[list[str], str], None], **options: str
+) -> None:
+    """Like `catch_up`, with the paths of a batch's files, so that any reader can take them in."""
+
+    def hand_over(files: DataFrame, batch: str) -> None:
+        if not lake.has_batch(table, batch):
+            store([literal_path(path) for (path,) in files.collect()], batch)
+
+    reader = lake.spark.readStream.options(recursiveFileLookup="true", **(ANY_AGE | options))
+    catch_up(lake, table, reader.load(folder, "binaryFile", _FILE).select("path"), hand_over)
 
 
 def catch_up(
@@ -69,7 +89,7 @@ def _require_same_history(lake: Lake, table: str, checkpoint: str) -> None:
         folder = f"{checkpoint}/{log}"
         return exists(lake.spark, folder) and bool(list_names(lake.spark, folder))
 
-    if _batch_name(0) not in lake.batches(table):
+    if not lake.has_batch(table, _batch_name(0)):
         if has_entries("commits"):
             raise RuntimeError(f"{checkpoint} lists files as loaded that the table {table!r} lacks")
     elif not has_entries("offsets"):

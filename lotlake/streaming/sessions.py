@@ -1,23 +1,23 @@
 """Visitor sessions that grow and merge as log lines arrive.
 
 The session table is the only state, so open sessions survive a restart and a line may be any
-amount late. It is partitioned by the week in which a session ends.
+amount late. It is partitioned by the day on which a session ends.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlake.functions.times import week_of
+from lotlake.functions.times import day_of
 from lotlake.lake import partitions
 from lotlake.lake.tables import Lake
 from lotlake.operators.groups import merged_aggregates, partial_aggregates
 from lotlake.operators.parsing import dated
 from lotlake.operators.sessions import join_spans, slot_spans
 from lotlake.plans.traffic.sessions import MAX_PAUSE, session_counts
-from lotlake.session import materialize
+from lotlake.session import materialize_for_join
 from lotlake.streaming.following import catch_up, watch_requests
 
-END_WEEK = "end_week"
+END_DAY = "end_day"
 
 
 def update_visitor_sessions(
@@ -32,35 +32,46 @@ def update_visitor_sessions(
 def add_requests(lake: Lake, requests: DataFrame, table: str, batch: str) -> None:
     """Merge a named batch of dated requests into the stored sessions, once.
 
-    Stored sessions are just longer spans, so they are joined with the batch's spans by the same
-    rule that built them. Superseded rows go away with the partitions that are rewritten.
+    Stored sessions are just longer spans, so those of the batch's addresses are joined with its
+    spans by the same rule that built them. Only the days on which a session changes are rewritten.
     """
-    stored_batches = lake.batches(table)
-    if batch in stored_batches:
+    if lake.has_batch(table, batch):
         return
-    counts = session_counts()
-    spans = slot_spans(requests, "ip", MAX_PAUSE, *partial_aggregates(counts))
-    weeks = set()
-    if stored_batches:
-        spans = materialize(spans)
-        weeks = _weeks_in_reach(lake.read(table), spans)
-        stored = lake.read(table).where(partitions.among(END_WEEK, weeks))
-        spans = spans.unionByName(stored.select(*spans.columns))
-    sessions = join_spans(spans, "ip", MAX_PAUSE, *merged_aggregates(counts))
-    by_week = sessions.withColumn(END_WEEK, week_of("session_end"))
-    lake.rewrite(by_week, table, batch, END_WEEK, weeks)
+    spans = slot_spans(requests, "ip", MAX_PAUSE, *partial_aggregates(session_counts()))
+    if not lake.exists(table):
+        lake.rewrite(_joined(spans), table, batch, END_DAY)
+        return
+
+    spans, stored = materialize_for_join(spans), lake.read(table)
+    nearby = stored.where(partitions.among(END_DAY, _days_in_reach(stored, spans)))
+    before = materialize_for_join(nearby.join(spans.select("ip").distinct(), "ip", "semi"))
+    after = materialize_for_join(_joined(spans.unionByName(before.select(*spans.columns))))
+    changes = before.unionByName(after).groupBy(*after.columns).count().where("count = 1")
+    days = partitions.touched_by(changes, END_DAY)
+    others = stored.join(before, ["ip", "session_start"], "anti")
+    rows = after.unionByName(others).where(partitions.among(END_DAY, days))
+    lake.rewrite(rows, table, batch, END_DAY, days)
+
 
+def _joined(spans: DataFrame) -> DataFrame:
+    sessions = join_spans(spans, "ip", MAX_PAUSE, *merged_aggregates(session_counts()))
+    return sessions.withColumn(END_DAY, day_of("session_end"))
 
-def _weeks_in_reach(stored: DataFrame, spans: DataFrame) -> set[str]:
-    """The weeks near the new spans, and those in which longer sessions through them end."""
+
+def _days_in_reach(stored: DataFrame, spans: DataFrame) -> set[str]:
+    """The days near the new spans, and those on which longer sessions through them end.
+
+    The bound on the start lets the scan skip the files of later days by their statistics.
+    """
     pause = F.make_dt_interval(secs=F.lit(MAX_PAUSE))
-    ends = F.array(week_of(F.col("session_start") - pause), week_of(F.col("session_end") + pause))
-    near = partitions.touched_by(spans.select(F.explode(ends).alias("week")), "week")
+    ends = F.array(day_of(F.col("session_start") - pause), day_of(F.col("session_end") + pause))
+    near = partitions.touched_by(spans.select(F.explode(ends).alias("day")), "day")
     if not near:
         return near
-    passes_through = F.exists(
+    day_after = (F.lit(max(near)).cast("date") + 1).cast("timestamp_ntz")
+    passes_through = (F.col("session_start") < day_after) & F.exists(
         F.lit(sorted(near)).cast("array<date>"),
-        lambda week: week.between(week_of("session_start"), F.col(END_WEEK)),
+        lambda day: day.between(day_of("session_start"), F.col(END_DAY)),
     )
-    elsewhere = stored.where((F.col(END_WEEK) > min(near)) & ~partitions.among(END_WEEK, near))
-    return near | partitions.touched_by(elsewhere.where(passes_through), END_WEEK)
+    elsewhere = stored.where((F.col(END_DAY) > min(near)) & ~partitions.among(END_DAY, near))
+    return near | partitions.touched_by(elsewhere.where(passes_through), END_DAY)

@@ -7,10 +7,12 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from itertools import count
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from lotlake.lake.catalog import Entry
+from lotlake.lake.tables import Lake
 
 
 def delivered(rows: Iterable[dict]) -> list[dict]:
@@ -53,6 +55,22 @@ def write_sales(path: Path, rows: Sequence[dict], table: str = "car_transactions
     )
 
 
+def files_of(lake: Lake, table: str, containing: str = "") -> set[str]:
+    return {file for file in lake.read(table).inputFiles() if containing in file}
+
+
+@contextmanager
+def unreadable(files: Iterable[str]) -> Iterator[None]:
+    """Made-up damage for a while: a job fails if it opens any of the files."""
+    contents = {path: path.read_bytes() for path in (Path(urlparse(file).path) for file in files)}
+    assert contents
+    for path in contents:
+        path.write_text("not parquet")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 class Stop(Exception):
     """Stands in for a job being killed."""
 

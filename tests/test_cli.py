@@ -1,11 +1,14 @@
 """The commands, one after the other on one lake. All files are made up for the tests."""
 
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
 
+import lotlake
 from lotlake.cli import main
-from tests.files import write_lines, write_sales
+from tests.files import write_database, write_lines, write_sales
 from tests.rows import log_line, sale
 
 
@@ -70,3 +73,27 @@ def test_a_job_stores_its_tables_in_the_lake_only_on_request(run, lake, sample_z
     assert lake.tables() == []
     run("report", "route_landing_files", sample_zone, "--keep-tables")
     assert lake.tables() == ["files_seen"]
+
+
+def test_ingest_takes_reader_options_and_source_tables(run, lake, tmp_path):
+    write_lines(tmp_path / "stock.csv", ["model;units", "Mini;3"])
+    write_sales(tmp_path / "shop.db", [sale(country=None)], table="purchases")
+    shop = write_database(tmp_path / "shop.db", "other (id INT)", [(1,)])
+    feed = ("--feed", "shop", "car_transactions", "--source-table", "shop", "purchases")
+    assert run("ingest", tmp_path, "--option", "stock", "sep", ";", *feed)[0] == 0
+    assert lake.read("stock").collect() == [("Mini", 3)]
+    cleaning = ("--feed", "purchases", "car_transactions")
+    assert run("load-tables", shop, "purchases", "absent", *cleaning)[0] == 1
+    assert lake.read("shop").first().country == lake.read("purchases").first().country == "Unknown"
+    assert "model,units" in run("publish", "from_the_command_line", "stock", "--format", "orc")[1]
+
+
+def test_another_process_goes_on_where_this_one_stopped(run, lake, tmp_path, monkeypatch):
+    (inbox := tmp_path / "inbox").mkdir()
+    write_lines(inbox / "a.txt", [log_line()])
+    run("follow", "web_logs", inbox)
+    write_lines(inbox / "b.txt", [log_line()])
+    monkeypatch.setenv("PYTHONPATH", str(Path(lotlake.__file__).parents[1]))
+    command = ["-m", "lotlake", "--location", lake.location, "follow", "web_logs", inbox]
+    subprocess.run([sys.executable, *command], cwd=tmp_path, check=True, timeout=600)
+    assert lake.sql("SELECT count(*) FROM web_logs").collect() == [(2,)]

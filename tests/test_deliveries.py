@@ -14,8 +14,8 @@ from lotlake.plans.deliveries.post_table import compact_posts
 from lotlake.plans.deliveries.transaction_table import merge_delivery
 from lotlake.sources.raw import read_raw, split_by_landing
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.files import Stop, stopped_at
-from tests.rows import log, log_line, post, raw_table, sale
+from tests.files import Stop, files_of, stopped_at
+from tests.rows import log, log_line, post, raw_table, sale, write_raw_zone
 
 MARCH, APRIL, MAY = (date(2024, month, 1) for month in (3, 4, 5))
 
@@ -36,7 +36,13 @@ def test_the_order_of_deliveries_and_repeats_do_not_matter(spark, lake, odd_zone
 
 
 @pytest.mark.parametrize(
-    "stop", ["sales_summary DROP", "current_transactions SET", "current_transactions ADD"]
+    "stop",
+    [
+        "arriving_transactions RENAME",
+        "sales_summary DROP",
+        "current_transactions SET",
+        "current_transactions ADD",
+    ],
 )
 def test_a_stopped_merge_counts_nothing_twice(spark, lake, stop):
     untouched = sale(transaction_id=3, transaction_date="5/1/2024", landed_on=MAY)
@@ -60,10 +66,48 @@ def test_a_stopped_merge_counts_nothing_twice(spark, lake, stop):
     assert files < {file for table in tables for file in lake.read(table).inputFiles()}
 
 
-def test_a_summary_that_missed_a_delivery_is_not_updated(spark, lake):
-    merge_delivery(lake, sales(spark, sale()), "first")
-    with pytest.raises(RuntimeError, match="first"):
-        merge_delivery(lake, sales(spark, sale()), "second", with_summary=True)
+def test_a_summary_that_starts_late_covers_all_deliveries(spark, lake):
+    for number in (1, 2, 3):
+        merge_delivery(lake, sales(spark, sale(transaction_id=number)), str(number), number == 2)
+    summary = transaction_table.stored_summary(lake)
+    assert summary.collect() == [(MARCH, "Zorbo", "completed", 3, 3000)]
+
+
+def test_a_correction_leaves_the_files_of_other_days_untouched(spark, lake):
+    neighbour = sale(transaction_id=2, landed_on=date(2024, 3, 9))
+    merge_delivery(lake, sales(spark, sale(), neighbour), "first")
+    files = files_of(lake, transaction_table.TABLE, "=2024-03-09")
+    merge_delivery(lake, sales(spark, sale(amount="5", landed_on=APRIL), neighbour), "second")
+    assert len(files) == 1 and files < files_of(lake, transaction_table.TABLE)
+    assert sorted(row.amount for row in lake.read(transaction_table.TABLE).collect()) == [5, 1000]
+
+
+def test_merges_follow_a_raw_zone_that_grows_day_by_day(spark, lake, tmp_path):
+    def landed(month, day, *ids):
+        return [sale(transaction_id=key, landed_on=date(2024, month, day)) for key in ids]
+
+    rows, january = [], landed(1, 1, 1, None) + landed(1, 31, 2)
+    for new in (january, landed(2, 1, 3), landed(1, 1, 4, None), []):
+        rows += new
+        zone = write_raw_zone(tmp_path, car_transactions=rows)
+        for name in ("refresh_sales_summary", "upsert_transactions"):
+            assert_matches_sql(getattr(queries, name)(spark, zone, lake), zone, definition(name))
+        without_id = [row for row in rows if row["transaction_id"] is None]
+        assert lake.read(transaction_table.QUARANTINE).count() == len(without_id)
+
+
+@pytest.mark.parametrize("first_job", [queries.backfill_late_logs, queries.write_partitioned_logs])
+def test_backfills_follow_a_raw_zone_that_grows_day_by_day(spark, lake, tmp_path, first_job):
+    rows = [log(landed_on=MARCH), log(landed_on=MAY)]
+    first_job(spark, write_raw_zone(tmp_path, web_logs=rows), lake)
+    for day, since in [(date(2024, 5, 2), APRIL), (date(2024, 1, 1), MAY), (MAY, MARCH)]:
+        files = files_of(lake, log_table.TABLE)
+        rows.append(log(landed_on=day))
+        zone = write_raw_zone(tmp_path, web_logs=rows)
+        for _ in range(2):
+            (counts,) = queries.backfill_late_logs(spark, zone, lake, since).collect()
+            assert counts.rows_after == len(rows)
+        assert day == MAY or files < files_of(lake, log_table.TABLE)
 
 
 def test_history_can_be_read_as_of_any_day(spark):
@@ -76,14 +120,14 @@ def test_history_can_be_read_as_of_any_day(spark):
 def test_late_logs_join_a_fully_loaded_table_once(spark, lake):
     def lines(*days):
         rows = [log(log_line(f"2024-03-{day} 10:00:00")) for day in days]
-        return raw_table(spark, "web_logs", rows).select("value")
+        return raw_table(spark, "web_logs", rows)
 
     log_table.replace_logs(lake, lines("01", "02"))
     files = set(lake.read(log_table.TABLE).inputFiles())
     for _ in range(2):
-        log_table.add_log_delivery(lake, lines("01", "01", "99"), "late")
+        log_table.add_log_delivery(lake, lines("01", "01", "99").select("value"), "late")
     assert_same_rows(
-        log_table.delivery_summary(lake, "late").collect(),
+        log_table.delivery_summary(lake, ["late"]).collect(),
         [("2024-03-01", 1, 2, 3), ("2024-03-02", 1, 0, 1), (None, 0, 1, 1)],
     )
     assert files < set(lake.read(log_table.TABLE).inputFiles())

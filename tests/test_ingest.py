@@ -4,10 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from lotlake.ingest.databases import load_database_tables
 from lotlake.ingest.datasets import Dataset
 from lotlake.ingest.features import export_numeric_features
 from lotlake.ingest.loading import ingest_folder, load_dataset
-from lotlake.lake.exports import current_export
 from lotlake.operators.cleaning import MissingColumnsError
 from tests.files import write_csv, write_database, write_json, write_lines, write_sales
 from tests.rows import ad, log_line, passenger, post, sale
@@ -112,8 +112,34 @@ def test_filled_features_replace_the_earlier_export(spark, tmp_path):
         path = write_csv(tmp_path / "passengers.csv", [passenger(age=age) for age in ages])
         exported = export_numeric_features(spark, path, exports)
     assert sorted(row.age for row in exported.collect()) == [10, 20, 30, 30, 40]
-    (file,) = Path(current_export(spark, exports)).glob("*.csv")
+    (file,) = Path(exports).glob("*.csv")
     assert file.read_text().splitlines()[::5] == [
         "age,fare,parch,pclass,sibsp,survived",
         "30.0,7.25,0,3,0,0",
     ]
+
+
+def test_a_default_load_keeps_quoted_line_breaks(lake, tmp_path):
+    path = write_csv(tmp_path / "ad_events.csv", [ad(car_name="Two\nLines")])
+    assert load_dataset(lake, path).select("car_name", "country").collect() == [
+        ("Two\nLines", "Farland")
+    ]
+
+
+def test_named_database_tables_are_loaded_across_files(spark, lake, tmp_path):
+    for name in ("a.db", "b.db"):
+        write_sales(tmp_path / name, [sale(first_name=None)])
+        write_database(tmp_path / name, "notes (id INT, text TEXT)", [(2**63 - 1, ""), (1, None)])
+        write_database(tmp_path / name, "returns (id INT)", [])
+        write_database(tmp_path / name, "unnamed (id INT)", [(1,)])
+    for table in ("dealers", "returns"):
+        lake.replace(spark.range(7), table)
+    wanted = ["dealers", "car_transactions", "notes", "returns"]
+    assert load_database_tables(lake, str(tmp_path), wanted).collect() == [
+        ("dealers", "missing", 0, 0, 0, 0),
+        ("car_transactions", "written", 2, 1, 12, 1),
+        ("notes", "written", 4, 4, 2, 2),
+        ("returns", "empty", 0, 0, 0, 0),
+    ]
+    assert [lake.read(table).count() for table in lake.tables()] == [1, 7, 4, 7]
+    assert (2**63 - 1, "") in lake.read("notes").collect()

@@ -10,8 +10,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lotlake.lake import exports
+from lotlake.lake.catalog import Entry
 from lotlake.lake.compaction import compact
-from lotlake.lake.tables import Lake, UnknownTableError
+from lotlake.lake.inventory import column_inventory
+from lotlake.lake.publishing import CatalogTarget
+from lotlake.lake.tables import LOAD_BATCH, Lake, UnknownTableError
 from lotlake.session import small_table
 from tests.comparing import assert_same_rows
 from tests.files import Stop, stopped_at
@@ -122,16 +125,16 @@ def test_writes_that_do_not_fit_the_layout_are_refused(spark, lake):
     assert contents(lake) == [1]
 
 
-def test_a_stopped_replace_leaves_the_old_rows(spark, lake):
+def test_a_replace_that_stops_in_the_catalog_is_completed_by_the_next_reader(spark, lake):
     def job(table, stopping):
         lake.replace(days(spark, (1, "a")), table)
         with stopping():
             lake.replace(days(spark, (2, "b")), table, "day")
 
     for table in stops(job):
-        assert contents(lake, table) == [1] and table in lake.tables()
-        lake.replace(days(spark, (2, "b")), table, "day")
-        assert contents(lake, table) == [2]
+        assert contents(lake, table) == [2] and table in lake.tables()
+        lake.replace(days(spark, (3, "b")), table, "day")
+        assert contents(lake, table) == [3]
 
 
 def test_a_stopped_append_is_completed_once_by_a_rerun(spark, lake):
@@ -149,7 +152,6 @@ def test_a_stopped_append_is_completed_once_by_a_rerun(spark, lake):
 
 def test_a_stopped_rewrite_is_completed_once_by_a_rerun(spark, lake):
     def move_on(table):
-        lake.batches(table)
         moved = lake.read(table).where("day IS NULL OR day = 'a'").selectExpr("value + 10 AS value")
         rows = moved.withColumn("day", F.expr("IF(value = 11, 'a', 'c')"))
         lake.rewrite(rows, table, "move", "day", replacing={"a", None})
@@ -227,13 +229,79 @@ def test_json_records_keep_nulls_digits_and_text(spark, lake, tmp_path):
     assert [*json.loads(line).values()] == [*row[:4], "2024-03-07", "2024-03-10T02:30:00.000001"]
 
 
-def test_a_failed_export_does_not_replace_the_current_one(spark, tmp_path):
+def test_an_export_folder_shows_just_the_last_export_that_succeeded(spark, lake, tmp_path):
     folder, rows = str(tmp_path / "out"), days(spark, (1, " a "))
-    with pytest.raises(FileNotFoundError):
-        exports.current_export(spark, folder)
     exports.export_csv(rows.union(rows), folder)
     exports.export_csv(rows, folder)
     with pytest.raises(Exception, match="made to fail"):
         exports.export_csv(failing(rows.repartition(2)), folder)
-    current = exports.read_csv_export(spark, exports.current_export(spark, folder), rows.schema)
-    assert current.collect() == [(1, " a ")]
+    for recursive in (False, True):
+        found = spark.read.csv(folder, header=True, recursiveFileLookup=recursive)
+        assert found.collect() == [("1", " a ")]
+    lake.replace(spark.range(1), "t")
+    assert spark.read.json(exports.export_json_records(lake, "t", folder)).collect() == [(0,)]
+    with pytest.raises(FileExistsError, match="out"):
+        exports.export_csv(rows, str(tmp_path))
+
+
+def test_no_column_of_the_user_is_hidden(spark, lake):
+    lake.append(spark.sql("SELECT 1 AS id, 'x' AS load_batch"), "appended", "first")
+    lake.replace(spark.sql(f"SELECT 1 AS id, 'x' AS {LOAD_BATCH}"), "replaced")
+    assert lake.read("appended").collect() == lake.read("replaced").collect() == [(1, "x")]
+    with pytest.raises(ValueError, match="reserved"):
+        lake.append(lake.read("replaced"), "appended", "second")
+
+
+def test_a_write_lists_neither_all_partitions_nor_all_batches(spark, lake, monkeypatch):
+    monkeypatch.delattr(Entry, "partitions")
+    monkeypatch.delattr(Entry, "properties")
+    for batch in ("a", "b", "b"):
+        lake.append(days(spark, (1, batch)), "appended", batch, "day")
+        lake.rewrite(days(spark, (1, batch)), "rewritten", batch, "day", replacing={"a"})
+    assert (contents(lake, "appended"), contents(lake, "rewritten")) == ([1, 1], [1])
+
+
+def test_a_lake_is_reopened_from_its_location_and_goes_on(spark, lake):
+    lake.replace(spark.range(9), "plain")
+    lake.replace(days(spark, (1, None)), "plain")
+    lake.append(days(spark, (1, "01")), "grown", "first", "day")
+    lake.append(days(spark, (2, None)).withColumn("more", F.lit(0.5)), "grown", "second", "day")
+    lake.rewrite(days(spark, (1, "a/b"), (2, "c")), "moved", "first", "day")
+    lake.rewrite(days(spark, (3, "c")), "moved", "second", "day", replacing={"a/b"})
+    with pytest.raises(Exception, match="made to fail"):
+        lake.replace(failing(days(spark, (1, "a")).repartition(2)), "unfinished")
+
+    reopened = Lake.open(spark, lake.location)
+    assert reopened.sql("SELECT * FROM moved").collect() == [(3, "c")]
+    assert column_inventory(reopened).where("table_name != 'moved'").collect() == [
+        ("grown", "value", "int", 2, 0),
+        ("grown", "more", "double", 2, 1),
+        ("grown", "day", "string", 2, 1),
+        ("plain", "value", "int", 1, 0),
+        ("plain", "day", "string", 1, 1),
+    ]
+    for batch in ("second", "third"):
+        reopened.append(days(spark, (3, "01")), "grown", batch, "day")
+    assert contents(reopened, "grown") == contents(lake, "grown") == [1, 2, 3]
+    with pytest.raises(UnknownTableError):
+        reopened.read("unfinished")
+    with pytest.raises(FileNotFoundError):
+        Lake.open(spark, f"{lake.location}-nowhere")
+
+
+def test_tables_are_replaced_in_a_named_catalog_and_format(spark):
+    target = CatalogTarget(spark, "spark_catalog", "published", "orc")
+    spark.range(5).write.saveAsTable(target.name("t"), "parquet")
+    old_files = spark.table(target.name("t")).inputFiles()
+    assert not target.replace_unless_empty(days(spark), "t")
+    with pytest.raises(Exception, match="no_such_format"):
+        CatalogTarget(spark, "spark_catalog", "published", "no_such_format").replace_unless_empty(
+            days(spark), "t"
+        )
+    assert target.inventory().collect() == [("t", "parquet", 5, "id")]
+    for _ in range(2):
+        assert target.replace_unless_empty(days(spark, (1, "a")), "t")
+        assert target.inventory().collect() == [("t", "orc", 1, "day,value")]
+    assert spark.read.parquet(*old_files).count() == 5
+    with pytest.raises(ValueError, match="no_such_catalog"):
+        CatalogTarget(spark, "no_such_catalog", "published", "orc")

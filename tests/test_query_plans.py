@@ -13,8 +13,8 @@ QUERIES = all_queries()
 def plan_of(spark, sample_zone, like_a_cluster, capsys):
     """The plan that a query ends up with when it has run."""
 
-    def final_plan(name):
-        rows = QUERIES[name](spark, sample_zone)
+    def final_plan(name, zone=sample_zone):
+        rows = QUERIES[name](spark, zone)
         rows.collect()
         rows.explain()
         return capsys.readouterr().out.split("== Initial Plan ==")[0]
@@ -37,6 +37,7 @@ def plan_of(spark, sample_zone, like_a_cluster, capsys):
         ("approx_frequent_pages", 1, 1),
         ("campaign_kpis", 1, 2),
         ("conversion_last_click", 1, 2),
+        ("duplicate_key_conflicts", 1, 2),
         ("visitor_sessions", 1, 2),
         ("page_error_rates", 1, 2),
         ("checkout_funnel", 1, 3),
@@ -50,6 +51,10 @@ def test_reports_scan_once_and_stay_in_the_jvm(plan_of, name, scans, shuffles):
     assert not re.search("Python|Arrow|Join|CartesianProduct", plan)
 
 
+def test_the_plan_does_not_change_with_the_size_of_the_input(plan_of, large_zone):
+    assert "Exchange" not in plan_of("clean_web_logs", large_zone)
+
+
 def test_the_branches_of_page_transitions_share_one_scan(plan_of):
     assert plan_of("page_transitions").count("FileScan") == 1
 

@@ -1,4 +1,4 @@
-"""What jobs store besides their result, and their ways around size limits.
+"""What jobs store besides their result.
 
 All files and rows, the damaged ones too, are made up for the tests.
 """
@@ -7,7 +7,7 @@ from datetime import date
 
 from lotlake.definitions import definition
 from lotlake.plans import inputs
-from lotlake.plans.landing import csv_drops, json_drops
+from lotlake.plans.landing import csv_drops, intake, json_drops
 from lotlake.plans.landing.queries import merge_csv_schemas
 from lotlake.plans.quality import losses
 from lotlake.plans.social.sentiment import with_scores
@@ -52,11 +52,50 @@ def test_a_value_of_the_wrong_type_does_not_break_its_json_file(spark, lake):
     assert posts.select("action", "likes").collect() == [("a", None), (None, None)]
 
 
-def test_csv_fields_beyond_the_column_limit_are_kept_in_a_map(spark):
-    drops = files(spark, "id,Common,rare\n1,a,b", "common,file_id\nc,d")
-    merged = csv_drops.merge_csv_files(drops, known=["rare", "absent"], max_columns=2)
-    assert merged.columns == ["file_id", "rare", "common", "other_fields"]
-    assert merged.collect() == [(0, "b", "a", {"id": "1"}), (1, None, "c", {"file_id": "d"})]
+def test_every_header_name_becomes_a_column(spark):
+    wide = ",".join(f"c{number}" for number in range(510))
+    drops = files(spark, f"{wide}\n{wide}", "C509,file_id,file_id_,,load_batch\na,b,c,d,e")
+    merged = csv_drops.merge_csv_files(drops, known=["absent"])
+    assert len(merged.columns) == 2 + 510 + 4
+    chosen = ["file_id", "c509", "file_id_", "file_id__", "_", "load_batch"]
+    assert merged.select(chosen).collect() == [
+        (0, "c509", None, None, None, None),
+        (1, "a", "b", "c", "d", "e"),
+    ]
+
+
+def test_every_record_of_the_dropped_files_is_accounted_for(spark, lake):
+    event = "AD-1,CMP-1,click,2024-03-07 09:05:00"
+    drops = [
+        ("ad_events.csv", f"ad_id,campaignid,event_type,timestamp,click\n{event},x\nAD-2\n"),
+        ("ad_events.csv", f"ad_id,campaignid,event_type,timestamp\n{event}"),
+        ("ad_events.csv", f"ad_id,campaignid,event_type,timestamp\n{event}"),
+        ("social_posts.json", '{"Gender": 7, "engagement_metrics": {"likes": 3}, "tags": [1]}'),
+        ("social_posts.json", "[{"),
+        ("web_logs.txt", "junk\n\n"),
+        ("web_logs.v2.txt", "junk\njunk"),
+        ("a.db", "x"),
+    ]
+    rows = [
+        dropped_file(file_id=number, file_name=name, content=text)
+        for number, (name, text) in enumerate(drops)
+    ]
+    lake.replace(spark.range(7), intake.table_of("web_logs.txt"))
+    assert sorted(intake.ingest_drops(lake, raw_table(spark, "landing_files", rows)).collect()) == [
+        (0, "loaded", 2, 1, 0, 1),
+        (1, "loaded", 1, 0, 1, 0),
+        (2, "repeat", 0, 0, 0, 0),
+        (3, "loaded", 1, 0, 0, 1),
+        (4, "broken", 0, 0, 0, 0),
+        (5, "loaded", 2, 2, 0, 0),
+        (6, "loaded", 2, 0, 0, 2),
+        (7, "broken", 0, 0, 0, 0),
+    ]
+    events = lake.sql("SELECT file_id, click, click_ FROM dropped_ad_events_csv")
+    assert events.collect() == [(0, 1, "x")]
+    posts = lake.sql("SELECT gender, Gender_, likes, shares, tags FROM dropped_social_posts_json")
+    assert posts.collect() == [("unknown", 7, 3, 0, "[1]")]
+    assert lake.read("dropped_web_logs_txt").count() == 7
 
 
 def test_the_merged_table_gains_columns_as_they_appear(spark, lake, tmp_path):

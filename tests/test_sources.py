@@ -7,12 +7,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from lotlake.operators.cleaning import MissingColumnsError
-from lotlake.sources import files, sqlite
-from lotlake.sources.files import QUOTED_LINE_BREAKS, scan_csv, scan_json_multiline, scan_text
+from lotlake.sources import sqlite
+from lotlake.sources.files import scan_csv, scan_json_multiline, scan_text
 from lotlake.sources.raw import read_raw, split_by_landing
 from lotlake.sources.sqlite import scan_database_table
 from tests.comparing import assert_same_rows
-from tests.files import write_csv, write_database, write_json, write_lines
+from tests.files import unreadable, write_csv, write_database, write_json, write_lines
 from tests.odd_rows import ODD_TEXTS
 
 TASK_FAILURE = (PySparkException, Py4JJavaError)
@@ -29,6 +29,24 @@ def test_csv_types_are_inferred_from_all_files(spark, tmp_path):
     assert rows.dtypes == [("id", "int"), ("price", "double"), ("code", "string")]
 
 
+def test_csv_columns_become_numbers_only_if_that_loses_nothing(spark, tmp_path):
+    texts = ["00123", "09:05", "2024-03-07", " 1", "+1", "12E3", "true", "1f"]
+    texts += ["9" * 20, "0." + "1" * 18]
+    numbers = {"3000000000": 3_000_000_000, "7.250": 7.25, "1.0E-5": 1e-5, "-Infinity": -1e999}
+    header = [f"c.{number}" for number in range(len(texts) + len(numbers))]
+    lines = [header, [*texts, *numbers], ["1"] * len(header), [""] * len(header)]
+    rows = scan_csv(spark, write_lines(tmp_path / "a.csv", map(",".join, lines)))
+    assert rows.first() == (*texts, *numbers.values())
+
+
+def test_csv_files_are_split_unless_a_field_has_a_line_break(splitting_session, tmp_path):
+    lines = ["size,text", *['5" disk,"a, \\"b\\""'] * 500]
+    whole = scan_csv(splitting_session, write_lines(tmp_path / "a.csv", lines))
+    assert whole.rdd.getNumPartitions() > 5 and whole.count() == 500
+    broken = scan_csv(splitting_session, write_lines(tmp_path / "b.csv", [*lines, '5","c', 'd"']))
+    assert broken.collect()[499:] == [('5" disk', 'a, "b"'), ('5"', "c\nd")]
+
+
 def test_declared_csv_columns_are_found_by_name(spark, tmp_path):
     path = write_lines(tmp_path / "a.csv", ["extra,ZIP,id", "e,007,1", "f,,x"])
     rows = scan_csv(spark, path, "id int, zip string")
@@ -46,61 +64,87 @@ def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 
 def test_quoted_csv_fields_keep_every_character(spark, tmp_path):
     path = write_csv(tmp_path / "a.csv", [{"text": text, "padded": " x "} for text in ODD_TEXTS])
-    rows = scan_csv(spark, path, **QUOTED_LINE_BREAKS).collect()
+    rows = scan_csv(spark, path).collect()
     assert rows == [(text, " x ") for text in ODD_TEXTS]
 
 
 def test_a_json_member_has_to_occur_in_some_file(spark, tmp_path):
     write_json(tmp_path / "a.json", [{"id": number} for number in range(9)])
     (tmp_path / "b.json").write_text('{"id": 9,\n "box": {"size": 2}}')
-    rows = scan_json_multiline(spark, str(tmp_path), "id int, box struct<size: int>")
+    rows, verify = scan_json_multiline(spark, str(tmp_path), "id int, box struct<size: int>")
     assert dict(rows.select("id", "box.size").collect()) == {**dict.fromkeys(range(9)), 9: 2}
-    assert scan_json_multiline(spark, str(tmp_path)).columns == ["box", "id"]
-    partly_declared = scan_json_multiline(spark, str(tmp_path), "ID int")
+    assert scan_json_multiline(spark, str(tmp_path)).rows.columns == ["box", "id"]
+    partly_declared = scan_json_multiline(spark, str(tmp_path), "ID int", other_members="true").rows
     assert partly_declared.where("ID = 9").first().asDict(True) == {"ID": 9, "box": {"size": 2}}
+    incomplete = scan_json_multiline(spark, str(tmp_path), "id int, name string")
+    incomplete.rows.collect()
     with pytest.raises(MissingColumnsError, match="name"):
-        scan_json_multiline(spark, str(tmp_path), "id int, name string")
+        incomplete.verify()
+    with unreadable(rows.inputFiles()):
+        verify()
+
+
+def test_declared_json_is_not_read_ahead_and_may_be_null_throughout(spark, tmp_path):
+    path = write_json(tmp_path / "a.json", [{"id": None}])
+    with unreadable([path]):
+        scan_json_multiline(spark, path, "id int")
+    rows, verify = scan_json_multiline(spark, path, "id int")
+    assert rows.collect() == [(None,)]
+    verify()
+
+
+def test_json_of_any_size_and_indent_is_read_alike(spark, tmp_path):
+    element = {"parts": [{"text": "x" * 10_000}, {"text": "y"}]}
+    (tmp_path / "a.json").write_text(json.dumps([element] * 3600, indent=0))
+    assert scan_json_multiline(spark, str(tmp_path / "a.json")).rows.count() == 3600
 
 
 def test_a_cut_off_json_file_is_an_error(spark, tmp_path):
     write_json(tmp_path / "a.json", [{"id": number} for number in range(9)])
     (tmp_path / "b.json").write_text('[{"id": 1}, {"id"')
     with pytest.raises(TASK_FAILURE):
-        scan_json_multiline(spark, str(tmp_path), "id int").collect()
+        scan_json_multiline(spark, str(tmp_path), "id int").rows.collect()
 
 
 @pytest.fixture
-def splitting_session(spark, monkeypatch):
+def splitting_session(spark):
     """A session for which a few kilobytes are a large file."""
-    monkeypatch.setattr(files, "LARGE_JSON_BYTES", 1000)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "997")
     return session
 
 
+def split_array(session, path):
+    return scan_json_multiline(session, str(path), split_array="true").rows
+
+
 @pytest.mark.parametrize(
-    ("text", "is_split"),
+    "text",
     [
-        (json.dumps(NESTED, indent=2, ensure_ascii=False), True),
-        (json.dumps(NESTED, indent="\t").replace("\n", "\r\n") + "\r\n", True),
-        ("[\n" + ",\n".join(map(json.dumps, NESTED)).replace(",\n", ",", 3) + "]", True),
-        (json.dumps(NESTED), False),
+        json.dumps(NESTED, indent=2, ensure_ascii=False),
+        json.dumps(NESTED, indent="\t").replace("\n", "\r\n") + "\r\n",
+        "[\n" + ",\n".join(map(json.dumps, NESTED)).replace(",\n", ",", 3) + "]",
     ],
-    ids=["spaces", "tabs", "uneven lines", "one line"],
+    ids=["spaces", "tabs", "uneven lines"],
 )
-def test_a_large_json_array_is_split_between_tasks(splitting_session, tmp_path, text, is_split):
+def test_a_json_array_is_split_between_tasks_on_request(splitting_session, tmp_path, text):
     (tmp_path / "a.json").write_bytes(text.encode())
-    rows = scan_json_multiline(splitting_session, str(tmp_path / "a.json"), "id int")
-    assert (len(rows.inputFiles()) > 1) == is_split
+    rows = split_array(splitting_session, tmp_path / "a.json")
+    assert len(rows.inputFiles()) > 1
     assert [row.asDict(True) for row in rows.orderBy("id").collect()] == NESTED
 
 
+def test_a_json_array_on_one_line_can_not_be_split(spark, tmp_path):
+    with pytest.raises(ValueError, match="can't be split"):
+        split_array(spark, write_lines(tmp_path / "a.json", [json.dumps(NESTED)]))
+
+
 @pytest.mark.parametrize("end", ["\n  },", '"text"', "\n    ]"])
 def test_a_large_json_array_that_is_cut_off_is_an_error(splitting_session, tmp_path, end):
     text = json.dumps(NESTED, indent=2)
     (tmp_path / "a.json").write_text(text[: text.rindex(end) + len(end)])
     with pytest.raises((ValueError, *TASK_FAILURE), match="cut off|MALFORMED"):
-        scan_json_multiline(splitting_session, str(tmp_path / "a.json")).collect()
+        split_array(splitting_session, tmp_path / "a.json").collect()
 
 
 def test_text_lines_lose_their_line_ends(spark, tmp_path):
@@ -142,11 +186,32 @@ def test_database_columns_that_mix_types_have_to_be_read_as_text(spark, tmp_path
     ]
 
 
-def test_databases_in_an_object_store_are_read_from_their_bytes(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def in_an_object_store(monkeypatch):
     monkeypatch.setattr(sqlite, "full_uri", lambda spark, path: "s3a://made-up/folder")
-    for number in range(3):
-        write_database(tmp_path / f"{number}.db", "t (id INT)", [(number,)])
-    assert_same_rows(scan_database_table(spark, str(tmp_path)).collect(), [(0,), (1,), (2,)])
+
+
+@pytest.mark.usefixtures("in_an_object_store")
+@pytest.mark.parametrize("head_bytes", [200, 8192])
+def test_remote_databases_are_read_from_their_bytes(spark, tmp_path, monkeypatch, head_bytes):
+    monkeypatch.setattr(sqlite, "_HEAD_BYTES", head_bytes)
+    if head_bytes > 4096:
+        monkeypatch.delattr(sqlite, "_describe")
+    rows = [(number, "x" * 20_000) for number in range(3)]
+    for row in rows:
+        write_database(tmp_path / f"{row[0]}.db", "t (id INT, text TEXT)", [row])
+    assert_same_rows(scan_database_table(spark, str(tmp_path)).collect(), rows)
+
+
+@pytest.mark.usefixtures("in_an_object_store")
+def test_remote_databases_that_differ_or_are_too_large_are_refused(spark, tmp_path, monkeypatch):
+    write_database(tmp_path / "a.db", "t (id INT)", [])
+    write_database(tmp_path / "b.db", "t (id INT, more TEXT)", [])
+    with pytest.raises(TASK_FAILURE, match="differs"):
+        scan_database_table(spark, str(tmp_path)).collect()
+    monkeypatch.setattr(sqlite, "MAX_REMOTE_BYTES", 100)
+    with pytest.raises(ValueError, match="mounted"):
+        scan_database_table(spark, str(tmp_path))
 
 
 def test_unclear_database_layouts_are_refused(spark, tmp_path):

@@ -16,19 +16,29 @@ from lotlake.streaming.dashboards import (
     update_campaign_kpis,
     update_error_alerts,
 )
-from lotlake.streaming.sessions import END_WEEK, update_visitor_sessions
+from lotlake.streaming.refresh import LEXICON, refresh_lake
+from lotlake.streaming.sessions import END_DAY, update_visitor_sessions
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.files import stopped_at, write_csv, write_json, write_lines
+from tests.files import (
+    files_of,
+    stopped_at,
+    unreadable,
+    write_csv,
+    write_json,
+    write_lines,
+    write_sales,
+)
 from tests.odd_rows import odd_tables
-from tests.rows import ad, log_line, post
+from tests.rows import ad, log_line, post, sale
 
 NINE = datetime(2024, 3, 7, 9)
 
 
 def run_with_a_stop(job, lake, folder, table, **options):
     """Stop the job once its batch is in the table but not in the checkpoint, then run it again."""
-    with stopped_at(containing=f"{table} UNSET"), pytest.raises(
-        StreamingQueryException, match="Stop"
+    with (
+        stopped_at(containing=f"{table} SET TBLPROPERTIES"),
+        pytest.raises(StreamingQueryException, match="Stop"),
     ):
         job(lake, str(folder), **options)
     job(lake, str(folder), **options)
@@ -106,7 +116,7 @@ def test_late_events_correct_their_hour_and_resent_ones_count_once(lake, tmp_pat
     write_csv(tmp_path / "1.csv", [ad(cost="9"), ad(event_type="Click"), ad(timestamp="soon")])
     run_with_a_stop(update_campaign_kpis, lake, tmp_path, stop_after)
     assert_same_rows(
-        lake.read("hourly_campaign_kpis").drop("campaignid", "month").collect(),
+        lake.read("hourly_campaign_kpis").drop("campaignid", "day").collect(),
         [(NINE, 3, 2, 1, 0, 0.5, 0.0), (datetime(2024, 4, 1), 1, 1, 0, 0, 0.0, None)],
     )
 
@@ -147,10 +157,12 @@ def test_brand_sentiment_keeps_the_latest_time_not_the_last_arrival(spark, lake,
 
 def test_sessions_do_not_depend_on_how_lines_are_delivered(lake, tmp_path, odd_zone):
     lines = [row["value"] for row in odd_tables()["web_logs"]]
-    for part in range(3):
+    write_lines(tmp_path / "0.txt", lines[::3])
+    update_visitor_sessions(lake, str(tmp_path))
+    for part in (1, 2):
         write_lines(tmp_path / f"{part}.txt", lines[part::3])
         run_with_a_stop(update_visitor_sessions, lake, tmp_path, "visitor_sessions")
-    stored = lake.read("visitor_sessions").drop(END_WEEK)
+    stored = lake.read("visitor_sessions").drop(END_DAY)
     assert_matches_sql(stored, odd_zone, definition("visitor_sessions"))
 
 
@@ -163,3 +175,48 @@ def test_a_late_line_joins_a_session_that_ends_weeks_later(lake, tmp_path):
     update_visitor_sessions(lake, str(tmp_path))
     stored = lake.read("visitor_sessions").select("session_start", "session_end", "requests")
     assert stored.collect() == [(times[0], times[-1], 1200)]
+
+
+@pytest.mark.parametrize("job", [append_ad_events, update_campaign_kpis, update_visitor_sessions])
+def test_a_late_row_neither_reads_nor_rewrites_an_earlier_day(lake, tmp_path, job):
+    def land(name, *times):
+        if job is update_visitor_sessions:
+            write_lines(tmp_path / name, map(log_line, times))
+        else:
+            write_csv(tmp_path / name, [ad(timestamp=time) for time in times])
+        job(lake, str(tmp_path))
+        return {file for table in lake.tables() for file in files_of(lake, table)}
+
+    before = land("first [1]", NINE - timedelta(1), NINE)
+    earlier_day = {file for file in before if "=2024-03-06" in file}
+    with unreadable(earlier_day):
+        after = land("late", NINE + timedelta(minutes=1))
+    assert earlier_day < after != before
+
+
+def test_the_scheduled_run_keeps_tables_and_dashboards_current(spark, lake, tmp_path):
+    def land(day, ads, sales, lines, posts):
+        feeds = {
+            "ad_events.csv": (write_csv, ads),
+            "car_transactions.db": (write_sales, sales),
+            "web_logs.txt": (write_lines, lines),
+            "social_posts.json": (write_json, posts),
+        }
+        for entry, (write, rows) in feeds.items():
+            (folder := tmp_path / entry / f"landed_on={day}").mkdir(parents=True)
+            write(folder / "part", rows)
+
+    def figures():
+        return [row[1:] for row in refresh_lake(lake, str(tmp_path)).collect()]
+
+    lake.replace(small_table(spark, [("great", 2)], "word string, weight int"), LEXICON)
+    assert figures() == [(0, 0, 0, 0)] * 4
+    land("2024-03-08", [ad(), ad(ad_id=None)], [sale()], [log_line(), "junk"], [post()])
+    assert figures() == [(2, 1, 1, 0), (1, 1, 1, 1000), (2, 1, 1, 1), (1, 1, 1, 1)]
+    land("2024-04-01", [ad(event_type="click")], [sale(amount=1200)], [log_line()], [post()])
+    with stopped_at(containing="ad_events ADD"), pytest.raises(StreamingQueryException):
+        figures()
+    assert figures() == [(0, 1, 1, 1), (0, 1, 1, 1200), (0, 2, 1, 2), (0, 2, 1, 2)]
+    versions = list(map(lake.version, lake.tables()))
+    figures()
+    assert list(map(lake.version, lake.tables())) == versions
