@@ -13,7 +13,7 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from lotlake.session import new_shared_folder
+from lotlake.session import new_work_folder
 from lotlake.sources.folders import full_uri
 
 # Before each packed column: the width of its values and its compressed size, in bytes.
@@ -52,8 +52,8 @@ def unpack(packed: bytes) -> list[np.ndarray]:
 
 
 def new_array_folder(spark: SparkSession, label: str) -> str:
-    """The URI of an unused folder for `write_arrays`, inside the cluster's shared folder."""
-    return full_uri(spark, new_shared_folder(spark, label))
+    """The URI of a new shared folder for `write_arrays`, which goes when the application ends."""
+    return full_uri(spark, new_work_folder(spark, label))
 
 
 def write_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:

@@ -155,7 +155,7 @@ def _words(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(joined) + 1, bool)
     is_cut[spaces[after_letter | ((last > 0x20) & (last < 0x80))] - 3] = is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, joined)))
     return words, np.searchsorted(cuts, text_starts)
 
 
