@@ -1,11 +1,15 @@
 """Scoring sessions for being automated, from their behaviour alone.
 
-People wander between the sections of the site and pause for very different lengths of time. A
-crawler keeps to one section and one beat, however slow that is and whatever browser it claims to
-be. So ordinary habits are learned from all sessions, and each session is scored by how far its own
-habits diverge from them.
+People follow the site's links between sections, and pause for very different lengths of time.
+A plain crawler keeps to one section and one beat, however slow that is and whatever browser it
+claims to be. A disguised one mixes sections and varies its pauses, but it jumps between pages in no
+order and stays near one pace. So ordinary habits are learned from all sessions, and each session is
+scored by how far its own habits diverge from them, and by the odds that it is such a disguise.
 """
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +26,18 @@ PAUSE_CLASSES = MAX_PAUSE.bit_length() + 1
 PRIOR_REQUESTS = 10
 # No habit is taken to be rarer than this.
 MIN_SHARE = 0.001
+# The odds of a disguised crawler before any evidence, and how many times steadier its pace is.
+DISGUISE_ODDS, STEADINESS = 0.02, 2
 AUTOMATED_FROM = 0.6
 
 
 def score_automated_sessions(requests: DataFrame) -> DataFrame:
-    """Every session with its two divergences and a `score` from 0 (ordinary) to 1 (automated)."""
-    section = F.split_part("page", F.lit("/"), F.lit(2))
+    """Every session with its three signs and a `score` from 0 (ordinary) to 1 (automated)."""
     views = page_views(requests).withColumns(
         {
-            "section": F.array_position(F.lit(list(SECTIONS)), section),
+            "section": _section("page"),
+            "next_section": _section("next_page"),
+            "pace": F.log1p("pause"),
             "rhythm": F.ceil(F.log2(F.col("pause") + 0.75)),
         }
     )
@@ -41,6 +48,13 @@ def score_automated_sessions(requests: DataFrame) -> DataFrame:
         for habit, names in columns.items()
         for number, name in enumerate(names)
     }
+    pace = F.col("pace")
+    counts |= {
+        "aimlessness": (F.sum, _aimlessness(views, classes["section"])),
+        "pauses": (F.sum, pace.isNotNull().cast("int")),
+        "pace": (F.sum, pace),
+        "squared_pace": (F.sum, pace * pace),
+    }
     sessions = materialize(sessionize(views, "ip", MAX_PAUSE, requests=(F.sum, "copies"), **counts))
 
     # Each session has one vote, so that a few very busy ones can't define what is ordinary.
@@ -55,14 +69,41 @@ def score_automated_sessions(requests: DataFrame) -> DataFrame:
         f"{habit}_divergence": _divergence({name: ordinary[name] for name in names})
         for habit, names in columns.items()
     }
+    unexplained = F.exp(-sum(map(F.col, divergences))) * (1 - F.col("disguise"))
     return (
-        sessions.withColumns(divergences)
+        sessions.withColumns({**divergences, "disguise": _disguise(sessions)})
         .drop(*counts)
-        .withColumn("score", 1 - F.exp(-sum(map(F.col, divergences))))
+        .withColumn("score", 1 - unexplained)
         .withColumn("automated", F.col("score") >= AUTOMATED_FROM)
     )
 
 
+def _section(page: str) -> Column:
+    return F.array_position(F.lit(list(SECTIONS)), F.split_part(page, F.lit("/"), F.lit(2)))
+
+
+def _aimlessness(views: DataFrame, sections: int) -> Column:
+    """The log odds that a view's next section was drawn blindly rather than reached as usual."""
+    moves = np.zeros((sections, sections))
+    counts = views.groupBy("section", "next_section").count().dropna()
+    for source, target, count in counts.collect():
+        moves[source, target] = count
+    blind = (moves.sum(axis=0) + 1) / (moves.sum() + sections)
+    usual = (moves + PRIOR_REQUESTS * blind) / (moves.sum(axis=1, keepdims=True) + PRIOR_REQUESTS)
+    move = F.col("section") * sections + F.col("next_section")
+    return F.get(F.lit(np.log(blind / usual).ravel().tolist()), move.cast("int"))
+
+
+def _disguise(sessions: DataFrame) -> Column:
+    """The probability of a disguised crawler, from a session's moves and the spread of its pace."""
+    freedom = F.greatest(F.col("pauses") - 1, F.lit(0))
+    spread = F.col("squared_pace") - F.try_divide(F.col("pace") ** 2, "pauses")
+    variance = sessions.agg(F.avg(F.try_divide(spread, freedom))).first()[0] or 1.0
+    steady = freedom * math.log(STEADINESS) - (STEADINESS**2 - 1) * spread / (2 * variance)
+    evidence = F.coalesce(F.col("aimlessness") + steady, F.lit(0.0))
+    return (1 + F.tanh((math.log(DISGUISE_ODDS) + evidence) / 2)) / 2
+
+
 def _divergence(ordinary: dict[str, float]) -> Column:
     """The Kullback-Leibler divergence of a session's smoothed counts from their ordinary shares."""
     observed = " + ".join(ordinary)

@@ -11,6 +11,7 @@ from statistics import median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lotlake.definitions import definition
 from lotlake.feeds.ads import clean_ad_events
@@ -220,6 +221,17 @@ def test_fast_and_slow_crawlers_stand_out_whatever_they_claim_to_be(spark, sampl
     assert len(flagged) < 0.01 * len(scored)
 
 
+def test_crawlers_with_uneven_pauses_and_mixed_sections_are_found(spark, large_zone):
+    """Some crawlers of the outlet's site name themselves, which the score doesn't look at."""
+    requests = clean_web_logs(read_raw(spark, large_zone, "outlet_logs"))
+    names_itself = F.bool_and(F.col("user_agent").rlike("(?i)bot")).alias("named")
+    addresses = requests.groupBy("ip").agg(names_itself)
+    scored = automation.score_automated_sessions(requests).where("requests >= 10")
+    shares = scored.join(addresses, "ip").groupBy("named").agg(F.expr("avg(int(automated))"))
+    flagged = dict(shares.collect())
+    assert flagged[True] > 0.8 and flagged[False] < 0.2
+
+
 def test_every_session_gets_a_score(spark, odd_zone):
     scored = traffic.score_automated_sessions(spark, odd_zone).collect()
     expected = sql_rows(odd_zone, definition("visitor_sessions"))
