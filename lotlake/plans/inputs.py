@@ -9,7 +9,7 @@ from lotlake.feeds.posts import clean_social_posts
 from lotlake.feeds.transactions import clean_transactions
 from lotlake.feeds.web_logs import clean_web_logs
 from lotlake.lake.tables import Lake
-from lotlake.plans.deliveries.transaction_table import stored_transactions
+from lotlake.plans.deliveries.transaction_table import TABLE, stored_transactions
 from lotlake.plans.deliveries.versions import current_transactions
 from lotlake.sources.raw import read_feed, read_raw
 
@@ -23,7 +23,9 @@ def ad_events(spark: SparkSession, source: Source, last_column: str | None = Non
 
 
 def transactions(spark: SparkSession, source: Source) -> DataFrame:
-    """The transactions as a full load keeps them."""
+    """The transactions as a full load keeps them, or as merged in a lake that had no such load."""
+    if isinstance(source, Lake) and source.exists(TABLE) and not source.exists("car_transactions"):
+        return stored_transactions(source)
     return _table(spark, source, "car_transactions", clean_transactions)
 
 

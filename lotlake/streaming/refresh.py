@@ -80,7 +80,7 @@ def _refresh(lake: Lake, landing: str, feed: _Feed) -> tuple:
     sources = [feed.table, *feed.lookups]
     state = ".".join(f"{table}-{lake.version(table)}" for table in sources)
     if not lake.has_batch(feed.dashboard, state):
-        lake.replace(feed.report(*map(lake.read, sources)), feed.dashboard, batch=state)
+        lake.rewrite(feed.report(*map(lake.read, sources)), feed.dashboard, state)
     figures = lake.read(feed.dashboard).agg(F.count("*"), total(feed.figure).cast("double"))
     return dataset, sum(new_rows), lake.read(feed.table).count(), *figures.first()
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from lotlake.definitions import definition
 from lotlake.feeds import web_logs
 from lotlake.lake.compaction import compact
+from lotlake.plans.sales.queries import sales_trend
 from lotlake.session import small_table
 from lotlake.streaming.appends import append_ad_events, append_social_posts, append_web_logs
 from lotlake.streaming.dashboards import (
@@ -217,6 +218,7 @@ def test_the_scheduled_run_keeps_tables_and_dashboards_current(spark, lake, tmp_
     with stopped_at(containing="ad_events ADD"), pytest.raises(StreamingQueryException):
         figures()
     assert figures() == [(0, 1, 1, 1), (0, 1, 1, 1200), (0, 2, 1, 2), (0, 2, 1, 2)]
+    assert sales_trend(spark, lake).collect() == lake.sql("SELECT * FROM sales_trend").collect()
     versions = list(map(lake.version, lake.tables()))
     figures()
     assert list(map(lake.version, lake.tables())) == versions
