@@ -14,6 +14,7 @@ from lotlake.session import materialize
 Measure = tuple[Callable[[Column | str], Column], Column | str]
 
 _SALTS_PER_PARTITION = 4
+_LOOKUP_SALTS = 64
 
 
 def partial_aggregates(measures: Mapping[str, Measure]) -> list[Column]:
@@ -113,6 +114,15 @@ def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS_PER_PARTITION * partitions))
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Left-join one row per key, of which every salt gets a copy. For few keys that may be hot."""
+    salts = F.explode(F.sequence(F.lit(0), F.lit(_LOOKUP_SALTS - 1)))
+    in_cells = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_LOOKUP_SALTS)))
+    return in_cells.join(lookup.withColumn("_salt", salts), [*keys, "_salt"], "left").drop("_salt")
+
+
 def with_group_totals(
     rows: DataFrame, group_by: Sequence[str], spread_by: Sequence[str], **measures: Measure
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.functions.times import day_of
+from lotlake.operators.groups import join_lookup
 from lotlake.operators.parsing import dated
 from lotlake.session import materialize, materialize_for_join
 
@@ -60,7 +61,7 @@ def _with_factor(cells: DataFrame, column: str) -> DataFrame:
     factor = (F.sum("clicks") + PRIOR_CLICKS) / (expected + PRIOR_CLICKS)
     factors = materialize_for_join(cells.where("past").groupBy(column).agg(factor.alias("factor")))
     return (
-        cells.join(factors, column, "left")
+        join_lookup(cells, factors, [column], spread_by=FACTORS)
         .withColumn("rate", F.col("rate") * F.coalesce("factor", F.lit(1)))
         .drop("factor")
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotlake.operators.groups import join_lookup
 from lotlake.operators.medians import median_of_counts, upper_median_by
 from lotlake.session import materialize, materialize_for_join
 
@@ -52,7 +53,7 @@ def impute_missing_amounts(transactions: DataFrame) -> DataFrame:
         "overall": medians.where("overall").select("amount").scalar(),
     }
     sources = (F.when(choice.isNotNull(), source) for source, choice in choices.items())
-    return sales.join(by_model, MODEL, "left").select(
+    return join_lookup(sales, by_model, MODEL, spread_by=["transaction_id"]).select(
         "transaction_id",
         F.coalesce(*choices.values()).alias("amount"),
         F.coalesce(*sources, F.lit("none")).alias("amount_source"),

@@ -10,13 +10,15 @@ import math
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.plans.sales.prices import priced
 from lotlake.session import materialize
 
 CATEGORIES = ["make", "model", "market", "age_class"]
+# Names are hashed into so many buckets, which bounds the model however many spellings there are.
+NAME_BUCKETS = 2**18
 # Beyond this age in years, cars are taken to lose no more value.
 OLDEST = 30
 # Prices that the first fit misses by more than this factor are taken for typing errors.
@@ -45,10 +47,7 @@ def with_price_features(transactions: DataFrame) -> DataFrame:
     names = {"make": "car_name", "model": "car_model", "market": "country"}
     return transactions.withColumns(
         {
-            **{
-                feature: F.concat_ws("=", F.lit(feature), F.lower(F.btrim(column, F.lit(" \t"))))
-                for feature, column in names.items()
-            },
+            **{feature: _bucket(column) for feature, column in names.items()},
             "age": bounded_age,
             "age_class": F.when(age.isNull(), "unknown").otherwise(bounded_age.cast("string")),
         }
@@ -87,3 +86,8 @@ def fit_price_model(sales: DataFrame) -> PipelineModel | None:
     if not plausible.isEmpty():
         model = regression.fit(plausible)
     return PipelineModel([encoder, model])
+
+
+def _bucket(column: str) -> Column:
+    name = F.lower(F.btrim(column, F.lit(" \t")))
+    return F.pmod(F.xxhash64(name), F.lit(NAME_BUCKETS)).cast("string")

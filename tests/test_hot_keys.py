@@ -13,6 +13,7 @@ from lotlake.session import with_settings
 OPERATORS = {
     "duplicate flag": lambda rows: groups.with_duplicate_flag(rows, ["ip"], [F.col("endpoint")]),
     "group totals": lambda rows: groups.with_group_totals(rows, ["ip"], ["id"], all=(F.sum, "id")),
+    "lookup": lambda rows: groups.join_lookup(rows, rows.groupBy("ip").count(), ["ip"], ["id"]),
     "rank in one tie": lambda rows: ordering.with_rank(rows, "ip", ["id"], "rank"),
     "rows before": lambda rows: ordering.with_rows_before(rows, ["ip"], ["id"], F.lit(1)),
     "next page": page_views,

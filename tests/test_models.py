@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 from random import Random
 from statistics import median
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -206,6 +207,12 @@ def test_fewer_kinds_of_visitors_than_segments(spark, sizes, expected):
     assert [row.segment for row in visitors.orderBy("ip").collect()] == expected
 
 
+def test_segments_that_can_not_be_filled_are_an_error(spark, odd_zone, monkeypatch):
+    monkeypatch.setattr(segments.KMeans, "fit", lambda *_: Mock(summary=Mock(clusterSizes=[1, 0])))
+    with pytest.raises(RuntimeError, match="empty"):
+        traffic.segment_visitors(spark, odd_zone)
+
+
 def test_fast_and_slow_crawlers_stand_out_whatever_they_claim_to_be(spark, sample_zone):
     start = datetime(2024, 11, 5)
     browser = "Mozilla/5.0 (X11; Linux) Firefox/130.0"

@@ -173,6 +173,13 @@ def test_network_against_a_direct_solution(spark, edges_per_shard):
     assert_same_rows(network.distances().collect(), enumerate([*range(8), *[8] * 15, None]))
 
 
+def test_a_network_that_never_settles_is_an_error(spark):
+    nodes = small_table(spark, [(0, 1.0), (1, 1.0)], "node int, supply double")
+    loop = small_table(spark, [(0, 1, 1.0), (1, 0, 1.0)], "source int, target int, weight double")
+    with pytest.raises(RuntimeError, match="settled"):
+        Network(nodes, loop).equilibrium(max_cycles=1)
+
+
 def test_merge_schemas_pads_with_nulls(spark):
     batches = small_table(spark, [(1, "a")], "id int, old string"), spark.sql(
         "SELECT 'b' new, 2 id"
