@@ -146,7 +146,7 @@ class Page:
         branch = Branch(".".join([tag, *words]), parent)
         signs = _FURNITURE_WORDS.intersection(words) | _FURNITURE_TAGS.intersection([tag])
         branch.is_furniture = bool(signs - {"header"} if parent.in_article else signs)
-        branch.in_article |= tag == "article"
+        branch.in_article |= tag in ("article", "main")
         self.branches.append(branch)
         return branch
 

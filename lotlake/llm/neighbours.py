@@ -48,7 +48,9 @@ def build_index(vectors: DataFrame, parts: int | None = None, sample_rows: int =
     lengths = vectors.where(_is_usable()).groupBy(F.size("embedding").alias("length")).count()
     dimensions, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = _usable(vectors, dimensions)
-    sample = _unit_vectors(_sample(usable, sample_rows)["embedding"], dimensions)
+    # Thinning the rows first keeps every task from offering a whole sample of its own.
+    thinned = usable.where(F.xxhash64("vec_id") % max(rows // (2 * sample_rows), 1) == 0)
+    sample = _unit_vectors(_sample(thinned, sample_rows)["embedding"], dimensions)
     parts = min(parts or round(math.sqrt(rows) / 2), len(sample) // _SAMPLE_ROWS_PER_PART)
     router = learn_router(sample, max(parts, 1))
     return Index(materialize_for_join(usable.withColumn("part", _routes(router, 1)[0])), router)

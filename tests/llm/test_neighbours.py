@@ -48,6 +48,16 @@ def test_clustered_vectors_need_few_probes(spark):
     assert len(recalls) == 32 and recalls[3] > 0.96 and recalls[-1] == 1
 
 
+def test_a_small_sample_indexes_every_row_and_recall_holds_for_all_queries(spark):
+    rows = list(enumerate(np.random.default_rng(7).normal(size=(3000, 16)).tolist()))
+    vectors = table(spark, rows)
+    index = build_index(vectors, sample_rows=640)
+    found = nearest_neighbours(index, vectors.where("vec_id % 2 = 0")).collect()
+    exact = {(query, other) for query, _, other, _ in brute_force(rows, 2)}
+    assert (index.router.parts, index.vectors.count()) == (20, 3000)
+    assert len(exact & {(row.query_id, row.vec_id) for row in found}) > 0.93 * len(exact)
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_all_probes_equal_brute_force_with_a_hot_vector_and_odd_rows(spark):
     found = clustered(300).tolist()
