@@ -21,6 +21,14 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 32) * shards >> 32).view(np.int64)
 
 
+def coded(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Each row's number among the distinct rows, followed by the columns of those."""
+    distinct, codes = np.unique(row_hashes(columns, len(columns[0])), return_inverse=True)
+    examples = np.zeros(len(distinct), np.int64)
+    examples[codes] = np.arange(len(codes))
+    return [narrowed(codes), *(column[examples] for column in columns)]
+
+
 def write_shard(
     folder: str,
     shard: int,
@@ -32,14 +40,12 @@ def write_shard(
     """Store a shard's sorted, distinct hashes, each with its value in every column."""
     buckets = len(hashes) // _ENTRIES_PER_BUCKET + 1
     sizes = np.bincount(_bucket_of(hashes, shards, buckets) + 1, minlength=buckets + 1)
-    distinct, codes = np.unique(row_hashes(columns, len(hashes)), return_inverse=True)
-    examples = np.zeros(len(distinct), np.int64)
-    examples[codes] = np.arange(len(hashes))
+    codes, *distinct = coded(columns)
     arrays = {
         "buckets": narrowed(np.cumsum(sizes)),
         "hashes": hashes if whole_hashes else hashes.astype(np.uint32),
-        "codes": narrowed(codes),
-        "rows": narrowed(np.column_stack([column[examples] for column in columns]).ravel()),
+        "codes": codes,
+        "rows": narrowed(np.column_stack(distinct).ravel()),
         "width": np.array([len(columns)]),
     }
     write_arrays(f"{folder}/{shard}", arrays)

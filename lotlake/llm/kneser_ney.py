@@ -20,14 +20,7 @@ from lotlake.llm.batches import portions
 from lotlake.llm.columns import whole_text, with_fields
 from lotlake.llm.hash_arrays import HashArray
 from lotlake.llm.hashing import extended
-from lotlake.llm.ngram_counts import (
-    PORTION_BYTES,
-    VOCABULARY,
-    count_ngrams,
-    look_up_tokens,
-    padded,
-    token_hashes,
-)
+from lotlake.llm.ngram_counts import VOCABULARY, count_ngrams, look_up_tokens, padded, token_hashes
 
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
@@ -35,6 +28,7 @@ BASE_SMOOTHING = 0.1
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # N-grams are tallied by their counts 0 to 4, and those above together.
 _CLASSES = 6
+_PORTION_BYTES = 6 << 20
 _SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
 
@@ -105,7 +99,7 @@ def with_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
         names = [VOCABULARY, *range(1, len(model.discounts) + 1)]
         tables = [HashArray(f"{model.folder}/{name}", model.shards) for name in names]
         named = (pa.record_batch({"text": texts}) for texts in batches)
-        for batch in portions(named, "text", PORTION_BYTES):
+        for batch in portions(named, "text", _PORTION_BYTES):
             yield _scores(model, tables, batch).to_struct_array()
 
     return with_fields(docs, scores("text"))

@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame
 
 from lotlake.llm.arrays import narrowed, pack, unpack
 from lotlake.llm.batches import portions, run_starts, spans, utf8
-from lotlake.llm.hash_arrays import HashArray, shard_of, write_shard
+from lotlake.llm.hash_arrays import HashArray, coded, shard_of, write_shard
 from lotlake.llm.hashing import row_hashes, word_hashes
 
-PORTION_BYTES = 6 << 20
 VOCABULARY = "words"
 # The hash of the token that ends a text, and the id that pads its start. Unknown words have id 0.
 _END_HASH, _START_ID = 0, 1
 _BLOCKS = "shard long, block binary"
+_PORTION_BYTES = 12 << 20
 
 
 def count_ngrams(texts: DataFrame, order: int, folder: str, shards: int) -> None:
@@ -80,6 +80,7 @@ class _Totals:
         blocks = [unpack(block.as_py()) for block in table["block"]]
         for block in blocks:
             block[0] = narrowed(np.cumsum(block[0], dtype=np.uint64))
+            block[length:] = [distinct[block[length]] for distinct in block[length + 1 :]]
         columns = list(map(np.concatenate, zip(*blocks)))
         return cls(columns[:length], columns[length:])
 
@@ -89,13 +90,14 @@ class _Totals:
         limits = np.searchsorted(shard_of(self.hashes, shards), np.arange(shards + 1))
         for start, stop in pairwise(limits):
             rows = start + np.argsort(self.ids[0][start:stop])
-            first, *others = (column[rows] for column in self.ids + self.counts)
-            blocks.append(pack([np.diff(first, prepend=first.dtype.type(0)), *others]))
+            first, *others = (column[rows] for column in self.ids)
+            counts = coded([column[rows] for column in self.counts])
+            blocks.append(pack([np.diff(first, prepend=first.dtype.type(0)), *others, *counts]))
         return pa.table({"shard": np.arange(shards), "block": blocks})
 
 
 def _count_words(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches, "text", 2 * PORTION_BYTES):
+    for batch in portions(batches, "text", _PORTION_BYTES):
         words, counts = np.unique(token_hashes(batch)[0], return_counts=True)
         yield from _Totals([words], [narrowed(counts)]).blocks(shards).to_batches()
 
@@ -113,7 +115,7 @@ def _count_longest(
     order: int, folder: str, shards: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     vocabulary = HashArray(f"{folder}/{VOCABULARY}", shards)
-    for batch in portions(batches, "text", PORTION_BYTES):
+    for batch in portions(batches, "text", _PORTION_BYTES):
         hashes, sizes = token_hashes(batch)
         stream, places = padded(look_up_tokens(vocabulary, hashes)[1], sizes, order)
         ids = [stream[places - back] for back in reversed(range(order))]
