@@ -56,7 +56,7 @@ class CatalogTarget:
         """Spark's own catalog can't replace a table in one step, so the files are written first.
 
         The old files stay where they are. A managed table would take them along when it is dropped,
-        so it is pointed at an unused folder before.
+        so it is pointed at an unused folder before, or refused if it has partitions.
         """
         spark, name = self.spark, self.name(table)
         root = spark.catalog.getDatabase(self.namespace).locationUri
@@ -65,7 +65,10 @@ class CatalogTarget:
         if spark.read.load(folder, self.table_format, rows.schema).isEmpty():
             return False
         if spark.catalog.tableExists(name):
-            if self._details(table).get("Type") == "MANAGED":
+            details = self._details(table)
+            if details.get("Type") == "MANAGED":
+                if "# Partition Information" in details:
+                    raise ValueError(f"replacing {name} would delete its files; drop it first")
                 spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(f'{folder}-unused')}")
             spark.sql(f"DROP TABLE {name}")
         spark.catalog.createTable(name, folder, self.table_format, rows.schema.toNullable())

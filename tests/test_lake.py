@@ -303,5 +303,8 @@ def test_tables_are_replaced_in_a_named_catalog_and_format(spark):
         assert target.replace_unless_empty(days(spark, (1, "a")), "t")
         assert target.inventory().collect() == [("t", "orc", 1, "day,value")]
     assert spark.read.parquet(*old_files).count() == 5
+    days(spark, (1, "a")).write.saveAsTable(target.name("parts"), partitionBy="day")
+    with pytest.raises(ValueError, match="would delete"):
+        target.replace_unless_empty(days(spark, (2, "b")), "parts")
     with pytest.raises(ValueError, match="no_such_catalog"):
         CatalogTarget(spark, "no_such_catalog", "published", "orc")
