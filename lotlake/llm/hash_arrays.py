@@ -1,8 +1,8 @@
 """Read-only tables from 64-bit hashes to rows of counts, as sorted arrays in mapped files.
 
-The upper half of a hash picks the shard and, within it, a bucket of about four entries, so a lookup
+The upper half of a hash picks the shard and, within it, a bucket of about 8 entries, so a lookup
 touches a few neighbouring bytes instead of searching the array. Entries therefore need to keep only
-the lower half, at the risk of one false hit in a billion lookups. Equal rows are stored once.
+the lower half, at the risk of two false hits in a billion lookups. Equal rows are stored once.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from lotlake.llm.arrays import map_arrays, narrowed, write_arrays
 from lotlake.llm.batches import runs
 from lotlake.llm.hashing import row_hashes
 
-_ENTRIES_PER_BUCKET = 4
+_ENTRIES_PER_BUCKET = 8
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:

@@ -35,11 +35,11 @@ def count_ngrams(texts: DataFrame, order: int, folder: str, shards: int) -> None
         return blocks.groupBy("shard").applyInArrow(lambda table: total(table), _BLOCKS)
 
     words = texts.mapInArrow(partial(_count_words, shards), _BLOCKS)
-    stored(words, partial(_store_words, folder, shards)).count()
+    _run_and_release(stored(words, partial(_store_words, folder, shards)))
     blocks = texts.mapInArrow(partial(_count_longest, order, folder, shards), _BLOCKS)
     for length in range(order, 0, -1):
         blocks = stored(blocks, partial(_store_ngrams, length, folder, shards))
-    blocks.count()
+    _run_and_release(blocks)
 
 
 def token_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +62,16 @@ def padded(ids: np.ndarray, sizes: np.ndarray, order: int) -> tuple[np.ndarray,
     return stream, places
 
 
+def _run_and_release(job: DataFrame) -> None:
+    """Run a job for the files that it stores, then free its shuffles, which are as large as those.
+
+    Spark would keep them until it next collects garbage, and offers this only for an RDD.
+    """
+    rows = job.rdd
+    rows.count()
+    rows.cleanShuffleDependencies(blocking=True)
+
+
 class _Totals:
     """The distinct rows of some columns of `ids`, in the order of their `hashes`, with sums."""
 
