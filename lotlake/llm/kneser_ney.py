@@ -21,6 +21,7 @@ from lotlake.llm.columns import whole_text, with_fields
 from lotlake.llm.hash_arrays import HashArray
 from lotlake.llm.hashing import extended
 from lotlake.llm.ngram_counts import VOCABULARY, count_ngrams, look_up_tokens, padded, token_hashes
+from lotlake.sources.folders import exists, full_uri
 
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
@@ -49,18 +50,22 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 3, text_bytes_per_shard: int = 8 << 20
+    docs: DataFrame, order: int = 3, text_bytes_per_shard: int = 8 << 20, folder: str | None = None
 ) -> LanguageModel:
     """Count all n-grams of up to `order` tokens in every `text`.
 
     A null or empty text is just its end. Every row counts, repeated ones too. The model of an
-    empty table knows only the unknown word, to which it gives a probability of 1.
+    empty table knows only the unknown word, to which it gives a probability of 1. The tables last
+    until the application ends, unless they are given a new `folder` that all executors share.
     """
     if order < 1:
         raise ValueError("order has to be at least 1")
     spark, texts = docs.sparkSession, docs.select("text")
+    if folder and exists(spark, folder):
+        raise FileExistsError(folder)
+    folder = full_uri(spark, folder) if folder else new_array_folder(spark, "model")
     size = texts.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 0
-    folder, shards = new_array_folder(spark, "model"), math.ceil(size / text_bytes_per_shard)
+    shards = math.ceil(size / text_bytes_per_shard)
     count_ngrams(texts, order, folder, shards)
 
     orders = [str(length) for length in range(1, order + 1)]

@@ -88,6 +88,15 @@ def test_tiny_training_sets_leave_shards_empty(spark, training):
     assert with_perplexity(documents(spark, []), model).isEmpty()
 
 
+def test_a_model_can_be_kept_in_a_new_folder(spark, tmp_path):
+    docs, folder = documents(spark, [(1, "a b a")]), tmp_path / "a model"
+    model = train_language_model(docs, order=2, folder=str(folder))
+    assert sorted(table.name for table in folder.iterdir()) == ["1", "2", "words"]
+    assert with_perplexity(docs, model).first().n_known == 4
+    with pytest.raises(FileExistsError):
+        train_language_model(docs, folder=str(folder))
+
+
 def test_the_sample_is_scored_better_than_by_unigrams(spark, sample_zone):
     rows = corpora.stored_rows(sample_zone, "documents", "doc_id", "text")
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 10 == 0}
