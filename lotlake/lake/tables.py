@@ -17,7 +17,7 @@ from lotlake.functions.quoting import identifier, literal
 from lotlake.lake.catalog import NEXT, PREVIOUS, Entry
 from lotlake.lake.changes import Change, ChangeNotes
 from lotlake.lake.partitions import name_of, values_of
-from lotlake.session import limit_listing_tasks, new_shared_folder
+from lotlake.session import new_shared_folder, tune_for_small_partitions
 from lotlake.sources import folders
 
 # The innermost partition column of tables that grow by `append`: the batch that brought a row.
@@ -42,7 +42,7 @@ class Lake:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
         placement = f"LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {placement}")
-        limit_listing_tasks(spark)
+        tune_for_small_partitions(spark)
         self.spark = spark
         self.database = database
         self.location = spark.catalog.getDatabase(database).locationUri

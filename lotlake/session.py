@@ -17,6 +17,7 @@ from lotlake.sources.folders import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SMALLEST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 JOBS_AT_ONCE = 8
 
 DEFAULT_SETTINGS = {
@@ -56,13 +57,16 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return sibling
 
 
-def limit_listing_tasks(spark: SparkSession) -> None:
-    """List folders with one task per core, unless the session says otherwise.
+def tune_for_small_partitions(spark: SparkSession) -> None:
+    """List and write many small partitions with one task per core, unless the session objects.
 
-    Spark would start a task for every folder, which for daily partitions outweighs reading them.
+    Spark would start a task to list each folder. And as it sizes tasks by bytes alone, it would let
+    a single one write all files of a small batch that touches hundreds of days.
     """
-    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
-        spark.conf.set(LISTING_TASKS_SETTING, str(spark.sparkContext.defaultParallelism))
+    cores = spark.sparkContext.defaultParallelism
+    for key, value in {LISTING_TASKS_SETTING: str(cores), SMALLEST_TASK_SETTING: "16k"}.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -308,3 +308,11 @@ def test_tables_are_replaced_in_a_named_catalog_and_format(spark):
         target.replace_unless_empty(days(spark, (2, "b")), "parts")
     with pytest.raises(ValueError, match="no_such_catalog"):
         CatalogTarget(spark, "no_such_catalog", "published", "orc")
+
+
+def test_several_tasks_share_the_files_of_a_small_batch(spark, lake):
+    rows = spark.range(20_000).selectExpr("xxhash64(id) AS value", "id % 12 AS day")
+    lake.replace(rows, "spread", "day")
+    files = lake.read("spread").inputFiles()
+    tasks = {file.rpartition("/part-")[2][:5] for file in files}
+    assert len(files) == 12 and len(tasks) > 1
