@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotlake.operators.groups import join_large_lookup, salted_join, salts_in_use
 from lotlake.session import materialize_for_join
 
 
@@ -11,7 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass every node moves into the node that comes first among itself and its neighbours,
     in a freshly hashed order. The graph shrinks by a constant factor on average, so even a chain
-    takes only logarithmically many passes, and no neighbourhood is ever gathered in one place.
+    takes only logarithmically many passes. Every join is salted, so neither the links of a hub nor
+    the nodes of a large component are ever gathered in one place.
     """
     links = materialize_for_join(links.select("source", "target"))
     passes = [_leaders(links, seed=0)]
@@ -19,34 +21,39 @@ def connected_components(links: DataFrame) -> DataFrame:
         passes.append(_leaders(links, seed=len(passes)))
 
     # Going backwards keeps each join as small as the graph was at that pass.
-    components = passes.pop()
+    components = passes.pop().drop("salts")
     for leaders in reversed(passes):
-        later_moves = components.toDF("component", "later")
-        components = leaders.join(later_moves, "component", "left").select(
-            "node", F.coalesce("later", "component").alias("component")
-        )
+        later_moves = materialize_for_join(components.toDF("component", "later"))
+        moves = join_large_lookup(leaders.drop("salts"), later_moves, "component", "node", "left")
+        components = moves.select("node", F.coalesce("later", "component").alias("component"))
     return materialize_for_join(components)
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For every linked node, the node into which it moves."""
+    """For every linked node, the node into which it moves, and the `salts` of its links."""
     source, target = F.col("source"), F.col("target")
     rank_of_source, rank_of_target = (F.xxhash64(F.lit(seed), end) for end in (source, target))
     offers = links.select(
         F.explode(F.array(source, target)).alias("node"),
         F.when(rank_of_source < rank_of_target, source).otherwise(target).alias("leader"),
         F.least(rank_of_source, rank_of_target).alias("rank"),
+        _link_hash(),
     )
     best_offer = F.min_by("leader", "rank").alias("component")
-    return materialize_for_join(offers.groupBy("node").agg(best_offer))
+    return materialize_for_join(offers.groupBy("node").agg(best_offer, salts_in_use("link")))
 
 
 def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links between leaders that remain."""
+    moved = links.select("*", _link_hash())
+    for end, leader in (("source", "one"), ("target", "other")):
+        moved = salted_join(moved, leaders.toDF(end, leader, "salts"), end, "link")
     return materialize_for_join(
-        links.join(leaders.toDF("source", "one"), "source")
-        .join(leaders.toDF("target", "other"), "target")
-        .where("one != other")
+        moved.where("one != other")
         .select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
         .distinct()
     )
+
+
+def _link_hash() -> Column:
+    return F.xxhash64("source", "target").alias("link")

@@ -123,6 +123,33 @@ def join_lookup(
     return in_cells.join(lookup.withColumn("_salt", salts), [*keys, "_salt"], "left").drop("_salt")
 
 
+def salts_in_use(spread_by: str) -> Column:
+    """The aggregate `salts`: a bit set of the cells that `salted_join` deals a group into."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _lookup_salt(spread_by))
+    return F.bit_or(bit).alias("salts")
+
+
+def salted_join(
+    rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows with one row per group, which has `salts_in_use` and is copied to just those cells.
+
+    A hot group is thus shared by 64 tasks, and adaptive execution splits those further.
+    """
+    salts = F.filter(F.lit(list(range(_LOOKUP_SALTS))), lambda bit: F.bit_get("salts", bit) == 1)
+    cells = groups.withColumn("_salt", F.explode(salts)).drop("salts")
+    in_cells = rows.withColumn("_salt", _lookup_salt(spread_by))
+    return in_cells.join(cells, [key, "_salt"], how).drop("_salt")
+
+
+def join_large_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like `salted_join`, for any lookup of one row per key. A first pass finds the salts in use."""
+    groups = rows.groupBy(key).agg(salts_in_use(spread_by)).join(lookup, key)
+    return salted_join(rows, groups, key, spread_by, how)
+
+
 def with_group_totals(
     rows: DataFrame, group_by: Sequence[str], spread_by: Sequence[str], **measures: Measure
 ) -> DataFrame:
@@ -140,3 +167,7 @@ def with_group_totals(
         .withColumns({name: merge(name).over(whole_group) for name, (merge, _) in measures.items()})
     )
     return in_cells.join(totals, "_cell").drop("_cell")
+
+
+def _lookup_salt(spread_by: str) -> Column:
+    return F.pmod(F.xxhash64(spread_by), F.lit(_LOOKUP_SALTS)).cast("int")

@@ -10,7 +10,13 @@ from lotlake.feeds.posts import COUNTERS
 from lotlake.functions.quoting import literal
 from lotlake.functions.text import words
 from lotlake.functions.times import day_of, month_of
-from lotlake.operators.groups import Measure, partial_aggregates, salt, top_per_group
+from lotlake.operators.groups import (
+    Measure,
+    join_large_lookup,
+    partial_aggregates,
+    salt,
+    top_per_group,
+)
 from lotlake.operators.parsing import computed_once, dated
 from lotlake.session import materialize_for_join
 
@@ -23,8 +29,8 @@ def with_scores(
     """Add each post's `score` by a lexicon of distinct words with whole-number weights.
 
     A small lexicon becomes part of the expression, so posts are scored where they are read, with
-    no shuffle. A larger one is joined with the words of the distinct texts, and the copies of a
-    text are salted by their other columns, so that spam is shared out between tasks.
+    no shuffle. A larger one is joined with the words of the distinct texts. Words and the
+    copies of a text are salted, so that common words and spam are shared out between tasks.
     """
     entries = lexicon.select("word", "weight").take(max_inline_words + 1)
     if len(entries) <= max_inline_words:
@@ -35,11 +41,10 @@ def with_scores(
         )
     text = F.sha2("post_content", 256).alias("text")
     in_cells = posts.withColumn("_cell", F.struct(text, salt(posts, posts.columns).alias("salt")))
+    texts = materialize_for_join(in_cells.select("_cell", "post_content").distinct())
+    used = texts.select("_cell", F.explode(words("post_content")).alias("word"))
     scores = materialize_for_join(
-        in_cells.select("_cell", "post_content")
-        .distinct()
-        .select("_cell", F.explode(words("post_content")).alias("word"))
-        .join(lexicon, "word")
+        join_large_lookup(used, lexicon.select("word", "weight"), "word", spread_by="_cell")
         .groupBy("_cell")
         .agg(F.sum("weight").alias("score"))
     )

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotlake.operators import groups, ordering
+from lotlake.operators.components import connected_components
 from lotlake.operators.sessions import slot_spans
 from lotlake.plans.marketing.attribution import conversion_last_click
 from lotlake.plans.social.sentiment import with_scores
@@ -14,6 +15,9 @@ OPERATORS = {
     "duplicate flag": lambda rows: groups.with_duplicate_flag(rows, ["ip"], [F.col("endpoint")]),
     "group totals": lambda rows: groups.with_group_totals(rows, ["ip"], ["id"], all=(F.sum, "id")),
     "lookup": lambda rows: groups.join_lookup(rows, rows.groupBy("ip").count(), ["ip"], ["id"]),
+    "large lookup": lambda rows: groups.join_large_lookup(
+        rows, rows.groupBy("ip").count(), "ip", "id"
+    ),
     "rank in one tie": lambda rows: ordering.with_rank(rows, "ip", ["id"], "rank"),
     "rows before": lambda rows: ordering.with_rows_before(rows, ["ip"], ["id"], F.lit(1)),
     "next page": page_views,
@@ -47,3 +51,11 @@ def test_no_task_gets_a_third_of_the_key(one_key, name):
 
 def test_only_one_span_per_slot_is_left_to_be_sorted(one_key):
     assert slot_spans(one_key, "ip", 1800).count() == 2 * 48
+
+
+def test_no_task_gets_a_third_of_a_large_component(one_key):
+    star = one_key.selectExpr("-1L AS source", "id AS target")
+    components = connected_components(star)
+    sizes = [size for _, size in components.groupBy(F.input_file_name()).count().collect()]
+    assert components.select("component").distinct().count() == 1
+    assert sum(sizes) == one_key.count() + 1 and max(sizes) < sum(sizes) / 3
