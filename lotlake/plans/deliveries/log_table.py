@@ -3,14 +3,18 @@
 from collections.abc import Collection
 from datetime import date
 from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.feeds.web_logs import clean_web_logs
+from lotlake.lake.partitions import among, touched_by, values_of
 from lotlake.lake.tables import LOAD_BATCH, Lake
+from lotlake.operators.validation import compare_tables
 from lotlake.plans.traffic.volume import requests_and_visitors
-from lotlake.sources.raw import LANDED_ON, Landings, periods_among
+from lotlake.session import materialize_for_join
+from lotlake.sources.raw import LANDED_ON, Landings, Period, periods_among
 
 TABLE = "web_logs"
 PARTITION = "date"
@@ -28,13 +32,13 @@ def backfill_logs(lake: Lake, raw: DataFrame, since: date, table: str = TABLE) -
     """Add the lines of all landing days that the table lacks; returns its deliveries `since` a day.
 
     Deliveries are named after their landing days, so each line is stored once however the raw table
-    grows between runs. If a day that is stored has gained lines, they can't be told from repeats,
-    and the table is loaded anew.
+    grows between runs, also on days that are stored already. The table is loaded anew only if such
+    days have lost lines, or change after compaction has mixed their rows with others.
     """
     landings, stored = Landings(raw), periods_among(lake.batches(table))
     if len(stored) < len(lake.batches(table)):
         raise RuntimeError(f"{table!r} has rows of unknown landing days; load it in full first")
-    if all(map(landings.is_unchanged, stored)):
+    if _top_up(lake, landings, stored, table):
 
         def stretch(day: date) -> tuple:
             return day >= since, sum(period.last < day for period in stored)
@@ -78,3 +82,32 @@ def delivery_summary(lake: Lake, deliveries: Collection[str], table: str = TABLE
             F.count("*").alias("rows_after"),
         )
     )
+
+
+def _top_up(lake: Lake, landings: Landings, stored: list[Period], table: str) -> bool:
+    """Add the lines that stored periods have gained. False if that can't bring the table in line.
+
+    Checksums single out the dates that differ, and only their rows are compared, repeats included.
+    """
+    for (first, last), versions in groupby(sorted(stored), attrgetter("first", "last")):
+        earlier, now = list(versions), landings.period([first, last])
+        if now == earlier[-1]:
+            continue
+        if now.rows < earlier[-1].rows or _is_compacted(lake, table):
+            return False
+        expected = clean_web_logs(landings.rows(now).drop(LANDED_ON))
+        is_own = F.col(LOAD_BATCH).isin([period.name for period in earlier])
+        present = lake.entry(table).rows().where(is_own).select(*expected.columns)
+        differences = compare_tables(expected, present, PARTITION).where("NOT identical")
+        differs = among(PARTITION, touched_by(differences, PARTITION))
+        expected, present = materialize_for_join(expected.where(differs)), present.where(differs)
+        if not present.exceptAll(expected).isEmpty():
+            return False
+        lake.append(expected.exceptAll(present), table, now.name, PARTITION)
+    return True
+
+
+def _is_compacted(lake: Lake, table: str) -> bool:
+    """Whether some rows no longer lie in the folders of the delivery that brought them."""
+    layout = lake.layout(table)
+    return not {values_of(name)[LOAD_BATCH] for name in layout.partitions} <= set(layout.batches)

@@ -8,6 +8,7 @@ import pytest
 from lotlake.definitions import definition
 from lotlake.feeds.posts import clean_social_posts
 from lotlake.feeds.transactions import COLUMNS
+from lotlake.lake.compaction import compact
 from lotlake.lake.partitions import MONTH, with_month
 from lotlake.plans.deliveries import log_table, queries, transaction_table, versions
 from lotlake.plans.deliveries.post_table import compact_posts
@@ -107,7 +108,40 @@ def test_backfills_follow_a_raw_zone_that_grows_day_by_day(spark, lake, tmp_path
         for _ in range(2):
             (counts,) = queries.backfill_late_logs(spark, zone, lake, since).collect()
             assert counts.rows_after == len(rows)
-        assert day == MAY or files < files_of(lake, log_table.TABLE)
+        assert files < files_of(lake, log_table.TABLE)
+
+
+def test_lines_that_land_on_stored_days_are_added_to_their_own_deliveries(spark, lake):
+    def backfilled(*lines):
+        rows = [log(log_line(f"2024-02-{day} 10:00:00"), landed) for day, landed in lines]
+        late = log_table.backfill_logs(lake, raw_table(spark, "web_logs", rows), APRIL)
+        return log_table.delivery_summary(lake, late).collect()
+
+    first = [("01", MARCH), ("02", MAY)]
+    backfilled(*first)
+    files = files_of(lake, log_table.TABLE)
+    grown = [*first, ("01", MARCH), ("01", MAY), ("99", MAY)]
+    for _ in range(2):
+        assert_same_rows(
+            backfilled(*grown), [("2024-02-01", 2, 1, 3), ("2024-02-02", 0, 1, 1), (None, 0, 1, 1)]
+        )
+    assert files < files_of(lake, log_table.TABLE)
+
+
+def test_lines_that_land_on_compacted_days_are_stored_once(spark, lake):
+    rows = [log(landed_on=MARCH), log(landed_on=MAY)]
+    log_table.backfill_logs(lake, raw_table(spark, "web_logs", rows), APRIL)
+    compact(lake, log_table.TABLE, log_table.PARTITION)
+    log_table.backfill_logs(lake, raw_table(spark, "web_logs", [*rows, rows[0]]), APRIL)
+    assert lake.read(log_table.TABLE).count() == 3
+
+
+@pytest.mark.parametrize("days", [["01"], ["01", "03", "03"]])
+def test_a_raw_table_that_lost_lines_is_loaded_anew(spark, lake, days):
+    for landed in (["01", "02"], days):
+        rows = [log(log_line(f"2024-02-{day} 10:00:00")) for day in landed]
+        log_table.backfill_logs(lake, raw_table(spark, "web_logs", rows), APRIL)
+    assert sorted(row.date[-2:] for row in lake.read(log_table.TABLE).collect()) == days
 
 
 def test_history_can_be_read_as_of_any_day(spark):
