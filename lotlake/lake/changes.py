@@ -63,12 +63,14 @@ class ChangeNotes:
         note = json.dumps(change._asdict())
         folders.write_new_file(self.spark, self._file(number), note.encode())
 
+    def read(self, number: int) -> Change:
+        return Change(**json.loads(folders.read_bytes(self.spark, self._file(number))))
+
     def table_after(self, number: int) -> Change:
         """The whole table as of a note, from those since it was last replaced."""
         changes = []
         while not (changes and changes[-1].replaces):
-            note = folders.read_bytes(self.spark, self._file(number - len(changes)))
-            changes.append(Change(**json.loads(note)))
+            changes.append(self.read(number - len(changes)))
         whole = changes.pop()
         for later in reversed(changes):
             whole = whole.followed_by(later)

@@ -190,6 +190,19 @@ class Lake:
             raise UnknownTableError(f"{self.database} has stored no table {table!r}")
         return self._notes(table).table_after(version)
 
+    def changed_partitions(self, table: str, since: int) -> set[str | None] | None:
+        """The values of the first partition column under which rows changed after a version.
+
+        None stands for the whole table, if it has no partitions or was replaced in the meantime.
+        """
+        changed = set()
+        for change in map(self._notes(table).read, range(since + 1, self.version(table) + 1)):
+            if change.replaces or not change.partition_columns:
+                return None
+            column = change.partition_columns[0]
+            changed.update(change.emptied, (values_of(name)[column] for name in change.partitions))
+        return changed
+
     def unused_folders(self, table: str) -> list[str]:
         """Folders of superseded or failed writes, for a retention job. Ask between writes."""
         layout, root = self.layout(table), self.folder(table)

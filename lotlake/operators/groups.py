@@ -145,7 +145,7 @@ def salted_join(
 def join_large_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Like `salted_join`, for any lookup of one row per key. A first pass finds the salts in use."""
+    """Like `salted_join`, for any lookup of one row per key. A first pass finds the salts."""
     groups = rows.groupBy(key).agg(salts_in_use(spread_by)).join(lookup, key)
     return salted_join(rows, groups, key, spread_by, how)
 

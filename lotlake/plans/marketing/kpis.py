@@ -38,14 +38,21 @@ def with_rates(counts: DataFrame) -> DataFrame:
     )
 
 
+def event_totals(events: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+    """The number of `events` and the `counts_and_spend` of each group."""
+    measures = partial_aggregates(counts_and_spend())
+    return events.groupBy(*by).agg(F.count("*").alias("events"), *measures)
+
+
+def with_kpis(totals: DataFrame) -> DataFrame:
+    """Add the rates and the cost of a conversion to `event_totals`."""
+    cost = F.try_divide("spend", "conversions")
+    return with_rates(totals).withColumn("cost_per_conversion", cost)
+
+
 def campaign_kpis(events: DataFrame, by: Sequence[str] = ("campaignid",)) -> DataFrame:
     """Counts, spend and rates of each campaign, or of any other grouping."""
-    return (
-        events.groupBy(*by)
-        .agg(F.count("*").alias("events"), *partial_aggregates(counts_and_spend()))
-        .transform(with_rates)
-        .withColumn("cost_per_conversion", F.try_divide("spend", "conversions"))
-    )
+    return with_kpis(event_totals(events, by))
 
 
 def ad_kpis_by_segment(events: DataFrame, segments: Sequence[str] = SEGMENTS) -> DataFrame:

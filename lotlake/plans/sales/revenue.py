@@ -1,6 +1,8 @@
 """Revenue over time, place and model. Every transaction counts, unless a report says otherwise."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotlake.functions.numbers import total
@@ -18,20 +20,31 @@ def dated(transactions: DataFrame) -> DataFrame:
     return parsing.dated(transactions, "transaction_date")
 
 
-def sales_trend(transactions: DataFrame, grain: str = "month") -> DataFrame:
-    """Revenue per period of one of the `GRAINS`, and growth since the last period with sales."""
+def period_totals(
+    transactions: DataFrame, grain: str = "month", by: Sequence[Column] = ()
+) -> DataFrame:
+    """Transactions and revenue per period of one of the `GRAINS`, split further `by` columns."""
     if grain not in GRAINS:
         raise ValueError(f"the grain has to be one of {GRAINS}, not {grain!r}")
-    previous = F.lag("revenue").over(Window.orderBy(grain))
     return (
         dated(transactions)
-        .groupBy(F.trunc("transaction_date", grain).alias(grain))
+        .groupBy(F.trunc("transaction_date", grain).alias(grain), *by)
         .agg(F.count("*").alias("transactions"), total("amount").alias("revenue"))
-        .withColumn("previous_revenue", previous)
-        .withColumn("growth", F.expr("try_divide(revenue - previous_revenue, previous_revenue)"))
     )
 
 
+def with_growth(totals: DataFrame, grain: str = "month") -> DataFrame:
+    """Add to `period_totals` the revenue of the last period with sales, and the growth since."""
+    previous = F.lag("revenue").over(Window.orderBy(grain))
+    growth = F.expr("try_divide(revenue - previous_revenue, previous_revenue)")
+    return totals.withColumn("previous_revenue", previous).withColumn("growth", growth)
+
+
+def sales_trend(transactions: DataFrame, grain: str = "month") -> DataFrame:
+    """Revenue per period of one of the `GRAINS`, and growth since the last period with sales."""
+    return with_growth(period_totals(transactions, grain), grain)
+
+
 def daily_revenue_fluctuation(transactions: DataFrame, baseline_days: int = 28) -> DataFrame:
     """Each country's revenue on every day, and how unusual it is against the days before."""
     by_day = Window.partitionBy("country").orderBy("day")

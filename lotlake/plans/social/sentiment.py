@@ -66,17 +66,27 @@ def with_mean_score(counts: DataFrame) -> DataFrame:
     return counts.withColumn("mean_score", F.try_divide("total_score", "posts"))
 
 
-def sentiment_trend(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Positive and negative posts and the mean score, per day and make."""
+def daily_score_counts(
+    posts: DataFrame, lexicon: DataFrame, by: Sequence[Column] = ()
+) -> DataFrame:
+    """The `score_counts` per day and make, split further `by` columns."""
     return (
         with_scores(dated(posts), lexicon)
-        .groupBy(day_of("timestamp").alias("day"), "car_make")
+        .groupBy(day_of("timestamp").alias("day"), "car_make", *by)
         .agg(*partial_aggregates(score_counts()))
-        .transform(with_mean_score)
-        .drop("total_score")
     )
 
 
+def as_mean_scores(counts: DataFrame) -> DataFrame:
+    """Replace the total score of `score_counts` with the mean."""
+    return with_mean_score(counts).drop("total_score")
+
+
+def sentiment_trend(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Positive and negative posts and the mean score, per day and make."""
+    return as_mean_scores(daily_score_counts(posts, lexicon))
+
+
 def top_complaints_by_make(posts: DataFrame, lexicon: DataFrame, limit: int = 3) -> DataFrame:
     """The negative texts with the most engagement per make and month; copies count as one."""
     engagement = sum(F.coalesce(name, F.lit(0)) for name in COUNTERS)

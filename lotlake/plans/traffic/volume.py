@@ -1,5 +1,7 @@
 """How much traffic there is, when, from which browsers and with how many errors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +21,20 @@ def traffic_heatmap(requests: DataFrame) -> DataFrame:
     return dated(requests).groupBy(weekday, "hour").agg(*requests_and_visitors())
 
 
+def status_totals(requests: DataFrame, by: Sequence[Column] = ()) -> DataFrame:
+    """Requests per date and status category, split further `by` columns."""
+    groups = dated(requests).groupBy("date", "status_category", *by)
+    return groups.agg(F.count("*").alias("requests"))
+
+
+def with_share_of_date(totals: DataFrame) -> DataFrame:
+    """Add to `status_totals` each category's share of its date."""
+    return totals.withColumn("share", _share_of("date"))
+
+
 def traffic_trend(requests: DataFrame) -> DataFrame:
     """Requests per date and status category, with the category's share of the date."""
-    return (
-        dated(requests)
-        .groupBy("date", "status_category")
-        .agg(F.count("*").alias("requests"))
-        .withColumn("share", _share_of("date"))
-    )
+    return with_share_of_date(status_totals(requests))
 
 
 def browser_share(requests: DataFrame) -> DataFrame:

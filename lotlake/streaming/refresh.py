@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from lotlake.feeds import ads, posts, transactions
 from lotlake.functions.numbers import total
 from lotlake.lake.partitions import DAY, MONTH, among, touched_by, with_day, with_month
+from lotlake.lake.reports import StoredReport
 from lotlake.lake.tables import Lake
 from lotlake.operators.groups import dedupe_by_key
 from lotlake.operators.schemas import merge_schemas
 from lotlake.plans.deliveries import log_table, transaction_table
-from lotlake.plans.marketing.kpis import campaign_kpis
-from lotlake.plans.sales.revenue import sales_trend
-from lotlake.plans.social.sentiment import sentiment_trend
-from lotlake.plans.traffic.volume import traffic_trend
+from lotlake.plans.marketing.kpis import event_totals, with_kpis
+from lotlake.plans.sales.revenue import period_totals, with_growth
+from lotlake.plans.social.sentiment import as_mean_scores, daily_score_counts
+from lotlake.plans.traffic.volume import status_totals, with_share_of_date
 from lotlake.session import materialize, materialize_for_join, run_together, small_table
 from lotlake.sources.files import scan_csv, scan_json_multiline, scan_text
 from lotlake.sources.folders import exists
@@ -37,28 +38,25 @@ REPORT_SCHEMA = (
 
 
 class _Feed(NamedTuple):
-    """How a feed's files get into its `table`, and that into its `dashboard`.
+    """How a feed's files get into the source table of its `dashboard`.
 
-    `figure` is the dashboard's column that a run reports the sum of. `report` takes the rows of the
-    table and of any `lookups`.
+    `figure` is the dashboard's column that a run reports the sum of.
     """
 
     entry: str
-    table: str
     read: Callable[[SparkSession, list[str]], DataFrame]
     store: Callable[[Lake, DataFrame, str], None]
-    dashboard: str
-    report: Callable[..., DataFrame]
+    dashboard: StoredReport
     figure: str
-    lookups: tuple[str, ...] = ()
 
 
 def refresh_lake(lake: Lake, landing: str) -> DataFrame:
     """Load the files that no run has taken in yet; returns each feed's figures as stored.
 
     The tables end up as if everything had been loaded at once, except that later transactions
-    correct earlier ones. A dashboard is stored anew whenever it is behind its table, so a rerun
-    after a stop completes everything and doubles nothing. The lake needs the table `LEXICON`.
+    correct earlier ones. A dashboard that is behind its table catches up from the partitions that
+    changed, so a rerun after a stop completes everything and doubles nothing. The lake needs the
+    table `LEXICON`.
     """
     jobs = (partial(_refresh, lake, landing, feed) for feed in _FEEDS)
     return small_table(lake.spark, run_together(lake.spark, *jobs), REPORT_SCHEMA)
@@ -66,6 +64,7 @@ def refresh_lake(lake: Lake, landing: str) -> DataFrame:
 
 def _refresh(lake: Lake, landing: str, feed: _Feed) -> tuple:
     dataset, folder, new_rows = feed.entry.partition(".")[0], f"{landing}/{feed.entry}", []
+    table = feed.dashboard.source
 
     def take_in(files: list[str], batch: str) -> None:
         raw = materialize(feed.read(lake.spark, files))
@@ -73,16 +72,13 @@ def _refresh(lake: Lake, landing: str, feed: _Feed) -> tuple:
         new_rows.append(raw.count())
 
     if exists(lake.spark, folder):
-        follow_files(lake, feed.table, folder, take_in)
-    if not lake.exists(feed.table):
+        follow_files(lake, table, folder, take_in)
+    if not lake.exists(table):
         return dataset, 0, 0, 0, 0.0
 
-    sources = [feed.table, *feed.lookups]
-    state = ".".join(f"{table}-{lake.version(table)}" for table in sources)
-    if not lake.has_batch(feed.dashboard, state):
-        lake.rewrite(feed.report(*map(lake.read, sources)), feed.dashboard, state)
-    figures = lake.read(feed.dashboard).agg(F.count("*"), total(feed.figure).cast("double"))
-    return dataset, sum(new_rows), lake.read(feed.table).count(), *figures.first()
+    feed.dashboard.refresh(lake)
+    figures = lake.read(feed.dashboard.table).agg(F.count("*"), total(feed.figure).cast("double"))
+    return dataset, sum(new_rows), lake.read(table).count(), *figures.first()
 
 
 def _merge_ads(lake: Lake, raw: DataFrame, batch: str) -> None:
@@ -110,39 +106,55 @@ def _append_posts(lake: Lake, raw: DataFrame, batch: str) -> None:
 _FEEDS = (
     _Feed(
         entry="ad_events.csv",
-        table="ad_events",
         read=partial(scan_csv, schema=ads.SCHEMA),
         store=_merge_ads,
-        dashboard="campaign_kpis",
-        report=campaign_kpis,
+        dashboard=StoredReport(
+            "campaign_kpis",
+            source="ad_events",
+            keys=["campaignid"],
+            subtotals=lambda events, by: event_totals(events, ["campaignid", *by]),
+            finish=with_kpis,
+        ),
         figure="clicks",
     ),
     _Feed(
         entry="car_transactions.db",
-        table=transaction_table.TABLE,
         read=_read_sales,
         store=transaction_table.merge_delivery,
-        dashboard="sales_trend",
-        report=sales_trend,
+        dashboard=StoredReport(
+            "sales_trend",
+            source=transaction_table.TABLE,
+            keys=["month"],
+            subtotals=period_totals,
+            finish=with_growth,
+        ),
         figure="revenue",
     ),
     _Feed(
         entry="web_logs.txt",
-        table=log_table.TABLE,
         read=scan_text,
         store=log_table.add_log_delivery,
-        dashboard="traffic_trend",
-        report=traffic_trend,
+        dashboard=StoredReport(
+            "traffic_trend",
+            source=log_table.TABLE,
+            keys=["date", "status_category"],
+            subtotals=status_totals,
+            finish=with_share_of_date,
+        ),
         figure="requests",
     ),
     _Feed(
         entry="social_posts.json",
-        table="social_posts",
         read=lambda spark, files: scan_json_multiline(spark, files, posts.SCHEMA).rows,
         store=_append_posts,
-        dashboard="sentiment_trend",
-        report=sentiment_trend,
+        dashboard=StoredReport(
+            "sentiment_trend",
+            source="social_posts",
+            keys=["day", "car_make"],
+            subtotals=daily_score_counts,
+            finish=as_mean_scores,
+            lookups=[LEXICON],
+        ),
         figure="positive_posts",
-        lookups=(LEXICON,),
     ),
 )
