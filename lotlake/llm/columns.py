@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-_SALTS = 64
 
 
 def whole_text() -> Column:
@@ -69,25 +68,3 @@ def without_lines(text: Column, numbers: Column) -> Column:
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     return F.when(numbers.isNull(), text).otherwise(bind(F.split(text, "\n"), remaining))
-
-
-def salts_in_use(spread_by: str) -> Column:
-    """The aggregate `salts`: a bit set of the cells that `salted_join` deals a group into."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by))
-    return F.bit_or(bit).alias("salts")
-
-
-def salted_join(
-    rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join rows with one row per group, which has `salts_in_use` and is copied to just those cells.
-
-    A hot group is thus shared by 64 tasks, and adaptive execution splits those further.
-    """
-    salts = F.filter(F.lit(list(range(_SALTS))), lambda salt: F.bit_get("salts", salt) == 1)
-    cells = groups.withColumn("salt", F.explode(salts)).drop("salts")
-    return rows.withColumn("salt", _salt(spread_by)).join(cells, [key, "salt"], how).drop("salt")
-
-
-def _salt(spread_by: str) -> Column:
-    return F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int")

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from lotlake.llm.batches import groups, portions, utf8
 from lotlake.llm.bloom import may_repeat
-from lotlake.llm.columns import document_key, salted_join, salts_in_use, unused_name, whole_text
+from lotlake.llm.columns import document_key, unused_name, whole_text
 from lotlake.llm.hashing import row_hashes
 from lotlake.llm.probminhash import Shingles
 from lotlake.operators.components import connected_components
-from lotlake.operators.groups import with_group_totals
+from lotlake.operators.groups import salted_join, salts_in_use, with_group_totals
 from lotlake.session import materialize_for_join
 
 _SIGNED = (

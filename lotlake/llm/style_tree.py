@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotlake.llm.batches import portions
-from lotlake.llm.columns import salted_join, salts_in_use
 from lotlake.llm.dom import Page, text_hash
-from lotlake.operators.groups import with_group_totals
+from lotlake.operators.groups import salted_join, salts_in_use, with_group_totals
 from lotlake.session import materialize_for_join
 
 # The weight of presentation in a node's importance; the rest is content.
