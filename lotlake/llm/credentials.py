@@ -4,6 +4,7 @@ A user name, a short password or a server address means little alone. Such weak
 reported only where a complementary part stands near them in the same scope.
 """
 
+import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -113,21 +114,26 @@ def find_credentials(
 
 
 def redacted(text: Column, spans: Column, placeholder: str = "[REDACTED]") -> Column:
-    """A text with one placeholder for each stretch that spans cover. Null stays null."""
+    """A text with one placeholder for each stretch that spans cover. Null stays null.
 
-    def rewritten(characters: Column) -> Column:
-        def shown(places: Column) -> Column:
-            def piece(place: Column, index: Column) -> Column:
-                after_gap = place > F.coalesce(F.get(places, index - 1), F.lit(-1)) + 1
-                return F.concat_ws("", F.when(after_gap, placeholder), F.get(characters, place))
+    With starts and ends sorted apart, text is uncovered wherever an end comes before the next
+    start. It is cut as UTF-32, in which a position is found without counting from the beginning.
+    """
+    gaps = F.zip_with(
+        F.array_prepend(F.sort_array(spans.end), F.lit(0).cast("long")),
+        F.array_append(F.sort_array(spans.start), F.length(text).cast("long")),
+        lambda start, end: F.struct(start.alias("start"), (end - start).alias("chars")),
+    )
+    shown = F.filter(gaps, lambda gap, index: (gap.chars > 0) | index.isin(0, F.size(spans)))
 
-            return F.concat_ws("", F.transform(places, piece))
+    def rewritten(encoded: Column) -> Column:
+        def piece(gap: Column) -> Column:
+            cut = F.substring(encoded, 4 * gap.start + 1, 4 * gap.chars)
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
 
-        hidden = F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.end - 1)))
-        with_end = F.sequence(F.lit(0), F.size(characters))
-        return bind(F.array_except(with_end, hidden.cast("array<int>")), shown)
+        return F.array_join(F.transform(shown, piece), placeholder)
 
-    return F.when(F.size(spans) > 0, bind(F.split(text, ""), rewritten)).otherwise(text)
+    return F.when(F.size(spans) > 0, bind(F.encode(text, "UTF-32"), rewritten)).otherwise(text)
 
 
 def _parts(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:

@@ -7,8 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lotlake.llm.credentials import find_credentials, redacted
+from lotlake.llm.credentials import SPANS, find_credentials, redacted
 from lotlake.llm.queries import secret_findings
+from lotlake.session import small_table
 from tests.comparing import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import documents, odd_documents
@@ -79,6 +80,28 @@ def test_redaction_covers_overlapping_spans_once(spark):
     assert dict(safe.collect()) == cases
 
 
+def test_redaction_equals_masking_each_character(spark):
+    chance, rows, expected = random.Random(11), [], []
+    for _ in range(300):
+        text = "".join(chance.choices("ab é中😀\n\x00\ufeff\ufffe", k=24))
+        starts = chance.choices(range(24), k=chance.randint(0, 6))
+        spans = [{"start": at, "end": min(at + chance.randint(1, 8), 24)} for at in starts]
+        hidden = {place for span in spans for place in range(span["start"], span["end"])}
+        masked = "".join("#" if place in hidden else char for place, char in enumerate(text))
+        rows.append((text, spans))
+        expected.append((text, re.sub("#+", "#", masked)))
+    table = small_table(spark, rows, f"text string, spans {SPANS}")
+    safe = table.select("text", redacted(F.col("text"), F.col("spans"), "#"))
+    assert_same_rows(safe.collect(), expected)
+
+
+def test_redaction_of_a_very_long_text_with_many_secrets(spark):
+    filler = "é😀 " * 100
+    found = find_credentials(documents(spark, [(1, f"{filler}{ACCESS}" * 10_000)]))
+    safe = found.select(redacted(F.col("text"), F.col("secret_spans"))).first()[0]
+    assert safe.split("[REDACTED]") == [filler] * 10_000 + [""]
+
+
 def test_findings_in_the_sample_use_no_python(spark, large_zone):
     expected = []
     for doc_id, text in corpora.stored_rows(large_zone, "documents", "doc_id", "text"):
