@@ -7,6 +7,8 @@ reported only where a complementary part stands near them in the same scope.
 import codecs
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +27,8 @@ SPANS = "array<struct<start: bigint, end: bigint, kind: string, weak: boolean>>"
 class Detector:
     """One kind of part: the leftmost, non-overlapping matches of a pattern within single lines.
 
-    A match in which `confirm` isn't found is dropped.
+    A match in which `confirm` isn't found is dropped. Every match has to contain one of the literal
+    `signs`, so a text without any is spared the much slower search for the pattern.
     """
 
     kind: str
@@ -33,9 +36,11 @@ class Detector:
     pattern: str
     confirm: str = ""
     weak: bool = False
+    signs: tuple[str, ...] = ("",)
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+_IS_SIGNS = (":", "=")
 _NAME_START = "(?i)(?<![a-z])"
 _VALUE = r"""[^\s"',;]"""
 
@@ -45,8 +50,9 @@ BASE_DETECTORS = (
         SECRET,
         rf"(?i)(?:password|passwd|secret|token|api_?key){_IS}[A-Za-z0-9+/_.=-]+",
         confirm=rf"^\w+{_IS}[A-Za-z0-9+/_.=-]{{8}}",
+        signs=_IS_SIGNS,
     ),
-    Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}"),
+    Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}", signs=("AKIA",)),
     Detector("hex", SECRET, "[0-9a-f]{32,}"),
 )
 DETECTORS = (
@@ -57,6 +63,7 @@ DETECTORS = (
         rf"{_NAME_START}(?:user(?:_?name|[_ ]?id)?|login|uid|client_?id|account_?(?:name|sid)"
         rf"|access_?key_?id){_IS}{_VALUE}{{2,}}",
         weak=True,
+        signs=_IS_SIGNS,
     ),
     Detector(
         "passphrase",
@@ -64,6 +71,7 @@ DETECTORS = (
         rf"{_NAME_START}(?:pass(?:word|wd|phrase)?|pwd|secret|token"
         rf"|(?:api|access|account|secret)_?key){_IS}{_VALUE}{{4,}}",
         weak=True,
+        signs=_IS_SIGNS,
     ),
     Detector(
         "opaque",
@@ -72,18 +80,20 @@ DETECTORS = (
         confirm="^(?=.*[A-Z])(?=.*[a-z])(?=.*[0-9])",
         weak=True,
     ),
-    Detector("url_login", SECRET, r"(?<=://)[^\s/:@]*+:[^\s/@]++(?=@)", weak=True),
+    Detector("url_login", SECRET, r"(?<=://)[^\s/:@]*+:[^\s/@]++(?=@)", weak=True, signs=("://",)),
     Detector(
         "url",
         ENDPOINT,
         r"(?<![a-z+])[a-z][a-z+]{1,19}://(?:(?=[^\s/@]++@)|" + _VALUE + "+)",
         weak=True,
+        signs=("://",),
     ),
     Detector(
         "server",
         ENDPOINT,
         rf"{_NAME_START}(?:host(?:name)?|server|endpoint){_IS}\w{_VALUE}+",
         weak=True,
+        signs=_IS_SIGNS,
     ),
 )
 
@@ -174,7 +184,9 @@ def _matches(number: int, detector: Detector) -> Column:
 
         return bind(F.when(F.size(found) > 0, F.split("text", detector.pattern)), after)
 
-    return bind(F.regexp_extract_all("text", F.lit(detector.pattern), 0), described)
+    has_sign = reduce(or_, map(F.col("text").contains, detector.signs))
+    searched = F.when(has_sign, F.col("text")).otherwise("")
+    return bind(F.regexp_extract_all(searched, F.lit(detector.pattern), 0), described)
 
 
 def _supported(parts: DataFrame, reach: int) -> DataFrame:

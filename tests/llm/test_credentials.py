@@ -3,11 +3,12 @@
 import hashlib
 import random
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from lotlake.llm.credentials import SPANS, find_credentials, redacted
+from lotlake.llm.credentials import DETECTORS, SPANS, find_credentials, redacted
 from lotlake.llm.queries import secret_findings
 from lotlake.session import small_table
 from tests.comparing import assert_same_rows
@@ -66,6 +67,20 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
     assert {r.text: [r.text[s.start : s.end] for s in r.secret_spans] for r in result} == cases
 
 
+def test_signs_hide_no_match(spark):
+    chance = random.Random(12)
+    parts = [ACCESS, OPAQUE, "User=ann", "login: ann", "pwd=hunt", "TOKEN : madeup123", "plain"]
+    parts += ["host=db.example", "server: db.example", "sql://ann:hunt@db", "ftp://files"]
+    docs = documents(spark, [(n, " ".join(chance.choices(parts, k=2))) for n in range(500)])
+    searching_everywhere = [replace(detector, signs=("",)) for detector in DETECTORS]
+    found, expected = (
+        dict(find_credentials(docs, detectors).select("doc_id", "secret_spans").collect())
+        for detectors in (DETECTORS, searching_everywhere)
+    )
+    assert found == expected
+    assert len({span.kind for spans in found.values() for span in spans}) == len(DETECTORS)
+
+
 def test_redaction_covers_overlapping_spans_once(spark):
     cases = {
         None: None,
