@@ -87,6 +87,11 @@ def may_repeat(value: Column, hashes: DataFrame) -> Column:
     return is_suspected(value)
 
 
+def may_contain(value: Column, hashes: DataFrame) -> Column:
+    """True where `value` is in a table's only column of hashes, and rarely else."""
+    return may_repeat(value, hashes.union(hashes))
+
+
 def _by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     owners = hashes % np.uint64(shards)
     order = np.argsort(owners)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.llm.batches import portions, utf8
-from lotlake.llm.bloom import MAX_FILTER_BYTES, RepeatFilter, build_repeat_filter
+from lotlake.llm.bloom import MAX_FILTER_BYTES, RepeatFilter, build_repeat_filter, may_contain
 from lotlake.llm.columns import document_key, whole_text, with_findings, without_lines
 from lotlake.operators.groups import with_group_totals
 from lotlake.session import materialize_for_join
@@ -46,8 +46,10 @@ def dedupe_lines(
     repeats = build_repeat_filter(
         texts.select("text"), partial(_key_hashes, min_chars), lines, max_filter_bytes
     )
-    suspects = texts.mapInArrow(partial(_suspects, repeats, min_chars), _SUSPECTS)
-    dropped = _dropped_lines(materialize_for_join(suspects), min_documents, keep_first)
+    suspects = materialize_for_join(
+        texts.mapInArrow(partial(_suspects, repeats, min_chars), _SUSPECTS)
+    )
+    dropped = materialize_for_join(_dropped_lines(suspects, min_documents, keep_first))
 
     def rewritten(numbers: Column) -> dict[str, Column]:
         return {
@@ -56,10 +58,10 @@ def dedupe_lines(
             "n_dropped": F.coalesce(F.array_size(numbers), F.lit(0)).cast("long"),
         }
 
-    # Documents without a suspect can't lose a line, so their texts stay out of the join.
-    has_suspect = _has_suspect(repeats, min_chars)
-    untouched = docs.where(~has_suspect).withColumns(rewritten(F.lit(None).cast("array<int>")))
-    touched = with_findings(docs.where(has_suspect), document_key(), dropped, rewritten)
+    # A filter of the documents that lose a line keeps all other texts out of the join.
+    may_lose = may_contain(document_key().text_hash, dropped.select("document.text_hash"))
+    untouched = docs.where(~may_lose).withColumns(rewritten(F.lit(None).cast("array<int>")))
+    touched = with_findings(docs.where(may_lose), document_key(), dropped, rewritten)
     return touched.union(untouched)
 
 
@@ -119,16 +121,3 @@ def _suspects(
                 "digest": pa.array(digests, pa.binary()),
             }
         )
-
-
-def _has_suspect(repeats: RepeatFilter, min_chars: int) -> Column:
-    @F.arrow_udf("boolean")
-    def has_suspect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        is_suspect = repeats.open()
-        named = (pa.record_batch({"text": texts}) for texts in batches)
-        for batch in portions(named, "text", _PORTION_BYTES):
-            lines = _Lines(batch["text"], min_chars)
-            suspect_rows = lines.rows[is_suspect(lines.hashes)]
-            yield pa.array(np.bincount(suspect_rows, minlength=len(batch)) > 0)
-
-    return has_suspect("text")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotlake.llm.batches import groups, portions, utf8
-from lotlake.llm.bloom import may_repeat
+from lotlake.llm.bloom import may_contain, may_repeat
 from lotlake.llm.columns import document_key, unused_name, whole_text
 from lotlake.llm.hashing import row_hashes
 from lotlake.llm.probminhash import Shingles
@@ -162,7 +162,7 @@ def _bucket_members(nodes: DataFrame, rule: NearDuplicates) -> DataFrame:
 def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Each wanted `node` with its `text`. A Bloom filter keeps other texts out of the shuffle."""
     hashes = wanted.select("document.text_hash")
-    likely = texts.where(may_repeat(F.col("document.text_hash"), hashes.union(hashes)))
+    likely = texts.where(may_contain(F.col("document.text_hash"), hashes))
     return likely.dropDuplicates(["document"]).join(wanted, "document").select("node", "text")
 
 
