@@ -69,8 +69,8 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
 
 def test_signs_hide_no_match(spark):
     chance = random.Random(12)
-    parts = [ACCESS, OPAQUE, "User=ann", "login: ann", "pwd=hunt", "TOKEN : madeup123", "plain"]
-    parts += ["host=db.example", "server: db.example", "sql://ann:hunt@db", "ftp://files"]
+    parts = [ACCESS, HEX, OPAQUE, "User=ann", "login: ann", "pwd=hunt", "TOKEN : madeup123"]
+    parts += ["host=db.example", "server: db.example", "sql://ann:hunt@db", "ftp://files", "plain"]
     docs = documents(spark, [(n, " ".join(chance.choices(parts, k=2))) for n in range(500)])
     searching_everywhere = [replace(detector, signs=("",)) for detector in DETECTORS]
     found, expected = (
