@@ -149,14 +149,20 @@ class Lake:
         return True
 
     def append(
-        self, rows: DataFrame, table: str, batch: str, partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        table: str,
+        batch: str,
+        partition_by: str | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Add rows, once per batch name, leaving all stored files untouched.
 
         Columns are matched by name. New ones are added to the table and are null in older rows.
+        Rows that already lie together by partition need no `rebalance`, which saves a shuffle.
         """
         if not self.has_batch(table, batch):
-            self._extend(table, self._stage(rows, table, partition_by, batch))
+            self._extend(table, self._stage(rows, table, partition_by, batch, rebalance))
 
     def rewrite(
         self,
@@ -165,13 +171,15 @@ class Lake:
         batch: str,
         partition_by: str | None = None,
         replacing: Collection[str | None] = (),
+        rebalance: bool = True,
     ) -> None:
         """Exchange some partitions, or all of an unpartitioned table, once per batch name.
 
         The partitions in which `rows` lie are replaced; others in `replacing` become empty.
+        `rebalance` is as in `append`.
         """
         if not self.has_batch(table, batch):
-            change = self._stage(rows, table, partition_by)
+            change = self._stage(rows, table, partition_by, rebalance=rebalance)
             emptied = {*replacing, *(values_of(name)[partition_by] for name in change.partitions)}
             self._extend(table, change._replace(emptied=list(emptied), batches=[batch]))
 
@@ -229,7 +237,12 @@ class Lake:
         return ChangeNotes(self.spark, self.folder(table))
 
     def _stage(
-        self, rows: DataFrame, table: str, partition_by: str | None, batch: str | None = None
+        self,
+        rows: DataFrame,
+        table: str,
+        partition_by: str | None,
+        batch: str | None = None,
+        rebalance: bool = True,
     ) -> Change:
         """Write files that no reader sees yet; returns the change that makes them the whole table.
 
@@ -240,7 +253,7 @@ class Lake:
         if batch and LOAD_BATCH in map(str.lower, rows.columns):
             raise ValueError(f"the column name {LOAD_BATCH} is reserved in tables of batches")
         folder = self.new_folder(table)
-        if partition_by:
+        if partition_by and rebalance:
             rows = rows.hint("rebalance", partition_by)
         rows.write.parquet(folder, partitionBy=partition_by)
 

@@ -15,6 +15,8 @@ Measure = tuple[Callable[[Column | str], Column], Column | str]
 
 _SALTS_PER_PARTITION = 4
 _LOOKUP_SALTS = 64
+# Spark's search for frequent values goes no lower than this share of the rows.
+_LEAST_FREQUENT_SHARE = 1e-4
 
 
 def partial_aggregates(measures: Mapping[str, Measure]) -> list[Column]:
@@ -68,6 +70,21 @@ def dedupe_by_key(
     return top_per_group(rows, keys, order_by, 1, "_position").drop("_position")
 
 
+def dedupe_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `dedupe_by_key`, but each task is left with one sorted range of the keys.
+
+    A table that is partitioned by the first key can thus be written without a second shuffle. Keys
+    that may have half a task's rows or more are first cut down in the map tasks. The rows are read
+    several times, so they should be stored ones.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key, share = F.xxhash64(*keys), max(0.5 / partitions, _LEAST_FREQUENT_SHARE)
+    (frequent,) = rows.select(key.alias("key")).freqItems(["key"], share).first()
+    may_be_hot = key.isin(frequent)
+    thinned = rows.where(~may_be_hot).unionByName(dedupe_by_key(rows.where(may_be_hot), keys))
+    return dedupe_by_key(thinned.repartitionByRange(*keys), keys)
+
+
 def with_row_id(rows: DataFrame, name: str) -> DataFrame:
     """Add an id that tells even equal rows apart, and that is the same whenever they are read.
 

@@ -8,7 +8,7 @@ from operator import attrgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotlake.feeds.web_logs import clean_web_logs
+from lotlake.feeds.web_logs import clean_web_logs, rebalance_by_date
 from lotlake.lake.partitions import among, touched_by, values_of
 from lotlake.lake.tables import LOAD_BATCH, Lake
 from lotlake.operators.validation import compare_tables
@@ -52,8 +52,12 @@ def backfill_logs(lake: Lake, raw: DataFrame, since: date, table: str = TABLE) -
 
 
 def add_log_delivery(lake: Lake, lines: DataFrame, delivery: str, table: str = TABLE) -> None:
-    """Add the requests of a named delivery, once, each under its own date however old it is."""
-    lake.append(clean_web_logs(lines), table, delivery, PARTITION)
+    """Add the requests of a named delivery, once, each under its own date however old it is.
+
+    The lines are shuffled before they are parsed, while they take less space.
+    """
+    requests = clean_web_logs(rebalance_by_date(lines))
+    lake.append(requests, table, delivery, PARTITION, rebalance=False)
 
 
 def daily_summary(lake: Lake, table: str = TABLE) -> DataFrame:

@@ -16,14 +16,14 @@ from lotlake.functions.numbers import total
 from lotlake.lake.partitions import DAY, MONTH, among, touched_by, with_day, with_month
 from lotlake.lake.reports import StoredReport
 from lotlake.lake.tables import Lake
-from lotlake.operators.groups import dedupe_by_key
+from lotlake.operators.groups import dedupe_in_ranges
 from lotlake.operators.schemas import merge_schemas
 from lotlake.plans.deliveries import log_table, transaction_table
 from lotlake.plans.marketing.kpis import event_totals, with_kpis
 from lotlake.plans.sales.revenue import period_totals, with_growth
 from lotlake.plans.social.sentiment import as_mean_scores, daily_score_counts
 from lotlake.plans.traffic.volume import status_totals, with_share_of_date
-from lotlake.session import materialize, materialize_for_join, run_together, small_table
+from lotlake.session import materialize_for_join, run_together, small_table
 from lotlake.sources.files import scan_csv, scan_json_multiline, scan_text
 from lotlake.sources.folders import exists
 from lotlake.sources.raw import LANDED_ON
@@ -67,7 +67,7 @@ def _refresh(lake: Lake, landing: str, feed: _Feed) -> tuple:
     table = feed.dashboard.source
 
     def take_in(files: list[str], batch: str) -> None:
-        raw = materialize(feed.read(lake.spark, files))
+        raw = feed.read(lake.spark, files)
         feed.store(lake, raw, batch)
         new_rows.append(raw.count())
 
@@ -82,21 +82,27 @@ def _refresh(lake: Lake, landing: str, feed: _Feed) -> tuple:
 
 
 def _merge_ads(lake: Lake, raw: DataFrame, batch: str) -> None:
-    """A late duplicate may win over the stored row, so the days of the new rows are rewritten."""
-    events = materialize_for_join(with_day(ads.clean_ad_events(raw)))
+    """A late duplicate may win over the stored row, so the days of the new rows are rewritten.
+
+    New and stored rows compete in one shuffle, which also lays them out by day.
+    """
+    events = materialize_for_join(with_day(ads.with_flags(ads.complete_ad_events(raw))))
     if lake.exists("ad_events"):
         stored = lake.read("ad_events").where(among(DAY, touched_by(events, DAY)))
-        events = dedupe_by_key(merge_schemas(events, stored), ads.KEY)
-    lake.rewrite(events, "ad_events", batch, DAY)
+        events = merge_schemas(events, stored)
+    winners = dedupe_in_ranges(events, [DAY, *ads.KEY])
+    lake.rewrite(winners, "ad_events", batch, DAY, rebalance=False)
 
 
 def _read_sales(spark: SparkSession, files: list[str]) -> DataFrame:
+    """A merge reads its rows several times, so they are taken out of the databases just once."""
     rows = scan_database_table(
         spark, files, "car_transactions", transactions.SCHEMA, path_column=LANDED_ON
     )
     day = F.regexp_extract(LANDED_ON, rf".*/{LANDED_ON}=([^/]*)/", 1).try_cast("date")
     complaint = F.concat(F.col(LANDED_ON), F.lit(f" is in no folder {LANDED_ON}=<day>"))
-    return rows.withColumn(LANDED_ON, F.coalesce(day, F.raise_error(complaint)))
+    dated = rows.withColumn(LANDED_ON, F.coalesce(day, F.raise_error(complaint)))
+    return materialize_for_join(dated)
 
 
 def _append_posts(lake: Lake, raw: DataFrame, batch: str) -> None:

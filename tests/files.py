@@ -10,6 +10,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import SparkSession
 
 from lotlake.lake.catalog import Entry
 from lotlake.lake.tables import Lake
@@ -71,6 +72,17 @@ def unreadable(files: Iterable[str]) -> Iterator[None]:
         path.write_bytes(content)
 
 
+@contextmanager
+def shuffles(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds how many rows each stage of the block wrote to a shuffle."""
+    context, sizes = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield sizes
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        sizes.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
 class Stop(Exception):
     """Stands in for a job being killed."""
 

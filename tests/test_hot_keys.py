@@ -10,9 +10,11 @@ from lotlake.plans.marketing.attribution import conversion_last_click
 from lotlake.plans.social.sentiment import with_scores
 from lotlake.plans.traffic.navigation import page_views
 from lotlake.session import with_settings
+from tests.files import shuffles
 
 OPERATORS = {
     "duplicate flag": lambda rows: groups.with_duplicate_flag(rows, ["ip"], [F.col("endpoint")]),
+    "ranges of one first key": lambda rows: groups.dedupe_in_ranges(rows, ["ip", "id"]),
     "group totals": lambda rows: groups.with_group_totals(rows, ["ip"], ["id"], all=(F.sum, "id")),
     "lookup": lambda rows: groups.join_lookup(rows, rows.groupBy("ip").count(), ["ip"], ["id"]),
     "large lookup": lambda rows: groups.join_large_lookup(
@@ -53,6 +55,15 @@ def test_only_one_span_per_slot_is_left_to_be_sorted(one_key):
     assert slot_spans(one_key, "ip", 1800).count() == 2 * 48
 
 
+@pytest.mark.parametrize("hot", [0, None])
+def test_a_hot_key_is_cut_down_before_rows_are_dealt_into_ranges(spark, one_key, hot):
+    rows = one_key.select(F.when(F.col("id") % 100 == 1, F.col("id")).otherwise(hot), "id")
+    with shuffles(spark) as sizes:
+        kept = groups.dedupe_in_ranges(rows.toDF("key", "id"), ["key"]).collect()
+    assert kept == [(hot, 0), *((number, number) for number in range(1, 17_280, 100))]
+    assert sum(sizes) < 2 * len(kept)
+
+
 def test_no_task_gets_a_third_of_a_large_component(one_key):
     star = one_key.selectExpr("-1L AS source", "id AS target")
     components = connected_components(star)

@@ -22,6 +22,7 @@ from lotlake.streaming.sessions import END_DAY, update_visitor_sessions
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.files import (
     files_of,
+    shuffles,
     stopped_at,
     unreadable,
     write_csv,
@@ -222,3 +223,19 @@ def test_the_scheduled_run_keeps_tables_and_dashboards_current(spark, lake, tmp_
     versions = list(map(lake.version, lake.tables()))
     figures()
     assert list(map(lake.version, lake.tables())) == versions
+
+
+def test_the_scheduled_run_shuffles_each_ad_event_once(spark, lake, tmp_path):
+    def take_in(day, events):
+        (folder := tmp_path / "ad_events.csv" / f"landed_on={day}").mkdir(parents=True)
+        write_csv(folder / "part", events)
+        with shuffles(spark) as sizes:
+            figures = refresh_lake(lake, str(tmp_path)).first()
+        return figures[1:], sum(sizes)
+
+    ids = [f"AD-{number}" for number in range(2000)]
+    figures, shuffled = take_in("2024-03-08", [ad(ad_id=name, country="a\nb") for name in ids])
+    assert figures == (2000, 2000, 1, 0) and 2000 <= shuffled < 2100
+    late = [ad(ad_id=name, event_type="click") for name in ids[:1000]]
+    figures, shuffled = take_in("2024-04-01", [*late, ad(timestamp="soon"), ad(timestamp="later")])
+    assert figures == (1002, 2001, 1, 1000) and 3000 <= shuffled < 3100
