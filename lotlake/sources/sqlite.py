@@ -143,9 +143,10 @@ def _quote(name: str) -> str:
 
 
 def _connections(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, sqlite3.Connection]]:
-    """Each file of a task with a read-only connection to it."""
+    """Each file of a task with a read-only connection to it. Contents are copied one at a time."""
     for batch in batches:
-        for file in batch.to_pylist():
+        for index in range(len(batch)):
+            (file,) = batch.slice(index, 1).to_pylist()
             address = f"{file['uri']}?mode=ro" if "uri" in file else ":memory:"
             with closing(sqlite3.connect(address, uri=True)) as connection:
                 if "content" in file:

@@ -1,7 +1,9 @@
 """The file and database readers. All contents, the damaged ones too, are made up for the tests."""
 
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -214,6 +216,22 @@ def test_remote_databases_that_differ_or_are_too_large_are_refused(spark, tmp_pa
         scan_database_table(spark, str(tmp_path))
 
 
+def test_a_task_copies_only_the_remote_database_that_it_is_reading(tmp_path):
+    write_database(tmp_path / "a.db", "t (text TEXT)", [["x" * 500_000]])
+    content = (tmp_path / "a.db").read_bytes()
+    files = pa.record_batch({"content": [content] * 20})
+    tracemalloc.start()
+    try:
+        sizes = [
+            connection.execute("SELECT length(text) FROM t").fetchall()
+            for _, connection in sqlite._connections([files])
+        ]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sizes == [[(500_000,)]] * 20 and peak < 4 * len(content)
+
+
 def test_unclear_database_layouts_are_refused(spark, tmp_path):
     write_database(tmp_path / "a.db", "t (id INT)", [])
     write_database(tmp_path / "a.db", "other (id INT)", [])
