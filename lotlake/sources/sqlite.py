@@ -12,6 +12,7 @@ from contextlib import closing, suppress
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ MAX_REMOTE_BYTES = 2_000_000_000
 # The tables of a database are nearly always defined within so many bytes from its start.
 _HEAD_BYTES = 1024 * 1024
 _ROWS_PER_BATCH = 10_000
+# At this rate, Spark's usual Arrow batch of 10,000 rows is full after 5 MB of remote files.
+_BYTES_PER_ROW = 512
 _LAYOUT = "tables array<string>, columns array<array<string>>"
 # Each Spark type that a column can be read as, with its SQLite and Arrow counterparts.
 _TYPES = {
@@ -90,7 +93,7 @@ def scan_database_table(
         )
     else:
         layouts = [_remote_layout(spark, example, table)]
-        work = listing.select("path", "content", F.lit(1).alias("splits"), F.lit(0).alias("split"))
+        work = _spaced_out(listing).withColumns({"splits": F.lit(1), "split": F.lit(0)})
 
     table, columns = _only_layout(layouts, table, path)
     overrides = {name.lower(): data_type for name, data_type in declared.dtypes}
@@ -107,6 +110,16 @@ def _tasks_at_once(spark: SparkSession) -> int:
     return 4 * spark.sparkContext.defaultParallelism
 
 
+def _spaced_out(files: DataFrame) -> DataFrame:
+    """Each file's `path` and `content`, followed by blank rows in proportion to its length.
+
+    Arrow batches are filled by rows, so a worker gets just a few megabytes of files at a time,
+    however many its task has. Spark's own limit in bytes can only be set for a whole session.
+    """
+    blanks = F.array_repeat(F.lit(None), (F.col("length") / _BYTES_PER_ROW).cast("int"))
+    return files.select(F.inline(F.concat(F.array(F.struct("path", "content")), blanks)))
+
+
 def _only_layout(layouts: list, table: str | None, path: Paths) -> tuple[str, list]:
     """The one table that all files hold, as they spell it, and its columns."""
     if table and not any(tables for tables, _ in layouts):
@@ -145,7 +158,7 @@ def _quote(name: str) -> str:
 def _connections(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, sqlite3.Connection]]:
     """Each file of a task with a read-only connection to it. Contents are copied one at a time."""
     for batch in batches:
-        for index in range(len(batch)):
+        for index in pc.indices_nonzero(batch[0].is_valid()).to_pylist():
             (file,) = batch.slice(index, 1).to_pylist()
             address = f"{file['uri']}?mode=ro" if "uri" in file else ":memory:"
             with closing(sqlite3.connect(address, uri=True)) as connection:

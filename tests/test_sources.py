@@ -232,6 +232,25 @@ def test_a_task_copies_only_the_remote_database_that_it_is_reading(tmp_path):
     assert sizes == [[(500_000,)]] * 20 and peak < 4 * len(content)
 
 
+@pytest.mark.usefixtures("in_an_object_store")
+def test_remote_databases_reach_a_task_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    sizes = list(enumerate([1_000_000] * 48 + [0, 1, 5_000]))
+    for number, size in sizes:
+        write_database(tmp_path / f"{number}.db", "t (id INT, text TEXT)", [(number, "x" * size)])
+    connections = sqlite._connections
+
+    def from_small_batches(batches):
+        for batch in batches:
+            if batch.nbytes > 7_000_000:
+                raise MemoryError(f"{batch.nbytes} bytes in one batch")
+            yield from connections([batch])
+
+    monkeypatch.setattr(sqlite, "_connections", from_small_batches)
+    rows = scan_database_table(spark, str(tmp_path), path_column="file")
+    found = rows.selectExpr("id", "length(text)", "substring_index(file, '/', -1)").collect()
+    assert_same_rows(found, [(number, size, f"{number}.db") for number, size in sizes])
+
+
 def test_unclear_database_layouts_are_refused(spark, tmp_path):
     write_database(tmp_path / "a.db", "t (id INT)", [])
     write_database(tmp_path / "a.db", "other (id INT)", [])
